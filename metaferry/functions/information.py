@@ -75,7 +75,7 @@ def normalised_provider(read: Callable[[str], Column] = loose_field) -> Column:
 
 
 def comparable_format() -> Column:
-    """The normalised provider in lower case, so that the entries of two catalogs can be compared."""
+    """The normalised provider in lower case, so that two catalogs' entries can be compared."""
     provider = F.lower(field("Provider"))
     return (
         F.when(line_field("Serde Library").endswith("OrcSerde"), "orc")
@@ -127,6 +127,12 @@ def column_type(line: Column | str) -> Column:
     return F.regexp_extract(line, _COLUMN, 2)
 
 
+def column_trees() -> Column:
+    """Each top-level column with its nested fields: sorted, in lower case, without nullability."""
+    bare = F.regexp_replace(F.lower(INFORMATION), r"(?m) \(\w+ = (?:true|false)\)$|\r", "")
+    return F.sort_array(F.regexp_extract_all(bare, F.lit(_COLUMN_START + r".*(?:\n \| .*)*+"), 0))
+
+
 def partition_column_names(partition_columns: Column) -> Column:
     """The backticked names in the value of a `Partition Columns` line, in order."""
     return F.regexp_extract_all(partition_columns, F.lit("`([^`]*)`"), 1)

@@ -18,7 +18,8 @@ def quote(*levels: str) -> str:
 
 def literal(text: str) -> str:
     """A string literal that is safe in SQL whatever the text holds."""
-    return "'" + re.sub(r"[\\']", r"\\\g<0>", text) + "'"
+    # Spark would fill in `${name}` from its settings before it parses the statement.
+    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", text) + "'"
 
 
 def quote_if_needed(name: str) -> str:
@@ -34,7 +35,7 @@ def quoted(*levels: Column | str) -> Column:
 
 
 def quoted_literal(text: Column | str) -> Column:
-    """`literal` for a column."""
+    """A column's text in single quotes, with a backslash before each backslash and quote."""
     return F.concat(F.lit("'"), F.regexp_replace(text, r"[\\']", r"\\$0"), F.lit("'"))
 
 

@@ -55,7 +55,7 @@ data_files AS (
     SELECT t.* EXCLUDE (information), f.*
     FROM parsed_tables t
     JOIN (SELECT DISTINCT * FROM storage_files) f ON {lies_in("f.folder", "t.root")}
-    WHERE NOT regexp_matches(substr(f.folder || '/' || f.file_name, length(t.root) + 1), '/[_.]'))"""
+    WHERE NOT regexp_matches(substr(folder || '/' || file_name, length(root) + 1), '/[_.]'))"""
 
 TABLE_SIZES = """
 table_sizes AS (

@@ -57,11 +57,10 @@ def versions(changes: DataFrame) -> DataFrame:
         *TABLE_KEY, "change_id", "changed_at", F.when(~is_drop(), facts).alias("state")
     )
     # A repeated row has the same state as its first copy, and so is no turn.
-    turns = (
-        with_preceding(states, TABLE_KEY, ["change_id"], maxima={"last": F.struct("change_id", "state")})
-        .where(~F.col("state").eqNullSafe(F.col("last.state")))
-        .drop("last")
+    compared = with_preceding(
+        states, TABLE_KEY, ["change_id"], maxima={"last": F.struct("change_id", "state")}
     )
+    turns = compared.where(~F.col("state").eqNullSafe(F.col("last.state"))).drop("last")
     starts_version = F.col("state").isNotNull()
     numbered = with_preceding(
         turns,

@@ -56,8 +56,9 @@ def column_drift(source: DataFrame, target: DataFrame) -> DataFrame:
             "TYPE_CHANGED": source_type != target_type,
         }
     )
-    compared = types.select(*TABLE_KEY, "column_name", drift.alias("drift"), source_type, target_type)
-    return compared.where(F.col("drift").isNotNull())
+    return types.where(drift.isNotNull()).select(
+        *TABLE_KEY, "column_name", drift.alias("drift"), source_type, target_type
+    )
 
 
 def properties_of(listing: DataFrame) -> DataFrame:

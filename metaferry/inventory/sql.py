@@ -1,5 +1,6 @@
 """What the inventory jobs must return with their default settings, in DuckDB's SQL."""
 
+from metaferry.functions.information import FACT_LABELS
 from metaferry.functions.sql import (
     DATA_FILES,
     LINES,
@@ -81,19 +82,18 @@ def _instant(label: str) -> str:
 
 PARSE_FIELDS_STRICT = f"""
 WITH {PARSED_TABLES}
-SELECT database_name, table_name, {field("Catalog")} AS catalog_name, {field("Owner")} AS owner_name,
+SELECT database_name, table_name, {field("Catalog")} AS catalog_name,
+       {field("Owner")} AS owner_name,
        {_instant("Created Time")} AS created_at, {_instant("Last Access")} AS last_access_at,
        table_type, provider, location, serde_library
 FROM parsed_tables"""
 
-_LABELS = ["Catalog", "Created Time", "Last Access", "Type", "Provider", "Location", "Serde Library"]
-
 MISPARSED_FIELDS = "\nUNION".join(
     f"""
 SELECT database_name, table_name, '{label}' AS field_label, {loose_field(label)} AS loose_value,
        {line_field(label)} AS strict_value
 FROM source_tables WHERE loose_value <> strict_value"""
-    for label in _LABELS
+    for label in FACT_LABELS.values()
 )
 
 STRIP_SCHEMA_SECTION = """
@@ -162,7 +162,8 @@ separated AS (
     SELECT *, string_split(
         regexp_replace(text[2:-2], ', ([A-Za-z0-9._]+=)', chr(10) || '\1', 'g'), chr(10)) AS entries
     FROM listed WHERE starts_with(text, '[') AND ends_with(text, ']')),
-numbered AS (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS n FROM separated)
+numbered AS (
+    SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS n FROM separated)
 SELECT database_name, table_name, split_part(entry, '=', 1) AS property_name,
        arg_max(substr(entry, strpos(entry, '=') + 1), n) AS property_value
 FROM numbered WHERE regexp_matches(entry, '^[A-Za-z0-9._]+=') GROUP BY ALL"""
@@ -179,7 +180,8 @@ FROM source_tables ANTI JOIN deciding USING (database_name, table_name)"""
 
 TABLE_HISTORY = f"""
 WITH states AS (
-    SELECT DISTINCT change_id, changed_at, database_name, table_name, change_kind = 'DROP' AS dropped,
+    SELECT DISTINCT change_id, changed_at, database_name, table_name,
+           change_kind = 'DROP' AS dropped,
            [{field("Type")}, {field("Provider")}, {field("Location")}] AS state
     FROM table_changes),
 turns AS (

@@ -11,6 +11,7 @@ AREAS = [
     "storage",
     "plans",
     "views",
+    "migration",
     "outcomes",
     "access",
     "usage",
@@ -20,10 +21,14 @@ AREAS = [
 
 
 def jobs_of(area: str) -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of an area's `jobs` module: `job(spark, data_dir, **settings)`."""
-    module = import_module(f"metaferry.{area}.jobs")
+    """The jobs of one area. Each is called as `job(spark, data_dir, **settings)`."""
+    return jobs_in(f"metaferry.{area}.jobs")
+
+
+def jobs_in(module: str) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a module defines itself."""
     return {
         name: job
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+        for name, job in vars(import_module(module)).items()
+        if inspect.isfunction(job) and job.__module__ == module and not name.startswith("_")
     }

@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014). It never adds to the number of edges,
     and it needs only each node's smallest neighbour, not the list of them.
     """
-    ordered = edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    ordered = edges.select(F.greatest("src", "dst"), F.least("src", "dst")).toDF("high", "low")
     links = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
@@ -88,8 +88,9 @@ def dependency_levels(nodes: DataFrame, shortcut_width: int = 256) -> DataFrame:
     `shortcut_width` nodes, it keeps waiting for the nearer ones. That takes more passes to the same
     result, and keeps the state proportional to the graph.
     """
-    waits = F.transform("depends_on", lambda dst: F.struct(dst.alias("dst"), F.lit(1).alias("hops")))
-    state = materialize(nodes.select("node", F.lit(1).alias("level"), "is_marked", waits.alias("waits")))
+    one = F.lit(1)
+    waits = F.transform("depends_on", lambda dst: F.struct(dst.alias("dst"), one.alias("hops")))
+    state = materialize(nodes.select("node", one.alias("level"), "is_marked", waits.alias("waits")))
     while True:
         state = materialize(_learn_from_dependencies(state, shortcut_width))
         # Unless only cycles are left to wait for, every pass ends the wait of at least one node.

@@ -35,7 +35,8 @@ def open_tasks(outcome_log: DataFrame) -> DataFrame:
     """The tasks whose latest attempt did not complete, with their attempts since one last did."""
     # As a struct, the task of a schema step equals itself although it has no table name.
     attempts = outcome_log.withColumn("task", F.struct("step_name", *TABLE_KEY))
-    successes = attempts.where(is_completed()).groupBy("task").agg(F.max("attempt_id").alias("done"))
+    last_success = F.max("attempt_id").alias("done")
+    successes = attempts.where(is_completed()).groupBy("task").agg(last_success)
     setbacks = attempts.where(~is_completed()).select(
         "task", "attempt_id", "run_id", short_error().alias("error")
     )

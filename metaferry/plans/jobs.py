@@ -39,8 +39,8 @@ def convert_managed_to_external(
 
     Such tables can then be synced where they lie instead of being copied.
     """
-    retyped = routes.convert_to_external(Exports(spark, data_dir)["source_tables"], workspace_prefix)
-    folder = output_folder(spark, output_dir)
+    listing, folder = Exports(spark, data_dir)["source_tables"], output_folder(spark, output_dir)
+    retyped = routes.convert_to_external(listing, workspace_prefix)
     inventory = StoredTable(spark, f"{folder}/converted_inventory").replace(retyped)
     log.info("%d tables were converted", inventory.where("converted").count())
     return inventory.select(*TABLE_KEY, "location", "old_type", "new_type", "converted")
@@ -54,7 +54,7 @@ def migration_statements(
     destination: str = DESTINATION_CATALOG,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the migration as the scripts `schema_statements` and `table_statements`; run nothing."""
+    """Write the scripts `schema_statements` and `table_statements` for review; run nothing."""
     listing, folder = Exports(spark, data_dir)["source_tables"], output_folder(spark, output_dir)
     for_schemas = statements.schema_statements(listing, destination)
     for_tables = statements.table_statements(listing, source, destination)
@@ -172,7 +172,7 @@ def sync_schemas_apply(
     allow_list: Sequence[str] = (),
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Sync the listed source schemas into the stored destination, and count what was done in each."""
+    """Sync the listed source schemas into the stored destination, and count the actions in each."""
     exports, registry = Exports(spark, data_dir), Registry(spark, output_folder(spark, output_dir))
     listing = exports["source_tables"]
     schemas = allowed(schemas_of(exports["schema_listing"], source), allow_list)

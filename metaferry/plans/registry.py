@@ -96,7 +96,9 @@ class Registry:
         self.locations.append(created.toDF(*existing.columns))
         return self.outcomes("create_location").append(outcomes)
 
-    def create_schemas(self, source: DataFrame, schema_listing: DataFrame, catalog: str) -> DataFrame:
+    def create_schemas(
+        self, source: DataFrame, schema_listing: DataFrame, catalog: str
+    ) -> DataFrame:
         existing = self.schemas.read_or_start(schemas_of(schema_listing, catalog))
         outcomes = schema_outcomes(source, existing, catalog)
         self.schemas.append(_created(outcomes).to(existing.schema))
@@ -120,8 +122,8 @@ def _mark_taken_names(wanted: DataFrame, taken_names: DataFrame) -> DataFrame:
 def _with_outcome(wanted: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
     """Replace `is_taken` by `status` and `error`. `failures` has a condition for each message."""
     error = first_label(failures)
-    status = F.when(error.isNotNull(), "FAILED").when(F.col("is_taken"), "EXISTS").otherwise("CREATED")
-    outcome = {"status": status, "error": F.coalesce(error, F.lit(COMPLETE))}
+    status = F.when(error.isNotNull(), "FAILED").when(F.col("is_taken"), "EXISTS")
+    outcome = {"status": status.otherwise("CREATED"), "error": F.coalesce(error, F.lit(COMPLETE))}
     return wanted.withColumns(outcome).drop("is_taken")
 
 

@@ -40,8 +40,8 @@ def routes_of(listing: DataFrame, workspace_prefix: str = WORKSPACE_PREFIX) -> D
             "NO_LOCATION": is_blank("location"),
         }
     )
-    routed = tables.select("*", F.explode_outer(F.when(~F.col("is_temporary"), open_routes)).alias("route"))
-    return routed.select(
+    route = F.explode_outer(F.when(~F.col("is_temporary"), open_routes))
+    return tables.withColumn("route", route).select(
         *TABLE_KEY,
         F.coalesce("route", F.lit("skip")).alias("route"),
         F.when(F.col("route").isNull(), obstacle).alias("reason"),

@@ -80,7 +80,7 @@ def grant_statements(locked_out: DataFrame) -> DataFrame:
 
 
 def write_script(statements: DataFrame, folder: str) -> None:
-    """Store the `statement_text` of all rows as text files, each statement ending in a semicolon."""
+    """Store the `statement_text` of all rows as text files, each ending in a semicolon."""
     script = statements.select(spliced(F.col("statement_text"), ";").alias("value"))
     StoredTable(statements.sparkSession, folder, file_format="text").replace(script)
 

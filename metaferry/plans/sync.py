@@ -47,7 +47,8 @@ def sync_plan(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def actions_per_schema(plan: DataFrame, schemas: DataFrame) -> DataFrame:
     """How many tables get each action in each of `schemas`, even in those without tables."""
-    counts = [F.count_if(F.col("sync_action") == name).alias(f"n_{name.lower()}") for name in ACTIONS]
+    action = F.col("sync_action")
+    counts = [F.count_if(action == name).alias(f"n_{name.lower()}") for name in ACTIONS]
     counted = plan.groupBy("database_name").agg(*counts)
     return schemas.select("database_name").join(counted, "database_name", "left").fillna(0)
 

@@ -1,10 +1,12 @@
 """The listings and logs exported from a metastore, each stored as `<data_dir>/<name>.parquet`."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metaferry.sources.filesystem import escape_glob
+from metaferry.sources.filesystem import StoragePath, escape_glob
+from metaferry.sources.local import local_rows
 
 _TABLE_LISTING = "database_name string, table_name string, is_temporary boolean, information string"
 
@@ -40,6 +42,7 @@ SCHEMAS = {
     "sql_statements": """
         statement_id bigint, issued_at timestamp, session_id bigint, principal_name string,
         statement_text string""",
+    "scan_failures": "database_name string, table_name string, error string",
 }
 
 
@@ -51,8 +54,25 @@ class Exports:
     data_dir: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        path = escape_glob(f"{self.data_dir}/{name}.parquet")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(escape_glob(self._path(name)))
+
+    def read_or_empty(self, name: str) -> DataFrame:
+        """The export, or no rows if nothing has been added to it yet."""
+        exists = StoragePath(self.spark, self._path(name)).exists()
+        return self[name] if exists else local_rows(self.spark, [], SCHEMAS[name])
+
+    def create(self, name: str) -> None:
+        """Start a new, empty export."""
+        folder = StoragePath(self.spark, self._path(name))
+        if folder.exists():
+            raise FileExistsError(self._path(name))
+        folder.make_folder()
+
+    def append(self, name: str, rows: DataFrame | Sequence[tuple]) -> None:
+        """Add a DataFrame, or a few plain rows as one file, to an export that is a folder."""
+        if not isinstance(rows, DataFrame):
+            rows = local_rows(self.spark, rows, SCHEMAS[name]).coalesce(1)
+        rows.write.mode("append").parquet(self._path(name))
 
     def stream(self, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
         """The export as a stream that picks up its files as they arrive."""
@@ -60,3 +80,6 @@ class Exports:
         pattern = f"{escape_glob(str(self.data_dir))}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"

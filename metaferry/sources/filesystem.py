@@ -21,6 +21,9 @@ class StoragePath:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._storage.getFileStatus(self._path).isDirectory()
+
     def qualified(self) -> str:
         """The path with its scheme and authority, as catalogs and file listings spell it."""
         return self._storage.makeQualified(self._path).toString()
@@ -31,6 +34,9 @@ class StoragePath:
         while entries.hasNext():
             yield entries.next().getPath().getName()
 
+    def make_folder(self) -> None:
+        self._storage.mkdirs(self._path)
+
     def touch(self) -> None:
         """Create an empty file unless there is one."""
         self._storage.createNewFile(self._path)

@@ -40,7 +40,8 @@ SELECT * FROM folders ANTI JOIN parsed_tables ON {lies_in("folder", "root")}"""
 
 DATA_FILE_SIZES = f"""
 WITH {PARSED_TABLES}, {DATA_FILES}
-SELECT coalesce(lower(provider), 'unknown') AS provider, list(size_bytes ORDER BY size_bytes) AS sizes
+SELECT coalesce(lower(provider), 'unknown') AS provider,
+       list(size_bytes ORDER BY size_bytes) AS sizes
 FROM data_files GROUP BY 1"""
 
 FOLDER_LOCATION_PLAN = f"""
@@ -82,7 +83,8 @@ WHERE root IS NOT NULL GROUP BY 1, 2, 3"""
 DROP_CASCADE_IMPACT = f"""
 WITH {PARSED_TABLES},
 doomed AS (
-    SELECT database_name, root FROM parsed_tables WHERE table_type = 'MANAGED' AND NOT is_temporary),
+    SELECT database_name, root FROM parsed_tables
+    WHERE table_type = 'MANAGED' AND NOT is_temporary),
 deleted AS (
     SELECT database_name, count(*) AS files, sum(size_bytes) AS bytes
     FROM (SELECT DISTINCT database_name, f.*

@@ -65,8 +65,8 @@ def rewritten_views(listing: DataFrame, source: str, destination: str) -> DataFr
         moved = F.regexp_replace(piece, rf"{old_catalog}(?=(?:{_DOT}{_LEVEL}){{2}})", new_catalog)
         return F.when(piece.rlike(r"(?i)\A(?:FROM|JOIN)\s"), _completed(piece)).otherwise(moved)
 
-    pieces = F.regexp_extract_all("view_text", F.lit(_PIECE), 0)
-    rewritten = prepared.withColumn("rewritten_text", F.array_join(F.transform(pieces, rewrite), ""))
+    pieces = F.transform(F.regexp_extract_all("view_text", F.lit(_PIECE), 0), rewrite)
+    rewritten = prepared.withColumn("rewritten_text", F.array_join(pieces, ""))
     new_name = spliced(f"{quote_if_needed(destination)}.", quoted(*TABLE_KEY))
     statement = spliced("CREATE OR REPLACE VIEW ", new_name, " AS ", F.col("rewritten_text"))
     return rewritten.select(
