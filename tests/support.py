@@ -1,15 +1,19 @@
-"""Comparing DataFrames with plain rows and with SQL."""
+"""Building small exports, and comparing DataFrames with plain rows and with SQL."""
 
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from metaferry.jobs import AREAS, jobs_of
 from metaferry.sources.exports import SCHEMAS
@@ -27,9 +31,11 @@ JOB_SQL = {
 }
 
 # With these, small inputs take the paths of large ones: shuffled joins and keys cut into slices.
+# Nor does every cluster run on UTC.
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
 }
 
 
@@ -45,6 +51,30 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def write_exports(folder: Path, rows_by_export: dict[str, list[tuple]]) -> str:
+    """Add one file to each of the named exports in `folder`. All others exist too, maybe empty."""
+    for name, columns in SCHEMAS.items():
+        export = folder / f"{name}.parquet"
+        if name in rows_by_export or not export.exists():
+            schema = to_arrow_schema(StructType.fromDDL(columns))
+            records = [dict(zip(schema.names, row)) for row in rows_by_export.get(name, [])]
+            export.mkdir(parents=True, exist_ok=True)
+            pq.write_table(pa.Table.from_pylist(records, schema), export / f"{uuid4()}.parquet")
+    return str(folder)
+
+
+def entry(name: str, *columns: str, **fields: str) -> tuple:
+    """A row of a table listing, as in `entry("s.t", "id: long", Type="VIEW", View_Text="...")`."""
+    lines = [f"{label.replace('_', ' ')}: {value}" for label, value in fields.items()]
+    lines += ["Schema: root", *[f" |-- {column} (nullable = true)" for column in columns]]
+    return (*name.split("."), False, "\n".join(lines) + "\n")
+
+
+def day(number: float) -> datetime:
+    """A moment in UTC, counted in days from the start of 2025."""
+    return datetime(2025, 1, 1) + timedelta(days=number)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
