@@ -18,7 +18,8 @@ _METADATA_FILE = re.compile(r"v?(\d+)(?:-[\w-]+)?\.metadata\.json")
 _ENTRY = "status int, data_file struct<content: int, file_path: string, file_format: string>"
 _DELETED_STATUS = 2
 
-# With this setting, a column that was renamed is still found in older files.
+# With this setting, a column that was renamed is still found in older files. Spark takes it only
+# from the session, where it has no effect on reads whose schema carries no ids.
 _MATCH_COLUMNS_BY_ID = "spark.sql.parquet.fieldId.read.enabled"
 
 # The spec's simple types, other than decimals, as Spark reads them from Parquet.
@@ -76,6 +77,7 @@ def _current(metadata: dict, choices: str, key: str, chosen: str) -> dict | None
 
 
 def _parts(spark: SparkSession, manifest_list: str, schema: T.StructType) -> Iterator[DataFrame]:
+    spark.conf.set(_MATCH_COLUMNS_BY_ID, True)
     manifests = spark.read.load(escape_glob(manifest_list), AVRO, "manifest_path string")
     for some_manifests in portions(manifests.toDF("path")):
         entries = spark.read.load(paths_of(some_manifests), AVRO, _ENTRY)
@@ -83,8 +85,7 @@ def _parts(spark: SparkSession, manifest_list: str, schema: T.StructType) -> Ite
         for files in portions(live.withColumnRenamed("file_path", "path")):
             if any(file.content or file.file_format.upper() != "PARQUET" for file in files):
                 raise ValueError("Delete files and non-Parquet data need the Iceberg connector.")
-            reader = spark.read.schema(schema).option(_MATCH_COLUMNS_BY_ID, True)
-            yield reader.parquet(*paths_of(files), recursiveFileLookup=True)
+            yield spark.read.schema(schema).parquet(*paths_of(files), recursiveFileLookup=True)
 
 
 def _spark_type(kind: dict | str) -> T.DataType:
