@@ -1,4 +1,5 @@
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from metaferry.session import build_session
+from metaferry.sources.catalog import Catalog
 from tests.support import AS_ON_A_CLUSTER, configured, write_exports
 
 
@@ -42,3 +44,14 @@ def exports(spark, tmp_path):
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def source(spark, tmp_path) -> Catalog:
+    """An empty live catalog that no other test sees."""
+    return Catalog(spark, schema_prefix=f"old_{uuid.uuid4().hex[:8]}_", root=f"{tmp_path}/old")
+
+
+@pytest.fixture
+def destination(spark, tmp_path) -> Catalog:
+    return Catalog(spark, schema_prefix=f"new_{uuid.uuid4().hex[:8]}_", root=f"{tmp_path}/new")

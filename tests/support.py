@@ -87,23 +87,26 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def rows(table: DataFrame | pa.Table) -> Counter:
     """The rows as a multiset of tuples, with lists and structs as tuples and times in plain UTC."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    return Counter(zip(*[map(_hashable, column.to_pylist()) for column in table.columns]))
+    columns = _as_arrow(table).columns
+    return Counter(zip(*[map(_hashable, column.to_pylist()) for column in columns]))
 
 
-def assert_rows(found: DataFrame, expected) -> None:
+def assert_rows(found: DataFrame | pa.Table, expected) -> None:
     found_rows, expected_rows = rows(found), Counter(expected)
     missing, extra = list(expected_rows - found_rows), list(found_rows - expected_rows)
     assert not missing and not extra, f"missing: {missing[:5]}\nextra: {extra[:5]}"
 
 
-def assert_matches_sql(found: DataFrame, statement: str, data_dir: str) -> None:
-    expected = run_sql(statement, data_dir)
-    assert found.columns == expected.column_names, (found.columns, expected.column_names)
+def assert_matches_sql(found: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
+    found, expected = _as_arrow(found), run_sql(statement, data_dir)
+    assert found.column_names == expected.column_names, (found.column_names, expected.column_names)
     assert_rows(found, rows(expected))
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _hashable(value):
     if isinstance(value, dict):
         value = list(value.values())
