@@ -9,7 +9,6 @@ the candidates that it yields.
 """
 
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,8 @@ from metaferry.access.hierarchy import LINEAGE, SCOPE, by_scope, tables_and_view
 from metaferry.access.principals import active_users, identities, with_grantees
 from metaferry.functions.paths import without_trailing_slashes
 from metaferry.operators.containment import ROOT, join_enclosing
-from metaferry.operators.joins import fan_out_join
+from metaferry.operators.joins import fan_out_join, lookup
+from metaferry.session import side_by_side
 from metaferry.sources.workspace import materialize
 from metaferry.storage.locations import external_locations
 
@@ -53,10 +53,6 @@ class Privileges:
     grants: DataFrame
     identities: DataFrame
 
-    @classmethod
-    def for_reading(cls, grant_log: DataFrame, known_identities: DataFrame) -> Self:
-        return cls(materialize(standing(grant_log, READ_PRIVILEGES)), known_identities)
-
     def in_reach(self, requests: DataFrame, how: str = "inner") -> DataFrame:
         """Pair each request with the grants that its principal has on its securable or above.
 
@@ -65,48 +61,19 @@ class Privileges:
         """
         keys = [SCOPE, "grantee", *{"privilege"}.intersection(requests.columns)]
         probes = with_scopes(with_grantees(requests, self.identities))
-        return probes.join(by_scope(self.grants), keys, how)
+        return lookup(probes, by_scope(self.grants), keys, how)
 
     def with_requirements(self, requests: DataFrame) -> DataFrame:
         """Add to distinct requests which of the three requirements of reading they meet."""
         return self.in_reach(requests, "left").groupBy(*requests.columns).agg(*requirements_met())
 
-    def selectable(self, securables: DataFrame, where: Column) -> DataFrame:
-        """Each principal with each table or view that it holds SELECT on, once.
-
-        The rows have `has_use_schema` and `has_use_catalog`, and `where` filters on these. Both are
-        settled per principal and schema, before a grant on a whole schema or catalog is spelled out
-        table by table. That last step thus makes no row that is not in the result.
-        """
-        # A home is a schema with its catalog. As a struct it matches even where an id is missing.
-        home = F.struct("schema_id", "catalog_id").alias("home")
-        tables = tables_and_views(securables).select("*", home)
-        homes = tables.select("home").distinct().select("home", "home.*")
-        targets = with_scopes(tables.unionByName(homes, allowMissingColumns=True))
-
-        selects = by_scope(self.grants.where(F.col("privilege") == "SELECT"))
-        target = ["home", "securable_id", "full_name"]
-        granted = materialize(fan_out_join(selects, targets, [SCOPE]).select("grantee", *target))
-        held = materialize(fan_out_join(self.identities, granted, ["grantee"]).drop("grantee"))
-
-        visits = (
-            held.groupBy("principal_name", "home")
-            .agg(F.bool_or(F.col("securable_id").isNull()).alias("is_whole"))
-            .select("*", "home.*", F.lit(None).cast("bigint").alias("securable_id"))
-        )
-        wanted = self.with_requirements(visits).where(where)
-        wanted = materialize(wanted.drop(*LINEAGE, "has_select"))
-
-        whole = fan_out_join(wanted.where("is_whole"), tables.select(*target), ["home"])
-        single = held.join(wanted.where("NOT is_whole"), ["principal_name", "home"]).distinct()
-        return whole.unionByName(single).drop("home", "is_whole")
-
 
 def readable_by_grantees(grant_log: DataFrame, securables: DataFrame) -> DataFrame:
     """What each grantee can read by the grants in its own name."""
-    grants = materialize(standing(grant_log, READ_PRIVILEGES))
+    grants, targets = _grants_and_select_targets(grant_log, securables)
     themselves = grants.selectExpr("grantee AS principal_name", "grantee").distinct()
-    readable = Privileges(grants, themselves).selectable(securables, where=can_traverse())
+    held = targets.withColumnRenamed("grantee", "principal_name")
+    readable = _table_by_table(held, Privileges(grants, themselves), securables, can_traverse())
     return readable.selectExpr("principal_name AS grantee", "securable_id", "full_name")
 
 
@@ -114,8 +81,7 @@ def readable_by_users(
     grant_log: DataFrame, securables: DataFrame, directory: DataFrame
 ) -> DataFrame:
     """What each active user or service can read."""
-    privileges = Privileges.for_reading(grant_log, identities(directory, active_users(directory)))
-    readable = privileges.selectable(securables, where=can_traverse())
+    readable = _selectable_by_users(grant_log, securables, directory, where=can_traverse())
     return readable.select("principal_name", "securable_id", "full_name")
 
 
@@ -123,8 +89,8 @@ def blocked_for_users(
     grant_log: DataFrame, securables: DataFrame, directory: DataFrame
 ) -> DataFrame:
     """What each active user or service holds SELECT on in vain, and which privilege it lacks."""
-    privileges = Privileges.for_reading(grant_log, identities(directory, active_users(directory)))
-    return privileges.selectable(securables, where=~can_traverse()).selectExpr(
+    blocked = _selectable_by_users(grant_log, securables, directory, where=~can_traverse())
+    return blocked.selectExpr(
         "principal_name",
         "securable_id",
         "NOT has_use_schema AS lacks_use_schema",
@@ -134,16 +100,18 @@ def blocked_for_users(
 
 def revoked_in_vain(grant_log: DataFrame, securables: DataFrame, directory: DataFrame) -> DataFrame:
     """The revoked privileges that their grantee still has from above or through a group."""
-    latest = materialize(latest_events(grant_log).select(*GRANT_KEY, "seq", "is_grant"))
-    privileges = Privileges(latest.where("is_grant").select(*GRANT_KEY), identities(directory))
-    revoked = (
-        latest.where("NOT is_grant")
-        .join(securables, "securable_id")
-        .selectExpr("grantee AS principal_name", "privilege", "seq AS revoke_seq", *LINEAGE)
+    latest, everyone = side_by_side(
+        grant_log.sparkSession,
+        lambda: materialize(latest_events(grant_log).select(*GRANT_KEY, "seq", "is_grant")),
+        lambda: identities(directory),
+    )
+    revoked = lookup(latest.where("NOT is_grant"), securables, ["securable_id"]).selectExpr(
+        "grantee AS principal_name", "privilege", "seq AS revoke_seq", *LINEAGE
     )
     grantee = F.col("principal_name").alias("grantee")
     return (
-        privileges.in_reach(revoked)
+        Privileges(latest.where("is_grant").select(*GRANT_KEY), everyone)
+        .in_reach(revoked)
         .groupBy("securable_id", grantee, "privilege", "revoke_seq")
         .agg(F.count("*").alias("remaining_grants"))
     )
@@ -153,26 +121,83 @@ def readable_as_files_only(
     grant_log: DataFrame, securables: DataFrame, directory: DataFrame
 ) -> DataFrame:
     """The tables whose files a user can read through an external location, but without SELECT."""
-    grants = materialize(standing(grant_log, ["SELECT", "READ FILES"]))
-    users = identities(directory, active_users(directory))
-    is_select = F.col("privilege") == "SELECT"
-
-    open_roots = grants.where(~is_select).join(external_locations(securables), "securable_id")
+    locations = external_locations(securables)
+    tables = securables.where(F.col("securable_type") == "TABLE").select(
+        *LINEAGE, without_trailing_slashes("storage_url").alias("url")
+    )
+    file_grants = lookup(standing(grant_log, ["READ FILES"]), locations, ["securable_id"])
+    users, open_roots, covered = side_by_side(
+        grant_log.sparkSession,
+        lambda: identities(directory, active_users(directory)),
+        lambda: materialize(file_grants),
+        lambda: materialize(join_enclosing(tables, "url", locations.select(ROOT).distinct())),
+    )
     readers = materialize(
         fan_out_join(users, open_roots, ["grantee"])
         .groupBy("principal_name", ROOT)
         .agg(F.min("securable_id").alias("location_id"))
     )
-    tables = securables.where(F.col("securable_type") == "TABLE").select(
-        *LINEAGE, without_trailing_slashes("storage_url").alias("url")
-    )
-    covered = join_enclosing(tables, "url", readers.select(ROOT).distinct()).drop("url")
-
-    exposed = fan_out_join(readers, materialize(covered), [ROOT]).drop(ROOT)
+    exposed = fan_out_join(readers, covered.drop("url"), [ROOT]).drop(ROOT)
     checked = (
-        Privileges(grants.where(is_select), users)
+        Privileges(standing(grant_log, ["SELECT"]), users)
         .in_reach(exposed, "left")
         .groupBy("principal_name", "securable_id")
         .agg(F.min("location_id").alias("location_id"), F.count("privilege").alias("selects"))
     )
     return checked.where(F.col("selects") == 0).drop("selects")
+
+
+def _selectable_by_users(
+    grant_log: DataFrame, securables: DataFrame, directory: DataFrame, where: Column
+) -> DataFrame:
+    (grants, targets), users = side_by_side(
+        grant_log.sparkSession,
+        lambda: _grants_and_select_targets(grant_log, securables),
+        lambda: identities(directory, active_users(directory)),
+    )
+    held = fan_out_join(users, targets, ["grantee"]).drop("grantee")
+    return _table_by_table(held, Privileges(grants, users), securables, where)
+
+
+def _tables_by_home(securables: DataFrame) -> DataFrame:
+    """A home is a schema with its catalog. As a struct it matches even where an id is missing."""
+    home = F.struct("schema_id", "catalog_id").alias("home")
+    return tables_and_views(securables).select(home, "securable_id", "full_name")
+
+
+def _grants_and_select_targets(
+    grant_log: DataFrame, securables: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The grants that bear on reading, and what each grantee holds SELECT on, both materialized.
+
+    A target is one table or, without a `securable_id`, its whole `home`.
+    """
+    grants = materialize(standing(grant_log, READ_PRIVILEGES))
+    tables = _tables_by_home(securables)
+    homes = with_scopes(tables.select("home").distinct(), ["home.schema_id", "home.catalog_id"])
+    targets = with_scopes(tables, ["securable_id"]).unionByName(homes, allowMissingColumns=True)
+    selects = by_scope(grants.where(F.col("privilege") == "SELECT"))
+    granted = fan_out_join(selects, targets, [SCOPE]).select("grantee", *tables.columns)
+    return grants, materialize(granted)
+
+
+def _table_by_table(
+    held: DataFrame, privileges: Privileges, securables: DataFrame, where: Column
+) -> DataFrame:
+    """Each principal with each table or view among the SELECT targets that it holds, once.
+
+    The rows have `has_use_schema` and `has_use_catalog`, and `where` filters on these. Both are
+    settled per principal and home, before a whole home is spelled out. That last step thus makes
+    no row that is not in the result.
+    """
+    visits = (
+        held.groupBy("principal_name", "home")
+        .agg(F.bool_or(F.col("securable_id").isNull()).alias("is_whole"))
+        .select("*", "home.*", F.lit(None).cast("bigint").alias("securable_id"))
+    )
+    wanted = privileges.with_requirements(visits).where(where)
+    wanted = materialize(wanted.drop(*LINEAGE, "has_select"))
+
+    whole = fan_out_join(wanted.where("is_whole"), _tables_by_home(securables), ["home"])
+    single = lookup(held.dropna(), wanted.where("NOT is_whole"), ["principal_name", "home"])
+    return whole.unionByName(single.distinct()).drop("home", "is_whole")

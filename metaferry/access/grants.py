@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.functions.text import first_label
+from metaferry.operators.joins import lookup
 from metaferry.operators.keyed import latest_per_key
 from metaferry.operators.ordered import with_preceding
 
@@ -61,7 +62,7 @@ def standing(grant_log: DataFrame, privileges: Sequence[str] = ()) -> DataFrame:
 def standing_in_full(grant_log: DataFrame, securables: DataFrame) -> DataFrame:
     """The standing grants with the securable's name, if it still exists, and who gave them when."""
     grants = latest_events(grant_log).where("is_grant").withColumnRenamed("issued_at", "granted_at")
-    return grants.join(securables, "securable_id", "left").select(
+    return lookup(grants, securables, ["securable_id"], "left").select(
         *GRANT_KEY, "securable_type", "full_name", "seq", "granted_at", "grantor"
     )
 
@@ -93,7 +94,7 @@ def periods(grant_log: DataFrame) -> DataFrame:
 
 def misplaced(grant_log: DataFrame, securables: DataFrame) -> DataFrame:
     """Every granted privilege, revoked since or not, that is unknown or unfit for its securable."""
-    grants = grant_events(grant_log).where("is_grant").join(securables, "securable_id", "left")
+    grants = lookup(grant_events(grant_log).where("is_grant"), securables, ["securable_id"], "left")
     valid = [f"{name} ON {kind}" for name, kinds in GRANTABLE_ON.items() for kind in kinds]
     problem = first_label(
         {

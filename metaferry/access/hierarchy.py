@@ -69,7 +69,7 @@ def grantees_per_schema(
     grants = standing(grant_log, privileges)
     on_catalogs = grants.withColumnRenamed("securable_id", "catalog_id")
     schemas = securables.where(F.col("securable_type") == "SCHEMA")
-    on_schemas = grants.join(schemas.select("securable_id", "catalog_id"), "securable_id")
+    on_schemas = lookup(grants, schemas.select("securable_id", "catalog_id"), ["securable_id"])
     direct = (
         mark_matches(on_schemas, on_catalogs, on_catalogs.columns, "is_inherited")
         .groupBy("securable_id", "privilege")
@@ -96,7 +96,7 @@ def grantees_per_schema(
 def covered_grants(grant_log: DataFrame, securables: DataFrame) -> DataFrame:
     """The standing grants that their grantee also has on the schema or catalog above."""
     grants = standing(grant_log)
-    above = with_scopes(grants.join(securables, "securable_id"), ["schema_id", "catalog_id"])
+    above = with_scopes(lookup(grants, securables, ["securable_id"]), ["schema_id", "catalog_id"])
     covered = lookup(above, by_scope(grants), [SCOPE, "grantee", "privilege"], "left_semi")
     highest = F.max_by(SCOPE, F.col(SCOPE).eqNullSafe(F.col("catalog_id")))
     return covered.groupBy(*GRANT_KEY, "full_name").agg(highest.alias("covered_by"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from metaferry.access import effective, grants, hierarchy, ownership, principals, scripts
+from metaferry.session import side_by_side
 from metaferry.sources.exports import Exports
 from metaferry.sources.stored import StoredTable
 from metaferry.sources.workspace import output_folder
@@ -111,8 +112,12 @@ def replay_grant_script(
     """
     statements = Exports(spark, data_dir)["sql_statements"]
     set_aside = StoredTable(spark, f"{output_folder(spark, output_dir)}/unreadable_statements")
-    set_aside.replace(scripts.unreadable_permissions(statements))
-    return scripts.standing_grants(statements)
+    _, standing = side_by_side(
+        spark,
+        lambda: set_aside.replace(scripts.unreadable_permissions(statements)),
+        lambda: scripts.standing_grants(statements),
+    )
+    return standing
 
 
 def replay_created_objects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from metaferry.access.principals import memberships
 from metaferry.operators.joins import lookup
 from metaferry.operators.keyed import latest_per_key
 from metaferry.operators.ordered import with_preceding
+from metaferry.session import side_by_side
 
 
 def owners(grant_log: DataFrame, securables: DataFrame, directory: DataFrame) -> DataFrame:
@@ -31,7 +32,8 @@ def owners(grant_log: DataFrame, securables: DataFrame, directory: DataFrame) ->
         .when(F.col("is_active"), "ACTIVE")
         .otherwise("INACTIVE")
     )
-    listed = owned.join(directory, F.col("owner_name") == F.col("principal_name"), "left")
+    principals = directory.withColumnRenamed("principal_name", "owner_name")
+    listed = lookup(owned, principals, ["owner_name"], "left")
     return listed.select(*owned.columns, status.alias("owner_status"))
 
 
@@ -39,21 +41,21 @@ def with_owner_at_the_time(grant_log: DataFrame, securables: DataFrame) -> DataF
     """The grants and revokes on existing securables, with the `owner_name` just before each."""
     statements = grant_log.select("seq", "verb", "securable_id", "grantee", "grantor")
     handover = F.when(F.col("verb") == "SET OWNER", F.struct("seq", "grantee"))
-    owner = F.coalesce("handover.grantee", "created_by")
-    return (
-        with_preceding(statements, ["securable_id"], ["seq"], maxima={"handover": handover})
-        .where(F.col("verb").isin("GRANT", "REVOKE"))
-        .join(securables, "securable_id")
-        .select(*statements.columns, owner.alias("owner_name"))
-    )
+    followed = with_preceding(statements, ["securable_id"], ["seq"], maxima={"handover": handover})
+    permissions = followed.where(F.col("verb").isin("GRANT", "REVOKE"))
+    owner = F.coalesce("handover.grantee", "created_by").alias("owner_name")
+    return lookup(permissions, securables, ["securable_id"]).select(*statements.columns, owner)
 
 
 def issued_without_authority(
     grant_log: DataFrame, securables: DataFrame, directory: DataFrame
 ) -> DataFrame:
     """The statements whose grantor was neither owner nor admin, in person or through a group."""
-    statements = with_owner_at_the_time(grant_log, securables)
-    groups = memberships(directory).selectExpr("principal_name AS grantor", "group_name")
+    statements, groups = side_by_side(
+        grant_log.sparkSession,
+        lambda: with_owner_at_the_time(grant_log, securables),
+        lambda: memberships(directory).selectExpr("principal_name AS grantor", "group_name"),
+    )
     admins = directory.where("is_admin").select("principal_name")
     admin_members = groups.join(admins.toDF("group_name"), "group_name").select("grantor")
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.operators.graph import transitive_closure
+from metaferry.operators.joins import lookup
 from metaferry.sources.workspace import materialize
 
 # The group that everyone is in without being listed.
@@ -42,7 +43,7 @@ def with_grantees(rows: DataFrame, known_identities: DataFrame) -> DataFrame:
     """
     grantee = F.col("grantee")
     names = F.when(grantee.isNotNull(), F.array(grantee)).otherwise(_implied_names())
-    joined = rows.join(known_identities, "principal_name", "left")
+    joined = lookup(rows, known_identities, ["principal_name"], "left")
     return joined.withColumn("grantee", F.explode(names))
 
 

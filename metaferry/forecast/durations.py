@@ -35,10 +35,14 @@ def finished_copies(outcome_log: DataFrame) -> DataFrame:
     return copies.select("attempt_id", "started_at", *TABLE_KEY, "duration_ms").distinct()
 
 
-def with_volumes(tasks: DataFrame, listing: DataFrame, files: DataFrame) -> DataFrame:
-    """Add `num_files` and `size_in_bytes` of each row's table; 0 for a table that is unlisted."""
-    sizes = with_sizes(per_table(listing, root=table_root()), files).select(*TABLE_KEY, *_SCALES)
-    return lookup(tasks, sizes, TABLE_KEY, "left").fillna(0, list(_SCALES))
+def table_volumes(listing: DataFrame, files: DataFrame) -> DataFrame:
+    """`num_files` and `size_in_bytes` of each listed table."""
+    return with_sizes(per_table(listing, root=table_root()), files).select(*TABLE_KEY, *_SCALES)
+
+
+def with_volumes(tasks: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Add the `table_volumes` of each row's table; 0 for a table that is unlisted."""
+    return lookup(tasks, volumes, TABLE_KEY, "left").fillna(0, list(_SCALES))
 
 
 def fit(copies: DataFrame) -> PipelineModel:

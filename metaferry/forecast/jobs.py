@@ -6,6 +6,7 @@ predictions for the later attempts, so that the error which they report is an ho
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from metaferry.forecast import durations, failures
 from metaferry.forecast.models import load_model, save_model
 from metaferry.functions.information import field
 from metaferry.operators.keyed import per_table
+from metaferry.session import side_by_side
 from metaferry.sources.exports import Exports
 from metaferry.sources.workspace import materialize, output_folder
 
@@ -33,10 +35,13 @@ def predict_attempt_failure(
     exports = Exports(spark, data_dir)
     listing, attempts = exports["source_tables"], failures.finished_attempts(exports["outcome_log"])
     model = failures.fit(attempts.where(_is_before(cutoff)), listing)
-    save_model(spark, model, f"{output_folder(spark, output_dir)}/failure_model")
 
-    scored = failures.with_failure_probability(model, attempts.where(~_is_before(cutoff)), listing)
-    scored = materialize(scored.select("attempt_id", "step_name", "failed", "failure_probability"))
+    later = failures.with_failure_probability(model, attempts.where(~_is_before(cutoff)), listing)
+    scored, _ = side_by_side(
+        spark,
+        lambda: materialize(later.drop("started_at", *TABLE_KEY)),
+        lambda: save_model(spark, model, f"{output_folder(spark, output_dir)}/failure_model"),
+    )
     miss = F.col("failure_probability") - F.col("failed").cast("int")
     log.info("Mean squared error since %s: %s", cutoff, _mean(scored, miss * miss))
     return scored
@@ -51,7 +56,9 @@ def predict_clone_duration(
 ) -> DataFrame:
     """Learn how long copies take, save that as `duration_model` and try it on the later copies."""
     exports = Exports(spark, data_dir)
-    copies = materialize(_with_volumes(durations.finished_copies(exports["outcome_log"]), exports))
+    volumes = durations.table_volumes(exports["source_tables"], exports["storage_files"])
+    copies = durations.finished_copies(exports["outcome_log"])
+    copies = materialize(durations.with_volumes(copies, volumes))
     model = durations.fit(copies.where(_is_before(cutoff)))
     save_model(spark, model, f"{output_folder(spark, output_dir)}/duration_model")
 
@@ -71,17 +78,25 @@ def forecast_remaining_work(
     """
     exports = Exports(spark, data_dir)
     listing, attempts = exports["source_tables"], exports["outcome_log"]
-    if models_dir:
-        failure_model = load_model(spark, f"{models_dir}/failure_model")
-        duration_model = load_model(spark, f"{models_dir}/duration_model")
-    else:
-        failure_model = failures.fit(failures.finished_attempts(attempts), listing)
-        duration_model = durations.fit(_with_volumes(durations.finished_copies(attempts), exports))
+
+    def risk_model() -> PipelineModel:
+        if models_dir:
+            return load_model(spark, f"{models_dir}/failure_model")
+        return failures.fit(failures.finished_attempts(attempts), listing)
+
+    def volumes_and_time_model() -> tuple[DataFrame, PipelineModel]:
+        volumes = materialize(durations.table_volumes(listing, exports["storage_files"]))
+        if models_dir:
+            return volumes, load_model(spark, f"{models_dir}/duration_model")
+        copies = durations.with_volumes(durations.finished_copies(attempts), volumes)
+        return volumes, durations.fit(copies)
+
+    failure_model, (volumes, time_model) = side_by_side(spark, risk_model, volumes_and_time_model)
 
     step_name = F.when(field("Type") == "MANAGED", "clone_managed").otherwise("register_table")
     stored = per_table(listing.where(field("Type").isin(STORED_TYPES)), step_name=step_name)
-    remaining = stored.join(exports["target_tables"], TABLE_KEY, "left_anti")
-    timed = durations.with_predicted_ms(duration_model, _with_volumes(remaining, exports))
+    remaining = stored.join(per_table(exports["target_tables"]), TABLE_KEY, "left_anti")
+    timed = durations.with_predicted_ms(time_model, durations.with_volumes(remaining, volumes))
     copy_time = F.when(F.col("step_name") == "clone_managed", F.col("predicted_ms"))
     timed = timed.withColumn("predicted_ms", copy_time)
     return failures.with_failure_probability(failure_model, timed, listing)
@@ -91,9 +106,5 @@ def _is_before(cutoff: str) -> Column:
     return F.col("started_at") < F.lit(cutoff).cast("timestamp")
 
 
-def _with_volumes(tasks: DataFrame, exports: Exports) -> DataFrame:
-    return durations.with_volumes(tasks, exports["source_tables"], exports["storage_files"])
-
-
 def _mean(rows: DataFrame, value: Column) -> float | None:
     return rows.agg(F.avg(value)).first()[0]

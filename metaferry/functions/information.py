@@ -40,7 +40,7 @@ PROPERTY_SEPARATOR = f", (?={PROPERTY_NAME}=)"
 
 _SCHEMA_HEADING = "Schema:"
 _COLUMN_START = r"(?m) \|-- (?<=^ \|-- )"
-_COLUMN = _COLUMN_START + r"(.*): (.*) \(nullable = (true|false)\)$"
+_COLUMN = _COLUMN_START + r"(?>.*?: ).* \(nullable = (?:true|false)\)$"
 _LISTING_TIME = (
     r"\A(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun) ((?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
     r" \d\d \d\d:\d\d:\d\d UTC (?!0000)\d{4})\z"
@@ -119,12 +119,17 @@ def whole_column_lines() -> Column:
 
 def column_name(line: Column | str) -> Column:
     """The name in one of the `whole_column_lines`. It may itself hold colons and spaces."""
-    return F.regexp_extract(line, _COLUMN, 1)
+    end = F.length(line) - F.length(_after_column_name(line)) - len(": ")
+    return F.substr(F.left(line, end), F.lit(len(" |-- ") + 1))
 
 
 def column_type(line: Column | str) -> Column:
     """The data type in one of the `whole_column_lines`."""
-    return F.regexp_extract(line, _COLUMN, 2)
+    return F.regexp_replace(_after_column_name(line), r" \(nullable = \w+\)\z", "")
+
+
+def _after_column_name(line: Column | str) -> Column:
+    return F.substring_index(line, ": ", -1)
 
 
 def column_trees() -> Column:

@@ -41,6 +41,11 @@ def is_hidden(relative_path: Column) -> Column:
     return rooted.contains("/_") | rooted.contains("/.")
 
 
+def last_hidden_level(path: Column | str) -> Column:
+    """The number of the last level that starts with `_` or `.`; 1 if there is none."""
+    return level_count(F.regexp_extract(path, r"(?s)\A.*/[_.]", 0))
+
+
 def partition_value(escaped: Column) -> Column:
     """The value in a `name=value` folder: each `%XX` is one character, and `+` is itself."""
 

@@ -35,9 +35,9 @@ def column_drift(source: DataFrame, target: DataFrame) -> DataFrame:
         .where(F.col("source_lines") != F.col("target_lines"))
         .where((F.size("source_lines") > 0) & (F.size("target_lines") > 0))
     )
-    lines = suspects.select(
+    lines = suspects.withColumn("source_count", F.size("source_lines")).select(
         *TABLE_KEY,
-        F.size("source_lines").alias("source_count"),
+        "source_count",
         F.posexplode(F.concat("source_lines", "target_lines")).alias("index", "line"),
     )
 

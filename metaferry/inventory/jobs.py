@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metaferry.conventions import DESTINATION_CATALOG, SOURCE_CATALOG, TABLE_KEY
 from metaferry.inventory import changes, columns, listing, quality, snapshot
+from metaferry.session import side_by_side
 from metaferry.sources.exports import Exports
 from metaferry.sources.stored import StoredTable
 from metaferry.sources.workspace import output_folder
@@ -140,8 +141,11 @@ def validate_inventory(
     exports, folder = Exports(spark, data_dir), output_folder(spark, output_dir)
     schemas = listing.schemas_of(exports["schema_listing"], source)
     sound, faulty = quality.sound_and_faulty(exports["source_tables"], schemas)
-    StoredTable(spark, f"{folder}/clean_inventory").replace(sound)
-    quarantine = StoredTable(spark, f"{folder}/quarantine").replace(faulty)
+    _, quarantine = side_by_side(
+        spark,
+        lambda: StoredTable(spark, f"{folder}/clean_inventory").replace(sound),
+        lambda: StoredTable(spark, f"{folder}/quarantine").replace(faulty),
+    )
     return quarantine.select(*TABLE_KEY, F.explode("problems").alias("problem"))
 
 

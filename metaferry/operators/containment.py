@@ -1,12 +1,12 @@
-"""Which paths lie in which folders, as an equi-join.
+"""Which paths lie in which folders, as an equi-join or an aggregation.
 
 Comparing every path with every folder is quadratic. A path has only a handful of levels, so each
-row is instead repeated once per folder above it, and that folder is looked up by name.
+row is instead repeated once per folder above it, and that folder is then a key like any other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.functions.paths import first_levels, level_count
@@ -15,21 +15,26 @@ from metaferry.operators.joins import lookup
 ROOT = "root"
 
 
+def with_enclosing_roots(rows: DataFrame, path: str, min_levels: Column | int = 1) -> DataFrame:
+    """Repeat each row for its `path` and each folder above it, as `root`, without trailing slash.
+
+    Folders with fewer than `min_levels` levels are left out.
+    """
+    depths = F.explode(F.sequence(F.lit(min_levels), level_count(F.col(path))))
+    return (
+        rows.withColumn("_depth", depths)
+        .withColumn(ROOT, first_levels(F.col(path), F.col("_depth")))
+        .where(~F.col(ROOT).endswith("/"))
+        .drop("_depth")
+    )
+
+
 def join_enclosing(
     rows: DataFrame, path: str, roots: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """Pair each row with the rows of `roots` whose `root` is the row's `path` or a folder above.
 
-    The `within` columns must be equal too. A `root` has no trailing slash. Pass one row per root:
-    tables that share a folder are joined afterwards to its totals, not to everything in it.
+    The `within` columns must be equal too. Pass one row per root: tables that share a folder are
+    joined afterwards to its totals, not to everything in it.
     """
-    return lookup(_with_candidate_roots(rows, path), roots, [ROOT, *within])
-
-
-def _with_candidate_roots(rows: DataFrame, path: str) -> DataFrame:
-    depths = F.explode(F.sequence(F.lit(1), level_count(F.col(path))))
-    return (
-        rows.select("*", depths.alias("_depth"))
-        .select(*rows.columns, first_levels(F.col(path), F.col("_depth")).alias(ROOT))
-        .where(~F.col(ROOT).endswith("/"))
-    )
+    return lookup(with_enclosing_roots(rows, path), roots, [ROOT, *within])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metaferry.session import shuffle_width
 
-_SHARD, _SHARDS, _SPLIT_LEFT = "_shard", "_shards", "_split_left"
+_KEY_HASH, _SHARD, _SHARDS, _SPLIT_LEFT = "_key_hash", "_shard", "_shards", "_split_left"
 
 # Shards go to tasks by hash, and several per task even out the luck of the draw.
 _SHARDS_PER_TASK = 4
@@ -17,10 +17,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join `rows`, which may crowd on one key, to a `table` with few rows per key.
 
     Adaptive execution broadcasts `table` if it measures small, and otherwise splits the crowded
-    partitions of `rows`. It can only split them when both sides come straight from a shuffle. An
-    aggregated `table` would be joined in place instead, which the hint prevents.
+    partitions of `rows`. But it leaves them whole if a step before or after the join shares their
+    partitioning, as an aggregation or `distinct` on the key would. Joining on a hash of the key as
+    well rules that out. It also makes long keys with a common start, such as paths, cheap to sort.
+
+    The keys must have the same types on both sides.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    key_hash = F.xxhash64(*keys)
+    rows, table = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
+    return rows.join(table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
 def mark_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -37,20 +42,20 @@ def fan_out_join(
     Adaptive execution judges a join by its input, so it leaves the few thousand grants and tables
     of one catalog, and the millions of rows that they give, to a single task. This join counts the
     output of each key first. The larger side of a heavy key is then cut into shards, and the
-    smaller side is repeated for each shard.
+    smaller side is repeated for each shard. Without a heavy key, the join is an ordinary one.
 
     Both sides are read twice, so materialize those that are costly to compute.
     """
     spark = left.sparkSession
     tasks = shuffle_width(spark)
     heavy = _heaviest_keys(left, right, keys, pairs_per_shard, tasks).toArrow()
-    if heavy.num_rows:
-        shard_counts = F.broadcast(spark.createDataFrame(heavy))
-        left = _with_shards(left, shard_counts, keys, is_split=F.col(_SPLIT_LEFT))
-        right = _with_shards(right, shard_counts, keys, is_split=~F.col(_SPLIT_LEFT))
-        keys = [*keys, _SHARD]
-    joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), list(keys))
-    return joined.drop(_SHARD)
+    if not heavy.num_rows:
+        return lookup(left, right, keys)
+    shard_counts = F.broadcast(spark.createDataFrame(heavy))
+    left = _with_shards(left, shard_counts, keys, is_split=F.col(_SPLIT_LEFT))
+    right = _with_shards(right, shard_counts, keys, is_split=~F.col(_SPLIT_LEFT))
+    keys = [*keys, _SHARD]
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys).drop(_SHARD)
 
 
 def _heaviest_keys(
@@ -62,8 +67,9 @@ def _heaviest_keys(
         right.select(*keys, F.lit(False).alias("is_left"))
     )
     left_rows, right_rows = F.count_if(is_left), F.count_if(~is_left)
+    # Rows without a partner give no output, but they too have to be sorted.
     loads = sides.groupBy(*keys).agg(
-        F.ceil(left_rows / pairs_per_shard * right_rows).alias(_SHARDS),
+        F.ceil((left_rows + 1) / pairs_per_shard * (right_rows + 1)).alias(_SHARDS),
         (left_rows >= right_rows).alias(_SPLIT_LEFT),
     )
     heaviest = loads.where(F.col(_SHARDS) > 1).orderBy(F.desc(_SHARDS)).limit(tasks)

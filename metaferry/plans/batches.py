@@ -21,7 +21,7 @@ def batches_to_copy(
     if batch_bytes <= 0:
         raise ValueError("batch_bytes must be positive.")
     managed = per_table(source.where(field("Type") == "MANAGED"), root=table_root())
-    waiting = with_sizes(managed.join(target, TABLE_KEY, "left_anti"), files)
+    waiting = with_sizes(managed.join(per_table(target), TABLE_KEY, "left_anti"), files)
     queued = with_preceding(
         waiting.select(*TABLE_KEY, "size_in_bytes"),
         keys=[],

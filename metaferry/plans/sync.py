@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from metaferry.conventions import TABLE_KEY
 from metaferry.functions.information import column_lines, comparable_format, field
 from metaferry.functions.text import first_label
+from metaferry.operators.joins import lookup
 from metaferry.operators.keyed import per_table
 from metaferry.sources.stored import StoredTable
 from metaferry.sources.workspace import materialize
@@ -64,7 +65,7 @@ def apply_sync(
     written = plan.where(F.col("sync_action").isin(WRITING_ACTIONS))
     if not written.isEmpty():
         kept = inventory.read().join(written, TABLE_KEY, "left_anti")
-        taken = source.join(written, TABLE_KEY, "left_semi").dropDuplicates(TABLE_KEY)
+        taken = lookup(source, written, TABLE_KEY, "left_semi").dropDuplicates(TABLE_KEY)
         inventory.replace(kept.unionByName(taken))
     outcomes.append(plan.where(F.col("sync_action") != "DEST_ONLY"))
     return plan

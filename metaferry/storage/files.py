@@ -4,8 +4,8 @@ Only its path says which table a file belongs to. A table's data files are those
 location, except where a level below the location starts with `_` or `.`. Locations may be shared
 or nested, and a file then belongs to several tables.
 
-The storage listing is by far the larger side. So files are summed up per folder, folders per
-distinct location, and only then joined to the tables.
+The storage listing is by far the larger side. So files are summed up per folder, and only these
+totals meet the tables.
 """
 
 from collections.abc import Sequence
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from metaferry.conventions import STORED_TYPES, TABLE_KEY
 from metaferry.functions import paths
 from metaferry.functions.information import field, partition_column_names
-from metaferry.operators.containment import ROOT, join_enclosing
+from metaferry.operators.containment import ROOT, join_enclosing, with_enclosing_roots
 from metaferry.operators.joins import fan_out_join, lookup
 from metaferry.operators.keyed import per_table
 from metaferry.operators.ordered import with_preceding
 from metaferry.operators.quantiles import weighted_quantiles
+from metaferry.session import side_by_side
 from metaferry.sources.workspace import materialize
 
 
@@ -49,7 +50,7 @@ def folder_totals(files: DataFrame) -> DataFrame:
 def with_sizes(tables: DataFrame, files: DataFrame) -> DataFrame:
     """Add the number, bytes and last change of the data files under each row's `root`."""
     sizes = (
-        _under_roots(folder_totals(_visible(files)), distinct_roots(tables))
+        _with_data_roots(folder_totals(_visible(files)))
         .groupBy(ROOT)
         .agg(
             F.sum("num_files").alias("num_files"),
@@ -75,11 +76,15 @@ def table_details(listing: DataFrame, files: DataFrame) -> DataFrame:
 def partitions(listing: DataFrame, files: DataFrame) -> DataFrame:
     """Each folder with data files of a partitioned table, checked against its declared layout."""
     declared = field("Partition Columns")
-    partitioned = listing.where(declared.isNotNull())
-    tables = materialize(
-        per_table(partitioned, root=table_root(), names=partition_column_names(declared))
+    partitioned = per_table(
+        listing.where(declared.isNotNull()),
+        root=table_root(),
+        names=partition_column_names(declared),
+    )
+    filled = _under_roots(folder_totals(_visible(files)), distinct_roots(partitioned))
+    tables, folders = side_by_side(
+        listing.sparkSession, lambda: materialize(partitioned), lambda: materialize(filled)
     )
-    folders = materialize(_under_roots(folder_totals(_visible(files)), distinct_roots(tables)))
 
     def value_in(level: Column, name: Column) -> Column:
         prefix = F.concat(name, F.lit("="))
@@ -106,7 +111,7 @@ def unclaimed_folders(listing: DataFrame, files: DataFrame) -> DataFrame:
     """The totals of the folders that lie in no table's location. Hidden files count too."""
     roots = distinct_roots(listing.select(table_root().alias(ROOT)))
     claimed = join_enclosing(files.select("folder").distinct(), "folder", roots)
-    return folder_totals(files.join(claimed, "folder", "left_anti"))
+    return folder_totals(lookup(files, claimed, ["folder"], "left_anti"))
 
 
 def files_changed_since(listing: DataFrame, files: DataFrame, moments: DataFrame) -> DataFrame:
@@ -118,9 +123,12 @@ def files_changed_since(listing: DataFrame, files: DataFrame, moments: DataFrame
     """
     tables = materialize(per_table(listing, root=table_root()).dropna().join(moments, TABLE_KEY))
     earliest = tables.groupBy(ROOT).agg(F.min("moment").alias("earliest"))
+    is_recent = F.col("modified_at") > F.col("earliest")
+    folders = files.groupBy("folder").agg(F.max("modified_at").alias("modified_at"))
+    changed_folders = _under_roots(folders, earliest).where(is_recent).drop("modified_at")
     changes = (
-        _data_files(files, earliest)
-        .where(F.col("modified_at") > F.col("earliest"))
+        lookup(_visible(files), changed_folders, ["folder"])
+        .where(is_recent)
         .distinct()
         .select(ROOT, F.col("modified_at").alias("moment"), "size_bytes")
     )
@@ -141,7 +149,8 @@ def size_quantiles(listing: DataFrame, files: DataFrame, percents: Sequence[int]
     provider = F.coalesce(F.lower(field("Provider")), F.lit("unknown"))
     tables = per_table(listing, root=table_root(), provider=provider)
     owners = tables.groupBy(ROOT, "provider").agg(F.count("*").alias("tables"))
-    data_files = _data_files(files.drop("modified_at").distinct(), owners)
+    folders = _under_roots(files.select("folder").distinct(), owners)
+    data_files = lookup(_visible(files).drop("modified_at").distinct(), folders, ["folder"])
     shares = {f"p{percent}_bytes": percent / 100 for percent in percents}
     quantiles = weighted_quantiles(data_files, ["provider"], "size_bytes", "tables", shares)
     return quantiles.withColumnRenamed("total_weight", "num_files")
@@ -151,14 +160,11 @@ def _visible(files: DataFrame) -> DataFrame:
     return files.where(~paths.is_hidden(F.col("file_name")))
 
 
-def _under_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pair each row with the roots that its `folder` holds data for."""
-    return join_enclosing(rows, "folder", roots).where(
-        ~paths.is_hidden(paths.path_below("folder", ROOT))
-    )
+def _with_data_roots(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every `root` from which no hidden level leads to its `folder`."""
+    return with_enclosing_roots(rows, "folder", paths.last_hidden_level("folder"))
 
 
-def _data_files(files: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pair single files with their roots, which are searched for once per folder."""
-    folders = _under_roots(files.select("folder").distinct(), roots)
-    return _visible(files).join(folders, "folder")
+def _under_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pair each row with those of `roots` that its `folder` holds data for."""
+    return lookup(_with_data_roots(rows), roots, [ROOT])

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.access.effective import READ_PRIVILEGES, Privileges, can_read, requirements_met
-from metaferry.access.grants import GRANT_KEY, grant_events
+from metaferry.access.grants import GRANT_KEY, grant_events, standing
 from metaferry.access.hierarchy import LINEAGE, SCOPE, by_scope, tables_and_views
 from metaferry.access.principals import identities
 from metaferry.operators.joins import lookup
 from metaferry.operators.ordered import with_preceding
+from metaferry.session import side_by_side
 from metaferry.sources.workspace import materialize
 from metaferry.usage.activity import reads_and_writes
 from metaferry.usage.names import full_name, with_named_table
@@ -21,35 +22,47 @@ def reads_with_verdict(
 
     The directory has no history, so people count as members of the groups they are in now.
     """
-    named = with_named_table(access_log.where(F.col("verb") == "SELECT"))
-    reads = materialize(
-        named.withColumn("full_name", full_name(F.col("catalog_name")))
-        .join(tables_and_views(securables), "full_name")
-        .select("access_id", "accessed_at", "principal_name", *LINEAGE)
-        .distinct()
+    events = grant_events(grant_log, READ_PRIVILEGES)
+    reads, ever_granted, everyone = side_by_side(
+        access_log.sparkSession,
+        lambda: materialize(_governed_reads(access_log, securables)),
+        lambda: materialize(_ever_granted(events)),
+        lambda: identities(directory),
     )
     read_key = ["access_id", "securable_id"]
-    held = _grants_held(reads, grant_events(grant_log, READ_PRIVILEGES), identities(directory))
+    held = _grants_held(reads, events, Privileges(ever_granted, everyone))
     verdicts = held.groupBy(*read_key).agg(*requirements_met())
     was_allowed = can_read().eqNullSafe(True).alias("was_allowed")
     return reads.join(verdicts, read_key, "left").select(*read_key, "principal_name", was_allowed)
 
 
-def _grants_held(reads: DataFrame, events: DataFrame, known_identities: DataFrame) -> DataFrame:
+def _governed_reads(access_log: DataFrame, securables: DataFrame) -> DataFrame:
+    """Each read of a table or view of the metastore, once, with the `LINEAGE` of what it read."""
+    named = with_named_table(access_log.where(F.col("verb") == "SELECT"))
+    named = named.withColumn("full_name", full_name(F.col("catalog_name")))
+    found = lookup(named, tables_and_views(securables), ["full_name"])
+    return found.select("access_id", "accessed_at", "principal_name", *LINEAGE).distinct()
+
+
+def _ever_granted(events: DataFrame) -> DataFrame:
+    """Each grant that once stood: from when, and how and when its last statement left it."""
+    summaries = events.groupBy(*GRANT_KEY).agg(
+        F.min(F.when(F.col("is_grant"), F.col("issued_at"))).alias("first_granted_at"),
+        F.max_by("issued_at", "seq").alias("settled_at"),
+        F.max_by("is_grant", "seq").alias("ends_granted"),
+    )
+    return summaries.dropna(subset="first_granted_at")
+
+
+def _grants_held(reads: DataFrame, events: DataFrame, ever_held: Privileges) -> DataFrame:
     """Pair each read with the grants in its reach that stood when it happened.
 
     Most reads come after the last statement on a grant, and its final state decides. The others
     are merged into the grant's timeline, where each takes over the highest statement before it. No
     read is ever compared with all statements on a grant.
     """
-    ever_granted = events.groupBy(*GRANT_KEY).agg(
-        F.min(F.when(F.col("is_grant"), F.col("issued_at"))).alias("first_granted_at"),
-        F.max_by("issued_at", "seq").alias("settled_at"),
-        F.max_by("is_grant", "seq").alias("ends_granted"),
-    )
-    privileges = Privileges(materialize(ever_granted.dropna()), known_identities)
     requests = reads.select("principal_name", *LINEAGE).dropna(subset="principal_name").distinct()
-    in_reach = privileges.in_reach(requests).drop("schema_id", "catalog_id")
+    in_reach = ever_held.in_reach(requests).drop("schema_id", "catalog_id")
     candidates = materialize(
         lookup(reads, in_reach, ["principal_name", "securable_id"])
         .where(F.col("accessed_at") >= F.col("first_granted_at"))
@@ -81,12 +94,16 @@ def locked_out_readers(
     destination: str,
 ) -> DataFrame:
     """Who reads a source table and cannot read its counterpart, with the requirements they meet."""
-    readers = (
+    counts = (
         reads_and_writes(access_log, source)
         .where((F.col("verb") == "SELECT") & F.col("principal_name").isNotNull())
         .groupBy("principal_name", full_name(destination).alias("full_name"))
         .agg(F.count_distinct("access_id").alias("read_count"))
-        .join(tables_and_views(securables), "full_name")
     )
-    privileges = Privileges.for_reading(grant_log, identities(directory))
-    return privileges.with_requirements(readers).where(~can_read())
+    readers, grants, everyone = side_by_side(
+        access_log.sparkSession,
+        lambda: materialize(lookup(counts, tables_and_views(securables), ["full_name"])),
+        lambda: materialize(standing(grant_log, READ_PRIVILEGES)),
+        lambda: identities(directory),
+    )
+    return Privileges(grants, everyone).with_requirements(readers).where(~can_read())
