@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +13,22 @@ from metaferry.jobs import AREAS, jobs_of
 from metaferry.migration.attempts import DEFAULT_WORKERS
 from metaferry.migration.migrate import MigrationOptions, migrate
 from metaferry.migration.scan import CatalogScan
+from metaferry.migration.sync import sync
 from metaferry.session import build_session
 from metaferry.sources.catalog import SESSION_CATALOG, Catalog
 
+_CATALOG_SETTINGS = {
+    "source": SESSION_CATALOG,
+    "source_prefix": "",
+    "destination": SESSION_CATALOG,
+    "destination_prefix": "",
+    "destination_root": None,
+    "table_format": "parquet",
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit code is 1 if a scan or migration failed for some object."""
+    """Run one command. The exit code is 1 if a scan, sync or migration failed for some object."""
     chosen = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("metaferry").setLevel(logging.INFO)
@@ -47,11 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_settings(scan, catalog=SESSION_CATALOG, prefix="", allow_list=(), pattern="*")
     _add_settings(scan, as_target=False, with_files=False, workers=DEFAULT_WORKERS)
 
-    live = add("migrate", migrate, _migrate)
-    live.epilog = inspect.getdoc(MigrationOptions)
-    _add_settings(live, source=SESSION_CATALOG, source_prefix="", destination=SESSION_CATALOG)
-    _add_settings(live, destination_prefix="", destination_root=None, table_format="parquet")
-    _add_settings(live, **vars(MigrationOptions()))
+    migration = add("migrate", migrate, _migrate)
+    migration.epilog = inspect.getdoc(MigrationOptions)
+    _add_settings(migration, **_CATALOG_SETTINGS, **vars(MigrationOptions()))
+    _add_settings(add("sync", sync, _sync), **_CATALOG_SETTINGS, **sync.__kwdefaults__)
 
     for area in AREAS:
         for name, job in jobs_of(area).items():
@@ -75,8 +84,12 @@ def _add_settings(command: argparse.ArgumentParser, **defaults) -> None:
         command.add_argument(flag, default=default, help="default: %(default)r", **kind)
 
 
+def _values(chosen: argparse.Namespace, names: Iterable[str]) -> dict[str, object]:
+    return {name: getattr(chosen, name) for name in names}
+
+
 def _run_job(spark: SparkSession, chosen: argparse.Namespace) -> int:
-    settings = {name: getattr(chosen, name) for name in chosen.job.__kwdefaults__ or {}}
+    settings = _values(chosen, chosen.job.__kwdefaults__ or {})
     _deliver(chosen.job(spark, chosen.data_dir, **settings), chosen.result)
     return 0
 
@@ -97,7 +110,16 @@ def _scan(spark: SparkSession, chosen: argparse.Namespace) -> int:
 
 
 def _migrate(spark: SparkSession, chosen: argparse.Namespace) -> int:
-    source = Catalog(spark, chosen.source, chosen.source_prefix)
+    options = MigrationOptions(**_values(chosen, vars(MigrationOptions())))
+    return _conclude(migrate(*_catalogs(spark, chosen), options), chosen)
+
+
+def _sync(spark: SparkSession, chosen: argparse.Namespace) -> int:
+    settings = _values(chosen, sync.__kwdefaults__)
+    return _conclude(sync(*_catalogs(spark, chosen), **settings), chosen)
+
+
+def _catalogs(spark: SparkSession, chosen: argparse.Namespace) -> tuple[Catalog, Catalog]:
     destination = Catalog(
         spark,
         chosen.destination,
@@ -105,10 +127,12 @@ def _migrate(spark: SparkSession, chosen: argparse.Namespace) -> int:
         chosen.destination_root,
         chosen.table_format,
     )
-    options = MigrationOptions(**{name: getattr(chosen, name) for name in vars(MigrationOptions())})
-    result = migrate(source, destination, options)
-    _deliver(result, chosen.result)
-    return int(not options.dry_run and not result.where(is_failed()).isEmpty())
+    return Catalog(spark, chosen.source, chosen.source_prefix), destination
+
+
+def _conclude(plan_or_outcomes: DataFrame, chosen: argparse.Namespace) -> int:
+    _deliver(plan_or_outcomes, chosen.result)
+    return int(not chosen.dry_run and not plan_or_outcomes.where(is_failed()).isEmpty())
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

@@ -1,5 +1,6 @@
 """Doing the same thing to many objects, several at a time, where one failure stops no other."""
 
+import threading
 import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import FIRST_COMPLETED, Future, ThreadPoolExecutor, wait
@@ -18,6 +19,8 @@ DEFAULT_WORKERS = 8
 # How many items wait per worker, so that none is idle while finished attempts are being stored.
 _BACKLOG = 32
 
+_POOL = "spark.scheduler.pool"
+
 
 @dataclass(frozen=True)
 class Attempt[Item, Value]:
@@ -39,17 +42,25 @@ def attempt_each[Item, Value](
 ) -> Iterator[list[Attempt[Item, Value]]]:
     """Yield the attempts as they finish, in lists of all that did since the last list.
 
-    `items` is consumed bit by bit. The workers inherit the caller's job group and scheduler pool.
-    An interrupt ends the loop: what has not started is left undone.
+    `items` is consumed bit by bit. An interrupt ends the loop: what has not started is left undone.
+
+    The workers inherit the caller's job group and scheduler pool. If the caller has no pool, each
+    worker takes one of its own, so that under fair scheduling a huge table holds up no other.
     """
+    context = spark.sparkContext
+
+    def in_own_pool(item: Item) -> Attempt[Item, Value]:
+        if not context.getLocalProperty(_POOL):
+            context.setLocalProperty(_POOL, threading.current_thread().name)
+        return _attempt(action, item)
+
     remaining = iter(items)
     pending: list[Future] = []
     pool = ThreadPoolExecutor(workers, thread_name_prefix="metaferry")
     try:
         while True:
             for item in islice(remaining, workers * _BACKLOG - len(pending)):
-                with_job_settings = inheritable_thread_target(spark)(_attempt)
-                pending.append(pool.submit(with_job_settings, action, item))
+                pending.append(pool.submit(inheritable_thread_target(spark)(in_own_pool), item))
             if not pending:
                 return
             done, _ = wait(pending, return_when=FIRST_COMPLETED)

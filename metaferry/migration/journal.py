@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable
-from itertools import count
+from datetime import UTC, datetime
+from itertools import batched, count
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from metaferry.sources.exports import Exports
 log = logging.getLogger(__name__)
 
 _LOG = "outcome_log"
+_OUTCOMES_PER_WRITE = 10_000
 
 
 class Run:
@@ -50,9 +52,20 @@ class Run:
             work = work.withColumn("table_name", F.lit(None).cast("string"))
         if self._resume:
             work = self._unfinished(step_name, work)
+
+        def described(entry: Row) -> None:
+            self._spark.sparkContext.setJobDescription(f"{step_name} {_dotted_name(entry)}")
+            action(entry)
+
         entries = work.orderBy(*TABLE_KEY).toLocalIterator()
-        for attempts in attempt_each(self._spark, entries, action, self._workers):
-            self._exports.append(_LOG, [self._outcome(step_name, attempt) for attempt in attempts])
+        for attempts in attempt_each(self._spark, entries, described, self._workers):
+            self._store(step_name, attempts)
+
+    def record_failures(self, step_name: str, failures: DataFrame) -> None:
+        """Give an outcome to each `(database_name, table_name, error)` that failed beforehand."""
+        now = datetime.now(UTC)
+        for rows in batched(failures.toLocalIterator(), _OUTCOMES_PER_WRITE):
+            self._store(step_name, [Attempt(row, now, 0, None, row.error) for row in rows])
 
     def _unfinished(self, step_name: str, work: DataFrame) -> DataFrame:
         attempts = self.history().where(F.col("step_name") == step_name)
@@ -60,17 +73,24 @@ class Run:
         names = finished.select(F.struct(*TABLE_KEY).alias("finished"))
         return work.join(names, F.struct(*TABLE_KEY) == F.col("finished"), "left_anti")
 
+    def _store(self, step_name: str, attempts: list[Attempt]) -> None:
+        self._exports.append(_LOG, [self._outcome(step_name, attempt) for attempt in attempts])
+
     def _outcome(self, step_name: str, attempt: Attempt) -> tuple:
-        names = attempt.item.database_name, attempt.item.table_name
+        entry = attempt.item
         if attempt.error:
-            name = ".".join(filter(None, names))
-            log.warning("%s failed for %s: %s", step_name, name, attempt.error)
+            log.warning("%s failed for %s: %s", step_name, _dotted_name(entry), attempt.error)
         return (
             next(self._attempt_ids),
             attempt.started_at,
             self.run_id,
             step_name,
-            *names,
+            entry.database_name,
+            entry.table_name,
             attempt.duration_ms,
             attempt.message,
         )
+
+
+def _dotted_name(entry: Row) -> str:
+    return ".".join(filter(None, [entry.database_name, entry.table_name]))

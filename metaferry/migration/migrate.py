@@ -1,11 +1,9 @@
 """The whole migration of a live catalog, in one call."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.conventions import TABLE_KEY
@@ -16,7 +14,8 @@ from metaferry.migration.attempts import DEFAULT_WORKERS
 from metaferry.migration.journal import Run
 from metaferry.migration.scan import CatalogScan
 from metaferry.migration.steps import Steps
-from metaferry.sources.catalog import Catalog
+from metaferry.session import side_by_side
+from metaferry.sources.catalog import Catalog, require_distinct
 from metaferry.sources.workspace import output_folder
 
 
@@ -28,6 +27,7 @@ class MigrationOptions:
     save_inventory: whether to save the three inventory tables in the schema `save_location`.
     dry_run: whether to stop after planning.
     copy_external: whether external tables become managed copies instead of being registered.
+    verify: whether every copy is then compared with its source, row by row.
     resume: whether to skip what earlier runs on the same `output_dir` have completed.
     output_dir: the folder for the scans and the outcome log.
     workers: how many schemas or tables are under way at once.
@@ -38,6 +38,7 @@ class MigrationOptions:
     save_location: str = snapshot.DEFAULT_SAVE_LOCATION
     dry_run: bool = True
     copy_external: bool = False
+    verify: bool = False
     resume: bool = False
     output_dir: str | None = None
     workers: int = DEFAULT_WORKERS
@@ -49,14 +50,15 @@ def migrate(
     """Take stock of `source`, then create its schemas and move its tables into `destination`.
 
     External tables are registered on their files, and managed ones are copied. Returns the
-    outcomes of this run or, for a dry run, the `step_name` that each object would get.
+    outcomes of this run or, for a dry run, the `step_name` that each object would get. What cannot
+    be listed has a failed outcome too. Views have no files and are left out.
     """
-    if source.schema_id("").lower() == destination.schema_id("").lower():
-        raise ValueError("Source and destination are the same.")
+    require_distinct(source, destination)
     if options.resume and not options.output_dir:
         raise ValueError("Resuming needs the output_dir of the earlier run.")
     folder = output_folder(source.spark, options.output_dir)
-    schemas, listing = _take_stock(source, destination, options, folder)
+    scan = CatalogScan.under(source, folder, options.workers)
+    schemas, listing = _take_stock(scan, source, destination, options, folder)
     plan = _plan(listing, options.copy_external)
     if options.dry_run:
         return plan
@@ -65,40 +67,39 @@ def migrate(
         return plan.where(F.col("step_name") == step_name)
 
     steps = Steps(Run(source.spark, folder, options.workers, options.resume), destination)
+    steps.run.record_failures("scan_source", scan.failures())
     steps.create_schemas(schemas.join(planned("create_schema"), "database_name", "left_semi"))
     steps.register_tables(source, planned("register_table"))
     steps.clone_tables(source, planned("clone_managed"))
+    if options.verify:
+        steps.verify_tables(source, planned("clone_managed"))
     return steps.run.outcomes()
 
 
 def _take_stock(
-    source: Catalog, destination: Catalog, options: MigrationOptions, folder: str
+    scan: CatalogScan, source: Catalog, destination: Catalog, options: MigrationOptions, folder: str
 ) -> tuple[DataFrame, DataFrame]:
-    scan_name = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    scan = CatalogScan(source, f"{folder}/scans/{scan_name}", options.workers)
-    found = scan.schemas().where(~_is_made_by_migration(source, destination, options.save_location))
+    """The allowed schemas and their listing, without what earlier runs have put beside them."""
+    own_schema = options.save_location.lower().removeprefix(f"{source.name.lower()}.")
+    full_name = F.lower(F.concat(F.lit(source.schema_prefix), "database_name"))
+    found = scan.schemas(apart_from=destination).where(full_name != own_schema)
 
     save_location = options.save_location if options.save_inventory else None
     if save_location:
         snapshot.prepare_save_location(source.spark, save_location, folder)
     schemas = snapshot.take_schema_inventory(found, source.label, options.allow_list, save_location)
     listing = scan.tables(schemas)
-    snapshot.take_table_inventory(listing, save_location)
     if save_location:
-        snapshot.take_detail_inventory(listing, scan.files(listing), save_location)
+        side_by_side(
+            source.spark,
+            lambda: snapshot.take_table_inventory(listing, save_location),
+            lambda: snapshot.take_detail_inventory(listing, scan.files(listing), save_location),
+        )
+    else:
+        snapshot.take_table_inventory(listing)
     return schemas, listing
 
 
-def _is_made_by_migration(source: Catalog, destination: Catalog, save_location: str) -> Column:
-    """Where both sides share a catalog, a later run must not migrate what an earlier one made."""
-    name = F.lower(F.concat(F.lit(source.schema_prefix), "database_name"))
-    is_made = name == save_location.lower().removeprefix(f"{source.name.lower()}.")
-    is_narrower = len(destination.schema_prefix) > len(source.schema_prefix)
-    if destination.name == source.name and is_narrower:
-        is_made |= name.startswith(destination.schema_prefix.lower())
-    return is_made
-
-
 def _plan(listing: DataFrame, copy_external: bool) -> DataFrame:
     is_managed, is_external = field("Type") == "MANAGED", field("Type") == "EXTERNAL"
     step_name = first_label(

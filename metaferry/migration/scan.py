@@ -1,9 +1,12 @@
 """Exporting a live catalog as the listings that all other jobs read."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import UTC, datetime
 from functools import reduce
 from itertools import batched
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,17 +41,30 @@ class CatalogScan:
         self._exports = Exports(catalog.spark, folder)
         self._workers = workers
 
+    @classmethod
+    def under(cls, catalog: Catalog, folder: str, workers: int = DEFAULT_WORKERS) -> Self:
+        """A scan that is kept beside earlier ones, in a subfolder of `folder` named by the time."""
+        name = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+        return cls(catalog, f"{folder}/scans/{name}", workers)
+
     def failures(self) -> DataFrame:
+        """`(database_name, table_name, error)` of all that could not be listed so far."""
         return self._exports.read_or_empty("scan_failures")
 
-    def schemas(self) -> DataFrame:
-        """The catalog's schemas, added to the export `schema_listing` that catalogs share."""
+    def schemas(self, apart_from: Catalog | None = None) -> DataFrame:
+        """The catalog's schemas, added to the export `schema_listing` that catalogs share.
+
+        Where both sides of a migration are in one Spark catalog, name the other as `apart_from`.
+        """
+        names = self._catalog.schema_names()
+        if apart_from:
+            names = [name for name in names if not self._catalog.leaves_to(apart_from, name)]
 
         def describe(schema: str, _: None) -> tuple:
             facts = self._catalog.schema_facts(schema)
             return schema, self._catalog.label, facts.get("Comment"), facts.get("Location")
 
-        rows = self._results(describe, ((name, None) for name in self._catalog.schema_names()))
+        rows = self._results(describe, ((name, None) for name in names))
         for batch in batched(rows, SCHEMAS_PER_WRITE):
             self._exports.append("schema_listing", batch)
         return schemas_of(self._exports.read_or_empty("schema_listing"), self._catalog.label)

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from metaferry.conventions import TABLE_KEY
 from metaferry.functions.information import column_trees, field
 from metaferry.migration.journal import Run
+from metaferry.operators.difference import count_differences
 from metaferry.operators.keyed import per_table
 from metaferry.sources.catalog import Catalog
 from metaferry.sources.folders import folder_content, folder_layout
 from metaferry.storage.files import table_root
 
+_SCHEMA_FACTS = ("database_name", "description")
+
 
 def of_type(listing: DataFrame, *table_types: str) -> DataFrame:
     """A work list of `(database_name, table_name, provider, location)` from a table listing."""
@@ -70,6 +73,18 @@ class Steps:
 
         self.run.attempt("rebuild_table", _names(work), rebuild)
 
+    def sync_tables(self, source: Catalog, plan: DataFrame) -> None:
+        """Carry out each table's `sync_action`. An unchanged table gets the partitions it lacks."""
+
+        def sync(entry: Row) -> None:
+            *name, action = entry
+            if action in ("REPLACE", "UPDATE_SCHEMA"):
+                self.destination.register_again(*name, source.layout(*name))
+            else:
+                self.destination.register(*name, source.layout(*name))
+
+        self.run.attempt("sync_table", plan.select(*TABLE_KEY, "sync_action"), sync)
+
     def clone_tables(self, source: Catalog, work: DataFrame) -> None:
         """Copy source tables, read by name, into managed tables, replacing earlier copies."""
 
@@ -87,8 +102,21 @@ class Steps:
 
         self.run.attempt("clone_path", _folders(work), clone)
 
+    def verify_tables(self, source: Catalog, work: DataFrame) -> None:
+        """Compare tables with their sources row by row. One that differs gets a failed outcome."""
 
-_SCHEMA_FACTS = ("database_name", "description")
+        def verify(name: Row) -> None:
+            _check_equal(source.current_rows(*name), self.destination.current_rows(*name))
+
+        self.run.attempt("verify_table", _names(work), verify)
+
+
+def _check_equal(original: DataFrame, copy: DataFrame) -> None:
+    if odd_columns := sorted(set(original.dtypes) ^ set(copy.dtypes)):
+        raise ValueError(f"[COLUMNS_DIFFER] Only one side has {odd_columns}.")
+    _, _, missing, extra = count_differences(original, copy).first()
+    if missing or extra:
+        raise ValueError(f"[ROWS_DIFFER] {missing} missing, {extra} extra.")
 
 
 def _names(work: DataFrame) -> DataFrame:

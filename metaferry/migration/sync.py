@@ -1,0 +1,71 @@
+"""Keeping the registrations of a live destination in step with a live source."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from metaferry.conventions import TABLE_KEY
+from metaferry.functions.information import field
+from metaferry.inventory.listing import allowed
+from metaferry.migration.attempts import DEFAULT_WORKERS
+from metaferry.migration.journal import Run
+from metaferry.migration.scan import CatalogScan
+from metaferry.migration.steps import Steps
+from metaferry.operators.joins import mark_matches
+from metaferry.plans.sync import WRITING_ACTIONS, sync_plan
+from metaferry.session import side_by_side
+from metaferry.sources.catalog import Catalog, require_distinct
+from metaferry.sources.workspace import materialize, output_folder
+
+
+def sync(
+    source: Catalog,
+    destination: Catalog,
+    *,
+    allow_list: Sequence[str] = (),
+    pattern: str = "*",
+    dry_run: bool = True,
+    output_dir: str | None = None,
+    workers: int = DEFAULT_WORKERS,
+) -> DataFrame:
+    """Make the source's tables external tables of `destination`, on the same files.
+
+    Missing tables are registered, those whose format, folder or columns have changed are registered
+    anew, and all others get the partitions that they lack. No file is copied or deleted, so a
+    managed table of the destination is never replaced. `allow_list` picks whole schemas, and
+    `pattern` single tables.
+
+    Returns the outcomes of this run or, for a dry run, the `sync_action` for each table.
+    """
+    require_distinct(source, destination)
+    spark = source.spark
+    folder = output_folder(spark, output_dir)
+    source_scan = CatalogScan.under(source, folder, workers)
+    target_scan = CatalogScan.under(destination, folder, workers)
+    schemas = allowed(source_scan.schemas(apart_from=destination), allow_list)
+    wanted, found = side_by_side(
+        spark,
+        lambda: source_scan.tables(schemas, pattern),
+        lambda: target_scan.tables(allowed(target_scan.schemas(source), allow_list), pattern),
+    )
+    plan = sync_plan(wanted, found)
+    if dry_run:
+        return plan
+
+    work = materialize(_needing_attention(plan, wanted))
+    steps = Steps(Run(spark, folder, workers), destination)
+    steps.run.record_failures("scan_source", source_scan.failures())
+    steps.run.record_failures("scan_destination", target_scan.failures())
+    steps.create_schemas(schemas.join(work.select("database_name").distinct(), "database_name"))
+    steps.sync_tables(source, work)
+    return steps.run.outcomes()
+
+
+def _needing_attention(plan: DataFrame, source: DataFrame) -> DataFrame:
+    """Listings show no partitions, so a partitioned table that looks unchanged may lack some."""
+    partitioned = source.where(field("Partition Columns").isNotNull())
+    action = F.col("sync_action")
+    return mark_matches(plan, partitioned, TABLE_KEY, "is_partitioned").where(
+        action.isin(WRITING_ACTIONS) | ((action == "UNCHANGED") & F.col("is_partitioned"))
+    )

@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metaferry.conventions import DESTINATION_CATALOG, SOURCE_CATALOG, TABLE_KEY
 from metaferry.inventory.listing import allowed, schemas_of
-from metaferry.operators.joins import lookup
 from metaferry.plans import batches, routes, statements, sync
 from metaferry.plans.registry import Registry, location_outcomes, registered_locations
 from metaferry.sources.exports import Exports
 from metaferry.sources.stored import StoredTable
-from metaferry.sources.workspace import output_folder
+from metaferry.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +56,7 @@ def migration_statements(
     """Write the scripts `schema_statements` and `table_statements` for review; run nothing."""
     listing, folder = Exports(spark, data_dir)["source_tables"], output_folder(spark, output_dir)
     for_schemas = statements.schema_statements(listing, destination)
-    for_tables = statements.table_statements(listing, source, destination)
+    for_tables = materialize(statements.table_statements(listing, source, destination))
     statements.write_script(for_schemas, f"{folder}/schema_statements")
     statements.write_script(for_tables, f"{folder}/table_statements")
     return for_schemas.unionByName(for_tables)
@@ -131,13 +130,15 @@ def register_external_tables(
 
 
 def sync_tables_dry_run(
-    spark: SparkSession, data_dir: str, *, allow_list: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    allow_list: Sequence[str] = (),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Say what a sync would do to each table, and change nothing."""
-    exports = Exports(spark, data_dir)
-    return sync.sync_plan(
-        allowed(exports["source_tables"], allow_list), allowed(exports["target_tables"], allow_list)
-    )
+    exports, registry = Exports(spark, data_dir), Registry(spark, output_folder(spark, output_dir))
+    return registry.sync_tables(exports["source_tables"], exports["target_tables"], allow_list)
 
 
 def sync_schemas_dry_run(
@@ -146,21 +147,25 @@ def sync_schemas_dry_run(
     *,
     source: str = SOURCE_CATALOG,
     allow_list: Sequence[str] = (),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Count per source schema what a sync would do to its tables, and change nothing."""
     schemas = allowed(schemas_of(Exports(spark, data_dir)["schema_listing"], source), allow_list)
-    plan = sync_tables_dry_run(spark, data_dir, allow_list=allow_list)
+    plan = sync_tables_dry_run(spark, data_dir, allow_list=allow_list, output_dir=output_dir)
     return sync.actions_per_schema(plan, schemas)
 
 
 def sync_tables_apply(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    allow_list: Sequence[str] = (),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Sync every eligible table into the stored destination, and list what that then holds."""
     exports, registry = Exports(spark, data_dir), Registry(spark, output_folder(spark, output_dir))
-    listing = exports["source_tables"]
-    plan = sync.sync_plan(listing, registry.current_tables(exports["target_tables"]))
-    done = sync.apply_sync(plan, listing, registry.tables, registry.outcomes("sync_table"))
+    listings = exports["source_tables"], exports["target_tables"]
+    done = registry.sync_tables(*listings, allow_list, dry_run=False)
     return sync.synced_entries(registry.tables.read(), done)
 
 
@@ -174,9 +179,7 @@ def sync_schemas_apply(
 ) -> DataFrame:
     """Sync the listed source schemas into the stored destination, and count the actions in each."""
     exports, registry = Exports(spark, data_dir), Registry(spark, output_folder(spark, output_dir))
-    listing = exports["source_tables"]
     schemas = allowed(schemas_of(exports["schema_listing"], source), allow_list)
-    whole_plan = sync.sync_plan(listing, registry.current_tables(exports["target_tables"]))
-    plan = lookup(whole_plan, schemas.select("database_name"), ["database_name"], "left_semi")
-    done = sync.apply_sync(plan, listing, registry.tables, registry.outcomes("sync_table"))
+    listings = exports["source_tables"], exports["target_tables"]
+    done = registry.sync_tables(*listings, allow_list, schemas, dry_run=False)
     return sync.actions_per_schema(done, schemas)

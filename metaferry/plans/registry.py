@@ -1,11 +1,11 @@
-"""Creating what is absent: external locations, schemas and external tables.
+"""Creating what is absent, and syncing: external locations, schemas and external tables.
 
 The destination is kept as stored registries, one per kind of object. Each step decides on all its
 objects with one join and gives every one of them an outcome. An object that cannot be created is
-a row with status FAILED, and so it cannot hold up the others. Existing objects are never altered.
+a row with status FAILED, and so it cannot hold up the others. Only a sync alters what exists.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +14,11 @@ from metaferry.conventions import TABLE_KEY
 from metaferry.functions import information as info
 from metaferry.functions.outcomes import COMPLETE
 from metaferry.functions.text import first_label, is_blank, spliced
-from metaferry.inventory.listing import schemas_of
-from metaferry.operators.joins import mark_matches
+from metaferry.inventory.listing import allowed, schemas_of
+from metaferry.operators.joins import lookup, mark_matches
 from metaferry.operators.keyed import per_table
+from metaferry.plans.sync import changing, sync_plan, synced_listing
+from metaferry.session import side_by_side
 from metaferry.sources.stored import StoredTable
 from metaferry.sources.workspace import materialize
 
@@ -111,6 +113,32 @@ class Registry:
         self.tables.append(created.select(*existing.columns))
         return self.outcomes("register_table").append(outcomes.drop("information"))
 
+    def sync_tables(
+        self,
+        source: DataFrame,
+        target: DataFrame,
+        allow_list: Sequence[str] = (),
+        schemas: DataFrame | None = None,
+        dry_run: bool = True,
+    ) -> DataFrame:
+        """The sync plan, which is carried out unless this is a dry run.
+
+        It covers the allowed schemas and, if `schemas` is given, only those that are listed there.
+        """
+        present = self.tables.read() if self.tables.exists() else target
+        plan = sync_plan(allowed(source, allow_list), allowed(present, allow_list))
+        if schemas is not None:
+            plan = lookup(plan, schemas.select("database_name"), ["database_name"], "left_semi")
+        if dry_run:
+            return plan
+        plan, existing = side_by_side(
+            self._spark, lambda: materialize(plan), lambda: self.current_tables(target)
+        )
+        if not changing(plan).isEmpty():
+            self.tables.replace(synced_listing(source, existing, plan))
+        self.outcomes("sync_table").append(plan.where(F.col("sync_action") != "DEST_ONLY"))
+        return plan
+
 
 def _mark_taken_names(wanted: DataFrame, taken_names: DataFrame) -> DataFrame:
     """Add `is_taken`: whether `database_name` is among the names, in any case."""

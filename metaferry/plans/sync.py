@@ -8,8 +8,6 @@ from metaferry.functions.information import column_lines, comparable_format, fie
 from metaferry.functions.text import first_label
 from metaferry.operators.joins import lookup
 from metaferry.operators.keyed import per_table
-from metaferry.sources.stored import StoredTable
-from metaferry.sources.workspace import materialize
 from metaferry.storage.files import table_root
 
 WRITING_ACTIONS = ["CREATE", "REPLACE", "UPDATE_SCHEMA"]
@@ -54,29 +52,24 @@ def actions_per_schema(plan: DataFrame, schemas: DataFrame) -> DataFrame:
     return schemas.select("database_name").join(counted, "database_name", "left").fillna(0)
 
 
-def apply_sync(
-    plan: DataFrame, source: DataFrame, inventory: StoredTable, outcomes: StoredTable
-) -> DataFrame:
-    """Store the source's entry wherever the plan calls for it, and return the plan as carried out.
+def changing(plan: DataFrame) -> DataFrame:
+    """The part of a plan that calls for a new entry."""
+    return plan.where(F.col("sync_action").isin(WRITING_ACTIONS))
 
-    No entry is ever removed. The outcomes are written last, so they never claim more than was done.
-    """
-    plan = materialize(plan)
-    written = plan.where(F.col("sync_action").isin(WRITING_ACTIONS))
-    if not written.isEmpty():
-        kept = inventory.read().join(written, TABLE_KEY, "left_anti")
-        taken = lookup(source, written, TABLE_KEY, "left_semi").dropDuplicates(TABLE_KEY)
-        inventory.replace(kept.unionByName(taken))
-    outcomes.append(plan.where(F.col("sync_action") != "DEST_ONLY"))
-    return plan
+
+def synced_listing(source: DataFrame, target: DataFrame, plan: DataFrame) -> DataFrame:
+    """`target` with the source's entry wherever the plan calls for it. No table is removed."""
+    kept = lookup(target, changing(plan), TABLE_KEY, "left_anti")
+    taken = lookup(source, changing(plan), TABLE_KEY, "left_semi")
+    return kept.unionByName(taken.distinct())
 
 
 def synced_entries(inventory: DataFrame, plan: DataFrame) -> DataFrame:
-    """The gist of each destination entry, with what the sync did to it."""
-    entries = per_table(
-        inventory,
-        provider=comparable_format(),
-        location=field("Location"),
-        column_count=F.zeroifnull(F.array_size(column_lines())),
+    """The gist of each entry of the stored destination, with what the sync did to it."""
+    entries = inventory.select(
+        *TABLE_KEY,
+        comparable_format().alias("provider"),
+        field("Location").alias("location"),
+        F.zeroifnull(F.array_size(column_lines())).alias("column_count"),
     )
     return plan.drop("reason").join(entries, TABLE_KEY)

@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ SESSION_CATALOG = "spark_catalog"
 # Formats whose partitions are folders that the catalog has to be told about.
 _FOLDER_FORMATS = {"avro", "csv", "json", "orc", "parquet", "text"}
 
+# A line of a comment that starts like one of the fields after it. Indenting it tells them apart.
+_POSING_LINE = r"(?ms)^(Location|Serde Library|Partition Columns): (?=.*^\1: .*^Schema: root)"
+
 # What Spark shows in place of a secret, and the property where a metastore notes its last change.
 _REDACTED = "*********(redacted)"
 _LAST_CHANGE_PROPERTY = "transient_lastDdlTime"
@@ -67,6 +71,12 @@ class Catalog:
         prefix = self.schema_prefix.lower()
         return [name[len(prefix) :] for name in names if name.lower().startswith(prefix)]
 
+    def leaves_to(self, other: Self, schema: str) -> bool:
+        """Whether the schema belongs to `other`, which has a longer prefix in this catalog."""
+        is_narrower = other.name == self.name and len(other.schema_prefix) > len(self.schema_prefix)
+        full_name = (self.schema_prefix + schema).lower()
+        return is_narrower and full_name.startswith(other.schema_prefix.lower())
+
     def schema_facts(self, schema: str) -> dict[str, str]:
         """The schema's `Comment`, `Location` and `Owner`, as far as it has them."""
         return dict(self.spark.sql(f"DESCRIBE SCHEMA {self.schema_id(schema)}").collect())
@@ -93,7 +103,7 @@ class Catalog:
             F.lit(schema).alias("database_name"),
             F.col("tableName").alias("table_name"),
             F.col("isTemporary").alias("is_temporary"),
-            "information",
+            F.regexp_replace("information", _POSING_LINE, " $0").alias("information"),
         )
 
     def has_table(self, schema: str, table: str) -> bool:
@@ -102,6 +112,11 @@ class Catalog:
     def read(self, schema: str, table: str) -> DataFrame:
         return self.spark.table(self.table_id(schema, table))
 
+    def current_rows(self, schema: str, table: str) -> DataFrame:
+        """The table as it is now, even if the session has listed its files before."""
+        self.spark.catalog.refreshTable(self.table_id(schema, table))
+        return self.read(schema, table)
+
     def layout(self, schema: str, table: str) -> TableLayout:
         """The table's definition. A Hive table of Parquet, ORC or Avro files has that provider."""
         partition_columns, facts = self._describe(schema, table)
@@ -123,9 +138,8 @@ class Catalog:
         )
 
     def content(self, schema: str, table: str) -> TableContent:
-        """The table as it is now, even if the session has listed its files before."""
-        self.spark.catalog.refreshTable(self.table_id(schema, table))
-        return TableContent(self.layout(schema, table), [self.read(schema, table)])
+        rows = self.current_rows(schema, table)
+        return TableContent(self.layout(schema, table), [rows])
 
     def create_table(self, schema: str, table: str, layout: TableLayout) -> None:
         """Create the table unless it exists."""
@@ -201,6 +215,11 @@ class Catalog:
         return partition_columns, sections.get("# Detailed Table Information", {})
 
 
+def require_distinct(source: Catalog, destination: Catalog) -> None:
+    if source.schema_id("").lower() == destination.schema_id("").lower():
+        raise ValueError("Source and destination are the same.")
+
+
 def _check_registrable(layout: TableLayout) -> None:
     if not layout.location or layout.provider == "hive":
         raise ValueError("Only files that Spark reads without Hive can be registered. Copy them.")

@@ -249,11 +249,13 @@ class OddEstate:
         privileges = ",".join(self._some(PRIVILEGES + [""], 2, 1))
         text = self._pick(
             [
-                f"USE {self._pick(['CATALOG ', 'SCHEMA ', ''])}{self._pick(['a', '`b`', 'a b', ''])}",
+                self._pick(["USE CATALOG ", "USE SCHEMA ", "USE "])
+                + self._pick(["a", "`b`", "a b", ""]),
                 f"USE {self._pick(['CATALOG', 'SCHEMA'])} {self._pick(['a', 'b'])}",
                 f"GRANT {privileges}\n\tON {kind} {name} TO `account users`",
                 f"grant {privileges} on {kind} {name} {self._pick(['to', 'from', ''])} x",
-                f"REVOKE {privileges} ON {kind} {name} FROM {self._pick(['x', '`account  users`'])}",
+                f"REVOKE {privileges} ON {kind} {name} FROM "
+                + self._pick(["x", "`account  users`"]),
                 f"CREATE {kind} {condition}{name}{columns}",
             ]
         )

@@ -1,8 +1,9 @@
 """Building small exports, and comparing DataFrames with plain rows and with SQL."""
 
+import io
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
@@ -75,6 +76,18 @@ def day(number: float) -> datetime:
     return datetime(2025, 1, 1) + timedelta(days=number)
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The plan as it stands after adaptive execution has had its say."""
+    result.collect()
+    return plan_text(result)
+
+
+def plan_text(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as shown:
+        result.explain("formatted")
+    return shown.getvalue()
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -34,7 +34,9 @@ def estate(exports):
 
     def write(*statements: tuple, **others: list[tuple]) -> str:
         log = [(n, day(n), *(*statement, "root")[:5]) for n, statement in enumerate(statements)]
-        return exports(securables=SECURABLES, principal_directory=DIRECTORY, grant_log=log, **others)
+        return exports(
+            securables=SECURABLES, principal_directory=DIRECTORY, grant_log=log, **others
+        )
 
     return write
 
@@ -97,7 +99,8 @@ def test_a_read_is_judged_by_the_grants_of_its_moment(spark, estate):
 
 
 def test_cutover_grants_are_only_those_that_are_missing(spark, estate):
-    reads = [(n, day(0), "bo", "SELECT", "Shop.`orders`", "hive_metastore", None) for n in (1, 2, 2)]
+    read = (day(0), "bo", "SELECT", "Shop.`orders`", "hive_metastore", None)
+    reads = [(access_id, *read) for access_id in (1, 2, 2)]
     data_dir = estate(("GRANT", "USE CATALOG", CATALOG, EVERYONE), access_log=reads)
     found = usage.cutover_grant_statements(spark, data_dir).select("statement_text", "read_count")
     expected = [
@@ -121,7 +124,9 @@ def test_a_script_is_replayed_with_the_defaults_of_each_session(spark, exports,
         (1, "GRANT SELECT TO nobody"),
     ]
     data_dir = exports(
-        sql_statements=[(n, day(0), session, "ann", text) for n, (session, text) in enumerate(script)]
+        sql_statements=[
+            (n, day(0), session, "ann", text) for n, (session, text) in enumerate(script)
+        ]
     )
     expected = [
         ("TABLE", "main.default.orders", "bo", "SELECT", 3),

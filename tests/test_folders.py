@@ -138,7 +138,10 @@ def write_snapshot(spark, folder: Path, version: int, entries: list[tuple]) -> N
     manifest = write_avro("manifest", entries, entry)
     manifest_list = write_avro("snap", [(manifest,)], "manifest_path string")
     columns = [{"id": 1, "name": "id", "type": "long"}, {"id": 2, "name": "zone", "type": "string"}]
-    partitioning = [{"source-id": 2, "transform": "identity"}, {"source-id": 1, "transform": "void"}]
+    partitioning = [
+        {"source-id": 2, "transform": "identity"},
+        {"source-id": 1, "transform": "void"},
+    ]
     metadata = {
         "format-version": 2,
         "current-schema-id": 0,

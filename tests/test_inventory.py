@@ -60,7 +60,9 @@ def test_an_empty_allow_list_keeps_every_schema(spark, data_dir):
 def test_listings_are_stacked_by_column_name(spark):
     listing = local_rows(spark, [("a`b", "t", False, "text")], SCHEMAS["source_tables"])
     stacked = stack({"one": listing, "two": listing.select(*reversed(listing.columns))})
-    expected = [(name, "a`b", "t", False, f"`{name}`.`a``b`.`t`", "text") for name in ("one", "two")]
+    expected = [
+        (name, "a`b", "t", False, f"`{name}`.`a``b`.`t`", "text") for name in ("one", "two")
+    ]
     assert_rows(stacked, expected)
 
 

@@ -1,9 +1,13 @@
 """Every job, on sample, awkward and empty exports, against the SQL that states its result."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.odd_estate import OddEstate
 from tests.support import (
@@ -12,10 +16,16 @@ from tests.support import (
     JOBS,
     assert_matches_sql,
     configured,
+    plan_text,
     write_exports,
 )
 
 
+class Result(NamedTuple):
+    query: DataFrame
+    rows: pa.Table
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request, spark, tmp_path_factory) -> Iterator[str]:
     if request.param == "sample":
@@ -28,21 +38,32 @@ def data_dir(request, spark, tmp_path_factory) -> Iterator[str]:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+def results(request, spark, data_dir) -> Iterator[dict[str, Future[Result]]]:
     """The selected jobs, run side by side, since each of them leaves most cores idle."""
     own_tests = [test for test in request.session.items if test.module is request.module]
     names = dict.fromkeys(test.callspec.params["name"] for test in own_tests)
+
+    def run(name: str) -> Result:
+        query = JOBS[name](spark, data_dir)
+        return Result(query, query.toArrow())
+
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda job=JOBS[name]: job(spark, data_dir).toArrow()) for name in names}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOB_SQL)
 def test_job_matches_its_sql(results, data_dir, name):
-    assert_matches_sql(results[name].result(), JOB_SQL[name], data_dir)
+    assert_matches_sql(results[name].result().rows, JOB_SQL[name], data_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in JOB_SQL])
 def test_job_without_sql_gives_rows_unless_the_exports_are_empty(request, results, name):
     is_empty = request.node.callspec.params["data_dir"] == "empty"
-    assert (results[name].result().num_rows == 0) == is_empty
+    assert (results[name].result().rows.num_rows == 0) == is_empty
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_pairs_rows_only_by_key_and_stays_in_the_jvm(results, name):
+    plan = plan_text(results[name].result().query)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)

@@ -12,6 +12,7 @@ from metaferry.migration import scan
 from metaferry.migration.journal import Run
 from metaferry.migration.migrate import MigrationOptions, migrate
 from metaferry.migration.steps import Steps, drifted_registrations
+from metaferry.migration.sync import sync
 from metaferry.outcomes.jobs import outcome_retry_list
 from metaferry.sources.catalog import Catalog
 from metaferry.sources.layout import TableLayout
@@ -104,6 +105,8 @@ def test_a_migration_copies_managed_and_registers_external_tables(shop, destinat
     details = shop.spark.table(f"{saved}.table_detail_metadata").where("table_name = '007'")
     sizes = [file.stat().st_size for file in data_files(shop, "shop.007")]
     assert_rows(details.select("num_files", "size_in_bytes"), [(len(sizes), sum(sizes))])
+    commented = shop.spark.table(f"{saved}.table_detail_metadata").where("table_name = 'order'")
+    assert_rows(commented.select("location", "num_files"), [(original.location, len(source_files))])
     assert shop.spark.table(f"{saved}.database_metadata").count() == 2
     assert shop.spark.table(f"{saved}.table_metadata").count() == 3
 
@@ -185,7 +188,8 @@ def test_only_drifted_registrations_are_rebuilt(spark, shop, destination, steps,
     steps.rebuild_registrations(
         shop, drifted_registrations(in_source, listing_of(destination, tmp_path / "before"))
     )
-    assert_rows(steps.run.outcomes().select(OUTCOME), [("rebuild_table", "shop", "007", "Complete")])
+    outcomes = steps.run.outcomes().select(OUTCOME)
+    assert_rows(outcomes, [("rebuild_table", "shop", "007", "Complete")])
     assert_rows(destination.read("shop", "007"), rows(shop.read("shop", "007")))
     assert data_files(destination, "shop.007") == files
     assert drifted_registrations(in_source, listing_of(destination, tmp_path / "after")).isEmpty()
@@ -219,3 +223,63 @@ def test_an_empty_catalog_gives_an_empty_listing_and_no_outcomes(
 ):
     assert listing_of(source, tmp_path / "scan").isEmpty()
     assert migrate(source, destination, options).isEmpty()
+
+
+def test_a_schema_that_cannot_be_listed_has_a_failed_outcome(shop, destination, options):
+    class LockedShop(Catalog):
+        def table_names(self, schema, pattern="*"):
+            if schema == "shop":
+                raise PermissionError("locked")
+            return super().table_names(schema, pattern)
+
+    expected = [
+        ("scan_source", "shop", None, "PermissionError: locked"),
+        ("create_schema", "hr", None, "Complete"),
+        ("clone_managed", "hr", "people", "Complete"),
+    ]
+    assert_rows(migrate(LockedShop(**vars(shop)), destination, options).select(OUTCOME), expected)
+
+
+def test_a_destination_inside_the_source_is_not_migrated_again(source, tmp_path):
+    nested = replace(source, schema_prefix=f"{source.schema_prefix}new_", root=f"{tmp_path}/new")
+    add_table(source, "shop.t", [])
+    add_table(nested, "shop.t", [])
+    assert_rows(migrate(source, nested).select("database_name"), [("shop",)] * 2)
+
+
+def test_verification_passes_a_fresh_copy_and_fails_any_other(spark, shop, destination, options):
+    verified = migrate(shop, destination, replace(options, verify=True, allow_list=["shop"]))
+    assert ("verify_table", "shop", "order", "Complete") in rows(verified.select(OUTCOME))
+
+    shop.append("shop", "order", local_rows(spark, ROWS[:2], COLUMNS))
+    destination.append("shop", "order", local_rows(spark, ROWS[-1:], COLUMNS))
+    add_table(destination, "hr.people", [], schema=StructType.fromDDL(COLUMNS)[1:])
+    steps = Steps(Run(spark, options.output_dir), destination)
+    steps.verify_tables(shop, names(spark, "shop.order", "shop.007", "hr.people"))
+    expected = [
+        ("order", "[ROWS_DIFFER] 2 missing, 1 extra."),
+        ("007", "Complete"),
+        ("people", "[COLUMNS_DIFFER] Only one side has [('id', 'bigint')]."),
+    ]
+    assert_rows(steps.run.outcomes().select("table_name", "message"), expected)
+
+
+def test_by_default_a_sync_only_plans(shop, destination):
+    plan = sync(shop, destination, allow_list=["shop"], pattern="0*|people")
+    assert_rows(plan, [("shop", "007", "CREATE", None)])
+    assert destination.schema_names() == []
+
+
+def test_a_sync_follows_new_columns_and_partitions_and_spares_copies(spark, shop, destination):
+    add_table(destination, "hr.people", ROWS[:1])
+    sync(shop, destination, dry_run=False)
+    assert data_files(destination, "shop.order") == data_files(shop, "shop.order")
+
+    shop.append("shop", "007", local_rows(spark, [(*ROWS[0][:-1], "new")], COLUMNS))
+    spark.sql(f"ALTER TABLE {shop.table_id('shop', 'order')} ADD COLUMN note string")
+    outcomes = sync(shop, destination, dry_run=False).where("step_name = 'sync_table'")
+    completed = outcomes.selectExpr("table_name", "message = 'Complete'")
+    assert_rows(completed, [("007", True), ("order", True), ("people", False)])
+    for table in ("007", "order"):
+        assert_rows(destination.read("shop", table), rows(shop.read("shop", table)))
+    assert destination.read("hr", "people").count() == 1

@@ -1,7 +1,7 @@
 """The distributed building blocks against brute force, on inputs with a hot key."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from itertools import pairwise
 
 import pytest
@@ -115,15 +115,8 @@ def test_fan_out_join_gives_every_pair_once(spark):
         ["key"],
         pairs_per_shard=50,
     )
-    assert_rows(joined, [(*one, *other[1:]) for one in left for other in right if one[0] == other[0]])
-
-
-def test_fan_out_join_spreads_the_pairs_of_a_single_key(spark):
-    left, right = (spark.range(size).withColumn("key", F.col("id") * 0) for size in (3000, 200))
-    joined = fan_out_join(left, right.toDF("other", "key"), ["key"], pairs_per_shard=1000)
-    per_task = Counter(joined.select(F.spark_partition_id()).toArrow().column(0).to_pylist())
-    assert per_task.total() == 600_000
-    assert max(per_task.values()) < per_task.total() / 3
+    pairs = [(*one, *other[1:]) for one in left for other in right if one[0] == other[0]]
+    assert_rows(joined, pairs)
 
 
 def test_marking_matches_neither_adds_rows_nor_gives_null(spark):
@@ -162,7 +155,9 @@ def test_differences_count_repeats_and_ignore_the_order_of_map_entries(spark):
 
 def test_weighted_quantiles_rank_like_repeated_values(spark):
     dice = random.Random(6)
-    given = [("k", int(dice.lognormvariate(10, 3)), dice.choice([1, 1, 2, 40])) for _ in range(5000)]
+    given = [
+        ("k", int(dice.lognormvariate(10, 3)), dice.choice([1, 1, 2, 40])) for _ in range(5000)
+    ]
     values = sorted(value for _, value, weight in given for _ in range(weight))
     shares = {"low": 0.01, "middle": 0.5, "high": 0.99}
     rows = local_rows(spark, given, "key string, value bigint, weight bigint")

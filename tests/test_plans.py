@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+from pathlib import Path
+
 import pytest
 
 from metaferry.plans import jobs
@@ -81,13 +83,26 @@ def test_a_second_sync_changes_no_entry(spark, data_dir, output_dir):
     jobs.sync_tables_apply(spark, data_dir, output_dir=output_dir)
     stored = rows(registry.tables.read())
     source_names = {row[:2] for row in OddEstate(seed=6).exports()["source_tables"]}
-    assert_rows(registry.outcomes("sync_table").read().select("database_name", "table_name"), source_names)
+    logged = registry.outcomes("sync_table").read()
+    assert_rows(logged.select("database_name", "table_name"), source_names)
 
     again = jobs.sync_tables_apply(spark, data_dir, output_dir=output_dir)
-    assert set(rows(again.select("sync_action"))) == {("UNCHANGED",), ("NOT_ELIGIBLE",), ("DEST_ONLY",)}
+    actions = {row.sync_action for row in again.collect()}
+    assert actions == {"UNCHANGED", "NOT_ELIGIBLE", "DEST_ONLY"}
     assert rows(registry.tables.read()) == stored
 
 
+def test_a_dry_run_writes_nothing_but_sees_what_a_sync_has_stored(spark, exports, output_dir):
+    data_dir = exports(source_tables=[external("s.t", "id: long")])
+    before = jobs.sync_tables_dry_run(spark, data_dir, output_dir=output_dir)
+    assert_rows(before, [("s", "t", "CREATE", None)])
+    assert not Path(output_dir).exists()
+
+    jobs.sync_tables_apply(spark, data_dir, output_dir=output_dir)
+    after = jobs.sync_tables_dry_run(spark, data_dir, output_dir=output_dir)
+    assert_rows(after, [("s", "t", "UNCHANGED", None)])
+
+
 def test_a_sync_finds_nothing_to_do_for_a_table_just_registered(spark, exports, output_dir):
     data_dir = exports(source_tables=[external("s.t", "id: long", Provider="hive")])
     jobs.register_external_tables(spark, data_dir, output_dir=output_dir)
