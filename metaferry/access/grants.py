@@ -75,12 +75,10 @@ def periods(grant_log: DataFrame) -> DataFrame:
     """
     seq, is_grant = F.col("seq"), F.col("is_grant")
     granted, revoked = F.when(is_grant, seq), F.when(~is_grant, seq)
-    events = grant_events(grant_log).drop("grantor")
+    events = grant_events(grant_log).drop("grantor").distinct()
     stretches = with_preceding(events, GRANT_KEY, [seq], maxima={"after": revoked})
-    # A repeated revoke would count as the end of the stretch that its first copy begins.
     return (
-        stretches.where(~seq.eqNullSafe(F.col("after")))
-        .groupBy(*GRANT_KEY, "after")
+        stretches.groupBy(*GRANT_KEY, "after")
         .agg(
             F.min(granted).alias("from_seq"),
             F.min_by("issued_at", granted).alias("valid_from"),

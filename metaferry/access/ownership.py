@@ -39,7 +39,7 @@ def owners(grant_log: DataFrame, securables: DataFrame, directory: DataFrame) ->
 
 def with_owner_at_the_time(grant_log: DataFrame, securables: DataFrame) -> DataFrame:
     """The grants and revokes on existing securables, with the `owner_name` just before each."""
-    statements = grant_log.select("seq", "verb", "securable_id", "grantee", "grantor")
+    statements = grant_log.select("seq", "verb", "securable_id", "grantee", "grantor").distinct()
     handover = F.when(F.col("verb") == "SET OWNER", F.struct("seq", "grantee"))
     followed = with_preceding(statements, ["securable_id"], ["seq"], maxima={"handover": handover})
     permissions = followed.where(F.col("verb").isin("GRANT", "REVOKE"))
@@ -63,4 +63,4 @@ def issued_without_authority(
     suspects = lookup(suspects, admin_members.union(admins), ["grantor"], "left_anti")
     owning_groups = groups.toDF("grantor", "owner_name")
     suspects = lookup(suspects, owning_groups, owning_groups.columns, "left_anti")
-    return suspects.select(*statements.columns).distinct()
+    return suspects.select(*statements.columns)

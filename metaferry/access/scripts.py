@@ -26,7 +26,8 @@ def standing_grants(statements: DataFrame) -> DataFrame:
             F.regexp_extract(text, _REVOKE, number)
         )
 
-    permissions = _in_session_context(statements, _is_permission()).select(
+    scripts = statements.select("session_id", "statement_id", "statement_text")
+    permissions = _in_session_context(scripts, _is_permission()).select(
         F.upper(part(2)).alias("securable_type"),
         _full_name(kind=part(2), name=part(3)).alias("full_name"),
         part(4).alias("grantee"),
@@ -79,7 +80,7 @@ def _in_session_context(statements: DataFrame, is_wanted: Column) -> DataFrame:
     reset = F.struct("statement_id", F.lit(DEFAULT_SCHEMA).alias("name"))
     plain = statements.withColumn("text", _plain_text()).drop("statement_text")
     replayed = with_preceding(
-        plain.where(is_wanted | sets_catalog | sets_schema),
+        plain.where(is_wanted | sets_catalog | sets_schema).distinct(),
         ["session_id"],
         ["statement_id"],
         maxima={

@@ -138,6 +138,11 @@ def column_trees() -> Column:
     return F.sort_array(F.regexp_extract_all(bare, F.lit(_COLUMN_START + r".*(?:\n \| .*)*+"), 0))
 
 
+def partitioning() -> Column:
+    """The partition columns as plain text, such as `load_date, zone_code`; null without any."""
+    return F.translate(field("Partition Columns"), "[]`", "")
+
+
 def partition_column_names(partition_columns: Column) -> Column:
     """The backticked names in the value of a `Partition Columns` line, in order."""
     return F.regexp_extract_all(partition_columns, F.lit("`([^`]*)`"), 1)

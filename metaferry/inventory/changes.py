@@ -55,8 +55,7 @@ def versions(changes: DataFrame) -> DataFrame:
     )
     states = changes.select(
         *TABLE_KEY, "change_id", "changed_at", F.when(~is_drop(), facts).alias("state")
-    )
-    # A repeated row has the same state as its first copy, and so is no turn.
+    ).distinct()
     compared = with_preceding(
         states, TABLE_KEY, ["change_id"], maxima={"last": F.struct("change_id", "state")}
     )

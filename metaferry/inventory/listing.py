@@ -61,6 +61,17 @@ def strict_facts(listing: DataFrame) -> DataFrame:
     )
 
 
+def definitions(listing: DataFrame) -> DataFrame:
+    """One row per table, with its type and how and where it is stored."""
+    return per_table(
+        listing,
+        table_type=info.field("Type"),
+        provider=info.field("Provider"),
+        partition_columns=info.partitioning(),
+        location=info.field("Location"),
+    )
+
+
 def headers(listing: DataFrame) -> DataFrame:
     """Each entry's text before its column section, and how many characters that leaves out."""
     length, removed = F.length(info.INFORMATION), F.col("removed_chars")

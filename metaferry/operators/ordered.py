@@ -22,17 +22,19 @@ def with_preceding(
 
     A key's first row gets null for a maximum and 0 for a sum. The maximum of `struct(order, value)`
     is the latest value, which gives lags and as-of lookups. Keys must not be null; without any, the
-    order is global.
+    order is global. Rows that tie come in any order.
 
     A window over the key would sort a hot key in one task. Instead the rows are cut into ranges of
     (key, order) of about equal size, and the window runs within each such slice. A key that spans
-    several slices then takes over the totals of its earlier ones.
+    several slices then takes over the totals of its earlier ones. Only rows that are equal in all
+    columns stay in one slice, so remove repeats first.
     """
     maxima, sums = maxima or {}, sums or {}
     aggregates = {name: F.max(name) for name in maxima} | {name: F.sum(name) for name in sums}
 
     # The bounds of the ranges come from a sample. Storing the slices makes both passes agree.
-    ranged = rows.withColumns({**maxima, **sums}).repartitionByRange(*keys, *order)
+    tie_breaker = F.xxhash64(*rows.columns)
+    ranged = rows.withColumns({**maxima, **sums}).repartitionByRange(*keys, *order, tie_breaker)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
     earlier_rows = _earlier([_SLICE, *keys], order)

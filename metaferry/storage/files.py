@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from metaferry.conventions import STORED_TYPES, TABLE_KEY
 from metaferry.functions import paths
-from metaferry.functions.information import field, partition_column_names
+from metaferry.functions.information import field, partition_column_names, partitioning
 from metaferry.operators.containment import ROOT, join_enclosing, with_enclosing_roots
 from metaferry.operators.joins import fan_out_join, lookup
 from metaferry.operators.keyed import per_table
@@ -67,7 +67,7 @@ def table_details(listing: DataFrame, files: DataFrame) -> DataFrame:
         listing.where(field("Type").isin(STORED_TYPES)),
         provider=field("Provider"),
         location=field("Location"),
-        partition_columns=F.translate(field("Partition Columns"), "[]`", ""),
+        partition_columns=partitioning(),
         root=table_root(),
     )
     return with_sizes(tables, files).drop(ROOT)

@@ -43,8 +43,11 @@ def test_a_key_with_many_rows_on_both_sides_is_spread(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_running_total_over_a_hot_key_is_spread(spark):
-    totals = with_preceding(crowded(spark), ["key"], ["id"], sums={"total": F.col("id")})
+@pytest.mark.parametrize("moment", ["id", "id * 0"], ids=["in order", "all tied"])
+def test_a_running_total_over_a_hot_key_is_spread(spark, moment):
+    rows = crowded(spark).withColumn("moment", F.expr(moment))
+    totals = with_preceding(rows, ["key"], ["moment"], sums={"before": F.lit(1)})
+    assert totals.select("key", "before").distinct().count() == rows.count()
     assert largest_task_share(totals) < 1 / 2
 
 
