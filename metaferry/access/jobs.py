@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from metaferry.access import effective, grants, hierarchy, ownership, principals, scripts
+from metaferry.conventions import DESTINATION_CATALOG
+from metaferry.plans.statements import write_script
 from metaferry.session import side_by_side
 from metaferry.sources.exports import Exports
 from metaferry.sources.stored import StoredTable
-from metaferry.sources.workspace import output_folder
+from metaferry.sources.workspace import materialize, output_folder
 
 
 def live_grants(spark: SparkSession, data_dir: str, *, on: Sequence[str] = ()) -> DataFrame:
@@ -69,6 +71,22 @@ def current_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return ownership.owners(*_privilege_model(spark, data_dir))
 
 
+def ownership_statements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    destination: str = DESTINATION_CATALOG,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the script `owner_statements`, which gives migrated tables back to their owners."""
+    listing, folder = Exports(spark, data_dir)["source_tables"], output_folder(spark, output_dir)
+    grant_log, securables, directory = _privilege_model(spark, data_dir)
+    owners = ownership.owners(grant_log, securables, directory)
+    statements = materialize(ownership.handovers_due(listing, owners, directory, destination))
+    write_script(statements, f"{folder}/owner_statements")
+    return statements
+
+
 def unauthorised_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the grants and revokes from someone who was neither the owner then nor an admin."""
     return ownership.issued_without_authority(*_privilege_model(spark, data_dir))

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.access.principals import memberships
+from metaferry.conventions import TABLE_KEY
+from metaferry.functions.information import field
+from metaferry.functions.names import quoted
+from metaferry.functions.text import spliced
 from metaferry.operators.joins import lookup
-from metaferry.operators.keyed import latest_per_key
+from metaferry.operators.keyed import latest_per_key, per_table
 from metaferry.operators.ordered import with_preceding
 from metaferry.session import side_by_side
 
@@ -37,6 +41,30 @@ def owners(grant_log: DataFrame, securables: DataFrame, directory: DataFrame) ->
     return listed.select(*owned.columns, status.alias("owner_status"))
 
 
+def handovers_due(
+    listing: DataFrame, present_owners: DataFrame, directory: DataFrame, destination: str
+) -> DataFrame:
+    """A statement for each migrated table or view that its active source owner does not own.
+
+    Whoever creates an object owns it, so a migration hands everything to the account that ran it.
+    """
+    full_name = F.lower(F.concat_ws(".", F.lit(destination), *TABLE_KEY))
+    tables = per_table(listing, full_name=full_name, principal_name=field("Owner"))
+    claimed = lookup(tables, directory.where("is_active"), ["principal_name"], "left_semi")
+    migrated = present_owners.where(F.col("securable_type").isin("TABLE", "VIEW"))
+    due = lookup(claimed, migrated, ["full_name"]).where(
+        ~F.col("owner_name").eqNullSafe(F.col("principal_name"))
+    )
+    name = spliced(F.col("securable_type"), " ", quoted(F.lit(destination), *TABLE_KEY))
+    return due.select(
+        "securable_id",
+        "full_name",
+        "owner_name",
+        F.col("principal_name").alias("source_owner"),
+        spliced("ALTER ", name, " OWNER TO ", quoted("principal_name")).alias("statement_text"),
+    )
+
+
 def with_owner_at_the_time(grant_log: DataFrame, securables: DataFrame) -> DataFrame:
     """The grants and revokes on existing securables, with the `owner_name` just before each."""
     statements = grant_log.select("seq", "verb", "securable_id", "grantee", "grantor").distinct()

@@ -1,6 +1,6 @@
 """What the access audits must return with their default settings, in DuckDB's SQL."""
 
-from metaferry.functions.sql import lies_in
+from metaferry.functions.sql import field, lies_in, quoted
 
 EVENTS = """
 grant_events AS (
@@ -156,6 +156,16 @@ SELECT securable_id, securable_type, full_name, coalesce(new_owner, created_by)
 FROM securables LEFT JOIN handovers USING (securable_id)
 LEFT JOIN principal_directory ON principal_name = coalesce(new_owner, created_by)"""
 
+OWNERSHIP_STATEMENTS = f"""
+SELECT DISTINCT securable_id, full_name, owner_name, principal_name AS source_owner,
+       'ALTER ' || securable_type || ' `main`.' || {quoted("database_name")} || '.'
+       || {quoted("table_name")} || ' OWNER TO ' || {quoted("principal_name")} AS statement_text
+FROM source_tables
+JOIN ({CURRENT_OWNERS}) ON full_name = lower('main.' || database_name || '.' || table_name)
+JOIN principal_directory ON principal_name = {field("Owner")}
+WHERE securable_type IN ('TABLE', 'VIEW') AND is_active
+  AND owner_name IS DISTINCT FROM principal_name"""
+
 UNAUTHORISED_GRANTS = f"""
 WITH RECURSIVE {GROUPS},
 statements AS (

@@ -27,6 +27,7 @@ class MigrationOptions:
     save_inventory: whether to save the three inventory tables in the schema `save_location`.
     dry_run: whether to stop after planning.
     copy_external: whether external tables become managed copies instead of being registered.
+    incremental: whether copies from earlier incremental runs take only the new files.
     verify: whether every copy is then compared with its source, row by row.
     resume: whether to skip what earlier runs on the same `output_dir` have completed.
     output_dir: the folder for the scans and the outcome log.
@@ -38,6 +39,7 @@ class MigrationOptions:
     save_location: str = snapshot.DEFAULT_SAVE_LOCATION
     dry_run: bool = True
     copy_external: bool = False
+    incremental: bool = False
     verify: bool = False
     resume: bool = False
     output_dir: str | None = None
@@ -70,7 +72,7 @@ def migrate(
     steps.run.record_failures("scan_source", scan.failures())
     steps.create_schemas(schemas.join(planned("create_schema"), "database_name", "left_semi"))
     steps.register_tables(source, planned("register_table"))
-    steps.clone_tables(source, planned("clone_managed"))
+    steps.clone_tables(source, planned("clone_managed"), options.incremental)
     if options.verify:
         steps.verify_tables(source, planned("clone_managed"))
     return steps.run.outcomes()

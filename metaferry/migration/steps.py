@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metaferry.conventions import TABLE_KEY
 from metaferry.functions.information import column_trees, field
+from metaferry.migration.incremental import catch_up
 from metaferry.migration.journal import Run
 from metaferry.operators.difference import count_differences
 from metaferry.operators.keyed import per_table
@@ -85,11 +86,17 @@ class Steps:
 
         self.run.attempt("sync_table", plan.select(*TABLE_KEY, "sync_action"), sync)
 
-    def clone_tables(self, source: Catalog, work: DataFrame) -> None:
-        """Copy source tables, read by name, into managed tables, replacing earlier copies."""
+    def clone_tables(self, source: Catalog, work: DataFrame, incremental: bool = False) -> None:
+        """Copy source tables, read by name, into managed tables, replacing earlier copies.
+
+        With `incremental`, a copy that was made this way takes only its source's new files.
+        """
 
         def clone(name: Row) -> None:
-            self.destination.copy_in(*name, source.content(*name))
+            if incremental:
+                catch_up(self.destination, *name, source.content(*name))
+            else:
+                self.destination.copy_in(*name, source.content(*name))
 
         self.run.attempt("clone_managed", _names(work), clone)
 

@@ -124,7 +124,6 @@ class Catalog:
             raise ValueError(f"{self.table_id(schema, table)} is a view and has no files.")
         provider = facts.get("Provider", "").lower()
         real_format = SERDE_FORMATS.get(facts.get("Serde Library", "").rpartition(".")[2], "text")
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.table_id(schema, table)}").collect()
         options = re.split(PROPERTY_SEPARATOR, facts.get("Storage Properties", "[]")[1:-1])
         return TableLayout(
             schema=self.read(schema, table).schema,
@@ -134,9 +133,17 @@ class Catalog:
             location=facts.get("Location"),
             options=_portable(dict(option.split("=", 1) for option in options if option)),
             comment=facts.get("Comment"),
-            properties=_portable(dict(properties)),
+            properties=self.properties(schema, table),
         )
 
+    def properties(self, schema: str, table: str) -> dict[str, str]:
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.table_id(schema, table)}")
+        return _portable(dict(listed.collect()))
+
+    def set_property(self, schema: str, table: str, name: str, value: str) -> None:
+        pair = f"{literal(name)} = {literal(value)}"
+        self.spark.sql(f"ALTER TABLE {self.table_id(schema, table)} SET TBLPROPERTIES ({pair})")
+
     def content(self, schema: str, table: str) -> TableContent:
         rows = self.current_rows(schema, table)
         return TableContent(self.layout(schema, table), [rows])

@@ -25,7 +25,7 @@ def reads_with_verdict(
     events = grant_events(grant_log, READ_PRIVILEGES)
     reads, ever_granted, everyone = side_by_side(
         access_log.sparkSession,
-        lambda: materialize(_governed_reads(access_log, securables)),
+        lambda: materialize(_governed_reads(access_log, securables).distinct()),
         lambda: materialize(_ever_granted(events)),
         lambda: identities(directory),
     )
@@ -37,11 +37,11 @@ def reads_with_verdict(
 
 
 def _governed_reads(access_log: DataFrame, securables: DataFrame) -> DataFrame:
-    """Each read of a table or view of the metastore, once, with the `LINEAGE` of what it read."""
+    """The logged reads of the metastore's tables and views, with the `LINEAGE` of these."""
     named = with_named_table(access_log.where(F.col("verb") == "SELECT"))
     named = named.withColumn("full_name", full_name(F.col("catalog_name")))
     found = lookup(named, tables_and_views(securables), ["full_name"])
-    return found.select("access_id", "accessed_at", "principal_name", *LINEAGE).distinct()
+    return found.select("access_id", "accessed_at", "principal_name", *LINEAGE)
 
 
 def _ever_granted(events: DataFrame) -> DataFrame:
@@ -85,6 +85,23 @@ def _grants_held(reads: DataFrame, events: DataFrame, ever_held: Privileges) ->
     return candidates.where("is_settled").unionByName(stood)
 
 
+def never_used_selects(
+    access_log: DataFrame, grant_log: DataFrame, securables: DataFrame, directory: DataFrame
+) -> DataFrame:
+    """The standing SELECT grants under which nobody who holds them has read anything."""
+    reads = _governed_reads(access_log, securables).select("principal_name", *LINEAGE)
+    requests, grants, everyone = side_by_side(
+        access_log.sparkSession,
+        lambda: materialize(reads.dropna(subset="principal_name").distinct()),
+        lambda: materialize(standing(grant_log, ["SELECT"])),
+        lambda: identities(directory),
+    )
+    used = Privileges(grants, everyone).in_reach(requests).select(SCOPE, "grantee").distinct()
+    key = ["securable_id", "grantee"]
+    unused = grants.join(used.toDF(*key), key, "left_anti")
+    return lookup(unused, securables, ["securable_id"]).select(*key, "securable_type", "full_name")
+
+
 def locked_out_readers(
     access_log: DataFrame,
     grant_log: DataFrame,

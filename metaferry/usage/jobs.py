@@ -43,6 +43,11 @@ def audit_reads_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reads_with_verdict(*_reads_and_privileges(spark, data_dir))
 
 
+def unused_select_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the SELECT grants that no logged read has drawn on, as candidates for revoking."""
+    return audit.never_used_selects(*_reads_and_privileges(spark, data_dir))
+
+
 def cutover_access_gaps(
     spark: SparkSession,
     data_dir: str,

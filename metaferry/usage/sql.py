@@ -111,3 +111,13 @@ SELECT principal_name, privilege,
            AS statement_text,
        sum(read_count)::BIGINT AS read_count
 FROM missing GROUP BY ALL"""
+
+UNUSED_SELECT_GRANTS = f"""
+WITH RECURSIVE {_ACCESSES}, {LIVE}, {SCOPES}, {identities("FROM access_log")},
+used AS (
+    SELECT scope_id AS securable_id, grantee
+    FROM accesses JOIN scopes USING (full_name) JOIN identities USING (principal_name)
+    WHERE verb = 'SELECT' AND securable_type IN ('TABLE', 'VIEW'))
+SELECT securable_id, grantee, securable_type, full_name
+FROM live JOIN securables USING (securable_id) ANTI JOIN used USING (securable_id, grantee)
+WHERE privilege = 'SELECT'"""

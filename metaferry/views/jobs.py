@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metaferry.conventions import DESTINATION_CATALOG, SOURCE_CATALOG
+from metaferry.conventions import DESTINATION_CATALOG, SOURCE_CATALOG, TABLE_KEY
+from metaferry.plans.statements import write_script
 from metaferry.sources.exports import Exports
+from metaferry.sources.workspace import materialize, output_folder
 from metaferry.views import dependencies, rewrite
 
 
@@ -38,3 +40,18 @@ def rewrite_view_definitions(
 ) -> DataFrame:
     """Give each source view's SQL as it must read in the destination, ready to be created there."""
     return rewrite.rewritten_views(Exports(spark, data_dir)["source_tables"], source, destination)
+
+
+def view_creation_statements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str = SOURCE_CATALOG,
+    destination: str = DESTINATION_CATALOG,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the script `view_statements`, whose files, run in name order, create all views."""
+    listing, folder = Exports(spark, data_dir)["source_tables"], output_folder(spark, output_dir)
+    statements = materialize(rewrite.creation_statements(listing, source, destination))
+    write_script(statements.orderBy("wave", *TABLE_KEY), f"{folder}/view_statements")
+    return statements

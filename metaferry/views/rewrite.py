@@ -20,6 +20,7 @@ from metaferry.functions.information import field
 from metaferry.functions.names import quote_if_needed, quoted, without_backticks
 from metaferry.functions.text import spliced
 from metaferry.operators.keyed import per_table
+from metaferry.views.dependencies import waves
 
 _WORD = r"[\p{L}\p{N}_]++"
 _LEVEL = rf"(?:(?:`[^`]*+`)++|{_WORD})"
@@ -74,6 +75,17 @@ def rewritten_views(listing: DataFrame, source: str, destination: str) -> DataFr
     )
 
 
+def creation_statements(listing: DataFrame, source: str, destination: str) -> DataFrame:
+    """The statements that create each view anew, with its `wave` and whether it `is_broken`.
+
+    Views without text and those on or above a cycle cannot be created and have no row.
+    """
+    views = rewritten_views(listing, source, destination).join(waves(listing, source), TABLE_KEY)
+    # The line break keeps a comment at the end of the view from swallowing what follows.
+    text = spliced("USE ", F.col("namespace"), ";\n", F.col("statement_text"), "\n")
+    return views.select("wave", *TABLE_KEY, "is_broken", text.alias("statement_text")).dropna()
+
+
 def _completed(short_read: Column) -> Column:
     keyword = F.regexp_extract(short_read, r"\A\w+\s+", 0)
     name = F.substr(short_read, F.length(keyword) + 1)

@@ -5,7 +5,7 @@ import pytest
 from metaferry.access import jobs
 from metaferry.sources.stored import StoredTable
 from metaferry.usage import jobs as usage
-from tests.support import assert_rows, day
+from tests.support import assert_rows, day, entry
 
 CATALOG, SCHEMA, ORDERS, REFUNDS, LAKE = range(5)
 EVERYONE = "account users"
@@ -110,6 +110,28 @@ def test_cutover_grants_are_only_those_that_are_missing(spark, estate):
     assert_rows(found, expected)
 
 
+def test_a_grant_is_in_use_once_any_holder_reads_anything_under_it(spark, estate):
+    data_dir = estate(
+        ("GRANT", "SELECT", SCHEMA, "staff"),
+        ("GRANT", "SELECT", REFUNDS, "ann"),
+        ("GRANT", "SELECT", ORDERS, "bo"),
+        access_log=[
+            (1, day(9), "ann", "SELECT", "shop.orders", None, None),
+            (2, day(9), "bo", "DESCRIBE", "shop.orders", None, None),
+        ],
+    )
+    unused = usage.unused_select_grants(spark, data_dir).select("securable_id", "grantee")
+    assert_rows(unused, [(REFUNDS, "ann"), (ORDERS, "bo")])
+
+
+@pytest.mark.parametrize("owner", ["ann", "left", "stranger"])
+def test_a_table_goes_back_only_to_an_active_owner_who_lost_it(spark, estate, owner):
+    listing = [entry("shop.orders", Owner=owner), entry("shop.refunds", Owner="bo")]
+    found = jobs.ownership_statements(spark, estate(source_tables=listing))
+    expected = [("ALTER TABLE `main`.`shop`.`refunds` OWNER TO `bo`",)]
+    assert_rows(found.select("statement_text"), expected)
+
+
 def test_a_script_is_replayed_with_the_defaults_of_each_session(spark, exports, output_dir):
     script = [
         (1, "CREATE CATALOG IF NOT EXISTS trial;"),

@@ -142,6 +142,14 @@ def test_a_copy_may_replace_a_registration_without_harm_to_its_files(shop, desti
     assert_rows(destination.read("shop", "007"), rows(shop.read("shop", "007")))
 
 
+def test_an_incremental_migration_leaves_current_copies_alone(shop, destination, options):
+    options = replace(options, incremental=True, allow_list=["shop"])
+    migrate(shop, destination, options)
+    files = data_files(destination, "shop.order")
+    assert_rows(migrate(shop, destination, options).select("message"), [("Complete",)] * 3)
+    assert files and data_files(destination, "shop.order") == files
+
+
 def test_a_catalog_is_not_migrated_into_itself(source, options):
     with pytest.raises(ValueError, match="the same"):
         migrate(source, replace(source, schema_prefix=source.schema_prefix.upper()), options)

@@ -1,6 +1,8 @@
 """Rewriting the SQL of views for the destination catalog."""
 
-from metaferry.views.jobs import rewrite_view_definitions
+from pathlib import Path
+
+from metaferry.views.jobs import rewrite_view_definitions, view_creation_statements
 from tests.support import assert_rows, entry, rows
 
 REWRITES = {
@@ -48,3 +50,27 @@ def test_a_very_long_view_is_rewritten_to_its_end(spark, exports):
     data_dir = exports(source_tables=[entry("s.v", Type="VIEW", View_Text=text)])
     found = rewrite_view_definitions(spark, data_dir).first()
     assert found.rewritten_text == text.replace("a.t", "main.a.t")
+
+
+def test_the_script_creates_views_after_those_that_they_read(
+    spark, exports, destination, output_dir
+):
+    destination.create_schema("s")
+    spark.range(3).write.saveAsTable(destination.table_id("s", "t"))
+    schema = f"{destination.schema_prefix}s"
+    texts = {
+        "a": f"SELECT id + 10 AS id FROM hive_metastore.{schema}.b",
+        "b": "SELECT * FROM c WHERE id > 0 -- no zero",
+        "c": f"SELECT * FROM {schema}.t",
+        "loop": "SELECT * FROM loop",
+    }
+    views = [entry(f"{schema}.{name}", Type="VIEW", View_Text=texts[name]) for name in texts]
+    data_dir = exports(source_tables=[entry(f"{schema}.t", Type="MANAGED"), *views])
+    view_creation_statements(spark, data_dir, destination=destination.name, output_dir=output_dir)
+
+    script = "".join(file.read_text() for file in sorted(Path(output_dir).rglob("part-*")))
+    with destination.using("s"):
+        for statement in script.split(";\n")[:-1]:
+            spark.sql(statement)
+    assert_rows(destination.read("s", "a"), [(11,), (12,)])
+    assert destination.table_names("s") == ["a", "b", "c", "t"]
