@@ -35,13 +35,24 @@ def distinct_roots(tables: DataFrame) -> DataFrame:
 
 
 def folder_totals(files: DataFrame) -> DataFrame:
-    """The number, bytes and last change of the files directly in each folder."""
+    """The number, bytes and last change of the files directly in each folder.
+
+    Removing repeated rows would scatter a folder's files over all tasks, and summing them up would
+    then shuffle them all again. So the listing is summed up as it lies, and repeats are taken off.
+    """
+    weight = F.col("weight")
+    repeats = (
+        files.groupBy("folder", "file_name", "size_bytes")
+        .agg((1 - F.count("*")).alias("weight"))
+        .where(weight < 0)
+    )
     return (
-        files.distinct()
+        files.withColumn("weight", F.lit(1))
+        .unionByName(repeats, allowMissingColumns=True)
         .groupBy("folder")
         .agg(
-            F.count("*").alias("num_files"),
-            F.sum("size_bytes").alias("size_in_bytes"),
+            F.sum(weight).alias("num_files"),
+            F.sum(weight * F.col("size_bytes")).alias("size_in_bytes"),
             F.max("modified_at").alias("last_modified"),
         )
     )
