@@ -4,31 +4,34 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metaferry.conventions import STORED_TYPES
 from metaferry.functions.outcomes import is_failed
 from metaferry.inventory.listing import allowed
-from metaferry.jobs import AREAS, jobs_of
+from metaferry.jobs import AREAS, jobs_of, settings_of
+from metaferry.migration import commands
 from metaferry.migration.attempts import DEFAULT_WORKERS
-from metaferry.migration.migrate import MigrationOptions, migrate
+from metaferry.migration.options import MigrationOptions, RunOptions
 from metaferry.migration.scan import CatalogScan
-from metaferry.migration.sync import sync
 from metaferry.session import build_session
 from metaferry.sources.catalog import SESSION_CATALOG, Catalog
+from metaferry.sources.exports import Exports
 
-_CATALOG_SETTINGS = {
-    "source": SESSION_CATALOG,
-    "source_prefix": "",
-    "destination": SESSION_CATALOG,
-    "destination_prefix": "",
-    "destination_root": None,
-    "table_format": "parquet",
-}
+_FROM_A_CATALOG = [
+    commands.migrate,
+    commands.clone_managed,
+    commands.sync,
+    commands.rebuild_drifted,
+    commands.verify,
+]
+_FROM_EXPORTS = [commands.clone_folders, commands.register_folders]
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit code is 1 if a scan, sync or migration failed for some object."""
+    """Run one command. The exit code is 1 if a live command failed for some object."""
     chosen = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("metaferry").setLevel(logging.INFO)
@@ -37,61 +40,76 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="metaferry", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, documented: Callable, run: Callable) -> argparse.ArgumentParser:
-        text = inspect.getdoc(documented)
-        command = commands.add_parser(
-            name,
+    def add(function: Callable, run: Callable) -> argparse.ArgumentParser:
+        text = inspect.getdoc(function)
+        command = choices.add_parser(
+            function.__name__.lstrip("_"),
             help=text.partition("\n")[0],
             description=text,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         command.add_argument("--result", help="a new folder to write the whole result to")
-        command.set_defaults(run=run)
+        command.set_defaults(function=function, run=run)
         return command
 
-    scan = add("scan", _scan, _scan)
-    scan.add_argument("data_dir", help="a new folder for the exports")
-    _add_settings(scan, catalog=SESSION_CATALOG, prefix="", allow_list=(), pattern="*")
-    _add_settings(scan, as_target=False, with_files=False, workers=DEFAULT_WORKERS)
-
-    migration = add("migrate", migrate, _migrate)
-    migration.epilog = inspect.getdoc(MigrationOptions)
-    _add_settings(migration, **_CATALOG_SETTINGS, **vars(MigrationOptions()))
-    _add_settings(add("sync", sync, _sync), **_CATALOG_SETTINGS, **sync.__kwdefaults__)
-
+    _add_scan_settings(add(_scan, _scan))
+    for function in _FROM_A_CATALOG + _FROM_EXPORTS:
+        _add_live_settings(add(function, _run_live), function)
     for area in AREAS:
-        for name, job in jobs_of(area).items():
-            command = add(name, job, _run_job)
+        for job in jobs_of(area).values():
+            command = add(job, _run_job)
             command.add_argument("data_dir", help="the folder that holds the exports")
-            command.set_defaults(job=job)
-            _add_settings(command, **(job.__kwdefaults__ or {}))
+            for name, default in settings_of(job).items():
+                _add_setting(command, name, default)
     return parser
 
 
-def _add_settings(command: argparse.ArgumentParser, **defaults) -> None:
-    """One flag per setting, of the kind that its default value has."""
-    for name, default in defaults.items():
-        if isinstance(default, bool):
-            kind = {"action": argparse.BooleanOptionalAction}
-        elif isinstance(default, tuple):
-            kind = {"nargs": "*", "type": type(default[0]) if default else str}
-        else:
-            kind = {"type": str if default is None else type(default)}
-        flag = "--" + name.replace("_", "-")
-        command.add_argument(flag, default=default, help="default: %(default)r", **kind)
+def _add_scan_settings(command: argparse.ArgumentParser) -> None:
+    command.add_argument("data_dir", help="a new folder for the exports")
+    _add_setting(command, "catalog", SESSION_CATALOG, "the Spark catalog to scan")
+    _add_setting(command, "prefix", "", "what the names of its schemas start with")
+    _add_setting(command, "allow_list", (), "the schemas to list; all of them if it is empty")
+    _add_setting(command, "pattern", "*", "the tables to list, such as 'raw_*|*_bak'")
+    _add_setting(command, "as_target", False, "write target_tables instead of source_tables")
+    _add_setting(command, "with_files", False, "list the tables' files too")
+    _add_setting(command, "workers", DEFAULT_WORKERS, "how many requests are under way at once")
 
 
-def _values(chosen: argparse.Namespace, names: Iterable[str]) -> dict[str, object]:
-    return {name: getattr(chosen, name) for name in names}
+def _add_live_settings(command: argparse.ArgumentParser, function: Callable) -> None:
+    if function in _FROM_EXPORTS:
+        command.add_argument("data_dir", help="the folder that holds the export source_tables")
+    else:
+        _add_setting(command, "source", SESSION_CATALOG, "the Spark catalog to read")
+        _add_setting(command, "source_prefix", "", "what the names of its schemas start with")
+    _add_setting(command, "destination", SESSION_CATALOG, "the Spark catalog to write")
+    _add_setting(command, "destination_prefix", "", "what to put before the names of its schemas")
+    _add_setting(command, "destination_root", None, "the folder under which new schemas lie")
+    _add_setting(command, "table_format", "parquet", "the format of copies")
+    for option in fields(_options_of(function)):
+        _add_setting(command, option.name, option.default, option.metadata["help"])
+
+
+def _add_setting(command: argparse.ArgumentParser, name: str, default, meaning: str = "") -> None:
+    """A flag of the kind that its default value has."""
+    if isinstance(default, bool):
+        kind = {"action": argparse.BooleanOptionalAction}
+    elif isinstance(default, tuple):
+        kind = {"nargs": "*", "type": type(default[0]) if default else str}
+    else:
+        kind = {"type": str if default is None else type(default)}
+    flag = "--" + name.replace("_", "-")
+    command.add_argument(flag, default=default, help=f"{meaning} (default: %(default)r)", **kind)
 
 
-def _run_job(spark: SparkSession, chosen: argparse.Namespace) -> int:
-    settings = _values(chosen, chosen.job.__kwdefaults__ or {})
-    _deliver(chosen.job(spark, chosen.data_dir, **settings), chosen.result)
-    return 0
+def _options_of(function: Callable) -> type[RunOptions]:
+    return MigrationOptions if function is commands.migrate else RunOptions
+
+
+def _values(chosen: argparse.Namespace, names: Iterable[str]) -> dict[str, object]:
+    return {name: getattr(chosen, name) for name in names}
 
 
 def _scan(spark: SparkSession, chosen: argparse.Namespace) -> int:
@@ -109,17 +127,11 @@ def _scan(spark: SparkSession, chosen: argparse.Namespace) -> int:
     return int(not scan.failures().isEmpty())
 
 
-def _migrate(spark: SparkSession, chosen: argparse.Namespace) -> int:
-    options = MigrationOptions(**_values(chosen, vars(MigrationOptions())))
-    return _conclude(migrate(*_catalogs(spark, chosen), options), chosen)
-
-
-def _sync(spark: SparkSession, chosen: argparse.Namespace) -> int:
-    settings = _values(chosen, sync.__kwdefaults__)
-    return _conclude(sync(*_catalogs(spark, chosen), **settings), chosen)
-
-
-def _catalogs(spark: SparkSession, chosen: argparse.Namespace) -> tuple[Catalog, Catalog]:
+def _run_live(spark: SparkSession, chosen: argparse.Namespace) -> int:
+    if chosen.function in _FROM_EXPORTS:
+        source = commands.of_type(Exports(spark, chosen.data_dir)["source_tables"], *STORED_TYPES)
+    else:
+        source = Catalog(spark, chosen.source, chosen.source_prefix)
     destination = Catalog(
         spark,
         chosen.destination,
@@ -127,12 +139,17 @@ def _catalogs(spark: SparkSession, chosen: argparse.Namespace) -> tuple[Catalog,
         chosen.destination_root,
         chosen.table_format,
     )
-    return Catalog(spark, chosen.source, chosen.source_prefix), destination
+    kind = _options_of(chosen.function)
+    options = kind(**_values(chosen, [option.name for option in fields(kind)]))
+    result = chosen.function(source, destination, options)
+    _deliver(result, chosen.result)
+    return int(not options.dry_run and not result.where(is_failed()).isEmpty())
 
 
-def _conclude(plan_or_outcomes: DataFrame, chosen: argparse.Namespace) -> int:
-    _deliver(plan_or_outcomes, chosen.result)
-    return int(not chosen.dry_run and not plan_or_outcomes.where(is_failed()).isEmpty())
+def _run_job(spark: SparkSession, chosen: argparse.Namespace) -> int:
+    settings = _values(chosen, settings_of(chosen.function))
+    _deliver(chosen.function(spark, chosen.data_dir, **settings), chosen.result)
+    return 0
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:

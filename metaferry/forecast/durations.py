@@ -2,7 +2,7 @@
 
 Durations span several orders of magnitude, so their logarithm is fitted, by least squares in one
 pass. Each input is `log(1 + x / scale)`: flat below its scale, where fixed costs dominate, and a
-power law above it.
+power law above it. A table without known files may well be large, so it has an input of its own.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -50,7 +50,7 @@ def fit(copies: DataFrame) -> PipelineModel:
     examples = copies.select(*_SCALES, "duration_ms", F.lit(1.0).alias("weight"))
     examples = _with_inputs(examples.unionByName(copies.sparkSession.sql(_PRIOR)))
     stages = [
-        VectorAssembler(inputCols=list(_INPUTS), outputCol="features"),
+        VectorAssembler(inputCols=[*_INPUTS, "is_unmeasured"], outputCol="features"),
         GeneralizedLinearRegression(family="gaussian", weightCol="weight", regParam=_RIDGE),
     ]
     return Pipeline(stages=stages).fit(examples.withColumn("label", F.log("duration_ms")))
@@ -65,9 +65,8 @@ def with_predicted_ms(model: PipelineModel, copies: DataFrame) -> DataFrame:
 
 
 def _with_inputs(copies: DataFrame) -> DataFrame:
-    return copies.withColumns(
-        {
-            name: F.log1p(F.greatest(measure, F.lit(0)) / scale)
-            for name, (measure, scale) in _INPUTS.items()
-        }
-    )
+    inputs = {
+        name: F.log1p(F.greatest(measure, F.lit(0)) / scale)
+        for name, (measure, scale) in _INPUTS.items()
+    }
+    return copies.withColumns(inputs | {"is_unmeasured": F.col("num_files") == 0})

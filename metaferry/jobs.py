@@ -25,6 +25,11 @@ def jobs_of(area: str) -> dict[str, Callable[..., DataFrame]]:
     return jobs_in(f"metaferry.{area}.jobs")
 
 
+def settings_of(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """The settings that a job takes, with their defaults."""
+    return inspect.getfullargspec(job).kwonlydefaults or {}
+
+
 def jobs_in(module: str) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that a module defines itself."""
     return {

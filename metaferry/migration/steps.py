@@ -3,36 +3,17 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from metaferry.conventions import TABLE_KEY
-from metaferry.functions.information import column_trees, field
 from metaferry.migration.incremental import catch_up
 from metaferry.migration.journal import Run
 from metaferry.operators.difference import count_differences
-from metaferry.operators.keyed import per_table
 from metaferry.sources.catalog import Catalog
 from metaferry.sources.folders import folder_content, folder_layout
-from metaferry.storage.files import table_root
 
 _SCHEMA_FACTS = ("database_name", "description")
 
 
-def of_type(listing: DataFrame, *table_types: str) -> DataFrame:
-    """A work list of `(database_name, table_name, provider, location)` from a table listing."""
-    chosen = listing.where(field("Type").isin(*table_types))
-    return per_table(chosen, provider=field("Provider"), location=field("Location"))
-
-
-def drifted_registrations(source: DataFrame, destination: DataFrame) -> DataFrame:
-    """The external tables of one listing that share a source table's folder but not its columns."""
-    registered = destination.where(field("Type") == "EXTERNAL")
-    compared = per_table(registered, root=table_root(), found=column_trees()).join(
-        per_table(source, root=table_root(), wanted=column_trees()), [*TABLE_KEY, "root"]
-    )
-    return compared.where(F.col("found") != F.col("wanted")).select(*TABLE_KEY)
-
-
 @dataclass(frozen=True)
 class Steps:
     """What one run can do to a destination. Every step is safe to repeat."""

@@ -222,11 +222,6 @@ class Catalog:
         return partition_columns, sections.get("# Detailed Table Information", {})
 
 
-def require_distinct(source: Catalog, destination: Catalog) -> None:
-    if source.schema_id("").lower() == destination.schema_id("").lower():
-        raise ValueError("Source and destination are the same.")
-
-
 def _check_registrable(layout: TableLayout) -> None:
     if not layout.location or layout.provider == "hive":
         raise ValueError("Only files that Spark reads without Hive can be registered. Copy them.")

@@ -38,3 +38,16 @@ def test_a_live_catalog_is_migrated_scanned_and_compared(spark, source, destinat
         assert main(arguments, spark) == 0
     assert_rows(spark.read.parquet(result), [("shop", "t", "UNCHANGED", None)])
     assert main([*migration, "--no-dry-run", "--copy-external", "--table-format", "?"], spark) == 1
+
+
+@pytest.mark.parametrize("command", ["clone_folders", "register_folders"])
+def test_the_folders_of_a_listing_are_moved(spark, exports, destination, tmp_path, command):
+    spark.range(2).write.parquet(f"{tmp_path}/lake")
+    stored = {"Type": "EXTERNAL", "Provider": "parquet", "Location": f"{tmp_path}/lake"}
+    data_dir = exports(source_tables=[entry("s.t", **stored), entry("s.other", **stored)])
+    arguments = [command, data_dir, "--destination-prefix", destination.schema_prefix]
+    assert main(arguments, spark) == 0
+    assert destination.schema_names() == []
+    assert main([*arguments, "--no-dry-run", "--pattern", "T"], spark) == 0
+    assert destination.table_names("s") == ["t"]
+    assert_rows(destination.read("s", "t"), [(0,), (1,)])

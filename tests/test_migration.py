@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from metaferry.functions.information import field
-from metaferry.migration import scan
+from metaferry.migration import commands, scan
+from metaferry.migration.commands import migrate, sync
 from metaferry.migration.journal import Run
-from metaferry.migration.migrate import MigrationOptions, migrate
-from metaferry.migration.steps import Steps, drifted_registrations
-from metaferry.migration.sync import sync
+from metaferry.migration.options import MigrationOptions, RunOptions
+from metaferry.migration.steps import Steps
 from metaferry.outcomes.jobs import outcome_retry_list
 from metaferry.sources.catalog import Catalog
 from metaferry.sources.layout import TableLayout
@@ -29,6 +29,7 @@ ROWS = [
     (3, None, Decimal("-1"), None, [None], "eu/west %41"),
     (None, None, None, None, None, None),
 ]
+FOR_REAL = RunOptions(dry_run=False)
 OUTCOME = ["step_name", "database_name", "table_name", "message"]
 
 
@@ -187,20 +188,18 @@ def test_registering_leaves_a_taken_name_alone(spark, shop, destination, steps):
     assert destination.read("shop", "007").count() == 1
 
 
-def test_only_drifted_registrations_are_rebuilt(spark, shop, destination, steps, tmp_path):
+def test_only_drifted_registrations_are_rebuilt(shop, destination):
+    destination.create_schema("shop")
     older = replace(shop.layout("shop", "007"), schema=StructType.fromDDL(COLUMNS)[1:])
     destination.register("shop", "007", older)
     destination.register("shop", "order", shop.layout("shop", "order"))
-    files, in_source = data_files(shop, "shop.007"), listing_of(shop, tmp_path / "source")
+    files = data_files(shop, "shop.007")
 
-    steps.rebuild_registrations(
-        shop, drifted_registrations(in_source, listing_of(destination, tmp_path / "before"))
-    )
-    outcomes = steps.run.outcomes().select(OUTCOME)
+    outcomes = commands.rebuild_drifted(shop, destination, FOR_REAL).select(OUTCOME)
     assert_rows(outcomes, [("rebuild_table", "shop", "007", "Complete")])
     assert_rows(destination.read("shop", "007"), rows(shop.read("shop", "007")))
     assert data_files(destination, "shop.007") == files
-    assert drifted_registrations(in_source, listing_of(destination, tmp_path / "after")).isEmpty()
+    assert commands.rebuild_drifted(shop, destination).isEmpty()
 
 
 def test_a_managed_table_is_never_dropped_for_a_rebuild(spark, shop, destination, steps):
@@ -272,20 +271,36 @@ def test_verification_passes_a_fresh_copy_and_fails_any_other(spark, shop, desti
     assert_rows(steps.run.outcomes().select("table_name", "message"), expected)
 
 
+def test_only_managed_tables_are_cloned_and_only_copies_verified(shop, destination):
+    assert commands.clone_managed(shop, destination).count() == 2
+    assert destination.schema_names() == []
+
+    commands.clone_managed(shop, destination, FOR_REAL)
+    assert destination.table_names("shop") == ["order"]
+    destination.register("shop", "007", shop.layout("shop", "007"))
+    verified = commands.verify(shop, destination, FOR_REAL).select("table_name", "message")
+    assert_rows(verified, [("order", "Complete"), ("people", "Complete")])
+
+
+def test_resuming_needs_the_folder_of_the_earlier_run():
+    with pytest.raises(ValueError, match="output_dir"):
+        RunOptions(resume=True)
+
+
 def test_by_default_a_sync_only_plans(shop, destination):
-    plan = sync(shop, destination, allow_list=["shop"], pattern="0*|people")
+    plan = sync(shop, destination, RunOptions(allow_list=["shop"], pattern="0*|people"))
     assert_rows(plan, [("shop", "007", "CREATE", None)])
     assert destination.schema_names() == []
 
 
 def test_a_sync_follows_new_columns_and_partitions_and_spares_copies(spark, shop, destination):
     add_table(destination, "hr.people", ROWS[:1])
-    sync(shop, destination, dry_run=False)
+    sync(shop, destination, FOR_REAL)
     assert data_files(destination, "shop.order") == data_files(shop, "shop.order")
 
     shop.append("shop", "007", local_rows(spark, [(*ROWS[0][:-1], "new")], COLUMNS))
     spark.sql(f"ALTER TABLE {shop.table_id('shop', 'order')} ADD COLUMN note string")
-    outcomes = sync(shop, destination, dry_run=False).where("step_name = 'sync_table'")
+    outcomes = sync(shop, destination, FOR_REAL).where("step_name = 'sync_table'")
     completed = outcomes.selectExpr("table_name", "message = 'Complete'")
     assert_rows(completed, [("007", True), ("order", True), ("people", False)])
     for table in ("007", "order"):
