@@ -53,19 +53,25 @@ class Privileges:
     grants: DataFrame
     identities: DataFrame
 
-    def in_reach(self, requests: DataFrame, how: str = "inner") -> DataFrame:
+    def in_reach(self, requests: DataFrame, keep_all: bool = False) -> DataFrame:
         """Pair each request with the grants that its principal has on its securable or above.
 
         A request is a `principal_name` with the `LINEAGE` of a securable, and may name a
         `privilege`. The cost is a few lookups for each of its groups, whatever these were granted.
+        With `keep_all`, lookups in the principal's own name stay even if they find no `privilege`,
+        so that no request goes missing.
         """
         keys = [SCOPE, "grantee", *{"privilege"}.intersection(requests.columns)]
         probes = with_scopes(with_grantees(requests, self.identities))
-        return lookup(probes, by_scope(self.grants), keys, how)
+        if not keep_all:
+            return lookup(probes, by_scope(self.grants), keys)
+        is_kept = F.col("privilege").isNotNull() | (F.col("grantee") == F.col("principal_name"))
+        return lookup(probes, by_scope(self.grants), keys, "left").where(is_kept)
 
     def with_requirements(self, requests: DataFrame) -> DataFrame:
         """Add to distinct requests which of the three requirements of reading they meet."""
-        return self.in_reach(requests, "left").groupBy(*requests.columns).agg(*requirements_met())
+        found = self.in_reach(requests, keep_all=True)
+        return found.groupBy(*requests.columns).agg(*requirements_met())
 
 
 def readable_by_grantees(grant_log: DataFrame, securables: DataFrame) -> DataFrame:
@@ -103,7 +109,7 @@ def revoked_in_vain(grant_log: DataFrame, securables: DataFrame, directory: Data
     latest, everyone = side_by_side(
         grant_log.sparkSession,
         lambda: materialize(latest_events(grant_log).select(*GRANT_KEY, "seq", "is_grant")),
-        lambda: identities(directory),
+        lambda: identities(directory, grant_log),
     )
     revoked = lookup(latest.where("NOT is_grant"), securables, ["securable_id"]).selectExpr(
         "grantee AS principal_name", "privilege", "seq AS revoke_seq", *LINEAGE
@@ -128,7 +134,7 @@ def readable_as_files_only(
     file_grants = lookup(standing(grant_log, ["READ FILES"]), locations, ["securable_id"])
     users, open_roots, covered = side_by_side(
         grant_log.sparkSession,
-        lambda: identities(directory, active_users(directory)),
+        lambda: identities(directory, grant_log, active_users(directory)),
         lambda: materialize(file_grants),
         lambda: materialize(join_enclosing(tables, "url", locations.select(ROOT).distinct())),
     )
@@ -140,7 +146,7 @@ def readable_as_files_only(
     exposed = fan_out_join(readers, covered.drop("url"), [ROOT]).drop(ROOT)
     checked = (
         Privileges(standing(grant_log, ["SELECT"]), users)
-        .in_reach(exposed, "left")
+        .in_reach(exposed, keep_all=True)
         .groupBy("principal_name", "securable_id")
         .agg(F.min("location_id").alias("location_id"), F.count("privilege").alias("selects"))
     )
@@ -153,7 +159,7 @@ def _selectable_by_users(
     (grants, targets), users = side_by_side(
         grant_log.sparkSession,
         lambda: _grants_and_select_targets(grant_log, securables),
-        lambda: identities(directory, active_users(directory)),
+        lambda: identities(directory, grant_log, active_users(directory)),
     )
     held = fan_out_join(users, targets, ["grantee"]).drop("grantee")
     return _table_by_table(held, Privileges(grants, users), securables, where)

@@ -22,14 +22,17 @@ def memberships(directory: DataFrame) -> DataFrame:
     return transitive_closure(edges.dropna()).toDF("principal_name", "group_name", "distance")
 
 
-def identities(directory: DataFrame, of: DataFrame | None = None) -> DataFrame:
-    """`(principal_name, grantee)` for each name under which a principal can receive a grant.
+def identities(
+    directory: DataFrame, grant_log: DataFrame, of: DataFrame | None = None
+) -> DataFrame:
+    """`(principal_name, grantee)` for each name under which a principal can have a grant.
 
-    These are its own name, its groups and the group of all users. The result is materialized, and
-    covers the principals `of`, or else the whole directory.
+    These are its own name, the group of all users and those of its groups that the log mentions.
+    The result is materialized, and covers the principals `of`, or else the whole directory.
     """
+    mentioned = grant_log.select("grantee").where(F.col("grantee") != ALL_USERS).distinct()
     groups = memberships(directory).selectExpr("principal_name", "group_name AS grantee")
-    groups = groups.where(F.col("grantee") != ALL_USERS)
+    groups = lookup(groups, mentioned, ["grantee"], "left_semi")
     if of is not None:
         directory, groups = of, groups.join(of, "principal_name", "left_semi")
     implied = directory.select("principal_name", F.explode(_implied_names()).alias("grantee"))

@@ -45,6 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    # Dictionaries can shrink many millions of repetitive rows to a size that Spark would broadcast.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     StoragePath(spark, folder).delete_on_exit()
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))

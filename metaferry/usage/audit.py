@@ -27,7 +27,7 @@ def reads_with_verdict(
         access_log.sparkSession,
         lambda: materialize(_governed_reads(access_log, securables).distinct()),
         lambda: materialize(_ever_granted(events)),
-        lambda: identities(directory),
+        lambda: identities(directory, grant_log),
     )
     read_key = ["access_id", "securable_id"]
     held = _grants_held(reads, events, Privileges(ever_granted, everyone))
@@ -94,7 +94,7 @@ def never_used_selects(
         access_log.sparkSession,
         lambda: materialize(reads.dropna(subset="principal_name").distinct()),
         lambda: materialize(standing(grant_log, ["SELECT"])),
-        lambda: identities(directory),
+        lambda: identities(directory, grant_log),
     )
     used = Privileges(grants, everyone).in_reach(requests).select(SCOPE, "grantee").distinct()
     key = ["securable_id", "grantee"]
@@ -121,6 +121,6 @@ def locked_out_readers(
         access_log.sparkSession,
         lambda: materialize(lookup(counts, tables_and_views(securables), ["full_name"])),
         lambda: materialize(standing(grant_log, READ_PRIVILEGES)),
-        lambda: identities(directory),
+        lambda: identities(directory, grant_log),
     )
     return Privileges(grants, everyone).with_requirements(readers).where(~can_read())
