@@ -21,9 +21,13 @@ def tables_and_views(securables: DataFrame) -> DataFrame:
 
 
 def with_scopes(rows: DataFrame, levels: Sequence[str] = LINEAGE) -> DataFrame:
-    """Repeat each row for every id in `levels`, as `scope_id`: the places a grant may be on."""
+    """Repeat each row for every id in `levels`, as `scope_id`: the places a grant may be on.
+
+    A row without any of these ids stays too, with a null that no grant matches.
+    """
     scopes = F.explode(F.array_distinct(F.array(*levels)))
-    return rows.withColumn(SCOPE, scopes).where(F.col(SCOPE).isNotNull())
+    is_kept = F.col(SCOPE).isNotNull() | F.coalesce(*levels).isNull()
+    return rows.withColumn(SCOPE, scopes).where(is_kept)
 
 
 def by_scope(grants: DataFrame) -> DataFrame:

@@ -29,13 +29,24 @@ _FROM_A_CATALOG = [
 ]
 _FROM_EXPORTS = [commands.clone_folders, commands.register_folders]
 
+_SHARED_SETTINGS = {
+    "source": "the name of the source catalog",
+    "destination": "the name of the destination catalog",
+    "allow_list": "the schemas to take; all of them if it is empty",
+    "output_dir": "the folder for stored tables; without it, a new one",
+    "save": "save the inventory as a table",
+    "save_location": "the schema for the inventory tables",
+    "every": "keep running, and look for new files this often, such as '1 minute'",
+    "cutoff": "the moment that parts the attempts to learn from and those to predict",
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit code is 1 if a live command failed for some object."""
     chosen = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("metaferry").setLevel(logging.INFO)
-    return chosen.run(spark or build_session(chosen.master), chosen)
+    return chosen.run(spark or build_session(chosen.master, dict(chosen.conf)), chosen)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -51,6 +62,9 @@ def _parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        command.add_argument(
+            "--conf", action="append", default=[], type=_key_and_value, help="a Spark setting, K=V"
+        )
         command.add_argument("--result", help="a new folder to write the whole result to")
         command.set_defaults(function=function, run=run)
         return command
@@ -63,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
             command = add(job, _run_job)
             command.add_argument("data_dir", help="the folder that holds the exports")
             for name, default in settings_of(job).items():
-                _add_setting(command, name, default)
+                _add_setting(command, name, default, _SHARED_SETTINGS.get(name, ""))
     return parser
 
 
@@ -92,7 +106,7 @@ def _add_live_settings(command: argparse.ArgumentParser, function: Callable) ->
         _add_setting(command, option.name, option.default, option.metadata["help"])
 
 
-def _add_setting(command: argparse.ArgumentParser, name: str, default, meaning: str = "") -> None:
+def _add_setting(command: argparse.ArgumentParser, name: str, default, meaning: str) -> None:
     """A flag of the kind that its default value has."""
     if isinstance(default, bool):
         kind = {"action": argparse.BooleanOptionalAction}
@@ -104,6 +118,13 @@ def _add_setting(command: argparse.ArgumentParser, name: str, default, meaning:
     command.add_argument(flag, default=default, help=f"{meaning} (default: %(default)r)", **kind)
 
 
+def _key_and_value(setting: str) -> tuple[str, str]:
+    key, has_value, value = setting.partition("=")
+    if not has_value:
+        raise argparse.ArgumentTypeError(f"{setting!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _options_of(function: Callable) -> type[RunOptions]:
     return MigrationOptions if function is commands.migrate else RunOptions
 

@@ -24,19 +24,22 @@ def inventory_schemas(
     *,
     source: str = SOURCE_CATALOG,
     allow_list: Sequence[str] = (),
+    save: bool = True,
     save_location: str = snapshot.DEFAULT_SAVE_LOCATION,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Save the source catalog's schemas as the table `database_metadata`."""
-    snapshot.prepare_save_location(spark, save_location, output_folder(spark, output_dir))
+    saved_in = snapshot.prepare_save_location(spark, save_location, output_dir) if save else None
     schema_listing = Exports(spark, data_dir)["schema_listing"]
-    return snapshot.take_schema_inventory(schema_listing, source, allow_list, save_location)
+    return snapshot.take_schema_inventory(schema_listing, source, allow_list, saved_in)
 
 
 def inventory_tables(
     spark: SparkSession,
     data_dir: str,
     *,
+    allow_list: Sequence[str] = (),
+    save: bool = True,
     save_location: str = snapshot.DEFAULT_SAVE_LOCATION,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -44,24 +47,25 @@ def inventory_tables(
 
     The saved table keeps the text as well; the result leaves it out.
     """
-    snapshot.prepare_save_location(spark, save_location, output_folder(spark, output_dir))
-    source_tables = Exports(spark, data_dir)["source_tables"]
-    return snapshot.take_table_inventory(source_tables, save_location).drop("information")
+    saved_in = snapshot.prepare_save_location(spark, save_location, output_dir) if save else None
+    tables = listing.allowed(Exports(spark, data_dir)["source_tables"], allow_list)
+    return snapshot.take_table_inventory(tables, saved_in).drop("information")
 
 
 def inventory_table_details(
     spark: SparkSession,
     data_dir: str,
     *,
+    allow_list: Sequence[str] = (),
+    save: bool = True,
     save_location: str = snapshot.DEFAULT_SAVE_LOCATION,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Save the files, bytes and last change of each stored table as `table_detail_metadata`."""
-    snapshot.prepare_save_location(spark, save_location, output_folder(spark, output_dir))
+    saved_in = snapshot.prepare_save_location(spark, save_location, output_dir) if save else None
     exports = Exports(spark, data_dir)
-    return snapshot.take_detail_inventory(
-        exports["source_tables"], exports["storage_files"], save_location
-    )
+    tables = listing.allowed(exports["source_tables"], allow_list)
+    return snapshot.take_detail_inventory(tables, exports["storage_files"], saved_in)
 
 
 def inventory_allow_list(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metaferry.functions.names import literal, quote
 from metaferry.inventory.listing import allowed, schemas_of, with_facts
+from metaferry.sources.workspace import output_folder
 from metaferry.storage.files import table_details
 
 log = logging.getLogger(__name__)
@@ -19,11 +20,12 @@ log = logging.getLogger(__name__)
 DEFAULT_SAVE_LOCATION = "migration_inventory"
 
 
-def prepare_save_location(spark: SparkSession, save_location: str, folder: str) -> None:
-    """Create the schema, in a new subfolder of `folder`, unless it exists."""
-    location = literal(f"{folder}/inventory-{uuid.uuid4().hex}")
+def prepare_save_location(spark: SparkSession, save_location: str, output_dir: str | None) -> str:
+    """Create the schema, in a new subfolder of the output folder, unless it exists. Returns it."""
+    location = literal(f"{output_folder(spark, output_dir)}/inventory-{uuid.uuid4().hex}")
     schema = quote(*save_location.split("."))
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
+    return save_location
 
 
 def take_schema_inventory(

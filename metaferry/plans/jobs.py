@@ -21,16 +21,22 @@ log = logging.getLogger(__name__)
 
 
 def classify_routes(
-    spark: SparkSession, data_dir: str, *, workspace_prefix: str = routes.WORKSPACE_PREFIX
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    allow_list: Sequence[str] = (),
+    workspace_prefix: str = routes.WORKSPACE_PREFIX,
 ) -> DataFrame:
     """List the ways in which each source table can be migrated, or why there is none."""
-    return routes.routes_of(Exports(spark, data_dir)["source_tables"], workspace_prefix)
+    listing = allowed(Exports(spark, data_dir)["source_tables"], allow_list)
+    return routes.routes_of(listing, workspace_prefix)
 
 
 def convert_managed_to_external(
     spark: SparkSession,
     data_dir: str,
     *,
+    allow_list: Sequence[str] = (),
     workspace_prefix: str = routes.WORKSPACE_PREFIX,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -39,7 +45,7 @@ def convert_managed_to_external(
     Such tables can then be synced where they lie instead of being copied.
     """
     listing, folder = Exports(spark, data_dir)["source_tables"], output_folder(spark, output_dir)
-    retyped = routes.convert_to_external(listing, workspace_prefix)
+    retyped = routes.convert_to_external(allowed(listing, allow_list), workspace_prefix)
     inventory = StoredTable(spark, f"{folder}/converted_inventory").replace(retyped)
     log.info("%d tables were converted", inventory.where("converted").count())
     return inventory.select(*TABLE_KEY, "location", "old_type", "new_type", "converted")
@@ -51,10 +57,12 @@ def migration_statements(
     *,
     source: str = SOURCE_CATALOG,
     destination: str = DESTINATION_CATALOG,
+    allow_list: Sequence[str] = (),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write the scripts `schema_statements` and `table_statements` for review; run nothing."""
-    listing, folder = Exports(spark, data_dir)["source_tables"], output_folder(spark, output_dir)
+    listing = allowed(Exports(spark, data_dir)["source_tables"], allow_list)
+    folder = output_folder(spark, output_dir)
     for_schemas = statements.schema_statements(listing, destination)
     for_tables = materialize(statements.table_statements(listing, source, destination))
     statements.write_script(for_schemas, f"{folder}/schema_statements")
@@ -78,12 +86,17 @@ def external_location_statements(
 
 
 def clone_batches(
-    spark: SparkSession, data_dir: str, *, batch_bytes: int = 10_000_000_000
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    allow_list: Sequence[str] = (),
+    batch_bytes: int = 10_000_000_000,
 ) -> DataFrame:
     """Queue the managed tables that are still to be copied in batches of about `batch_bytes`."""
     exports = Exports(spark, data_dir)
+    listing = allowed(exports["source_tables"], allow_list)
     return batches.batches_to_copy(
-        exports["source_tables"], exports["target_tables"], exports["storage_files"], batch_bytes
+        listing, exports["target_tables"], exports["storage_files"], batch_bytes
     )
 
 

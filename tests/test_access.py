@@ -57,6 +57,12 @@ def test_the_three_privileges_may_come_through_different_groups(spark, estate):
     assert_rows(jobs.grantee_read_access(spark, data_dir), [])
 
 
+def test_a_table_outside_any_schema_and_catalog_is_blocked(spark, estate, exports):
+    estate(OPEN_DOORS, ("GRANT", "SELECT", 99, "bo"))
+    data_dir = exports(securables=[(99, "TABLE", "main.shop.stray", None, None, None, None)])
+    assert_rows(jobs.blocked_select_grants(spark, data_dir), [("bo", 99, True, True)])
+
+
 def test_a_revoke_leaves_other_privileges_and_grants_from_above(spark, estate):
     data_dir = estate(
         ("GRANT", "SELECT", SCHEMA, "staff"),

@@ -13,6 +13,12 @@ def test_every_job_is_a_documented_command(capsys):
     assert all(name in shown and job.__doc__ for name, job in JOBS.items())
 
 
+def test_a_spark_setting_needs_a_value(capsys):
+    with pytest.raises(SystemExit):
+        main(["migrate", "--conf", "spark.speculation"])
+    assert "KEY=VALUE" in capsys.readouterr().err
+
+
 def test_a_job_takes_its_settings_as_flags(spark, exports, output_dir):
     data_dir = exports(source_tables=[entry("s.orders"), entry("s.refunds")])
     arguments = ["match_table_names", data_dir, "--patterns", "ORD*", "x", "--result", output_dir]

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from statistics import fmean, median
@@ -13,7 +14,7 @@ from metaferry.functions.sql import DATA_FILES, PARSED_TABLES
 from metaferry.storage.jobs import approx_file_size_quantiles
 from metaferry.usage.jobs import approx_schema_users
 from tests.odd_estate import OddEstate
-from tests.support import day, rows, run_sql, write_exports
+from tests.support import day, entry, rows, run_sql, write_exports
 
 CUTOFF = day(59)
 
@@ -55,10 +56,31 @@ def test_audiences_are_within_five_percent(spark, exports):
         assert row.approx_tables == pytest.approx(len(tables[row.database_name]), rel=0.05)
 
 
-@pytest.fixture(scope="module")
-def trained(spark, sample_data, tmp_path_factory) -> dict:
-    """The sample's attempts, the predictions of both models, and the folder they are saved in."""
-    data_dir, folder = str(sample_data / "sf0.01"), str(tmp_path_factory.mktemp("models"))
+def simulated_history() -> dict[str, list[tuple]]:
+    """Copies that mostly fail for CSV tables and take longer for more bytes, with some odd rows."""
+    dice = random.Random(0)
+    tables, files, attempts = [("s", "blank", False, None)], [], []
+    for n in range(900):
+        provider, size = dice.choice(["csv", "orc", "parquet"]), int(10 ** dice.uniform(6, 11))
+        tables.append(entry(f"s.t{n}", Type="MANAGED", Provider=provider, Location=f"/lake/{n}/"))
+        files += [(f"/lake/{n}", "part", size, day(0)), (f"/lake/{n}", "_log", 10**12, day(0))]
+        message = "Error" if dice.random() < (0.9 if provider == "csv" else 0.05) else "Complete"
+        duration_ms = int((2000 + size / 1e5) * dice.lognormvariate(0, 0.2))
+        name = dice.choices([f"t{n}", "blank", "unlisted"], [30, 1, 1])[0]
+        attempts.append((n, day(n / 10), 1, "clone_managed", "s", name, duration_ms, message))
+    attempts.append((-1, day(70), 1, "clone_path", "s", "t0", None, None))
+    attempts.append((-2, day(70), 1, "create_schema", "s", None, 5, "Complete"))
+    return {"source_tables": tables, "storage_files": files, "outcome_log": attempts * 2}
+
+
+@pytest.fixture(scope="module", params=["sample", "simulated"])
+def trained(request, spark, sample_data, tmp_path_factory) -> dict:
+    """Logged attempts, the predictions of both models, and the folder that these are saved in."""
+    folder = str(tmp_path_factory.mktemp("models"))
+    if request.param == "sample":
+        data_dir = str(sample_data / "sf0.01")
+    else:
+        data_dir = write_exports(tmp_path_factory.mktemp("history"), simulated_history())
     statement = f"SELECT DISTINCT *, started_at < '{CUTOFF}+00' AS is_past FROM outcome_log"
     return {
         "data_dir": data_dir,

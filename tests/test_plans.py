@@ -2,16 +2,15 @@
 
 from pathlib import Path
 
-from pathlib import Path
-
 import pytest
 
+from metaferry.jobs import settings_of
 from metaferry.plans import jobs
 from metaferry.plans.registry import Registry
 from metaferry.plans.routes import convert_to_external
 from metaferry.sources.stored import StoredTable
 from tests.odd_estate import OddEstate
-from tests.support import assert_rows, entry, rows
+from tests.support import JOBS, assert_rows, entry, rows
 
 
 def external(name: str, *columns: str, **fields: str) -> tuple:
@@ -152,3 +151,14 @@ def test_a_new_location_is_handed_to_its_owner(spark, exports):
 def test_batches_need_a_positive_size(spark, exports):
     with pytest.raises(ValueError, match="positive"):
         jobs.clone_batches(spark, exports(), batch_bytes=0)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if "allow_list" in settings_of(JOBS[name])])
+def test_an_allow_list_keeps_a_job_to_its_schemas(spark, exports, name):
+    stored = {"Type": "MANAGED", "Provider": "parquet", "Location": "/lake"}
+    data_dir = exports(
+        schema_listing=[(schema, "hive_metastore", None, "/lake") for schema in "ab"],
+        source_tables=[entry(f"{schema}.t", **stored) for schema in "ab"],
+    )
+    result = JOBS[name](spark, data_dir, allow_list=["a", "B"])
+    assert_rows(result.select("database_name").distinct(), [("a",)])
