@@ -29,11 +29,14 @@ def reads_with_verdict(
         lambda: materialize(_ever_granted(events)),
         lambda: identities(directory, grant_log),
     )
-    read_key = ["access_id", "securable_id"]
     held = _grants_held(reads, events, Privileges(ever_granted, everyone))
-    verdicts = held.groupBy(*read_key).agg(*requirements_met())
-    was_allowed = can_read().eqNullSafe(True).alias("was_allowed")
-    return reads.join(verdicts, read_key, "left").select(*read_key, "principal_name", was_allowed)
+    read = ["access_id", "securable_id", "principal_name"]
+    return (
+        held.unionByName(reads, allowMissingColumns=True)
+        .groupBy(*read)
+        .agg(*requirements_met())
+        .select(*read, can_read().alias("was_allowed"))
+    )
 
 
 def _governed_reads(access_log: DataFrame, securables: DataFrame) -> DataFrame:
@@ -45,44 +48,56 @@ def _governed_reads(access_log: DataFrame, securables: DataFrame) -> DataFrame:
 
 
 def _ever_granted(events: DataFrame) -> DataFrame:
-    """Each grant that once stood: from when, and how and when its last statement left it."""
-    summaries = events.groupBy(*GRANT_KEY).agg(
-        F.min(F.when(F.col("is_grant"), F.col("issued_at"))).alias("first_granted_at"),
-        F.max_by("issued_at", "seq").alias("settled_at"),
-        F.max_by("is_grant", "seq").alias("ends_granted"),
+    """Each grant that was ever given, with the `course` that its statements took."""
+    is_grant, issued_at = F.col("is_grant"), F.col("issued_at")
+    course = F.struct(
+        F.min(F.when(is_grant, issued_at)).alias("first_granted_at"),
+        F.min(F.when(~is_grant, issued_at)).alias("first_revoked_at"),
+        F.max_by(issued_at, "seq").alias("settled_at"),
+        F.max_by(is_grant, "seq").alias("ends_granted"),
     )
-    return summaries.dropna(subset="first_granted_at")
+    courses = events.groupBy(*GRANT_KEY).agg(course.alias("course"))
+    return courses.where(F.col("course.first_granted_at").isNotNull())
 
 
 def _grants_held(reads: DataFrame, events: DataFrame, ever_held: Privileges) -> DataFrame:
     """Pair each read with the grants in its reach that stood when it happened.
 
-    Most reads come after the last statement on a grant, and its final state decides. The others
-    are merged into the grant's timeline, where each takes over the highest statement before it. No
-    read is ever compared with all statements on a grant.
+    Most reads come before a grant's first revoke or after its last statement, and its course alone
+    decides. Only the others are looked up on its timeline.
     """
+    moment, course = F.col("accessed_at"), F.col("course")
+    stood = (
+        F.when(moment < course.first_granted_at, False)
+        .when(course.first_revoked_at.isNull() | (moment < course.first_revoked_at), True)
+        .when(moment >= course.settled_at, course.ends_granted)
+    )
     requests = reads.select("principal_name", *LINEAGE).dropna(subset="principal_name").distinct()
     in_reach = ever_held.in_reach(requests).drop("schema_id", "catalog_id")
-    candidates = materialize(
-        lookup(reads, in_reach, ["principal_name", "securable_id"])
-        .where(F.col("accessed_at") >= F.col("first_granted_at"))
-        .withColumn("is_settled", F.col("accessed_at") >= F.col("settled_at"))
-        .where(F.col("ends_granted") | ~F.col("is_settled"))
-        .drop("principal_name", "first_granted_at", "settled_at", "ends_granted")
-    )
+    pairs = lookup(reads, in_reach, ["principal_name", "securable_id"]).withColumn("stood", stood)
+    pairs = materialize(pairs.where("stood IS NOT FALSE").drop("course"))
+    looked_up = _on_timelines(pairs.where("stood IS NULL"), events)
+    return pairs.unionByName(looked_up).where("stood")
 
+
+def _on_timelines(pairs: DataFrame, events: DataFrame) -> DataFrame:
+    """Set `stood` by the highest statement on each pair's grant up to the moment of its read.
+
+    Reads and statements are sorted together, so no read is compared with all statements.
+    """
     grant, is_read = [SCOPE, "grantee", "privilege"], F.col("access_id").isNotNull()
-    statements = by_scope(events).select(
+    contested = lookup(by_scope(events), pairs.select(*grant).distinct(), grant, "left_semi")
+    statements = contested.select(
         *grant, F.col("issued_at").alias("accessed_at"), F.struct("seq", "is_grant").alias("said")
     )
     timeline = with_preceding(
-        candidates.where("NOT is_settled").unionByName(statements, allowMissingColumns=True),
+        pairs.unionByName(statements.distinct(), allowMissingColumns=True),
         grant,
         ["accessed_at", is_read],
         maxima={"last_said": F.col("said")},
     )
-    stood = timeline.where(is_read & F.col("last_said.is_grant")).select(*candidates.columns)
-    return candidates.where("is_settled").unionByName(stood)
+    decided = timeline.where(is_read).withColumn("stood", F.col("last_said.is_grant"))
+    return decided.select(*pairs.columns)
 
 
 def never_used_selects(

@@ -57,6 +57,21 @@ def test_the_three_privileges_may_come_through_different_groups(spark, estate):
     assert_rows(jobs.grantee_read_access(spark, data_dir), [])
 
 
+def test_three_grants_open_a_table_to_everyone_and_one_revoke_closes_it(spark, estate, exports):
+    data_dir = estate(
+        ("GRANT", "CREATE SCHEMA, CREATE TABLE, CREATE VIEW, USE CATALOG", CATALOG, EVERYONE),
+        ("GRANT", "USE SCHEMA", SCHEMA, EVERYONE),
+        ("GRANT", "SELECT", ORDERS, EVERYONE),
+    )
+    assert jobs.live_grants(spark, data_dir).count() == 6
+    assert jobs.live_grants(spark, data_dir, on=["main.shop"]).count() == 1
+    assert_rows(jobs.grantee_read_access(spark, data_dir), [(EVERYONE, ORDERS, "main.shop.orders")])
+
+    exports(grant_log=[(3, day(3), "REVOKE", "SELECT", ORDERS, EVERYONE, "root")])
+    assert jobs.live_grants(spark, data_dir).count() == 5
+    assert jobs.grantee_read_access(spark, data_dir).isEmpty()
+
+
 def test_a_table_outside_any_schema_and_catalog_is_blocked(spark, estate, exports):
     estate(OPEN_DOORS, ("GRANT", "SELECT", 99, "bo"))
     data_dir = exports(securables=[(99, "TABLE", "main.shop.stray", None, None, None, None)])
