@@ -20,9 +20,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     partitions of `rows`. But it leaves them whole if a step before or after the join shares their
     partitioning, as an aggregation or `distinct` on the key would. Joining on a hash of the key as
     well rules that out. It also makes long keys with a common start, such as paths, cheap to sort.
-
-    The keys must have the same types on both sides.
     """
+    row_types, table_types = dict(rows.dtypes), dict(table.dtypes)
+    if unlike := [key for key in keys if row_types[key] != table_types[key]]:
+        raise TypeError(f"The keys {unlike} differ in type, so equal values would not hash alike.")
     key_hash = F.xxhash64(*keys)
     rows, table = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
     return rows.join(table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)

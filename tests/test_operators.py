@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from metaferry.operators.containment import join_enclosing
 from metaferry.operators.difference import count_differences
 from metaferry.operators.graph import connected_components, dependency_levels, transitive_closure
-from metaferry.operators.joins import fan_out_join, mark_matches
+from metaferry.operators.joins import fan_out_join, lookup, mark_matches
 from metaferry.operators.keyed import latest_per_key
 from metaferry.operators.ordered import with_preceding
 from metaferry.operators.quantiles import weighted_quantiles
@@ -119,6 +119,11 @@ def test_fan_out_join_gives_every_pair_once(spark):
     assert_rows(joined, pairs)
 
 
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="differ in type"):
+        lookup(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
+
+
 def test_marking_matches_neither_adds_rows_nor_gives_null(spark):
     rows = local_rows(spark, [("a",), ("a",), ("b",), (None,)], "key string")
     table = local_rows(spark, [("a", 1), ("a", 2), (None, 3)], "key string, other int")
