@@ -74,11 +74,11 @@ def normalised_provider(read: Callable[[str], Column] = loose_field) -> Column:
     )
 
 
-def comparable_format() -> Column:
+def comparable_format(read: Callable[[str], Column] = field) -> Column:
     """The normalised provider in lower case, so that two catalogs' entries can be compared."""
-    provider = F.lower(field("Provider"))
+    provider = F.lower(read("Provider"))
     return (
-        F.when(line_field("Serde Library").endswith("OrcSerde"), "orc")
+        F.when(read("Serde Library").endswith("OrcSerde"), "orc")
         .when(provider == "hive", "parquet")
         .otherwise(provider)
     )

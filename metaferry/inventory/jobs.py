@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from metaferry.conventions import DESTINATION_CATALOG, SOURCE_CATALOG, TABLE_KEY
 from metaferry.inventory import changes, columns, listing, quality, snapshot
-from metaferry.session import side_by_side
 from metaferry.sources.exports import Exports
 from metaferry.sources.stored import StoredTable
 from metaferry.sources.workspace import output_folder
@@ -144,12 +143,10 @@ def validate_inventory(
     """Sort the source's tables into `clean_inventory` and `quarantine`, and list the problems."""
     exports, folder = Exports(spark, data_dir), output_folder(spark, output_dir)
     schemas = listing.schemas_of(exports["schema_listing"], source)
-    sound, faulty = quality.sound_and_faulty(exports["source_tables"], schemas)
-    _, quarantine = side_by_side(
-        spark,
-        lambda: StoredTable(spark, f"{folder}/clean_inventory").replace(sound),
-        lambda: StoredTable(spark, f"{folder}/quarantine").replace(faulty),
-    )
+    faulty = quality.faulty_entries(exports["source_tables"], schemas)
+    quarantine = StoredTable(spark, f"{folder}/quarantine").replace(faulty)
+    sound = quality.sound_entries(exports["source_tables"], quarantine)
+    StoredTable(spark, f"{folder}/clean_inventory").replace(sound)
     return quarantine.select(*TABLE_KEY, F.explode("problems").alias("problem"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from metaferry.conventions import STORED_TYPES, TABLE_KEY
 from metaferry.functions import information as info
 from metaferry.functions.text import all_labels, is_blank
-from metaferry.operators.joins import mark_matches
+from metaferry.operators.joins import lookup, mark_matches
 
 
 def misread_fields(listing: DataFrame) -> DataFrame:
@@ -35,8 +35,8 @@ def hive_tables_in_other_formats(listing: DataFrame) -> DataFrame:
     return hive_tables.where(~F.col("real_format").isin("parquet", "orc")).distinct()
 
 
-def sound_and_faulty(listing: DataFrame, schemas: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the permanent tables in two. The faulty ones get an array of their `problems`."""
+def faulty_entries(listing: DataFrame, schemas: DataFrame) -> DataFrame:
+    """The permanent tables that cannot be acted on, each with an array of its `problems`."""
     has_text = ~is_blank(info.INFORMATION)
     table_type = info.line_field("Type")
     is_stored = table_type.isin(STORED_TYPES)
@@ -53,8 +53,9 @@ def sound_and_faulty(listing: DataFrame, schemas: DataFrame) -> tuple[DataFrame,
     permanent = listing.where(~F.col("is_temporary"))
     marked = mark_matches(permanent, schemas, ["database_name"], "is_listed")
     checked = marked.select(*listing.columns, problems.alias("problems"))
-    is_sound = F.size("problems") == 0
-    return (
-        checked.where(is_sound).drop("problems").dropDuplicates(TABLE_KEY),
-        checked.where(~is_sound).dropDuplicates(TABLE_KEY),
-    )
+    return checked.where(F.size("problems") > 0).distinct()
+
+
+def sound_entries(listing: DataFrame, faulty: DataFrame) -> DataFrame:
+    """All other permanent tables."""
+    return lookup(listing.where(~F.col("is_temporary")), faulty, TABLE_KEY, "left_anti").distinct()

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from metaferry.conventions import TABLE_KEY
 from metaferry.functions.information import column_lines, comparable_format, field
+from metaferry.functions.paths import without_trailing_slashes
 from metaferry.functions.text import first_label
 from metaferry.operators.joins import lookup
 from metaferry.operators.keyed import per_table
-from metaferry.storage.files import table_root
 
 WRITING_ACTIONS = ["CREATE", "REPLACE", "UPDATE_SCHEMA"]
 ACTIONS = [*WRITING_ACTIONS, "UNCHANGED", "NOT_ELIGIBLE", "DEST_ONLY"]
@@ -19,19 +19,22 @@ def sync_plan(source: DataFrame, target: DataFrame) -> DataFrame:
     refusal = first_label(
         {
             "TEMPORARY": F.col("is_temporary"),
-            "VIEW": field("Type") == "VIEW",
-            "NO_PROVIDER": field("Provider").isNull(),
-            "NO_LOCATION": field("Location").isNull(),
+            "VIEW": F.col("Type") == "VIEW",
+            "NO_PROVIDER": F.col("Provider").isNull(),
+            "NO_LOCATION": F.col("Location").isNull(),
         }
     )
     # A digest stands in for the set of column lines, which may run to thousands per table.
     lines = F.split(F.lower(F.concat_ws("\n", column_lines())), "\n")
     columns = F.unhex(F.sha2(F.concat_ws("\n", F.sort_array(F.array_distinct(lines))), 256))
-    files = F.struct(comparable_format().alias("format"), table_root().alias("root"))
+    root = without_trailing_slashes("Location")
+    files = F.struct(comparable_format(F.col).alias("format"), root.alias("root"))
     definition = F.struct(files.alias("files"), columns.alias("columns"))
 
-    compared = per_table(source, wanted=definition, reason=refusal).join(
-        per_table(target, found=definition), TABLE_KEY, "full"
+    # As columns of their own, the fields are searched for once however many rules use them.
+    fields = {label: field(label) for label in ("Type", "Provider", "Location", "Serde Library")}
+    compared = per_table(source.withColumns(fields), wanted=definition, reason=refusal).join(
+        per_table(target.withColumns(fields), found=definition), TABLE_KEY, "full"
     )
     action = (
         F.when(F.col("wanted").isNull(), "DEST_ONLY")
