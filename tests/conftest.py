@@ -15,6 +15,8 @@ from tests.support import AS_ON_A_CLUSTER, configured, write_exports
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # No test runs long enough for the JVM's optimizing compiler to pay for itself.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

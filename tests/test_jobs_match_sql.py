@@ -47,7 +47,7 @@ def results(request, spark, data_dir) -> Iterator[dict[str, Future[Result]]]:
         query = JOBS[name](spark, data_dir)
         return Result(query, query.toArrow())
 
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
