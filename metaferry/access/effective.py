@@ -39,6 +39,7 @@ def requirements_met() -> list[Column]:
 
 
 def can_traverse() -> Column:
+    """Whether the `requirements_met` open the way to a table, with or without SELECT on it."""
     return F.col("has_use_schema") & F.col("has_use_catalog")
 
 

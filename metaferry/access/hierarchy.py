@@ -16,6 +16,7 @@ LINEAGE = ("securable_id", "schema_id", "catalog_id")
 
 
 def tables_and_views(securables: DataFrame) -> DataFrame:
+    """The `LINEAGE` and `full_name` of everything that can be read."""
     readable = securables.where(F.col("securable_type").isin("TABLE", "VIEW"))
     return readable.select(*LINEAGE, "full_name")
 
@@ -31,6 +32,7 @@ def with_scopes(rows: DataFrame, levels: Sequence[str] = LINEAGE) -> DataFrame:
 
 
 def by_scope(grants: DataFrame) -> DataFrame:
+    """Grants under the key that `with_scopes` gives to the objects which they reach."""
     return grants.withColumnRenamed("securable_id", SCOPE)
 
 

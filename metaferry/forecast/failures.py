@@ -35,6 +35,7 @@ def finished_attempts(outcome_log: DataFrame) -> DataFrame:
 
 
 def fit(attempts: DataFrame, listing: DataFrame) -> PipelineModel:
+    """Learn from `finished_attempts` and from what the listing says about their tables."""
     failure_rate = F.avg(F.col("failed").cast("int"))
     cases = materialize(
         _with_traits(attempts, listing)

@@ -56,15 +56,18 @@ class Sides:
         """Report the source's inventories. To `save` them, its files are listed as well."""
         location = self._save_location if save else None
         label, allow_list = self._source.label, self._options.allow_list
-        inventories = [
-            lambda: snapshot.take_schema_inventory(self._schemas, label, allow_list, location),
-            lambda: snapshot.take_table_inventory(listing, location),
-        ]
         if save:
             snapshot.prepare_save_location(self._spark, location, self._folder)
-            files = self._source_scan.files(listing)
-            inventories.append(lambda: snapshot.take_detail_inventory(listing, files, location))
-        side_by_side(self._spark, *inventories)
+
+        def save_details() -> None:
+            snapshot.take_detail_inventory(listing, self._source_scan.files(listing), location)
+
+        side_by_side(
+            self._spark,
+            lambda: snapshot.take_schema_inventory(self._schemas, label, allow_list, location),
+            lambda: snapshot.take_table_inventory(listing, location),
+            *([save_details] if save else []),
+        )
 
     def schemas_with(self, tables: DataFrame) -> DataFrame:
         """The source schemas, with their descriptions, that hold any of the tables."""

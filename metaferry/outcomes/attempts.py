@@ -22,6 +22,7 @@ def result_counts() -> list[Column]:
 
 
 def per_run_and_step(outcome_log: DataFrame) -> DataFrame:
+    """The attempts of each run and step by result, with their time and first and last start."""
     attempts = with_results(outcome_log).drop(*TABLE_KEY).distinct()
     return attempts.groupBy("run_id", "step_name").agg(
         F.count("*").alias("attempts"),

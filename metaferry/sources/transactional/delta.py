@@ -34,6 +34,7 @@ _READER_FEATURES = {"columnMapping", "deletionVectors", "timestampNtz", "vacuumP
 
 
 def current_version(spark: SparkSession, folder: str) -> TableContent:
+    """The latest definition in the folder's log, and the rows of the files still in use."""
     actions = _actions(spark, f"{folder}/_delta_log")
     latest = [
         F.max_by(name, F.when(F.col(name).isNotNull(), F.col("version")))

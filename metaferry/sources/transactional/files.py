@@ -11,6 +11,7 @@ FILES_PER_PART = 20_000
 
 
 def portions(files: DataFrame) -> Iterator[tuple[Row, ...]]:
+    """Readers take paths as a plain list, so a list of any length is fetched bit by bit."""
     return batched(files.toLocalIterator(), FILES_PER_PART)
 
 

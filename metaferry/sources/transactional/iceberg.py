@@ -38,6 +38,7 @@ _SIMPLE_TYPES = {
 
 
 def current_version(spark: SparkSession, folder: str) -> TableContent:
+    """The definition in the folder's newest metadata file, and the rows of its snapshot."""
     metadata = _newest_metadata(spark, f"{folder}/metadata")
     if metadata["format-version"] > 2:
         raise ValueError("Format versions after 2 need the Iceberg connector.")

@@ -22,6 +22,8 @@ from metaferry.sources.stored import KeyedTable
 
 
 class Follower(ABC):
+    """A table in `folder` that one stream at a time keeps current."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._rows_folder = f"{folder}/rows"

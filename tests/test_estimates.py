@@ -10,11 +10,13 @@ from statistics import fmean, median
 import pytest
 
 from metaferry.forecast import jobs as forecast
-from metaferry.functions.sql import DATA_FILES, PARSED_TABLES
+from metaferry.functions.sql import PARSED_TABLES
 from metaferry.storage.jobs import approx_file_size_quantiles
+from metaferry.storage.sql import DATA_FILE_SIZES
 from metaferry.usage.jobs import approx_schema_users
+from metaferry.usage.sql import EXACT_SCHEMA_USERS
 from tests.odd_estate import OddEstate
-from tests.support import day, entry, rows, run_sql, write_exports
+from tests.support import assert_rows, day, entry, rows, run_sql, write_exports
 
 CUTOFF = day(59)
 
@@ -22,11 +24,7 @@ CUTOFF = day(59)
 @pytest.mark.parametrize("is_sample", [True, False], ids=["sample", "awkward"])
 def test_size_quantiles_are_within_half_a_percent_by_rank(spark, sample_data, exports, is_sample):
     data_dir = str(sample_data / "sf0.01") if is_sample else exports(**OddEstate(7).exports())
-    statement = f"""
-        WITH {PARSED_TABLES}, {DATA_FILES}
-        SELECT coalesce(lower(provider), 'unknown'), list(size_bytes ORDER BY size_bytes)
-        FROM data_files GROUP BY 1"""
-    exact = dict(rows(run_sql(statement, data_dir)).keys())
+    exact = dict(rows(run_sql(DATA_FILE_SIZES, data_dir)).keys())
 
     found = approx_file_size_quantiles(spark, data_dir).collect()
     assert sorted(row.provider for row in found) == sorted(exact)
@@ -39,6 +37,12 @@ def test_size_quantiles_are_within_half_a_percent_by_rank(spark, sample_data, ex
             assert bisect_left(sizes, size) <= (share + 0.005) * num_files
 
 
+def test_small_audiences_are_counted_exactly(spark, exports):
+    data_dir = exports(**OddEstate(7).exports())
+    exact = rows(run_sql(EXACT_SCHEMA_USERS, data_dir))
+    assert_rows(approx_schema_users(spark, data_dir), exact)
+
+
 def test_audiences_are_within_five_percent(spark, exports):
     uses = [("big", f"t{n % 700}", f"user{n % 45_000}") for n in range(60_000)]
     uses += [("small", "t", name) for name in ("ann", "Ann", "", None)] + [("unused", "t", None)]
