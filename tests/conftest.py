@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from metaferry.session import build_session
+from metaferry.session import build_session, configured
 from metaferry.sources.catalog import Catalog
-from tests.support import AS_ON_A_CLUSTER, configured, write_exports
+from tests.support import AS_ON_A_CLUSTER, write_exports
 
 
 @pytest.fixture(scope="session")

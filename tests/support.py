@@ -2,8 +2,7 @@
 
 import io
 from collections import Counter
-from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
@@ -12,7 +11,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,18 +39,6 @@ AS_ON_A_CLUSTER = {
 }
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def write_exports(folder: Path, rows_by_export: dict[str, list[tuple]]) -> str:
     """Add one file to each of the named exports in `folder`. All others exist too, maybe empty."""
     for name, columns in SCHEMAS.items():

@@ -9,13 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from metaferry.session import configured
 from tests.odd_estate import OddEstate
 from tests.support import (
     AS_ON_A_CLUSTER,
     JOB_SQL,
     JOBS,
     assert_matches_sql,
-    configured,
     plan_text,
     write_exports,
 )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from metaferry.operators.joins import fan_out_join, lookup
 from metaferry.operators.ordered import with_preceding
-from tests.support import JOBS, configured, executed_plan
+from metaferry.session import configured
+from tests.support import JOBS, executed_plan
 
 # With these, a few thousand rows on one key count as a skewed partition.
 SKEW_STARTS_EARLY = {
