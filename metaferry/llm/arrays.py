@@ -51,6 +51,10 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def binary_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    return binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def from_binary(runs: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The values in a binary or string column, and the offsets of its rows. Null is empty."""
     runs = runs.cast(pa.large_binary()).fill_null(b"")

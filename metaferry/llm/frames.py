@@ -1,11 +1,12 @@
 """DataFrame steps that several operators share."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metaferry.session import configured
+from metaferry.session import configured, shuffle_width
 from metaferry.sources.workspace import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -25,11 +26,28 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once; Spark shares no subexpressions inside lambdas."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def bucket_of(count: Column | int, *keys: Column | str) -> Column:
     """One of `count` buckets. It follows from the keys alone, so a repeated task agrees."""
     return F.pmod(F.xxhash64(*keys), F.lit(count).cast("long"))
 
 
-def sample_by_id(rows: DataFrame, id_col: str, size: int) -> DataFrame:
-    """At most `size` rows, evenly drawn, and the same ones however the rows are partitioned."""
-    return rows.orderBy(F.xxhash64(id_col), *rows.columns).limit(size)
+def valid_text(column: str) -> Column:
+    """The column as text in which bytes that are not UTF-8 have become U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string"))
+
+
+def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
+    """At most `size` rows, drawn evenly by `id`, and the same ones however they are partitioned."""
+    return rows.orderBy(F.xxhash64("id"), "id").limit(size)
+
+
+def texts_of_sample(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Add one `text` to each row of a `sample_by_id` that has a document, spread over all tasks."""
+    texts = docs.select(id_col, valid_text(text_col)).toDF("id", "text")
+    found = texts.join(F.broadcast(sample), "id").repartition(shuffle_width(docs.sparkSession), "id")
+    return found.groupBy(*sample.columns).agg(F.max("text").alias("text"))

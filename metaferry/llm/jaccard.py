@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.llm.arrays import from_binary, owners_of, spanning_stars
-from metaferry.llm.frames import bucket_of, settle
+from metaferry.llm.frames import bucket_of, settle, valid_text
 from metaferry.llm.prefixes import prefixed_sets
-from metaferry.llm.texts import valid_text
 from metaferry.operators.graph import connected_components
 from metaferry.operators.joins import fan_out_join, lookup
 

@@ -1,25 +1,40 @@
 """The operators with production settings, as jobs over the whole tables of a corpus folder."""
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metaferry.llm import bpe, jaccard, packing
+from metaferry.llm import bpe, jaccard, packing, pii
+from metaferry.llm.embedding_dedup import embedding_components
+from metaferry.llm.language import LanguageModel
+from metaferry.llm.neighbours import nearest_neighbours
+from metaferry.llm.quality import QualityModel
+from metaferry.llm.stages import PACKING_VOCABULARY, load_tokenizer, pseudonym_key
 from metaferry.llm.tables import read_table
+from metaferry.llm.toxicity import ToxicityModel
 
-PACKING_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
 
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, learned with a quarter of the documents held out.
 
-def _tokenizer(path: str) -> bpe.BpeTokenizer:
-    return bpe.BpeTokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path))
+    `score` is the margin by which it won, and `is_rejected` marks those that won too narrowly.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents")
+    judged = LanguageModel.fit(docs.where(~held_out)).predict(docs)
+    return judged.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("lang_best").alias("lang_pred"),
+        F.col("margin").alias("score"),
+        "is_rejected",
+    )
 
 
 def pack_documents(
     spark: SparkSession, data_dir: str, *, tokenizer: str = PACKING_VOCABULARY
 ) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of it."""
-    pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), _tokenizer(tokenizer))
+    pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), load_tokenizer(tokenizer))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -31,14 +46,51 @@ def near_duplicate_classes(
     return jaccard.jaccard_components(docs, words=words, similarity=similarity)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, *, every: int = 100) -> DataFrame:
+    """The ten nearest embeddings of each whose id is a multiple of `every`."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned from heuristics without any label."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = QualityModel.fit(docs).score(docs)
+    return scored.select("doc_id", "quality_score", F.col("is_good").alias("kept"))
+
+
+def embedding_duplicate_classes(
+    spark: SparkSession, data_dir: str, *, cosine: float = 0.95
+) -> DataFrame:
+    """Each embedding's number of near duplicates, its class, and whether it is the one to keep."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"), cosine=cosine)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity from 0 to 3, learned from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels")).score(docs)
+    return scored.select("doc_id", "severity", "grade", "p_toxic", "is_toxic")
+
+
+def pseudonymise_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms for its personal data, and their number and kinds."""
+    rewritten = pii.pseudonymise(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
+    kinds = F.array_join(F.array_sort(F.array_distinct("pseudonyms.kind")), ",")
+    return rewritten.select(
+        "doc_id", "text", F.size("pseudonyms").alias("n_replaced"), kinds.alias("kinds")
+    )
+
+
 def token_digests(
-    spark: SparkSession, data_dir: str, *, tokenizer: str = WORD_VOCABULARY
+    spark: SparkSession, data_dir: str, *, tokenizer: str = "word_bpe_49k.json"
 ) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), _tokenizer(tokenizer))
+    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), load_tokenizer(tokenizer))
+    spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from metaferry.llm.arrays import binary_array, offsets_of, owners_of, ranges
 from metaferry.llm.bpe import INDEX_BYTES, BpeTokenizer
-from metaferry.llm.frames import bucket_of
+from metaferry.llm.frames import bucket_of, valid_text
 from metaferry.llm.packing_plan import Layout, plan_layouts
-from metaferry.llm.texts import text_blocks, valid_text
+from metaferry.llm.texts import text_blocks
 from metaferry.session import shuffle_width
 from metaferry.sources.local import local_rows
 from metaferry.sources.workspace import materialize

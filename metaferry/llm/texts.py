@@ -8,12 +8,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from metaferry.llm.arrays import from_binary, offsets_of, ranges, scramble
-from metaferry.llm.frames import with_fields
+from metaferry.llm.frames import valid_text, with_fields
 
 BLOCK_BYTES = 1 << 20
 
@@ -24,11 +24,6 @@ _BYTES_PER_ROW = 256
 LOWER, UPPER, DIGIT, STOP, PAUSE, SYMBOL, SPACE, NEWLINE = range(8)
 
 
-def valid_text(column: str) -> Column:
-    """The column as text in which bytes that are not UTF-8 have become U+FFFD."""
-    return F.make_valid_utf8(F.col(column).cast("string"))
-
-
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Even slices of at most about `block_bytes`. No text is cut, so a long one makes it longer."""
     offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW)
