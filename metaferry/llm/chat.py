@@ -80,7 +80,8 @@ class PartVisitor:
         return _visited(None, escape(part["text"]), F.lit(0))
 
     def visit_image(self, part: Column) -> Column:
-        across, down = (_at_least_one(part[side] / self.tile_pixels) for side in ("width", "height"))
+        across = _at_least_one(part["width"] / self.tile_pixels)
+        down = _at_least_one(part["height"] / self.tile_pixels)
         return self.attachment("image", across * down * self.tokens_per_tile)
 
     def visit_audio(self, part: Column) -> Column:
@@ -120,7 +121,7 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor())
     total `attachment_tokens`. Spans count UTF-8 bytes from 0.
 
     Turns go by `turn`, null last, and ties by role and then content. Repeated rows are repeated
-    turns. A null role, text, part or list of parts is empty, and the null ids form one conversation.
+    turns. A null role, text, part or list of parts is empty, and null ids form one conversation.
     Other columns are ignored, and no rows give no rows. Nothing is cut, so a conversation has to
     fit into one row; `format_parts` gives the same text in pieces.
     """
@@ -147,14 +148,14 @@ def format_parts(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> Data
 
     def complete(part: Column) -> Column:
         fields = {name: part[name] if name in given else F.lit(None) for name in PART_FIELDS}
-        return F.struct(*[fields[name].cast(kind).alias(name) for name, kind in PART_FIELDS.items()])
+        return F.struct(*[of.cast(PART_FIELDS[name]).alias(name) for name, of in fields.items()])
 
     conversation = Window.partitionBy("conv_id")
-    turn_number = F.row_number().over(conversation.orderBy(F.asc_nulls_last("turn"), "role", "parts"))
+    by_turn = conversation.orderBy(F.asc_nulls_last("turn"), "role", "parts")
     parts = (
         turns.select("conv_id", "turn", "role", F.transform("parts", complete).alias("parts"))
-        .withColumn("turn_number", turn_number)
-        .select("*", F.size("parts").alias("count"), F.posexplode_outer("parts").alias("place", "part"))
+        .withColumns({"turn_number": F.row_number().over(by_turn), "count": F.size("parts")})
+        .select("*", F.posexplode_outer("parts").alias("place", "part"))
         .withColumns({"visited": visitor.visit(F.col("part")), "place": F.zeroifnull("place")})
         .select("conv_id", "turn", "role", "turn_number", "count", "place", "part.uri", "visited.*")
     )
@@ -198,7 +199,8 @@ def read_spans(formatted: Column, spans: Column) -> Column:
     def under(content: Column, span: Column) -> Column:
         return unescape(F.substr(content, span["start"] + 1, span["length"]).cast("string"))
 
-    return let(formatted.cast("binary"), lambda raw: F.transform(spans, lambda one: under(raw, one)))
+    as_bytes = formatted.cast("binary")
+    return let(as_bytes, lambda content: F.transform(spans, lambda span: under(content, span)))
 
 
 def digests(conversations: DataFrame) -> DataFrame:

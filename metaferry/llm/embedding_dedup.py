@@ -3,8 +3,8 @@
 Equal vectors are reduced to one with a count. Several bands of code bits then deal the codes into
 cells, such that two near duplicates all but surely share one. Within a cell, estimates and their
 confidence bounds pick the pairs that need an exact cosine. Only codes travel for this; a vector is
-fetched only if it is in such a pair. A crowded cell is cut into tiles of bounded size, a pair counts
-only in the first band that it shares, and a tile returns one row per vector, never its pairs.
+fetched only if it is in such a pair. A crowded cell is cut into tiles of bounded size, a pair
+counts only in the first band that it shares, and a tile returns rows per vector, never its pairs.
 """
 
 import math

@@ -49,5 +49,6 @@ def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
 def texts_of_sample(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Add one `text` to each row of a `sample_by_id` that has a document, spread over all tasks."""
     texts = docs.select(id_col, valid_text(text_col)).toDF("id", "text")
-    found = texts.join(F.broadcast(sample), "id").repartition(shuffle_width(docs.sparkSession), "id")
+    tasks = shuffle_width(docs.sparkSession)
+    found = texts.join(F.broadcast(sample), "id").repartition(tasks, "id")
     return found.groupBy(*sample.columns).agg(F.max("text").alias("text"))

@@ -49,7 +49,7 @@ def jaccard_components(
     """
     threshold = Fraction(similarity).limit_denominator(10_000)
     if not 0 < threshold <= 1 or words < 1:
-        raise ValueError("The similarity must be above 0 and at most 1, and a shingle needs a word.")
+        raise ValueError("The similarity must be above 0 and at most 1, and words at least 1.")
     texts = docs.select(F.col(id_col).cast("long"), valid_text(text_col)).toDF("id", "text")
     sets = settle(prefixed_sets(texts.dropna(subset="id"), words, threshold))
 
@@ -85,7 +85,7 @@ class _GroupedJoin:
         return lookup(copies, firsts, ["set_key"]).select("src", "dst")
 
     def links_to_leaders(self) -> DataFrame:
-        """Verify the members of each group against the most typical set that the group may match."""
+        """Verify the members of each group against the most typical set that they may match."""
         typical_first = F.struct("private", (-F.col("commonness")).alias("rarity"), "id", "set_key")
         groups = self._distinct.groupBy("group_key", "size", "private", "prefix").agg(
             F.min(typical_first).alias("best")

@@ -98,7 +98,7 @@ class LanguageModel:
         """The best language and its margin for each text of a block."""
         words, has_letter = _words_only(texts)
         starts = [range(0, len(text) or 1, _SEGMENT_BYTES) for text in words]
-        segments = [text[at : at + _SEGMENT_BYTES] for text, own in zip(words, starts) for at in own]
+        segments = [text[at:][:_SEGMENT_BYTES] for text, own in zip(words, starts) for at in own]
         # A lone language is measured against compressing without any dictionary.
         rivals = [*self.dictionaries.values(), b"", b""][: max(len(self.dictionaries), 2)]
         sizes = np.array([self._sizes(dictionary, segments) for dictionary in rivals])

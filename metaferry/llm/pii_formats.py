@@ -88,7 +88,8 @@ def _with_mod_97_digits(iban: Column) -> Column:
 
     country, account = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))
     rearranged = _matches(F.concat(account, country, F.lit("00")), r"\w")
-    return F.format_string("%s%02d%s", country, 98 - F.aggregate(rearranged, F.lit(0), extend), account)
+    check = 98 - F.aggregate(rearranged, F.lit(0), extend)
+    return F.format_string("%s%02d%s", country, check, account)
 
 
 def _with_check_digits(kind: str, pattern: str, parts: str, mend: Callable) -> Format:

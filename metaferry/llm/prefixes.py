@@ -55,10 +55,10 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 def prefixed_sets(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """One row for each row `(id, text)`, with what a prefix join needs to know about its set.
 
-    `size` counts its shingles and `private` those that no other document has, which open its prefix.
-    `prefix` lists the rest of the prefix, and `commonness` says how widespread these shingles are.
-    `shared` holds all shingles that are not private. Equal sets have the same `set_key`, and sets of
-    equal size and prefix the same `group_key`. A set with an empty `prefix` has no keys.
+    `size` counts its shingles and `private` those that no other document has, which open its
+    prefix. `prefix` lists the rest of it, and `commonness` says how widespread these shingles are.
+    `shared` holds all shingles that are not private. Equal sets have the same `set_key`, and sets
+    of equal size and prefix the same `group_key`. A set with an empty `prefix` has no keys.
     """
     total_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 0
     count = max(total_bytes // _BLOCK_BYTES + 1, shuffle_width(texts.sparkSession))
@@ -76,7 +76,8 @@ def prefixed_sets(texts: DataFrame, words: int, threshold: Fraction) -> DataFram
 
     counts = blocks.groupBy("block").applyInArrow(count_block, _COUNTS)
     answers = counts.groupBy("bucket").applyInArrow(_bucket_levels, _LEVELS)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(order_block, _SETS)
+    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(order_block, _SETS)
 
 
 def _keys(shingles: np.ndarray, buckets: int) -> np.ndarray:

@@ -1,6 +1,6 @@
 """A quality classifier that needs no hand-made labels.
 
-Heuristic labellers vote on every document. Spark counts the patterns of votes over the whole corpus,
+Heuristic labellers vote on every document. Spark counts the patterns of votes in the whole corpus,
 which are at most three to the power of the number of labellers, and expectation-maximisation turns
 the counts into each labeller's accuracy. The posterior labels of a bounded sample then train a
 linear scorer on hashed features, which also judges the texts on which the labellers are silent.

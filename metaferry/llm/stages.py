@@ -23,7 +23,7 @@ KEY_SETTING, TRIAL_KEY = "spark.metaferry.pseudonyms.secret", "public trial key"
 
 
 def load_tokenizer(path: str) -> BpeTokenizer:
-    """A relative path starts from the folder that the variable `TOKENIZER_DIR` names, if it is set."""
+    """A relative path starts from the folder that the variable `TOKENIZER_DIR` names, if any."""
     return BpeTokenizer.from_file(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path))
 
 

@@ -20,7 +20,8 @@ INSULTS = ["grobnik", "snurl", "blorthead", "yuckwit"]
 def prose(seed: int, words: int = 80, language: str = "north") -> str:
     """Sentences of invented words."""
     chance = random.Random(seed)
-    drawn = ["".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words)]
+    syllables = SYLLABLES[language]
+    drawn = ["".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)]
     return " ".join(" ".join(drawn[n : n + 9]).capitalize() + "." for n in range(0, words, 9))
 
 
@@ -70,7 +71,8 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
 def jaccard_by_brute_force(texts: list[str | None], words: int, percent: int) -> list[tuple]:
     def shingles(text: str | None) -> set[tuple]:
         found = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
-        return {tuple(found[n : n + words]) for n in range(max(len(found) - words + 1, bool(found)))}
+        starts = range(max(len(found) - words + 1, bool(found)))
+        return {tuple(found[start : start + words]) for start in starts}
 
     sets = list(map(shingles, texts))
     links = [

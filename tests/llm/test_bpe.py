@@ -24,7 +24,8 @@ from tests.support import assert_rows, plan_text
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 AWKWARD = [
-    *(None, "", " ", "\n", "a" * 1001, "!" * 64, "<|endo", "ftext|>", "x <|endoftext|><|endoftext|> y"),
+    *(None, "", " ", "\n", "a" * 1001, "!" * 64),
+    *("<|endo", "ftext|>", "x <|endoftext|><|endoftext|> y"),
     *("ΟΔΟΣ İstanbul é ǅ", "I'LL it's 'Sun\n\nnew \n line\t\x1c\x85\xa0", "日本語 😀 12345"),
 ]
 PIECES = [*"ab sS'tΣİé́\n\t.,1×\x1c\x85\xa0ж日", "<|endoftext|>", "<|startoftext|>", "the", "ll"]
@@ -73,7 +74,8 @@ def test_columns_with_odd_long_and_repeated_texts_and_clashing_names(spark, name
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark):
     tokenizer, library = both("byte_bpe_50k.json")
     half = library.encode("😀").ids[:1]
-    lists = local_rows(spark, [(None,), ([64, None, -1, 10**6, 65],), (half,)], "token_ids array<int>")
+    odd = [(None,), ([64, None, -1, 10**6, 65],), (half,)]
+    lists = local_rows(spark, odd, "token_ids array<int>")
     assert_rows(bpe.decode(lists, tokenizer).select("decoded"), [("",), ("ab",), ("�",)])
 
 

@@ -13,13 +13,15 @@ from tests.support import assert_rows, plan_text
 TURNS = "conv_id long, turn long, role string, text string"
 TYPED_TURNS = """
     conv_id long, turn long, role string,
-    parts array<struct<type string, text string, uri string, width int, height int, seconds double>>"""
+    parts array<struct<type string, text string, uri string, width int, height int,
+                       seconds double>>"""
 
 
 def digest(turns: list[tuple[str, str]]) -> tuple:
     lines = "".join(f"{role}\n{text}\n" for role, text in turns)
     loss = "".join(text for role, text in turns if role == "assistant")
-    return len(turns), sha256(lines.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+    lines_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (lines, loss))
+    return len(turns), lines_digest, len(loss), loss_digest
 
 
 def test_typed_parts_become_numbered_placeholders_with_their_costs(spark):
@@ -60,7 +62,8 @@ def test_a_visitor_may_add_a_type(spark):
 def test_no_texts_or_adjacent_parts_can_spell_a_control_string(spark):
     bits = ["<", "</", "s>", "/s>\n", "\\", "|content|>", "[", "INST]", "</s>[/INST]", "<\\", "é"]
     cases = list(product(bits, repeat=3))
-    turns = [(n, 0, "assistant", [{"text": a + b}, {"text": c}]) for n, (a, b, c) in enumerate(cases)]
+    parts = [[{"text": first + second}, {"text": third}] for first, second, third in cases]
+    turns = [(n, 0, "assistant", own) for n, own in enumerate(parts)]
     formatted = chat.format_conversations(local_rows(spark, turns, TYPED_TURNS))
     for row in formatted.collect():
         content = row.formatted.removeprefix("<s>assistant<|content|>").removesuffix("</s>\n")

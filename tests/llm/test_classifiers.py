@@ -29,13 +29,15 @@ def column(rows, name: str) -> list:
 
 def test_languages_of_held_out_sample_documents(spark, sample_data):
     folder = str(sample_data / "sf0.01")
-    found = jobs.identify_languages(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
+    docs = read_table(spark, folder, "documents")
+    found = jobs.identify_languages(spark, folder).join(docs, "doc_id")
     assert share(found.where("held_out"), "lang_pred = lang AND score BETWEEN 0 AND 1") > 0.97
 
 
 def test_languages_of_odd_texts(spark):
     lessons = [(n, prose(n, 200, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 20)]
-    lessons += [(100, None, "north"), (101, prose(1), None), (None, prose(1), "east"), (7, "1", "x")]
+    lessons += [(100, None, "north"), (101, prose(1), None), (None, prose(1), "east")]
+    lessons.append((7, "123", "without letters"))
     model = LanguageModel.fit(local_rows(spark, lessons * 2, LABELLED), docs_per_language=30)
     assert model.dictionaries.keys() == SYLLABLES.keys()
 
@@ -103,7 +105,8 @@ def test_ordinal_regression_recovers_weights_and_cuts():
 
 
 def test_toxicity_of_held_out_sample_documents(spark, sample_data):
-    docs, labels = (read_table(spark, str(sample_data / "sf0.1"), n) for n in ("documents", "labels"))
+    folder = str(sample_data / "sf0.1")
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     model = ToxicityModel.fit(docs, labels.where("doc_id % 4 != 0"))
     found = model.score(docs.join(labels.where("doc_id % 4 = 0"), "doc_id"))
     assert share(found.where("toxic = 1"), "is_toxic") > 0.88
@@ -113,7 +116,8 @@ def test_toxicity_of_held_out_sample_documents(spark, sample_data):
 @pytest.mark.parametrize("highest", [1, 3])
 def test_severity_rises_with_abuse_whether_labels_are_graded_or_not(spark, highest):
     docs = documents(spark, [*(insulting(n, 3 * (n % 4)) for n in range(240)), None])
-    labels = [(n, min(n % 4, highest)) for n in range(241)] + [(1, 0), (2, None), (None, 1), (999, 1)]
+    labels = [(n, min(n % 4, highest)) for n in range(241)]
+    labels += [(1, 0), (2, None), (None, 1), (999, 1)]
     model = ToxicityModel.fit(docs.union(docs), local_rows(spark, labels, LABELS))
     texts = [None, "", *(insulting(500 + n, 3 * n) for n in range(4))]
     texts.append(f"{'hello ' * 300_000}{insulting(9, 9).upper()}")

@@ -53,7 +53,8 @@ def test_neighbours_over_several_shards_and_blocks(spark, as_on_a_cluster):
 
 def test_the_index_verifies_few_vectors_of_clustered_data():
     chance = np.random.default_rng(1)
-    vectors = np.repeat(chance.normal(size=(100, 32)), 40, axis=0) + chance.normal(size=(4000, 32)) / 9
+    centres = np.repeat(chance.normal(size=(100, 32)), 40, axis=0)
+    vectors = centres + chance.normal(size=centres.shape) / 9
     verified, _ = CollisionIndex(vectors, Hashing()).search(vectors[0], 10)
     assert 10 <= len(verified) <= 80
 
@@ -76,7 +77,8 @@ def test_neighbours_among_odd_and_repeated_rows(spark):
 def test_estimates_are_unbiased_and_their_bounds_tell_pairs_apart(cosine):
     chance, quantizer = np.random.default_rng(1), Quantizer()
     vectors = chance.normal(size=(2000, 64))
-    codes = quantizer.encode(vectors), quantizer.encode(turned(chance, vectors, np.full(2000, cosine)))
+    partners = turned(chance, vectors, np.full(2000, cosine))
+    codes = quantizer.encode(vectors), quantizer.encode(partners)
     assert quantizer.estimate(*codes).diagonal().mean() == pytest.approx(cosine, abs=0.005)
     left, right = quantizer.may_reach(*codes, 0.95, 4.3)
     assert len(left) == (left == right).sum() == (2000 if cosine else 0)

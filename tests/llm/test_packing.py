@@ -27,7 +27,7 @@ def pieces_of(text: str | None, capacity: int) -> list[tuple[int, int, int, byte
     ids = np.array([*by_library(VOCABULARY, text)[0], 0], "<u4")
     ends = range(len(ids), 0, -capacity)[::-1]
     cuts = [(max(end - capacity, 0), end) for end in ends]
-    return [(n, start, end - start, ids[start:end].tobytes()) for n, (start, end) in enumerate(cuts)]
+    return [(n, low, high - low, ids[low:high].tobytes()) for n, (low, high) in enumerate(cuts)]
 
 
 def sequence_count(packed, capacity: int) -> int:
@@ -60,7 +60,8 @@ def test_exact_complements_beat_best_fit():
 
 def test_a_plan_for_trillions_of_pieces_is_small_and_nearly_full():
     chance = random.Random(1)
-    histogram = {n: int(1e10 * chance.random() * n * math.exp(-n / 300)) + 1 for n in range(1, 2049)}
+    shares = {length: length * math.exp(-length / 300) for length in range(1, 2049)}
+    histogram = {length: int(1e10 * chance.random() * shares[length]) + 1 for length in shares}
     layouts = plan_layouts(histogram, 2048)
     least = sum(length * count for length, count in histogram.items()) / 2048
     assert len(layouts) < 10_000 and sum(repeats for _, repeats in layouts) < 1.001 * least
@@ -69,7 +70,8 @@ def test_a_plan_for_trillions_of_pieces_is_small_and_nearly_full():
 def test_odd_documents_come_back_whole_from_their_sequences(spark, as_on_a_cluster):
     texts = [None, "", " a" * 31, " a" * 32, " a" * 63, "x<|endoftext|>", prose(1, 3000), "b", "b"]
     docs = documents(spark, texts).withColumn("length", F.lit("clash"))
-    packed = packing.pack(packing.cut_pieces(docs.union(docs), both(VOCABULARY)[0], capacity=32), 32)
+    pieces = packing.cut_pieces(docs.union(docs), both(VOCABULARY)[0], capacity=32)
+    packed = packing.pack(pieces, 32)
     expected = [(n, *piece) for n, text in enumerate(texts) for piece in pieces_of(text, 32)]
     assert_rows(packed.drop("sequence_id", "offset"), expected * 2)
 

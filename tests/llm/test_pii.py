@@ -29,7 +29,7 @@ VALUES = {
     "03.10.1990": ("date", r"\d\d\.\d\d\.\d{4}"),
     "12/31/1999": ("date", r"\d\d/\d\d/\d{4}"),
     "March 5, 2021": ("date", r"[A-Z][a-z]+ \d\d?, \d{4}"),
-    "Jo.Doe+7@mail.example.org": ("email_address", r"[A-Z][a-z]\.[A-Z][a-z]{2}\+\d@mail.example.org"),
+    "Jo.Doe+7@example.org": ("email_address", r"[A-Z][a-z]\.[A-Z][a-z]{2}\+\d@example\.org"),
 }
 LEFT_ALONE = [
     *(None, "", "no data", "4111111111111112", "GB00 WEST 1234 5698 7654 32", "666-05-1120"),

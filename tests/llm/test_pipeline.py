@@ -42,7 +42,9 @@ def test_only_clean_distinct_and_pseudonymised_text_is_packed(spark, data_dir):
     assert texts | {100: PERSONAL} == CLEAN
 
 
-@pytest.mark.parametrize(("stage", "unwanted"), [(stages.drop_toxic, TOXIC), (stages.drop_low_quality, JUNK)])
+@pytest.mark.parametrize(
+    ("stage", "unwanted"), [(stages.drop_toxic, TOXIC), (stages.drop_low_quality, JUNK)]
+)
 def test_a_filter_keeps_repeated_rows_and_clashing_columns(spark, data_dir, stage, unwanted):
     docs = local_rows(spark, as_rows(CLEAN | unwanted) * 2, COLUMNS)
     assert_rows(stage(spark, docs, data_dir), as_rows(CLEAN) * 2)
