@@ -5,6 +5,8 @@ pass. Each input is `log(1 + x / scale)`: flat below its scale, where fixed cost
 power law above it. A table without known files may well be large, so it has an input of its own.
 """
 
+import sys
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -24,9 +26,6 @@ _RIDGE = 0.001
 # One imagined, almost weightless copy of a second, which keeps the fit defined for an empty log.
 _PRIOR = "SELECT 0L AS num_files, 0L AS size_in_bytes, 1000L AS duration_ms, 0.001D AS weight"
 
-# No estimate is below a millisecond or above a year.
-_SHORTEST_MS, _LONGEST_MS = 1.0, 365 * 86_400_000.0
-
 
 def finished_copies(outcome_log: DataFrame) -> DataFrame:
     """The copies that completed and were timed, each once."""
@@ -58,9 +57,9 @@ def fit(copies: DataFrame) -> PipelineModel:
 
 def with_predicted_ms(model: PipelineModel, copies: DataFrame) -> DataFrame:
     """Score rows with `num_files` and `size_in_bytes`."""
-    estimate = F.least(F.greatest(F.exp("prediction"), F.lit(_SHORTEST_MS)), F.lit(_LONGEST_MS))
+    estimate = F.least(F.exp("prediction"), F.lit(sys.float_info.max))
     # Whole milliseconds hide the order in which the fit added up its floats.
-    predicted_ms = F.round(estimate).alias("predicted_ms")
+    predicted_ms = F.greatest(F.round(estimate), F.lit(1.0)).alias("predicted_ms")
     return model.transform(_with_inputs(copies)).select(*copies.columns, predicted_ms)
 
 

@@ -6,7 +6,7 @@ billion attempts as for a thousand.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ from metaferry.operators.joins import lookup
 from metaferry.operators.keyed import per_table
 from metaferry.sources.workspace import materialize
 
-# The model has one weight for each of this many commonest traits.
-_MODEL_SIZE = 256
+# Every trait is hashed into two of these, so two traits all but never share both their weights.
+_HASH_SLOTS = 512
 _RIDGE = 0.001
 
 # One imagined attempt that half failed. It keeps the fit defined for an empty or one-sided log.
@@ -43,16 +43,7 @@ def fit(attempts: DataFrame, listing: DataFrame) -> PipelineModel:
         .agg(failure_rate.alias("failure_rate"), F.count("*").alias("attempts"))
         .unionByName(attempts.sparkSession.sql(_PRIOR))
     )
-    commonest = (
-        cases.select(F.explode("traits").alias("trait"), "attempts")
-        .groupBy("trait")
-        .agg(F.sum("attempts").alias("attempts"))
-        .orderBy(F.desc("attempts"), "trait")
-        .take(_MODEL_SIZE)
-    )
-    encoder = CountVectorizerModel.from_vocabulary(
-        [row.trait for row in commonest], inputCol="traits", outputCol="features"
-    )
+    encoder = HashingTF(numFeatures=_HASH_SLOTS, inputCol="traits", outputCol="features")
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol="failure_rate", weightCol="attempts", regParam=_RIDGE, tol=1e-3
     )
@@ -85,4 +76,5 @@ def _with_traits(tasks: DataFrame, listing: DataFrame) -> DataFrame:
         F.concat_ws("=", F.lit("+".join(names)), F.array_join(F.array(*names), "+", "none"))
         for names in [["step_name"], *facts, *[["method", *fact] for fact in facts]]
     ]
-    return described.select(*tasks.columns, F.array(*traits).alias("traits"))
+    twins = [F.concat(trait, F.lit("'")) for trait in traits]
+    return described.select(*tasks.columns, F.array(*traits, *twins).alias("traits"))
