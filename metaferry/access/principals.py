@@ -16,10 +16,13 @@ def active_users(directory: DataFrame) -> DataFrame:
     return directory.where(F.col("is_active") & (F.col("principal_type") != "GROUP"))
 
 
-def memberships(directory: DataFrame) -> DataFrame:
+def memberships(
+    directory: DataFrame, members: DataFrame | None = None, groups: DataFrame | None = None
+) -> DataFrame:
     """`(principal_name, group_name, distance)` for every group reached through `member_of`."""
     edges = directory.select("principal_name", F.explode("member_of")).toDF("src", "dst")
-    return transitive_closure(edges.dropna()).toDF("principal_name", "group_name", "distance")
+    closure = transitive_closure(edges.dropna(), members, groups)
+    return closure.toDF("principal_name", "group_name", "distance")
 
 
 def identities(
@@ -31,11 +34,11 @@ def identities(
     The result is materialized, and covers the principals `of`, or else the whole directory.
     """
     mentioned = grant_log.select("grantee").where(F.col("grantee") != ALL_USERS).distinct()
-    groups = memberships(directory).selectExpr("principal_name", "group_name AS grantee")
-    groups = lookup(groups, mentioned, ["grantee"], "left_semi")
-    if of is not None:
-        directory, groups = of, groups.join(of, "principal_name", "left_semi")
-    implied = directory.select("principal_name", F.explode(_implied_names()).alias("grantee"))
+    members = None if of is None else of.select("principal_name")
+    groups = memberships(directory, members, mentioned)
+    groups = groups.selectExpr("principal_name", "group_name AS grantee")
+    own_names = F.explode(_implied_names()).alias("grantee")
+    implied = (directory if of is None else of).select("principal_name", own_names)
     return materialize(implied.unionByName(groups))
 
 

@@ -8,15 +8,18 @@ number of passes that grows with the logarithm of its length.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaferry.operators.joins import lookup
+from metaferry.operators.joins import fan_out_join, lookup
 from metaferry.sources.workspace import materialize
 
 
-def transitive_closure(edges: DataFrame) -> DataFrame:
+def transitive_closure(
+    edges: DataFrame, sources: DataFrame | None = None, targets: DataFrame | None = None
+) -> DataFrame:
     """`(src, dst, distance)` for every other node that `src` reaches, with the fewest steps.
 
     Only a node that some edge points at can lie inside a chain. The loop runs on these alone,
-    doubling the distance covered in each pass, and one last join adds all other nodes.
+    doubling the distance covered in each pass, and one last join adds all other nodes. Where only
+    some `sources` or `targets` are wanted, the others are dropped before that join.
     """
     steps = edges.select("src", "dst", F.lit(1).alias("distance"))
     paths = steps.join(steps.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
@@ -26,11 +29,20 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
         covered *= 2
         frontier = paths.where(F.col("distance") == covered)
         if frontier.isEmpty():
-            return _shortest(steps.unionByName(_extend(steps, paths)))
+            break
+    if sources is not None:
+        steps = lookup(steps, sources.toDF("src"), ["src"], "left_semi")
+    direct = steps
+    if targets is not None:
+        targets = materialize(targets.toDF("dst"))
+        direct, paths = (lookup(rows, targets, ["dst"], "left_semi") for rows in (steps, paths))
+    return _shortest(direct.unionByName(_extend(steps, paths)))
 
 
 def _extend(heads: DataFrame, tails: DataFrame) -> DataFrame:
-    joined = heads.toDF("src", "via", "head").join(tails.toDF("via", "dst", "tail"), "via")
+    """A hub has many paths into it and many out of it, and their product needs several tasks."""
+    heads = heads.selectExpr("src", "dst AS via", "distance AS head")
+    joined = fan_out_join(heads, tails.selectExpr("src AS via", "dst", "distance AS tail"), ["via"])
     return joined.select("src", "dst", (F.col("head") + F.col("tail")).alias("distance"))
 
 

@@ -93,7 +93,7 @@ class Registry:
 
     def create_locations(self, schemas: DataFrame, securables: DataFrame) -> DataFrame:
         existing = self.locations.read_or_start(registered_locations(securables))
-        outcomes = location_outcomes(schemas, existing)
+        outcomes = materialize(location_outcomes(schemas, existing))
         created = _created(outcomes).select("database_name", "database_location")
         self.locations.append(created.toDF(*existing.columns))
         return self.outcomes("create_location").append(outcomes)
@@ -102,7 +102,7 @@ class Registry:
         self, source: DataFrame, schema_listing: DataFrame, catalog: str
     ) -> DataFrame:
         existing = self.schemas.read_or_start(schemas_of(schema_listing, catalog))
-        outcomes = schema_outcomes(source, existing, catalog)
+        outcomes = materialize(schema_outcomes(source, existing, catalog))
         self.schemas.append(_created(outcomes).to(existing.schema))
         return self.outcomes("create_schema").append(outcomes)
 

@@ -121,8 +121,9 @@ def partitions(listing: DataFrame, files: DataFrame) -> DataFrame:
 def unclaimed_folders(listing: DataFrame, files: DataFrame) -> DataFrame:
     """The totals of the folders that lie in no table's location. Hidden files count too."""
     roots = distinct_roots(listing.select(table_root().alias(ROOT)))
-    claimed = join_enclosing(files.select("folder").distinct(), "folder", roots)
-    return folder_totals(files).join(claimed, "folder", "left_anti")
+    totals = materialize(folder_totals(files))
+    claimed = join_enclosing(totals.select("folder"), "folder", roots)
+    return totals.join(claimed, "folder", "left_anti")
 
 
 def files_changed_since(listing: DataFrame, files: DataFrame, moments: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from metaferry.conventions import DESTINATION_CATALOG, SOURCE_CATALOG
+from metaferry.operators.joins import lookup
 from metaferry.plans.statements import grant_statements, write_script
 from metaferry.sources.exports import Exports
 from metaferry.sources.workspace import materialize, output_folder
@@ -68,9 +69,13 @@ def cutover_grant_statements(
     destination: str = DESTINATION_CATALOG,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the script `grant_statements`: the narrowest grants that keep all readers reading."""
+    """Write the script `grant_statements`: the narrowest grants that keep all readers reading.
+
+    Those who have left since, and so are inactive or not in the directory, get none.
+    """
     gaps = audit.locked_out_readers(*_reads_and_privileges(spark, data_dir), source, destination)
-    statements = materialize(grant_statements(gaps))
+    active = Exports(spark, data_dir)["principal_directory"].where("is_active")
+    statements = materialize(grant_statements(lookup(gaps, active, ["principal_name"], "semi")))
     write_script(statements, f"{output_folder(spark, output_dir)}/grant_statements")
     return statements
 

@@ -110,7 +110,8 @@ SELECT principal_name, privilege,
        'GRANT ' || privilege || ' ON ' || securable || ' TO ' || {quoted("principal_name")}
            AS statement_text,
        sum(read_count)::BIGINT AS read_count
-FROM missing GROUP BY ALL"""
+FROM missing SEMI JOIN (FROM principal_directory WHERE is_active) USING (principal_name)
+GROUP BY ALL"""
 
 UNUSED_SELECT_GRANTS = f"""
 WITH RECURSIVE {_ACCESSES}, {LIVE}, {SCOPES}, {identities("FROM access_log")},
