@@ -2,13 +2,14 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import fields
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metaferry.conventions import STORED_TYPES
 from metaferry.functions.outcomes import is_failed
 from metaferry.inventory.listing import allowed
 from metaferry.jobs import AREAS, jobs_of, settings_of
@@ -19,9 +20,12 @@ from metaferry.migration.scan import CatalogScan
 from metaferry.session import build_session
 from metaferry.sources.catalog import SESSION_CATALOG, Catalog
 from metaferry.sources.exports import Exports
+from metaferry.sources.filesystem import escape_glob
+from metaferry.sources.workspace import new_folder
 
 _FROM_A_CATALOG = [
     commands.migrate,
+    commands.migrate_views,
     commands.clone_managed,
     commands.sync,
     commands.rebuild_drifted,
@@ -98,6 +102,7 @@ def _add_live_settings(command: argparse.ArgumentParser, function: Callable) ->
     else:
         _add_setting(command, "source", SESSION_CATALOG, "the Spark catalog to read")
         _add_setting(command, "source_prefix", "", "what the names of its schemas start with")
+        _add_setting(command, "hidden_settings", None, "a JSON file with values that Spark hides")
     _add_setting(command, "destination", SESSION_CATALOG, "the Spark catalog to write")
     _add_setting(command, "destination_prefix", "", "what to put before the names of its schemas")
     _add_setting(command, "destination_root", None, "the folder under which new schemas lie")
@@ -142,6 +147,8 @@ def _scan(spark: SparkSession, chosen: argparse.Namespace) -> int:
     scan = CatalogScan(catalog, chosen.data_dir, chosen.workers)
     name = "target_tables" if chosen.as_target else "source_tables"
     listing = scan.tables(allowed(scan.schemas(), chosen.allow_list), chosen.pattern, name)
+    if not chosen.as_target:
+        scan.views(listing)
     if chosen.with_files:
         scan.files(listing)
     _deliver(scan.failures(), chosen.result)
@@ -150,9 +157,10 @@ def _scan(spark: SparkSession, chosen: argparse.Namespace) -> int:
 
 def _run_live(spark: SparkSession, chosen: argparse.Namespace) -> int:
     if chosen.function in _FROM_EXPORTS:
-        source = commands.of_type(Exports(spark, chosen.data_dir)["source_tables"], *STORED_TYPES)
+        source = commands.listed_folders(Exports(spark, chosen.data_dir)["source_tables"])
     else:
-        source = Catalog(spark, chosen.source, chosen.source_prefix)
+        hidden = json.loads(Path(file).read_text()) if (file := chosen.hidden_settings) else {}
+        source = Catalog(spark, chosen.source, chosen.source_prefix, hidden_settings=hidden)
     destination = Catalog(
         spark,
         chosen.destination,
@@ -174,7 +182,10 @@ def _run_job(spark: SparkSession, chosen: argparse.Namespace) -> int:
 
 
 def _deliver(result: DataFrame, folder: str | None) -> None:
-    if folder:
-        result.write.parquet(folder)
-    else:
-        result.show(truncate=100)
+    """Store the whole result, since it may be a plan to review, and show how it starts."""
+    spark = result.sparkSession
+    folder = folder or new_folder(spark, "results")
+    result.write.parquet(folder)
+    stored = spark.read.schema(result.schema).parquet(escape_glob(folder))
+    stored.show(truncate=100)
+    print(f"All {stored.count()} rows are in {folder}")

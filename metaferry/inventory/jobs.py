@@ -11,11 +11,6 @@ from metaferry.sources.exports import Exports
 from metaferry.sources.stored import StoredTable
 from metaferry.sources.workspace import output_folder
 
-# What the two filter jobs look for unless they are told otherwise. The examples show the rules:
-# an allow-list is case-sensitive and may name unknown schemas; a pattern ignores case.
-EXAMPLE_ALLOW_LIST = ("default", "core_ledger", "Core_Crm", "no_such_schema")
-EXAMPLE_PATTERNS = ("*", "invoices*|*_BAK")
-
 
 def inventory_schemas(
     spark: SparkSession,
@@ -23,11 +18,11 @@ def inventory_schemas(
     *,
     source: str = SOURCE_CATALOG,
     allow_list: Sequence[str] = (),
-    save: bool = True,
+    save: bool = False,
     save_location: str = snapshot.DEFAULT_SAVE_LOCATION,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Save the source catalog's schemas as the table `database_metadata`."""
+    """List the source catalog's schemas, and on request save them as `database_metadata`."""
     saved_in = snapshot.prepare_save_location(spark, save_location, output_dir) if save else None
     schema_listing = Exports(spark, data_dir)["schema_listing"]
     return snapshot.take_schema_inventory(schema_listing, source, allow_list, saved_in)
@@ -38,11 +33,11 @@ def inventory_tables(
     data_dir: str,
     *,
     allow_list: Sequence[str] = (),
-    save: bool = True,
+    save: bool = False,
     save_location: str = snapshot.DEFAULT_SAVE_LOCATION,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Save the source's listing, with seven facts from its metadata text, as `table_metadata`.
+    """List seven facts from each table's metadata, and on request save them as `table_metadata`.
 
     The saved table keeps the text as well; the result leaves it out.
     """
@@ -56,11 +51,11 @@ def inventory_table_details(
     data_dir: str,
     *,
     allow_list: Sequence[str] = (),
-    save: bool = True,
+    save: bool = False,
     save_location: str = snapshot.DEFAULT_SAVE_LOCATION,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Save the files, bytes and last change of each stored table as `table_detail_metadata`."""
+    """Measure each stored table, and on request save the figures as `table_detail_metadata`."""
     saved_in = snapshot.prepare_save_location(spark, save_location, output_dir) if save else None
     exports = Exports(spark, data_dir)
     tables = listing.allowed(exports["source_tables"], allow_list)
@@ -72,7 +67,7 @@ def inventory_allow_list(
     data_dir: str,
     *,
     source: str = SOURCE_CATALOG,
-    allow_list: Sequence[str] = EXAMPLE_ALLOW_LIST,
+    allow_list: Sequence[str] = (),
 ) -> DataFrame:
     """List the tables that a migration limited to some schemas would take in."""
     exports = Exports(spark, data_dir)
@@ -81,7 +76,7 @@ def inventory_allow_list(
 
 
 def match_table_names(
-    spark: SparkSession, data_dir: str, *, patterns: Sequence[str] = EXAMPLE_PATTERNS
+    spark: SparkSession, data_dir: str, *, patterns: Sequence[str] = ("*",)
 ) -> DataFrame:
     """Find tables across all schemas by patterns such as `invoices*|*_bak`."""
     return listing.tables_matching(Exports(spark, data_dir)["source_tables"], patterns)

@@ -19,6 +19,9 @@ DEFAULT_WORKERS = 8
 # How many items wait per worker, so that none is idle while finished attempts are being stored.
 _BACKLOG = 32
 
+# While nothing finishes, an empty list this often lets the caller store what it has.
+_HEARTBEAT_SECONDS = 5
+
 _POOL = "spark.scheduler.pool"
 
 
@@ -63,7 +66,7 @@ def attempt_each[Item, Value](
                 pending.append(pool.submit(inheritable_thread_target(spark)(in_own_pool), item))
             if not pending:
                 return
-            done, _ = wait(pending, return_when=FIRST_COMPLETED)
+            done, _ = wait(pending, _HEARTBEAT_SECONDS, FIRST_COMPLETED)
             finished = [future for future in pending if future in done]
             pending = [future for future in pending if future not in done]
             yield [future.result() for future in finished if not future.exception()]

@@ -1,7 +1,7 @@
 """The commands that work on a live destination.
 
 Each of them plans first, and in a dry run, the default, returns that plan. Otherwise it carries
-the plan out and returns one outcome per object. Views have no files and are left out.
+the plan out and returns one outcome per object.
 """
 
 from collections.abc import Callable
@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.conventions import STORED_TYPES, TABLE_KEY
-from metaferry.functions.information import column_trees, field
+from metaferry.functions.information import (
+    column_trees,
+    field,
+    normalised_provider,
+    schema_section,
+    serde_format,
+)
 from metaferry.functions.names import matches_pattern
 from metaferry.functions.text import first_label
 from metaferry.inventory.listing import allowed, definitions
@@ -25,6 +31,9 @@ from metaferry.sources.catalog import Catalog
 from metaferry.sources.workspace import materialize, output_folder
 from metaferry.storage.files import table_root
 
+# The table property in which a metastore keeps the current metadata file of an Iceberg table.
+_METADATA_POINTER = r"(?:\[|, )metadata_location=(.*?\.json)"
+
 
 def migrate(
     source: Catalog, destination: Catalog, options: MigrationOptions = MigrationOptions()
@@ -33,19 +42,37 @@ def migrate(
     sides = Sides(source, destination, options, options.save_location)
     listing = sides.source_listing()
     sides.take_stock(listing, options.save_inventory)
-    plan = _migration_plan(listing, options.copy_external)
+    plan = _migration_plan(listing, options)
     if options.dry_run:
         return plan
 
     def planned(step_name: str) -> DataFrame:
-        return plan.where(F.col("step_name") == step_name)
+        return plan.where(F.col("step_name") == step_name).join(definitions(listing), TABLE_KEY)
 
+    views = sides.view_plan(listing) if options.views else None
     steps = sides.start()
     steps.create_schemas(sides.schemas_with(listing))
     steps.register_tables(source, planned("register_table"))
     steps.clone_tables(source, planned("clone_managed"), options.incremental)
+    if views:
+        steps.create_views(views)
     if options.verify:
-        steps.verify_tables(source, planned("clone_managed"))
+        steps.verify_tables(source, of_type(listing, *STORED_TYPES))
+    return steps.run.outcomes()
+
+
+def migrate_views(
+    source: Catalog, destination: Catalog, options: RunOptions = RunOptions()
+) -> DataFrame:
+    """Create the source's views over the migrated tables, each after the views that it reads."""
+    sides = Sides(source, destination, options)
+    views = sides.view_plan(sides.source_listing())
+    if options.dry_run:
+        return views
+
+    steps = sides.start()
+    steps.create_schemas(sides.schemas_with(views))
+    steps.create_views(views)
     return steps.run.outcomes()
 
 
@@ -68,16 +95,16 @@ def sync(source: Catalog, destination: Catalog, options: RunOptions = RunOptions
     """Make the source's tables external tables of the destination, on the same files.
 
     Missing tables are registered, those whose format, folder or columns have changed are registered
-    anew, and all others get the partitions that they lack. No file is copied or deleted, so a
-    managed table of the destination is never replaced.
+    anew, and all others get just the partitions of the source. No file is copied or deleted,
+    so a managed table of the destination is never replaced.
     """
     sides = Sides(source, destination, options)
     wanted, found = sides.both_listings()
-    plan = sync_plan(wanted, found)
+    plan = sync_plan(wanted, found, nested=True)
     if options.dry_run:
         return plan
 
-    work = materialize(_needing_sync(plan, wanted))
+    work = materialize(_needing_sync(plan, wanted).join(definitions(wanted), TABLE_KEY))
     steps = sides.start()
     steps.create_schemas(sides.schemas_with(work))
     steps.sync_tables(source, work)
@@ -99,10 +126,9 @@ def rebuild_drifted(
 
 
 def verify(source: Catalog, destination: Catalog, options: RunOptions = RunOptions()) -> DataFrame:
-    """Compare each managed table of the destination with its source table, row by row."""
+    """Compare each source table with its copy or registration, row by row. An absent one fails."""
     sides = Sides(source, destination, options)
-    originals, copies = sides.both_listings()
-    work = of_type(copies, "MANAGED").join(of_type(originals, *STORED_TYPES), TABLE_KEY, "semi")
+    work = of_type(sides.source_listing(), *STORED_TYPES)
     if options.dry_run:
         return work
 
@@ -130,6 +156,29 @@ def of_type(listing: DataFrame, *table_types: str) -> DataFrame:
     return definitions(listing.where(field("Type").isin(*table_types)))
 
 
+def listed_folders(listing: DataFrame) -> DataFrame:
+    """A work list for the two commands on folders, with all that the listing says of each.
+
+    A Hive table gets the provider of its files. If Spark has none for them, it stays `hive`.
+    """
+    is_hive = F.lower(field("Provider")) == "hive"
+    real_format = serde_format(field("Serde Library"))
+    provider = (
+        F.when(is_hive & real_format.isin("parquet", "avro"), real_format)
+        .when(is_hive & (real_format != "orc"), "hive")
+        .otherwise(normalised_provider(field))
+    )
+    return per_table(
+        listing.where(~F.col("is_temporary") & ~field("Type").eqNullSafe("VIEW")),
+        provider=provider,
+        location=field("Location"),
+        schema_tree=schema_section(),
+        partitioning=field("Partition Columns"),
+        storage_options=field("Storage Properties"),
+        metadata_path=F.regexp_extract(field("Table Properties"), _METADATA_POINTER, 1),
+    )
+
+
 def drifted_registrations(source: DataFrame, destination: DataFrame) -> DataFrame:
     """The external tables of one listing that share a source table's folder but not its columns."""
     registered = destination.where(field("Type") == "EXTERNAL")
@@ -139,10 +188,14 @@ def drifted_registrations(source: DataFrame, destination: DataFrame) -> DataFram
     return compared.where(F.col("found") != F.col("wanted")).select(*TABLE_KEY)
 
 
-def _migration_plan(listing: DataFrame, copy_external: bool) -> DataFrame:
+def _migration_plan(listing: DataFrame, options: MigrationOptions) -> DataFrame:
     is_managed, is_external = field("Type") == "MANAGED", field("Type") == "EXTERNAL"
     step_name = first_label(
-        {"clone_managed": is_managed | (is_external & copy_external), "register_table": is_external}
+        {
+            "clone_managed": is_managed | (is_external & options.copy_external),
+            "register_table": is_external,
+            "create_view": (field("Type") == "VIEW") & options.views,
+        }
     )
     tables = listing.select(step_name.alias("step_name"), *TABLE_KEY).dropna()
     schemas = listing.select(F.lit("create_schema").alias("step_name"), "database_name").distinct()
@@ -150,7 +203,7 @@ def _migration_plan(listing: DataFrame, copy_external: bool) -> DataFrame:
 
 
 def _needing_sync(plan: DataFrame, source: DataFrame) -> DataFrame:
-    """Listings show no partitions, so a partitioned table that looks unchanged may lack some."""
+    """Listings show no partitions, so a partitioned table that looks unchanged may not be."""
     partitioned = source.where(field("Partition Columns").isNotNull())
     action = F.col("sync_action")
     return mark_matches(plan, partitioned, TABLE_KEY, "is_partitioned").where(

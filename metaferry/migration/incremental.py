@@ -14,13 +14,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metaferry.functions.paths import path_below
+from metaferry.migration.copies import copy_table
 from metaferry.sources.catalog import Catalog
+from metaferry.sources.file_listing import list_files
 from metaferry.sources.layout import TableContent
+from metaferry.sources.local import local_rows
 
 log = logging.getLogger(__name__)
 
 COPIED_FILES_PROPERTY = "metaferry.copied_files"
 
+# A level of a path that Spark's readers pass over. A partition folder may start with an underscore.
+_UNREAD_LEVEL = r"(?:\A|/)(?:\.|_[^/=]*(?:/|\z))"
+
 
 class _Files(NamedTuple):
     """A set of files: the latest modification time in milliseconds, and a checksum of them all."""
@@ -34,9 +41,9 @@ def catch_up(destination: Catalog, schema: str, table: str, content: TableConten
 
     Nothing else may write to the copy between two calls.
     """
-    [rows] = content.parts
-    if not _shows_its_files(rows):
-        destination.copy_in(schema, table, content)
+    rows = content.rows
+    if not (rows and content.folders and _shows_its_files(rows)):
+        copy_table(destination, schema, table, content)
         return
 
     copied = _noted_files(destination, schema, table)
@@ -53,7 +60,7 @@ def catch_up(destination: Catalog, schema: str, table: str, content: TableConten
         _note_files(destination, schema, table, _Files(None, None))
         destination.append(schema, table, measured.where(~_is_modified_by(rows, copied.until)))
     else:
-        destination.copy_in(schema, table, replace(content, parts=[measured]))
+        copy_table(destination, schema, table, replace(content, parts=[measured]))
     _note_files(destination, schema, table, present)
 
 
@@ -77,15 +84,19 @@ def _is_modified_by(rows: DataFrame, millis: int | None) -> Column:
 
 
 def _measure(content: TableContent, until: int | None) -> tuple[_Files, int | None]:
-    """All files that have rows, and the checksum of those modified by `until`. Reads no column."""
-    [rows] = content.parts
-    files = rows.select(
-        _file_fact(rows, "file_path").alias("path"),
-        _file_fact(rows, "file_size").alias("size"),
-        F.unix_millis(_file_fact(rows, "file_modification_time")).alias("millis"),
-    ).distinct()
-    # The same files mean other rows once the table's definition has changed.
-    digest = F.xxhash64("path", "size", "millis", F.lit(content.layout.definition()))
+    """All data files, and the checksum of those modified by `until`. No file is opened."""
+    spark = content.rows.sparkSession
+    roots = local_rows(spark, list(content.folders().items()), "partition string, root string")
+    path = F.concat_ws("/", "folder", "file_name")
+    files = (
+        list_files(roots)
+        .where(~path_below(path, "root").rlike(_UNREAD_LEVEL))
+        .join(roots, "root")
+        .withColumn("millis", F.unix_millis("modified_at"))
+    )
+    # The same files mean other rows under another partition or another definition.
+    definition = F.lit(content.layout.definition())
+    digest = F.xxhash64(path, "size_bytes", "millis", "partition", definition)
     earlier = F.when(F.col("millis") <= until, digest)
     *present, checksum = files.agg(F.max("millis"), F.bit_xor(digest), F.bit_xor(earlier)).first()
     return _Files(*present), checksum

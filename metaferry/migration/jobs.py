@@ -39,7 +39,8 @@ def load_partitioned_table(
     from_source = F.col("catalog_name") == source
     for delivery in (rows.where(from_source), rows.where(~from_source)):
         catalog.create_table(schema, table, layout)
-        catalog.append(schema, table, delivery)
+        # Otherwise every task would write a file into every partition.
+        catalog.append(schema, table, delivery.hint("rebalance", *layout.partition_columns))
     log.info("Tables in %s: %s", catalog.schema_id(schema), catalog.table_names(schema))
     log.info("%s is defined as %s", table, catalog.layout(schema, table).definition())
 

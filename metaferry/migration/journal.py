@@ -1,6 +1,7 @@
 """The stored record of what migration runs have attempted."""
 
 import logging
+import time
 from collections.abc import Callable
 from datetime import UTC, datetime
 from itertools import batched, count
@@ -12,28 +13,33 @@ from metaferry.conventions import TABLE_KEY
 from metaferry.functions.outcomes import is_completed
 from metaferry.migration.attempts import DEFAULT_WORKERS, Attempt, attempt_each
 from metaferry.operators.keyed import latest_per_key
-from metaferry.sources.exports import Exports
+from metaferry.sources.exports import SCHEMAS, Exports
 
 log = logging.getLogger(__name__)
 
 _LOG = "outcome_log"
 _OUTCOMES_PER_WRITE = 10_000
+_SECONDS_PER_WRITE = 30
+
+# What an outcome says about the folder that was tried, where the work list has it.
+_FOLDER_FACTS = ("provider", "table_type", "location")
+_COLUMNS = ", ".join([SCHEMAS[_LOG], *(f"{name} string" for name in _FOLDER_FACTS)])
 
 
 class Run:
     """One run of a migration, which adds its outcomes to the `outcome_log` export in `folder`.
 
-    Outcomes are stored as they come, so a stop loses at most those of the last moment, and their
-    work is merely done again. With `resume`, tasks whose latest attempt completed are skipped.
+    Outcomes are stored twice a minute, so a crash loses at most the last few, and their work is
+    merely done again. With `resume`, tasks whose latest attempt completed are skipped.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, workers: int = DEFAULT_WORKERS, resume: bool = False
     ):
         self._spark = spark
-        self._exports = Exports(spark, folder)
+        self._exports = Exports(spark, folder, {_LOG: _COLUMNS})
         self._workers = workers
-        self._resume = resume
+        self.resume = resume
         last_run, last_attempt = self.history().agg(F.max("run_id"), F.max("attempt_id")).first()
         self.run_id = (last_run or 0) + 1
         self._attempt_ids = count((last_attempt or 0) + 1)
@@ -50,7 +56,7 @@ class Run:
         """Call `action` for each row of `work`, in the order of its schema and table names."""
         if "table_name" not in work.columns:
             work = work.withColumn("table_name", F.lit(None).cast("string"))
-        if self._resume:
+        if self.resume:
             work = self._unfinished(step_name, work)
 
         def described(entry: Row) -> None:
@@ -58,8 +64,16 @@ class Run:
             action(entry)
 
         entries = work.orderBy(*TABLE_KEY).toLocalIterator()
-        for attempts in attempt_each(self._spark, entries, described, self._workers):
-            self._store(step_name, attempts)
+        unstored, stored_at = [], time.monotonic()
+        try:
+            for attempts in attempt_each(self._spark, entries, described, self._workers):
+                unstored += attempts
+                is_due = time.monotonic() - stored_at >= _SECONDS_PER_WRITE
+                if is_due or len(unstored) >= _OUTCOMES_PER_WRITE:
+                    due, unstored, stored_at = unstored, [], time.monotonic()
+                    self._store(step_name, due)
+        finally:
+            self._store(step_name, unstored)
 
     def record_failures(self, step_name: str, failures: DataFrame) -> None:
         """Give an outcome to each `(database_name, table_name, error)` that failed beforehand."""
@@ -74,7 +88,8 @@ class Run:
         return work.join(names, F.struct(*TABLE_KEY) == F.col("finished"), "left_anti")
 
     def _store(self, step_name: str, attempts: list[Attempt]) -> None:
-        self._exports.append(_LOG, [self._outcome(step_name, attempt) for attempt in attempts])
+        if attempts:
+            self._exports.append(_LOG, [self._outcome(step_name, attempt) for attempt in attempts])
 
     def _outcome(self, step_name: str, attempt: Attempt) -> tuple:
         entry = attempt.item
@@ -89,6 +104,7 @@ class Run:
             entry.table_name,
             attempt.duration_ms,
             attempt.message,
+            *map(entry.asDict().get, _FOLDER_FACTS),
         )
 
 

@@ -35,4 +35,5 @@ class MigrationOptions(RunOptions):
     save_location: str = _setting(DEFAULT_SAVE_LOCATION, "the schema for the inventory tables")
     copy_external: bool = _setting(False, "copy external tables too, instead of registering them")
     incremental: bool = _setting(False, "let copies made this way take only the new files")
-    verify: bool = _setting(False, "compare every copy with its source, row by row")
+    views: bool = _setting(False, "create the views too, over the migrated tables")
+    verify: bool = _setting(False, "compare every table with its source, row by row")

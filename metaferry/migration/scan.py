@@ -9,24 +9,27 @@ from itertools import batched
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from metaferry.conventions import TABLE_KEY
-from metaferry.functions import paths
 from metaferry.functions.information import field
 from metaferry.inventory.listing import schemas_of
 from metaferry.migration.attempts import DEFAULT_WORKERS, Attempt, attempt_each
 from metaferry.sources.catalog import Catalog
 from metaferry.sources.exports import Exports
-from metaferry.sources.filesystem import StoragePath, escape_glob
+from metaferry.sources.file_listing import list_files
+from metaferry.sources.filesystem import StoragePath
 
 log = logging.getLogger(__name__)
 
-# These bound how much of a catalog is in memory at a time, however large one of its schemas is.
+# These bound how much of a catalog is in memory at a time.
 SCHEMAS_PER_WRITE = 10_000
 TABLES_PER_PAGE = 200
 PAGES_PER_WRITE = 64
-FOLDERS_PER_WRITE = 500
+VIEWS_PER_WRITE = 1000
+FOLDERS_PER_WRITE = 100_000
+
+# For each page the catalog goes through all names of the schema, so pages must not grow in number.
+PAGES_PER_SCHEMA = 64
 
 
 class CatalogScan:
@@ -76,34 +79,41 @@ class CatalogScan:
 
         def pages_of(schema: str, _: None) -> list[tuple[str, Sequence[str]]]:
             tables = self._catalog.table_names(schema, pattern)
-            return [(schema, page) for page in batched(tables, TABLES_PER_PAGE)]
+            size = max(TABLES_PER_PAGE, -(-len(tables) // PAGES_PER_SCHEMA))
+            return [(schema, page) for page in batched(tables, size)]
 
         wanted = ((row.database_name, None) for row in schemas.toLocalIterator())
         pages = (page for pages in self._results(pages_of, wanted) for page in pages)
         groups = batched(self._described(pages), PAGES_PER_WRITE)
-        return self._store(name, (reduce(DataFrame.union, group).coalesce(1) for group in groups))
+        parts = (reduce(DataFrame.union, group).coalesce(len(group)) for group in groups)
+        return self._store(name, parts)
+
+    def views(self, listing: DataFrame) -> DataFrame:
+        """The export `view_definitions`: the whole text and the columns of each listed view."""
+
+        def definition(schema: str, view: str) -> tuple:
+            return schema, view, None, *self._catalog.view(schema, view)
+
+        names = listing.where(field("Type") == "VIEW").select(*TABLE_KEY).toLocalIterator()
+        numbered = ((n, *view) for n, view in enumerate(self._results(definition, names)))
+        return self._store("view_definitions", batched(numbered, VIEWS_PER_WRITE))
 
     def files(self, listing: DataFrame) -> DataFrame:
-        """The export `storage_files` for the listed tables, without hidden and empty files."""
+        """The export `storage_files`: all files of the listed tables, wherever a partition lies."""
 
-        def checked_folder(_schema: str, _table: str, location: str) -> str:
+        def folders_of(schema: str, table: str, location: str, is_partitioned: bool) -> list[str]:
             if not StoragePath(self._spark, location).exists():
                 raise FileNotFoundError(location)
-            return escape_glob(location)
-
-        def files_in(folders: Sequence[str]) -> DataFrame:
-            # No file is opened, because its content is not selected.
-            found = self._spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
-            return found.select(
-                paths.parent_folder(F.col("path")).alias("folder"),
-                paths.last_level("path").alias("file_name"),
-                F.col("length").alias("size_bytes"),
-                F.col("modificationTime").alias("modified_at"),
-            )
-
-        located = listing.select(*TABLE_KEY, field("Location").alias("location")).dropna()
-        folders = self._results(checked_folder, located.toLocalIterator())
-        return self._store("storage_files", map(files_in, batched(folders, FOLDERS_PER_WRITE)))
+            partitions = (is_partitioned and self._catalog.partitions(schema, table)) or {}
+            inside = f"{location.rstrip('/')}/"
+            return [location, *(one for one in partitions.values() if not one.startswith(inside))]
+
+        is_partitioned = field("Partition Columns").isNotNull()
+        located = listing.select(*TABLE_KEY, field("Location").alias("location"), is_partitioned)
+        found = self._results(folders_of, located.dropna(subset="location").toLocalIterator())
+        rows = ((folder,) for folders in found for folder in folders)
+        roots = self._store("table_folders", batched(rows, FOLDERS_PER_WRITE))
+        return self._store("storage_files", [list_files(roots).drop("root")])
 
     def _described(self, pages: Iterable[tuple[str, Sequence[str]]]) -> Iterator[DataFrame]:
         """One unreadable table fails its whole page, whose tables are then asked for one by one."""

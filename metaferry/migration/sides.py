@@ -11,7 +11,8 @@ from metaferry.migration.scan import CatalogScan
 from metaferry.migration.steps import Steps
 from metaferry.session import side_by_side
 from metaferry.sources.catalog import Catalog
-from metaferry.sources.workspace import output_folder
+from metaferry.sources.workspace import materialize, output_folder
+from metaferry.views import rewrite
 
 
 class Sides:
@@ -69,6 +70,14 @@ class Sides:
             *([save_details] if save else []),
         )
 
+    def view_plan(self, listing: DataFrame) -> DataFrame:
+        """The listed views, rewritten for the destination, in their order of creation."""
+        old = rewrite.Side(self._source.name, self._source.schema_prefix)
+        new = rewrite.Side(self._destination.name, self._destination.schema_prefix)
+        views = rewrite.whole_views(listing, self._source_scan.views(listing), old)
+        rewritten = rewrite.rewritten_views(views, old, new)
+        return materialize(rewrite.creation_order(rewritten, listing))
+
     def schemas_with(self, tables: DataFrame) -> DataFrame:
         """The source schemas, with their descriptions, that hold any of the tables."""
         return self._schemas.join(tables.select("database_name").distinct(), "database_name")

@@ -1,18 +1,29 @@
 """The bulk steps of a migration. Each takes a work list and logs one outcome per entry."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from metaferry.conventions import TABLE_KEY
+from metaferry.functions.outcomes import CLONE_STEPS, ERROR_LENGTH
+from metaferry.migration.copies import copy_table
 from metaferry.migration.incremental import catch_up
 from metaferry.migration.journal import Run
 from metaferry.operators.difference import count_differences
+from metaferry.session import session_with
 from metaferry.sources.catalog import Catalog
-from metaferry.sources.folders import folder_content, folder_layout
+from metaferry.sources.exports import SCHEMAS
+from metaferry.sources.folders import Folder, folder_content, folder_layout
+from metaferry.sources.layout import TableLayout
+from metaferry.sources.local import local_rows
 
 _SCHEMA_FACTS = ("database_name", "description")
 
+type _Name = tuple[str, str]
+type _Move = Callable[[_Name, Row], TableLayout]
+
 
 @dataclass(frozen=True)
 class Steps:
@@ -31,41 +42,46 @@ class Steps:
         self.run.attempt("create_schema", schemas, create)
 
     def register_tables(self, source: Catalog, work: DataFrame) -> None:
-        """Point external tables at the files of source tables, with the source's definitions."""
+        """Point external tables at source tables' files, with their definitions and partitions."""
 
-        def register(name: Row) -> None:
-            self.destination.register(*name, source.layout(*name))
+        def register(name: _Name, entry: Row) -> TableLayout:
+            layout = source.layout(*name)
+            self.destination.register(*name, layout, source.partitions(*name))
+            return layout
 
-        self.run.attempt("register_table", _names(work), register)
+        self._move("register_table", work, register)
 
     def register_folders(self, work: DataFrame) -> None:
-        """Point external tables at folders, given only each one's `provider` and `location`."""
+        """Point external tables at folders, of which the work list has some fields of `Folder`."""
 
-        def register(entry: Row) -> None:
-            *name, provider, location = entry
-            self.destination.register(*name, folder_layout(work.sparkSession, provider, location))
+        def register(name: _Name, entry: Row) -> TableLayout:
+            layout = folder_layout(work.sparkSession, _folder(entry))
+            self.destination.register(*name, layout)
+            return layout
 
-        self.run.attempt("register_table", _folders(work), register)
+        self._move("register_table", work, register)
 
     def rebuild_registrations(self, source: Catalog, work: DataFrame) -> None:
         """Drop external tables and register them with the source's present definitions."""
 
-        def rebuild(name: Row) -> None:
-            self.destination.register_again(*name, source.layout(*name))
+        def rebuild(name: _Name, entry: Row) -> TableLayout:
+            layout = source.layout(*name)
+            self.destination.register_again(*name, layout, source.partitions(*name))
+            return layout
 
-        self.run.attempt("rebuild_table", _names(work), rebuild)
+        self._move("rebuild_table", work, rebuild)
 
     def sync_tables(self, source: Catalog, plan: DataFrame) -> None:
-        """Carry out each table's `sync_action`. An unchanged table gets the partitions it lacks."""
+        """Carry out each table's `sync_action`. An unchanged table gets the source's partitions."""
 
-        def sync(entry: Row) -> None:
-            *name, action = entry
-            if action in ("REPLACE", "UPDATE_SCHEMA"):
-                self.destination.register_again(*name, source.layout(*name))
-            else:
-                self.destination.register(*name, source.layout(*name))
+        def sync(name: _Name, entry: Row) -> TableLayout:
+            is_stale = entry.sync_action in ("REPLACE", "UPDATE_SCHEMA")
+            register = self.destination.register_again if is_stale else self.destination.register
+            layout = source.layout(*name)
+            register(*name, layout, source.partitions(*name))
+            return layout
 
-        self.run.attempt("sync_table", plan.select(*TABLE_KEY, "sync_action"), sync)
+        self._move("sync_table", plan, sync)
 
     def clone_tables(self, source: Catalog, work: DataFrame, incremental: bool = False) -> None:
         """Copy source tables, read by name, into managed tables, replacing earlier copies.
@@ -73,30 +89,69 @@ class Steps:
         With `incremental`, a copy that was made this way takes only its source's new files.
         """
 
-        def clone(name: Row) -> None:
+        def clone(name: _Name, entry: Row) -> TableLayout:
+            content = source.content(*name)
             if incremental:
-                catch_up(self.destination, *name, source.content(*name))
+                catch_up(self.destination, *name, content)
             else:
-                self.destination.copy_in(*name, source.content(*name))
+                copy_table(self.destination, *name, content, self.run.resume)
+            return content.layout
 
-        self.run.attempt("clone_managed", _names(work), clone)
+        self._move("clone_managed", work, clone)
 
     def clone_folders(self, work: DataFrame) -> None:
-        """Copy folders, read by `provider` and `location`, into managed tables likewise."""
+        """Copy folders, given as for `register_folders`, into managed tables likewise."""
+
+        def clone(name: _Name, entry: Row) -> TableLayout:
+            content = folder_content(work.sparkSession, _folder(entry))
+            copy_table(self.destination, *name, content, self.run.resume)
+            return content.layout
+
+        self._move("clone_path", work, clone)
+
+    def create_views(self, views: DataFrame) -> None:
+        """Run the `statement_text` of each view, wave by wave. One that has none fails."""
+        can_be_tried = F.col("wave").isNotNull() & F.col("statement_text").isNotNull()
+        error = F.format_string("[%s] The view cannot be created.", "reason").alias("error")
+        refused, tried = views.where(~can_be_tried), views.where(can_be_tried)
+        self.run.record_failures("create_view", refused.select(*TABLE_KEY, error))
 
-        def clone(entry: Row) -> None:
-            *name, provider, location = entry
-            self.destination.copy_in(*name, folder_content(work.sparkSession, provider, location))
+        def create(view: Row) -> None:
+            # The text of a view is final, so nothing in it may be taken for a variable.
+            as_written.sql(view.statement_text)
 
-        self.run.attempt("clone_path", _folders(work), clone)
+        as_written = session_with(views.sparkSession, {"spark.sql.variable.substitute": "false"})
+        for wave in range(1, (views.agg(F.max("wave")).first()[0] or 0) + 1):
+            self.run.attempt("create_view", tried.where(F.col("wave") == wave), create)
 
     def verify_tables(self, source: Catalog, work: DataFrame) -> None:
-        """Compare tables with their sources row by row. One that differs gets a failed outcome."""
+        """Compare tables with their sources row by row. One that is absent or differs fails."""
 
         def verify(name: Row) -> None:
+            if not self.destination.has_table(*name):
+                raise ValueError("[NOT_COPIED] The destination has no such table.")
             _check_equal(source.current_rows(*name), self.destination.current_rows(*name))
 
-        self.run.attempt("verify_table", _names(work), verify)
+        self.run.attempt("verify_table", work.select(*TABLE_KEY).distinct(), verify)
+
+    def _move(self, step_name: str, work: DataFrame, move: _Move) -> None:
+        """Make a table of each entry. Settings that stay behind get their own failed outcome."""
+        left_behind = []
+
+        def attempt(entry: Row) -> None:
+            name = entry.database_name, entry.table_name
+            if withheld := move(name, entry).withheld:
+                left_behind.append((*name, f"[NOT_CARRIED] {', '.join(withheld)}"[:ERROR_LENGTH]))
+
+        made = F.lit("MANAGED" if step_name in CLONE_STEPS else "EXTERNAL")
+        # Two entries for one table would be written into it at the same time.
+        entries = work.dropDuplicates(TABLE_KEY).withColumn("table_type", made)
+        try:
+            self.run.attempt(step_name, entries, attempt)
+        finally:
+            if left_behind:
+                failures = local_rows(work.sparkSession, left_behind, SCHEMAS["scan_failures"])
+                self.run.record_failures("carry_settings", failures)
 
 
 def _check_equal(original: DataFrame, copy: DataFrame) -> None:
@@ -107,10 +162,5 @@ def _check_equal(original: DataFrame, copy: DataFrame) -> None:
         raise ValueError(f"[ROWS_DIFFER] {missing} missing, {extra} extra.")
 
 
-def _names(work: DataFrame) -> DataFrame:
-    return work.select(*TABLE_KEY).distinct()
-
-
-def _folders(work: DataFrame) -> DataFrame:
-    # Two entries for one table would be written into it at the same time.
-    return work.select(*TABLE_KEY, "provider", "location").dropDuplicates(TABLE_KEY)
+def _folder(entry: Row) -> Folder:
+    return Folder(*map(entry.asDict().get, Folder._fields))

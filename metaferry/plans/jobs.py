@@ -70,6 +70,69 @@ def migration_statements(
     return for_schemas.unionByName(for_tables)
 
 
+def sync_statements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str = SOURCE_CATALOG,
+    destination: str = DESTINATION_CATALOG,
+    allow_list: Sequence[str] = (),
+    dry_run: bool = True,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write one script that syncs by schema and one that syncs by table; run nothing.
+
+    They rehearse the sync unless `dry_run` is off, and are stored under `rehearsal` or `real_run`.
+    """
+    exports = Exports(spark, data_dir)
+    folder = f"{output_folder(spark, output_dir)}/{'rehearsal' if dry_run else 'real_run'}"
+
+    def written(script: str, names: DataFrame) -> DataFrame:
+        texts = statements.sync_statements(allowed(names, allow_list), source, destination, dry_run)
+        statements.write_script(texts, f"{folder}/{script}")
+        return texts
+
+    by_schema = written("sync_schema_statements", schemas_of(exports["schema_listing"], source))
+    by_table = written("sync_table_statements", exports["source_tables"].where("NOT is_temporary"))
+    return by_schema.union(by_table)
+
+
+def path_clone_statements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    destination: str = DESTINATION_CATALOG,
+    allow_list: Sequence[str] = (),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the script `path_clone_statements`, which copies tables from their folders."""
+    listing = allowed(Exports(spark, data_dir)["source_tables"], allow_list)
+    tables = materialize(statements.path_clone_statements(listing, destination))
+    script = f"{output_folder(spark, output_dir)}/path_clone_statements"
+    statements.write_script(tables.dropna(subset="statement_text"), script)
+    return tables
+
+
+def schema_owner_statements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    owner: str | None = None,
+    destination: str = DESTINATION_CATALOG,
+    allow_list: Sequence[str] = (),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the script `schema_owner_statements`, if the new schemas are to get an `owner`."""
+    exports = Exports(spark, data_dir)
+    listing = allowed(exports["source_tables"], allow_list)
+    existing = schemas_of(exports["schema_listing"], destination)
+    texts = statements.schema_owner_statements(listing, existing, destination, owner)
+    if owner:
+        folder = output_folder(spark, output_dir)
+        statements.write_script(texts, f"{folder}/schema_owner_statements")
+    return texts
+
+
 def external_location_statements(
     spark: SparkSession,
     data_dir: str,

@@ -1,4 +1,4 @@
-"""What the planning jobs must return with their default settings, in DuckDB's SQL."""
+"""What the planning jobs must return with their default or preset settings, in DuckDB's SQL."""
 
 from metaferry.functions.sql import (
     DATA_FILES,
@@ -62,6 +62,45 @@ SELECT 'clone_managed', database_name, table_name,
        'CREATE OR REPLACE TABLE main.' || t || ' DEEP CLONE hive_metastore.' || t
 FROM named WHERE table_type = 'MANAGED'"""
 
+SYNC_STATEMENTS = f"""
+WITH named AS (
+    SELECT 'sync_schema' AS step_name, database_name, '' AS table_name, 'DATABASE' AS kind,
+           {quoted("database_name")} AS name
+    FROM schema_listing WHERE catalog_name = 'hive_metastore'
+    UNION
+    SELECT 'sync_table', database_name, table_name, 'TABLE',
+           {quoted("database_name")} || '.' || {quoted("table_name")}
+    FROM source_tables WHERE NOT is_temporary)
+SELECT step_name, database_name, table_name, dry_run,
+       'SYNC ' || kind || ' main.' || name || ' FROM hive_metastore.' || name || ending
+           AS statement_text
+FROM named, (VALUES (true, ' DRY RUN'), (false, '')) AS runs(dry_run, ending)"""
+
+PATH_CLONE_STATEMENTS = f"""
+WITH {PARSED_TABLES},
+judged AS (
+    SELECT *, {normalised_provider("provider", "serde_library")} AS p,
+           CASE WHEN is_temporary THEN 'TEMPORARY' WHEN table_type = 'VIEW' THEN 'VIEW'
+                WHEN p IS NULL THEN 'NO_PROVIDER' WHEN location IS NULL THEN 'NO_LOCATION'
+           END AS reason
+    FROM parsed_tables)
+SELECT database_name, table_name,
+       CASE WHEN reason IS NULL
+            THEN 'CREATE OR REPLACE TABLE main.' || {quoted("database_name")} || '.'
+                 || {quoted("table_name")} || ' DEEP CLONE ' || {quoted("p")} || '.'
+                 || {quoted("location")}
+       END AS statement_text,
+       reason
+FROM judged"""
+
+SCHEMA_OWNER_STATEMENTS = f"""
+SELECT DISTINCT database_name,
+       lower(database_name) IN (SELECT lower(database_name) FROM schema_listing
+                                WHERE catalog_name = 'main') AS already_exists,
+       'ALTER SCHEMA main.' || {quoted("database_name")} || ' OWNER TO `metastore admins`'
+           AS statement_text
+FROM source_tables WHERE NOT is_temporary"""
+
 CLONE_BATCHES = f"""
 WITH {PARSED_TABLES}, {DATA_FILES}, {TABLE_SIZES}
 SELECT database_name, table_name, size_in_bytes,

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from metaferry.conventions import TABLE_KEY
 from metaferry.functions.information import field, normalised_provider
 from metaferry.functions.names import quote, quote_if_needed, quoted, quoted_literal
-from metaferry.functions.text import spliced
+from metaferry.functions.text import first_label, spliced
+from metaferry.operators.joins import mark_matches
 from metaferry.operators.keyed import per_table
 from metaferry.sources.stored import StoredTable
 
@@ -45,6 +46,62 @@ def table_statements(listing: DataFrame, source: str, destination: str) -> DataF
     )
 
 
+def sync_statements(names: DataFrame, source: str, destination: str, dry_run: bool) -> DataFrame:
+    """A statement that syncs each schema or, if `names` has a `table_name`, each table."""
+    by_table = "table_name" in names.columns
+    levels = TABLE_KEY if by_table else ["database_name"]
+    text = spliced(
+        "SYNC TABLE " if by_table else "SYNC DATABASE ",
+        _name_in(destination, *levels),
+        " FROM ",
+        _name_in(source, *levels),
+        " DRY RUN" if dry_run else "",
+    )
+    distinct = names.select(*levels).distinct()
+    return distinct.select(
+        F.lit("sync_table" if by_table else "sync_schema").alias("step_name"),
+        "database_name",
+        (F.col("table_name") if by_table else F.lit("")).alias("table_name"),
+        F.lit(dry_run).alias("dry_run"),
+        text.alias("statement_text"),
+    )
+
+
+def path_clone_statements(listing: DataFrame, destination: str) -> DataFrame:
+    """For each table, a statement that clones it from its folder, or the `reason` why none can."""
+    tables = per_table(
+        listing,
+        "is_temporary",
+        table_type=field("Type"),
+        provider=normalised_provider(field),
+        location=field("Location"),
+    )
+    reason = first_label(
+        {
+            "TEMPORARY": F.col("is_temporary"),
+            "VIEW": F.col("table_type") == "VIEW",
+            "NO_PROVIDER": F.col("provider").isNull(),
+            "NO_LOCATION": F.col("location").isNull(),
+        }
+    )
+    new_name, folder = _name_in(destination, *TABLE_KEY), quoted("provider", "location")
+    clone = spliced("CREATE OR REPLACE TABLE ", new_name, " DEEP CLONE ", folder)
+    text = F.when(reason.isNull(), clone)
+    return tables.select(*TABLE_KEY, text.alias("statement_text"), reason.alias("reason"))
+
+
+def schema_owner_statements(
+    listing: DataFrame, existing: DataFrame, destination: str, owner: str | None
+) -> DataFrame:
+    """A statement that hands each schema with permanent tables to `owner`; none without one."""
+    schemas = listing.where(~F.col("is_temporary") & bool(owner)).select("database_name").distinct()
+    folded = [rows.withColumn("folded", F.lower("database_name")) for rows in (schemas, existing)]
+    name = _name_in(destination, "database_name")
+    text = spliced("ALTER SCHEMA ", name, f" OWNER TO {quote(owner or '')}")
+    marked = mark_matches(*folded, ["folded"], "already_exists")
+    return marked.select("database_name", "already_exists", text.alias("statement_text"))
+
+
 def location_statements(outcomes: DataFrame, credential: str, owner: str | None) -> DataFrame:
     """The statements behind each created external location, in the order of `ordinal`."""
     name, url = quoted("database_name"), quoted_literal("database_location")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.conventions import TABLE_KEY
-from metaferry.functions.information import column_lines, comparable_format, field
+from metaferry.functions.information import column_lines, column_trees, comparable_format, field
 from metaferry.functions.paths import without_trailing_slashes
 from metaferry.functions.text import first_label
 from metaferry.operators.joins import lookup
@@ -14,8 +14,11 @@ WRITING_ACTIONS = ["CREATE", "REPLACE", "UPDATE_SCHEMA"]
 ACTIONS = [*WRITING_ACTIONS, "UNCHANGED", "NOT_ELIGIBLE", "DEST_ONLY"]
 
 
-def sync_plan(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The `sync_action` for each table of either listing, with the `reason` if it is refused."""
+def sync_plan(source: DataFrame, target: DataFrame, nested: bool = False) -> DataFrame:
+    """The `sync_action` for each table of either listing, with the `reason` if it is refused.
+
+    Columns are compared by their top-level lines, or with `nested`, down to their innermost fields.
+    """
     refusal = first_label(
         {
             "TEMPORARY": F.col("is_temporary"),
@@ -25,7 +28,7 @@ def sync_plan(source: DataFrame, target: DataFrame) -> DataFrame:
         }
     )
     # A digest stands in for the set of column lines, which may run to thousands per table.
-    lines = F.split(F.lower(F.concat_ws("\n", column_lines())), "\n")
+    lines = column_trees() if nested else F.split(F.lower(F.concat_ws("\n", column_lines())), "\n")
     columns = F.unhex(F.sha2(F.concat_ws("\n", F.sort_array(F.array_distinct(lines))), 256))
     root = without_trailing_slashes("Location")
     files = F.struct(comparable_format(F.col).alias("format"), root.alias("root"))

@@ -1,17 +1,21 @@
 """A live Spark catalog, one schema or table at a time. Every name is quoted."""
 
-import hashlib
 import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from typing import Self
+from dataclasses import dataclass, field, replace
+from itertools import batched
+from typing import NamedTuple, Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from metaferry.functions.information import PROPERTY_SEPARATOR, SERDE_FORMATS
+from metaferry.functions.information import SERDE_FORMATS
 from metaferry.functions.names import literal, quote
+from metaferry.sources.declared import REDACTED, declared_options
 from metaferry.sources.layout import TableContent, TableLayout
 
 SESSION_CATALOG = "spark_catalog"
@@ -22,9 +26,11 @@ _FOLDER_FORMATS = {"avro", "csv", "json", "orc", "parquet", "text"}
 # A line of a comment that starts like one of the fields after it. Indenting it tells them apart.
 _POSING_LINE = r"(?ms)^(Location|Serde Library|Partition Columns): (?=.*^\1: .*^Schema: root)"
 
-# What Spark shows in place of a secret, and the property where a metastore notes its last change.
-_REDACTED = "*********(redacted)"
+# Where a metastore notes a table's last change, and where a schema notes the mark of its maker.
 _LAST_CHANGE_PROPERTY = "transient_lastDdlTime"
+_MARK_PROPERTY = "metaferry.made_by"
+
+_PARTITIONS_PER_STATEMENT = 200
 
 
 @dataclass(frozen=True)
@@ -33,7 +39,10 @@ class Catalog:
 
     Stock Spark has a single catalog. The prefix lets a source and a destination share it, and is
     left out of all names that go in and out. New schemas get a folder under `root`, if given, and
-    copies are written in `table_format`.
+    carry the `mark`, if given. Copies are written in `table_format`.
+
+    Spark hides the options and properties that look like secrets. `hidden_settings` supplies their
+    values, by name or, for one table, by `schema.table.name`.
     """
 
     spark: SparkSession
@@ -41,12 +50,19 @@ class Catalog:
     schema_prefix: str = ""
     root: str | None = None
     table_format: str = "parquet"
+    mark: str | None = None
+    hidden_settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @property
     def label(self) -> str:
         """The `catalog_name` in listings: the name, and after a dot the prefix if there is one."""
         return f"{self.name}.{self.schema_prefix}" if self.schema_prefix else self.name
 
+    @property
+    def replaces_in_one_step(self) -> bool:
+        """Formats that keep a log of their files can swap a table's content; others cannot."""
+        return self.table_format.lower() not in _FOLDER_FORMATS
+
     def schema_id(self, schema: str) -> str:
         return quote(self.name, self.schema_prefix + schema)
 
@@ -88,8 +104,28 @@ class Catalog:
             clauses.append(f"COMMENT {literal(comment)}")
         if self.root:
             clauses.append(f"LOCATION {literal(f'{self.root}/{schema}')}")
+        if self.mark:
+            clauses.append(f"WITH DBPROPERTIES ({literal(_MARK_PROPERTY)} = {literal(self.mark)})")
         self.spark.sql(" ".join(clauses))
 
+    def made(self, schema: str) -> bool:
+        """Whether the schema exists and was created under this `mark`."""
+        if not self.mark or not self.spark.catalog.databaseExists(self.schema_id(schema)):
+            return False
+        facts = dict(self.spark.sql(f"DESCRIBE SCHEMA EXTENDED {self.schema_id(schema)}").collect())
+        return f"({_MARK_PROPERTY},{self.mark})" in facts.get("Properties", "")
+
+    def drop_schema(self, schema: str) -> None:
+        """Drop a schema that was created under this `mark`, with its tables and its folder."""
+        if not self.made(schema):
+            raise ValueError(f"{self.schema_id(schema)} was made by somebody else.")
+        folder = self.schema_facts(schema)["Location"].rstrip("/")
+        for table in self.table_names(schema):
+            facts = self._describe(schema, table).facts
+            if facts.get("Type") == "EXTERNAL" and f"{facts['Location']}/".startswith(f"{folder}/"):
+                raise ValueError(f"The files of the external table {table} would be lost.")
+        self.spark.sql(f"DROP SCHEMA {self.schema_id(schema)} CASCADE")
+
     def table_names(self, schema: str, pattern: str = "*") -> list[str]:
         """The permanent tables and views of a schema whose names match the pattern."""
         listed = self.spark.sql(f"SHOW TABLES IN {self.schema_id(schema)} LIKE {literal(pattern)}")
@@ -119,34 +155,64 @@ class Catalog:
 
     def layout(self, schema: str, table: str) -> TableLayout:
         """The table's definition. A Hive table of Parquet, ORC or Avro files has that provider."""
-        partition_columns, facts = self._describe(schema, table)
+        _, partition_columns, facts = self._describe(schema, table)
         if facts.get("Type") == "VIEW":
             raise ValueError(f"{self.table_id(schema, table)} is a view and has no files.")
         provider = facts.get("Provider", "").lower()
         real_format = SERDE_FORMATS.get(facts.get("Serde Library", "").rpartition(".")[2], "text")
-        options = re.split(PROPERTY_SEPARATOR, facts.get("Storage Properties", "[]")[1:-1])
+        options, properties = (
+            {name: self._revealed(schema, table, name, value) for name, value in shown.items()}
+            for shown in (
+                declared_options(facts.get("Storage Properties")),
+                self.properties(schema, table),
+            )
+        )
+        settings = [*options.items(), *properties.items()]
         return TableLayout(
             schema=self.read(schema, table).schema,
             provider=real_format if provider == "hive" and real_format != "text" else provider,
             partition_columns=partition_columns,
             bucketing=_bucketing(facts),
             location=facts.get("Location"),
-            options=_portable(dict(option.split("=", 1) for option in options if option)),
+            options=_portable(options),
             comment=facts.get("Comment"),
-            properties=self.properties(schema, table),
+            properties=_portable(properties),
+            withheld=tuple(sorted(name for name, value in settings if value == REDACTED)),
         )
 
+    def view(self, schema: str, view: str) -> tuple[list[str], str, str | None]:
+        """The view's column names, its whole text, and the namespace of its short names."""
+        columns, _, facts = self._describe(schema, view)
+        return columns, facts["View Text"], facts.get("View Catalog and Namespace")
+
+    def partitions(self, schema: str, table: str) -> dict[str, str] | None:
+        """The folder of each partition, by its `PARTITION (...)` clause.
+
+        None for a table whose partitions the catalog does not keep. SQL tells the folder of only
+        one partition at a time, so this takes a request for each.
+        """
+        clauses = self._partition_clauses(schema, table)
+        if clauses is None:
+            return None
+        return {one: self._describe(schema, table, one).facts["Location"] for one in clauses}
+
     def properties(self, schema: str, table: str) -> dict[str, str]:
-        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.table_id(schema, table)}")
-        return _portable(dict(listed.collect()))
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.table_id(schema, table)}").collect())
 
     def set_property(self, schema: str, table: str, name: str, value: str) -> None:
-        pair = f"{literal(name)} = {literal(value)}"
-        self.spark.sql(f"ALTER TABLE {self.table_id(schema, table)} SET TBLPROPERTIES ({pair})")
+        self._alter(schema, table, f"SET TBLPROPERTIES ({literal(name)} = {literal(value)})")
+
+    def unset_property(self, schema: str, table: str, name: str) -> None:
+        self._alter(schema, table, f"UNSET TBLPROPERTIES ({literal(name)})")
 
     def content(self, schema: str, table: str) -> TableContent:
-        rows = self.current_rows(schema, table)
-        return TableContent(self.layout(schema, table), [rows])
+        rows, layout = self.current_rows(schema, table), self.layout(schema, table)
+        clauses = self._partition_clauses(schema, table) if layout.partition_columns else None
+
+        def folders() -> dict[str, str]:
+            return {"": layout.location} if clauses is None else self.partitions(schema, table)
+
+        return TableContent(layout, [rows], len(clauses or ()), folders)
 
     def create_table(self, schema: str, table: str, layout: TableLayout) -> None:
         """Create the table unless it exists."""
@@ -157,69 +223,125 @@ class Catalog:
         """Add rows by column name. By position they would miss, as partition columns move last."""
         columns = map(quote, self.read(schema, table).columns)
         rows.select(*columns).write.insertInto(self.table_id(schema, table))
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self.table_id(schema, table))
+
+    def replace_table(self, schema: str, table: str, layout: TableLayout, rows: DataFrame) -> None:
+        """Create or replace a managed table with these rows, if it `replaces_in_one_step`."""
+        name, view = self.table_id(schema, table), f"metaferry_rows_{uuid.uuid4().hex}"
+        definition = replace(layout, schema=StructType()).definition()
+        rows.createTempView(view)
+        try:
+            self.spark.sql(f"CREATE OR REPLACE TABLE {name} {definition} AS TABLE {view}")
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+    def rename_table(self, schema: str, table: str, new_name: str) -> None:
+        self._alter(schema, table, f"RENAME TO {self.table_id(schema, new_name, levels=2)}")
+        # A rename can lose track of partitions whose folder names hold escapes.
+        self.find_partitions(schema, new_name, self.layout(schema, new_name), "SYNC")
 
     def drop_table(self, schema: str, table: str) -> None:
         """Drop the table if it exists. The catalog removes the files of a managed table only."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.table_id(schema, table)}")
 
-    def register(self, schema: str, table: str, layout: TableLayout) -> None:
-        """Create an external table on existing files, unless the name is taken."""
+    def register(
+        self,
+        schema: str,
+        table: str,
+        layout: TableLayout,
+        partitions: Mapping[str, str] | None = None,
+    ) -> None:
+        """Create an external table on existing files, unless the name is taken.
+
+        It gets exactly the given `partitions`, or without any, those that its folder shows. So does
+        a table that is registered on the same folder already.
+        """
         _check_registrable(layout)
-        if not self.has_table(schema, table):
+        if self.has_table(schema, table):
+            facts = self._describe(schema, table).facts
+            if (facts.get("Type"), facts.get("Location")) != ("EXTERNAL", layout.location):
+                return
+        else:
             self.create_table(schema, table, layout)
-        elif self._describe(schema, table)[1].get("Location") != layout.location:
-            return
-        # This also finishes a registration that was stopped before it had its partitions.
-        self._find_partitions(schema, table, layout, "ADD")
-
-    def register_again(self, schema: str, table: str, layout: TableLayout) -> None:
+        if partitions is None:
+            self.find_partitions(schema, table, layout)
+        else:
+            self._set_partitions(schema, table, partitions)
+
+    def register_again(
+        self,
+        schema: str,
+        table: str,
+        layout: TableLayout,
+        partitions: Mapping[str, str] | None = None,
+    ) -> None:
         """Replace the definition of an external table, leaving its files alone."""
         _check_registrable(layout)
-        if self._describe(schema, table)[1].get("Type") != "EXTERNAL":
+        if self._describe(schema, table).facts.get("Type") != "EXTERNAL":
             raise ValueError(f"Dropping {self.table_id(schema, table)} would delete its files.")
         self.drop_table(schema, table)
-        self.register(schema, table, layout)
-
-    def copy_in(self, schema: str, table: str, content: TableContent) -> None:
-        """Make the table a managed copy of `content`, with files of its own.
+        self.register(schema, table, layout, partitions)
 
-        A table that is there already stays until its successor has been written in full under
-        another name. A new table is written in place, since renaming is slow on object stores.
-        """
-        layout = replace(content.layout, provider=self.table_format, location=None, options={})
-        incoming = f"metaferry_incoming_{hashlib.sha256(table.encode()).hexdigest()[:16]}"
-        self.drop_table(schema, incoming)
-        written = incoming if self.has_table(schema, table) else table
-        self.create_table(schema, written, layout)
-        try:
-            for part in content.parts:
-                self.append(schema, written, part)
-        except Exception:
-            self.drop_table(schema, written)
-            raise
-        if written != table:
-            self.drop_table(schema, table)
-            new_name = self.table_id(schema, table, levels=2)
-            self.spark.sql(f"ALTER TABLE {self.table_id(schema, written)} RENAME TO {new_name}")
-            # A rename can lose track of partitions whose folder names hold escapes.
-            self._find_partitions(schema, table, layout, "SYNC")
-
-    def _find_partitions(self, schema: str, table: str, layout: TableLayout, mode: str) -> None:
+    def find_partitions(self, schema: str, table: str, layout: TableLayout, mode="ADD") -> None:
+        """Tell the catalog about the partition folders that lie in the table's own folder."""
         if layout.partition_columns and layout.provider in _FOLDER_FORMATS:
             self.spark.sql(f"REPAIR TABLE {self.table_id(schema, table)} {mode} PARTITIONS")
 
-    def _describe(self, schema: str, table: str) -> tuple[list[str], dict[str, str]]:
-        """The partition columns and the labelled facts. No comment can pose as either."""
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_id(schema, table)}")
-        sections: dict[str, dict[str, str]] = {}
+    def _set_partitions(self, schema: str, table: str, wanted: Mapping[str, str]) -> None:
+        """For external tables only, whose partitions can be dropped without losing their files."""
+        found = self.partitions(schema, table) or {}
+        stale = [clause for clause, folder in found.items() if wanted.get(clause) != folder]
+        for clauses in batched(stale, _PARTITIONS_PER_STATEMENT):
+            self._alter(schema, table, f"DROP IF EXISTS {', '.join(clauses)}")
+        lacking = [clause for clause, folder in wanted.items() if found.get(clause) != folder]
+        for clauses in batched(lacking, _PARTITIONS_PER_STATEMENT):
+            located = [f"{clause} LOCATION {literal(wanted[clause])}" for clause in clauses]
+            self._alter(schema, table, f"ADD IF NOT EXISTS {' '.join(located)}")
+
+    def _partition_clauses(self, schema: str, table: str) -> list[str] | None:
+        _, partition_columns, facts = self._describe(schema, table)
+        if not partition_columns or facts.get("Partition Provider") != "Catalog":
+            return None
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.table_id(schema, table)}").collect()
+        return [_partition_clause(path) for (path,) in listed]
+
+    def _alter(self, schema: str, table: str, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.table_id(schema, table)} {change}")
+
+    def _revealed(self, schema: str, table: str, name: str, value: str) -> str:
+        if value != REDACTED:
+            return value
+        for_all_tables = self.hidden_settings.get(name, REDACTED)
+        return self.hidden_settings.get(f"{schema}.{table}.{name}", for_all_tables)
+
+    def _describe(self, schema: str, table: str, partition: str = "") -> "_Description":
+        """What the catalog says of a table or a partition. No comment can pose as a fact."""
+        statement = f"DESCRIBE TABLE EXTENDED {self.table_id(schema, table)} {partition}"
         entries: dict[str, str] = {}
-        for label, value, _ in described.collect():
+        sections = {"columns": entries}
+        for label, value, _ in self.spark.sql(statement).collect():
             if label.startswith("# ") and not value:
                 entries = sections.setdefault(label, {})
             elif label not in ("", "# col_name"):
                 entries[label] = value
-        partition_columns = list(sections.get("# Partition Information", ()))
-        return partition_columns, sections.get("# Detailed Table Information", {})
+        return _Description(
+            list(sections["columns"]),
+            list(sections.get("# Partition Information", ())),
+            sections.get(f"# Detailed {'Partition' if partition else 'Table'} Information", {}),
+        )
+
+
+class _Description(NamedTuple):
+    columns: list[str]
+    partition_columns: list[str]
+    facts: dict[str, str]
+
+
+def _partition_clause(path: str) -> str:
+    """The clause that names the partition which a catalog lists as `day=1/zone=a%2Fb`."""
+    levels = (map(unquote, level.split("=", 1)) for level in path.split("/"))
+    return f"PARTITION ({', '.join(f'{quote(name)} = {literal(value)}' for name, value in levels)})"
 
 
 def _check_registrable(layout: TableLayout) -> None:
@@ -239,5 +361,5 @@ def _portable(settings: Mapping[str, str]) -> dict[str, str]:
     return {
         name: value
         for name, value in settings.items()
-        if name != _LAST_CHANGE_PROPERTY and value != _REDACTED
+        if name != _LAST_CHANGE_PROPERTY and value != REDACTED
     }

@@ -1,7 +1,7 @@
 """The listings and logs exported from a metastore, each stored as `<data_dir>/<name>.parquet`."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +42,10 @@ SCHEMAS = {
     "sql_statements": """
         statement_id bigint, issued_at timestamp, session_id bigint, principal_name string,
         statement_text string""",
+    "view_definitions": """
+        view_id bigint, database_name string, table_name string, default_schema string,
+        column_names array<string>, view_text string, namespace string""",
+    "table_folders": "root string",
     "scan_failures": "database_name string, table_name string, error string",
 }
 
@@ -52,14 +56,15 @@ class Exports:
 
     spark: SparkSession
     data_dir: str
+    schemas: Mapping[str, str] = field(default_factory=SCHEMAS.copy)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(escape_glob(self._path(name)))
+        return self.spark.read.schema(self.schemas[name]).parquet(escape_glob(self._path(name)))
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The export, or no rows if nothing has been added to it yet."""
         exists = StoragePath(self.spark, self._path(name)).exists()
-        return self[name] if exists else local_rows(self.spark, [], SCHEMAS[name])
+        return self[name] if exists else local_rows(self.spark, [], self.schemas[name])
 
     def create(self, name: str) -> None:
         """Start a new, empty export."""
@@ -71,14 +76,14 @@ class Exports:
     def append(self, name: str, rows: DataFrame | Sequence[tuple]) -> None:
         """Add a DataFrame, or a few plain rows as one file, to an export that is a folder."""
         if not isinstance(rows, DataFrame):
-            rows = local_rows(self.spark, rows, SCHEMAS[name]).coalesce(1)
+            rows = local_rows(self.spark, rows, self.schemas[name]).coalesce(1)
         rows.write.mode("append").parquet(self._path(name))
 
     def stream(self, name: str, max_batch_bytes: int = 64 << 30) -> DataFrame:
         """The export as a stream that picks up its files as they arrive."""
         # A stream refuses the path of a single file, but takes a pattern that matches only it.
         pattern = f"{escape_glob(str(self.data_dir))}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(self.schemas[name])
         return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
 
     def _path(self, name: str) -> str:

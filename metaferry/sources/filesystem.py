@@ -34,6 +34,14 @@ class StoragePath:
         while entries.hasNext():
             yield entries.next().getPath().getName()
 
+    def children(self) -> Iterator[tuple[str, bool, int, int]]:
+        """Like `child_names`, as `(name, is_folder, bytes, modified at in milliseconds)`."""
+        entries = self._storage.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            yield name, entry.isDirectory(), entry.getLen(), entry.getModificationTime()
+
     def make_folder(self) -> None:
         self._storage.mkdirs(self._path)
 

@@ -1,13 +1,16 @@
 """Table folders, read by provider and path without asking any catalog."""
 
+import re
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from metaferry.functions.names import quote
+from metaferry.sources.declared import REDACTED, declared_options, declared_schema
 from metaferry.sources.filesystem import StoragePath, escape_glob
 from metaferry.sources.layout import TableContent, TableLayout
 from metaferry.sources.transactional import delta, iceberg
@@ -27,6 +30,7 @@ LOSSLESS_OPTIONS = {
         **_FULL_TIMES,
         "mode": "FAILFAST",
         "header": "true",
+        "enforceSchema": "false",
         "multiLine": "true",
         "lineSep": "\n",
         "escape": '"',
@@ -35,7 +39,25 @@ LOSSLESS_OPTIONS = {
     },
 }
 
-_VERSIONED_FORMATS = {"delta": delta.current_version, "iceberg": iceberg.current_version}
+_PLAIN_FORMATS = ("parquet", "orc", "avro", "json", "csv", "text")
+_VERSIONED_FORMATS = ("delta", "iceberg")
+
+
+class Folder(NamedTuple):
+    """What is known of a table's folder. Only the provider and the location must be.
+
+    `schema_tree`, `partitioning` and `storage_options` are text as a listing prints it.
+    `metadata_path` is a catalog's pointer to the current metadata file of an Iceberg table, and
+    `former_location` is where the folder lay when the absolute paths in its log were written.
+    """
+
+    provider: str | None
+    location: str | None
+    schema_tree: str | None = None
+    partitioning: str | None = None
+    storage_options: str | None = None
+    metadata_path: str | None = None
+    former_location: str | None = None
 
 
 def write_folder(
@@ -49,7 +71,10 @@ def write_folder(
 def read_folder(
     spark: SparkSession, provider: str, path: str, schema: StructType | str
 ) -> DataFrame:
-    """Read Parquet, ORC, JSON or CSV files with a declared schema, partition columns included."""
+    """Read files like those of `write_folder` with a declared schema, partition columns included.
+
+    A CSV file whose first line is not the header is an error. `folder_content` reads any dialect.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     reader = spark.read.format(provider).schema(schema).options(**_options(provider))
@@ -59,30 +84,63 @@ def read_folder(
     return reader.load(escape_glob(path)).select(*map(quote, schema.names))
 
 
-def folder_layout(spark: SparkSession, provider: str, path: str) -> TableLayout:
-    """The definition that a folder's files imply, with the columns of all of them.
+def folder_layout(spark: SparkSession, folder: Folder) -> TableLayout:
+    """The definition under which the folder's files are the table.
 
-    Partition columns are text. Guessing their type would merge the folders `01` and `1`.
+    Declared columns are taken as they are. Otherwise the columns are those of all files, and
+    partition columns are text, since guessing their type would merge the folders `01` and `1`.
+    Delta and Iceberg keep their definition in the folder, so theirs is just provider and location.
     """
-    options = _options(provider)
-    found = spark.read.load(escape_glob(path), provider, mergeSchema=True, **options).schema
-    partition_columns = _partition_columns(spark, path)
-    fields = [column for column in found if column.name not in partition_columns]
-    fields += [StructField(name, StringType()) for name in partition_columns]
+    provider, path = _provider_and_path(folder)
     location = StoragePath(spark, path).qualified()
+    if not StoragePath(spark, path).exists():
+        raise FileNotFoundError(location)
+    if provider in _VERSIONED_FORMATS:
+        return TableLayout(StructType(), provider, location=location)
+
+    listed = declared_options(folder.storage_options)
+    withheld = tuple(name for name, value in listed.items() if value == REDACTED)
+    options = {name: value for name, value in listed.items() if name not in ("path", *withheld)}
+    if schema := declared_schema(folder.schema_tree):
+        named = re.findall("`((?:[^`]|``)*)`", folder.partitioning or "")
+        partition_columns = [name.replace("``", "`") for name in named]
+        partition_columns = partition_columns or _partition_columns(spark, path)
+    elif provider == "csv" and "header" not in map(str.lower, options):
+        raise ValueError("[HEADER_UNKNOWN] CSV files need declared columns or the option header.")
+    else:
+        partition_columns = _partition_columns(spark, path)
+        reader = spark.read.options(**options).option("mergeSchema", True)
+        schema = reader.load(escape_glob(path), provider).drop(*partition_columns).schema
+    untyped = [StructField(n, StringType()) for n in partition_columns if n not in schema.names]
     return TableLayout(
-        StructType(fields), provider.lower(), partition_columns, location=location, options=options
+        StructType([*schema, *untyped]),
+        provider,
+        partition_columns,
+        location=location,
+        options=options,
+        withheld=withheld,
     )
 
 
-def folder_content(spark: SparkSession, provider: str | None, path: str | None) -> TableContent:
+def folder_content(spark: SparkSession, folder: Folder) -> TableContent:
     """The table in a folder. For Delta and Iceberg, that is its current version."""
-    if not provider or not path:
+    provider, path = _provider_and_path(folder)
+    if provider == "delta":
+        return delta.current_version(spark, path, folder.former_location)
+    if provider == "iceberg":
+        return iceberg.current_version(spark, path, folder.metadata_path, folder.former_location)
+    layout = folder_layout(spark, folder)
+    # By default, a line that does not fit the columns would quietly become nulls.
+    reader = spark.read.schema(layout.schema).option("mode", "FAILFAST").options(**layout.options)
+    return TableContent(layout, [reader.load(escape_glob(path), provider)])
+
+
+def _provider_and_path(folder: Folder) -> tuple[str, str]:
+    if not folder.provider or not folder.location:
         raise ValueError("A table without provider or location has no files to read.")
-    if provider.lower() in _VERSIONED_FORMATS:
-        return _VERSIONED_FORMATS[provider.lower()](spark, path.rstrip("/"))
-    layout = folder_layout(spark, provider, path)
-    return TableContent(layout, [read_folder(spark, provider, path, layout.schema)])
+    if folder.provider.lower() not in _PLAIN_FORMATS + _VERSIONED_FORMATS:
+        raise ValueError(f"Files of the provider {folder.provider!r} cannot be read by their path.")
+    return folder.provider.lower(), folder.location.rstrip("/")
 
 
 def _options(provider: str) -> dict[str, str]:

@@ -1,6 +1,6 @@
 """What a table must keep when it is registered or copied."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,11 @@ from metaferry.functions.names import literal, quote
 
 @dataclass(frozen=True)
 class TableLayout:
-    """A table's definition. With a `location` it makes an external table, else a managed one."""
+    """A table's definition. With a `location` it makes an external table, else a managed one.
+
+    Without columns it leaves them to the provider. `withheld` names the options and properties that
+    the table has as well, but whose values Spark does not show.
+    """
 
     schema: StructType
     provider: str
@@ -21,12 +25,14 @@ class TableLayout:
     options: Mapping[str, str] = field(default_factory=dict)
     comment: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
+    withheld: Sequence[str] = ()
 
     def definition(self) -> str:
         """What follows the table's name in `CREATE TABLE`."""
         partitioning = ", ".join(map(quote, self.partition_columns))
         clauses = [
-            f"({self.schema.toDDL()}) USING {quote(self.provider)}",
+            self.schema.names and f"({self.schema.toDDL()})",
+            f"USING {quote(self.provider)}",
             self.options and f"OPTIONS ({_pairs(self.options)})",
             partitioning and f"PARTITIONED BY ({partitioning})",
             self.bucketing,
@@ -39,10 +45,21 @@ class TableLayout:
 
 @dataclass(frozen=True)
 class TableContent:
-    """A table's definition and its rows, which may come in several parts."""
+    """A table's definition and its rows, which may come in several parts.
+
+    A live table also tells its `partition_count` and, when asked, the `folders` with its files,
+    each under the name of its partition.
+    """
 
     layout: TableLayout
     parts: Iterable[DataFrame]
+    partition_count: int = 0
+    folders: Callable[[], Mapping[str, str]] | None = None
+
+    @property
+    def rows(self) -> DataFrame | None:
+        """All rows, if they come in one part."""
+        return self.parts[0] if isinstance(self.parts, list) and len(self.parts) == 1 else None
 
 
 def _pairs(values: Mapping[str, str]) -> str:

@@ -13,7 +13,7 @@ from metaferry.operators.keyed import latest_per_key
 from metaferry.sources.filesystem import StoragePath, escape_glob
 from metaferry.sources.layout import TableContent, TableLayout
 from metaferry.sources.local import local_rows
-from metaferry.sources.transactional.files import paths_of, portions
+from metaferry.sources.transactional.files import located, paths_of, portions, properties_of_copy
 
 _ACTIONS = """
     add struct<path: string, partitionValues: map<string,string>,
@@ -33,17 +33,23 @@ _READER_VERSION = 3
 _READER_FEATURES = {"columnMapping", "deletionVectors", "timestampNtz", "vacuumProtocolCheck"}
 
 
-def current_version(spark: SparkSession, folder: str) -> TableContent:
+def current_version(
+    spark: SparkSession, folder: str, former_location: str | None = None
+) -> TableContent:
     """The latest definition in the folder's log, and the rows of the files still in use."""
-    actions = _actions(spark, f"{folder}/_delta_log")
+    actions, version = _actions(spark, f"{folder}/_delta_log")
     latest = [
         F.max_by(name, F.when(F.col(name).isNotNull(), F.col("version")))
         for name in ("metaData", "protocol")
     ]
-    metadata, protocol = actions.agg(*latest).first()
+    summary = actions.agg(*latest, F.count("add.deletionVector"))
+    metadata, protocol, deletion_vectors = summary.first()
     unknown = set(protocol.readerFeatures or ()) - _READER_FEATURES
     if protocol.minReaderVersion > _READER_VERSION or unknown:
         raise ValueError(f"The table needs the Delta connector: {protocol}.")
+    files = _live_files(actions, folder, former_location)
+    if deletion_vectors and not files.dropna(subset="deletionVector").isEmpty():
+        raise ValueError("The table has deletion vectors and needs the Delta connector.")
 
     versions = {
         "delta.minReaderVersion": str(protocol.minReaderVersion),
@@ -54,15 +60,14 @@ def current_version(spark: SparkSession, folder: str) -> TableContent:
         "delta",
         metadata.partitionColumns,
         comment=metadata.description,
-        properties=(metadata.configuration or {}) | versions,
+        properties=properties_of_copy((metadata.configuration or {}) | versions, version),
     )
     stored = StructType.fromJson(json.loads(metadata.schemaString, object_hook=_physical_name))
-    files = _live_files(actions, folder)
     return TableContent(layout, (_read(spark, part, layout, stored) for part in portions(files)))
 
 
-def _actions(spark: SparkSession, log: str) -> DataFrame:
-    """The last whole checkpoint and the commits after it, each action with its `version`."""
+def _actions(spark: SparkSession, log: str) -> tuple[DataFrame, int]:
+    """The actions from the last whole checkpoint on, each with its `version`, and the last one."""
     commits, checkpoints = set(), defaultdict(list)
     for name in StoragePath(spark, log).child_names():
         if match := _COMMIT.fullmatch(name):
@@ -81,20 +86,18 @@ def _actions(spark: SparkSession, log: str) -> DataFrame:
         return actions.withColumn("version", version)
 
     commit_files = [escape_glob(f"{log}/{version:020}.json") for version in later]
-    return load("parquet", checkpoint).unionByName(load("json", commit_files))
+    return load("parquet", checkpoint).unionByName(load("json", commit_files)), later.stop - 1
 
 
-def _live_files(actions: DataFrame, folder: str) -> DataFrame:
+def _live_files(actions: DataFrame, folder: str, former_location: str | None) -> DataFrame:
     # A commit that changes a file's deletion vector removes and adds it, and the add counts.
     turn = F.struct("version", F.col("add").isNotNull().alias("is_add"))
     mentions = actions.select(
         F.coalesce("add.path", "remove.path").alias("uri"), turn.alias("turn"), "add"
     ).dropna(subset="uri")
     live = latest_per_key(mentions, ["uri"], "turn").where("turn.is_add")
-    path = _decoded(F.col("uri"))
-    is_absolute = F.col("uri").rlike(r"\A(?:/|\w+:/)")
     return live.select(
-        F.when(is_absolute, path).otherwise(F.concat(F.lit(f"{folder}/"), path)).alias("path"),
+        located(_decoded(F.col("uri")), folder, former_location).alias("path"),
         "add.partitionValues",
         "add.deletionVector",
     )
@@ -104,8 +107,6 @@ def _read(
     spark: SparkSession, files: tuple[Row, ...], layout: TableLayout, stored: StructType
 ) -> DataFrame:
     """Rows from files with the `stored` column names. Partition values are only in the log."""
-    if any(file.deletionVector for file in files):
-        raise ValueError("The table has deletion vectors and needs the Delta connector.")
     values = F.coalesce("_values", F.raise_error("A file's partition values were not found."))
     in_files, columns = StructType(), []
     for column, as_stored in zip(layout.schema.toNullable(), stored):

@@ -1,14 +1,19 @@
-"""Handing a long list of files to Spark's readers in portions."""
+"""What the formats share: finding their files, and handing them to Spark's readers in portions."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from metaferry.sources.filesystem import escape_glob
 
 FILES_PER_PART = 20_000
 
+SOURCE_VERSION_PROPERTY = "metaferry.source_version"
+
+_RESERVED_PROPERTIES = ("comment", "external", "location", "owner", "path", "provider")
+
 
 def portions(files: DataFrame) -> Iterator[tuple[Row, ...]]:
     """Readers take paths as a plain list, so a list of any length is fetched bit by bit."""
@@ -17,3 +22,19 @@ def portions(files: DataFrame) -> Iterator[tuple[Row, ...]]:
 
 def paths_of(portion: tuple[Row, ...]) -> list[str]:
     return [escape_glob(file.path) for file in portion]
+
+
+def located(path: Column, folder: str, former_location: str | None) -> Column:
+    """Where the file that a log names lies now. A relative path starts from the table's folder."""
+    if former_location:
+        former = f"{former_location.rstrip('/')}/"
+        relative = F.substr(path, F.lit(len(former) + 1))
+        path = F.when(path.startswith(former), relative).otherwise(path)
+    return F.when(path.rlike(r"\A(?:/|\w+:/)"), path).otherwise(F.concat(F.lit(f"{folder}/"), path))
+
+
+def properties_of_copy(properties: Mapping[str, str], version: int | None) -> dict[str, str]:
+    """All properties and the version copied. Names that Spark reserves get the prefix `source.`."""
+    noted = {} if version is None else {SOURCE_VERSION_PROPERTY: str(version)}
+    prefixed = {name: f"source.{name}" for name in _RESERVED_PROPERTIES}
+    return {prefixed.get(name, name): value for name, value in properties.items()} | noted

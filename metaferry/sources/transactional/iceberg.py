@@ -2,24 +2,27 @@
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metaferry.functions.names import quote
+from metaferry.session import session_with
 from metaferry.sources.filesystem import StoragePath, escape_glob
 from metaferry.sources.layout import TableContent, TableLayout
-from metaferry.sources.transactional.files import paths_of, portions
+from metaferry.sources.transactional.files import located, paths_of, portions, properties_of_copy
+from metaferry.sources.workspace import materialize
 
 # Spark ships this reader, but only the optional Avro package gives it the short name `avro`.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
-_METADATA_FILE = re.compile(r"v?(\d+)(?:-[\w-]+)?\.metadata\.json")
 _ENTRY = "status int, data_file struct<content: int, file_path: string, file_format: string>"
 _DELETED_STATUS = 2
 
-# With this setting, a column that was renamed is still found in older files. Spark takes it only
-# from the session, where it has no effect on reads whose schema carries no ids.
+# With this setting, a column that was renamed is still found in older files.
 _MATCH_COLUMNS_BY_ID = "spark.sql.parquet.fieldId.read.enabled"
 
 # The spec's simple types, other than decimals, as Spark reads them from Parquet.
@@ -37,9 +40,20 @@ _SIMPLE_TYPES = {
 }
 
 
-def current_version(spark: SparkSession, folder: str) -> TableContent:
-    """The definition in the folder's newest metadata file, and the rows of its snapshot."""
-    metadata = _newest_metadata(spark, f"{folder}/metadata")
+def current_version(
+    spark: SparkSession,
+    folder: str,
+    metadata_path: str | None = None,
+    former_location: str | None = None,
+) -> TableContent:
+    """The definition in the current metadata file, and the rows of its current snapshot.
+
+    The newest such file may stem from a failed commit. So only the catalog's `metadata_path` says
+    which is current, or for a table without a catalog, the folder's `version-hint.text`.
+    """
+    locate = partial(located, folder=folder, former_location=former_location)
+    pointer = locate(F.lit(metadata_path or _hinted_metadata(spark, folder)))
+    metadata = json.loads(_whole_text(spark, spark.sql("SELECT 1").select(pointer).first()[0]))
     if metadata["format-version"] > 2:
         raise ValueError("Format versions after 2 need the Iceberg connector.")
     schema = _current(metadata, "schemas", "schema-id", "current-schema-id") or metadata["schema"]
@@ -54,22 +68,26 @@ def current_version(spark: SparkSession, folder: str) -> TableContent:
     ]
     properties = metadata.get("properties", {})
     properties["format-version"] = str(metadata["format-version"])
-    comment = properties.pop("comment", None)
-    properties.pop("owner", None)
     layout = TableLayout(
-        _spark_type(schema), "iceberg", partition_columns, comment=comment, properties=properties
+        _spark_type(schema),
+        "iceberg",
+        partition_columns,
+        comment=properties.get("comment"),
+        properties=properties_of_copy(properties, snapshot and snapshot["snapshot-id"]),
     )
-    parts = _parts(spark, snapshot["manifest-list"], layout.schema) if snapshot else []
-    return TableContent(layout, parts)
+    file_lists = _live_files(spark, snapshot["manifest-list"], locate) if snapshot else []
+    return TableContent(layout, _parts(spark, file_lists, layout))
 
 
-def _newest_metadata(spark: SparkSession, folder: str) -> dict:
-    matches = map(_METADATA_FILE.fullmatch, StoragePath(spark, folder).child_names())
-    found = sorted((int(match[1]), match[0]) for match in matches if match)
-    if not found or (len(found) > 1 and found[-1][0] == found[-2][0]):
-        raise ValueError(f"No single metadata file is the newest in {folder}.")
-    text = spark.read.text(escape_glob(f"{folder}/{found[-1][1]}"), wholetext=True).first().value
-    return json.loads(text)
+def _hinted_metadata(spark: SparkSession, folder: str) -> str:
+    hint = f"{folder}/metadata/version-hint.text"
+    if not StoragePath(spark, hint).exists():
+        raise ValueError("[NO_METADATA_PATH] Only the table's catalog knows its current version.")
+    return f"metadata/v{int(_whole_text(spark, hint))}.metadata.json"
+
+
+def _whole_text(spark: SparkSession, path: str) -> str:
+    return spark.read.text(escape_glob(path), wholetext=True).first().value
 
 
 def _current(metadata: dict, choices: str, key: str, chosen: str) -> dict | None:
@@ -77,16 +95,31 @@ def _current(metadata: dict, choices: str, key: str, chosen: str) -> dict | None
     return next((choice for choice in metadata.get(choices, []) if choice[key] == wanted), None)
 
 
-def _parts(spark: SparkSession, manifest_list: str, schema: T.StructType) -> Iterator[DataFrame]:
-    spark.conf.set(_MATCH_COLUMNS_BY_ID, True)
-    manifests = spark.read.load(escape_glob(manifest_list), AVRO, "manifest_path string")
-    for some_manifests in portions(manifests.toDF("path")):
+def _live_files(
+    spark: SparkSession, manifest_list: str, locate: Callable[[Column], Column]
+) -> list[DataFrame]:
+    """The paths of a snapshot's data files, all checked before the first of them is read."""
+    list_path = spark.sql("SELECT 1").select(locate(F.lit(manifest_list))).first()[0]
+    manifests = spark.read.load(escape_glob(list_path), AVRO, "manifest_path string")
+    file_lists = []
+    for some_manifests in portions(manifests.select(locate(F.col("manifest_path")).alias("path"))):
         entries = spark.read.load(paths_of(some_manifests), AVRO, _ENTRY)
-        live = entries.where(entries.status != _DELETED_STATUS).select("data_file.*")
-        for files in portions(live.withColumnRenamed("file_path", "path")):
-            if any(file.content or file.file_format.upper() != "PARQUET" for file in files):
-                raise ValueError("Delete files and non-Parquet data need the Iceberg connector.")
-            yield spark.read.schema(schema).parquet(*paths_of(files), recursiveFileLookup=True)
+        live = materialize(entries.where(entries.status != _DELETED_STATUS).select("data_file.*"))
+        if not live.where("content != 0 OR upper(file_format) != 'PARQUET'").isEmpty():
+            raise ValueError("Delete files and non-Parquet data need the Iceberg connector.")
+        file_lists.append(live.select(locate(live.file_path).alias("path")))
+    return file_lists
+
+
+def _parts(
+    spark: SparkSession, file_lists: list[DataFrame], layout: TableLayout
+) -> Iterator[DataFrame]:
+    reader = session_with(spark, {_MATCH_COLUMNS_BY_ID: "true"}).read.schema(layout.schema)
+    texts = [n for n in layout.partition_columns if layout.schema[n].dataType == T.StringType()]
+    refusal = F.raise_error("A partition folder cannot tell empty text from null.")
+    checked = {n: F.when(F.col(quote(n)) == "", refusal).otherwise(F.col(quote(n))) for n in texts}
+    for files in (portion for file_list in file_lists for portion in portions(file_list)):
+        yield reader.parquet(*paths_of(files), recursiveFileLookup=True).withColumns(checked)
 
 
 def _spark_type(kind: dict | str) -> T.DataType:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from metaferry.conventions import DESTINATION_CATALOG, SOURCE_CATALOG, TABLE_KEY
+from metaferry.functions.text import spliced
 from metaferry.plans.statements import write_script
 from metaferry.sources.exports import Exports
 from metaferry.sources.workspace import materialize, output_folder
@@ -38,8 +39,8 @@ def rewrite_view_definitions(
     source: str = SOURCE_CATALOG,
     destination: str = DESTINATION_CATALOG,
 ) -> DataFrame:
-    """Give each source view's SQL as it must read in the destination, ready to be created there."""
-    return rewrite.rewritten_views(Exports(spark, data_dir)["source_tables"], source, destination)
+    """Give each source view's SQL as it must read in the destination, or say why it cannot."""
+    return _rewritten(Exports(spark, data_dir), source, destination).drop("reads")
 
 
 def view_creation_statements(
@@ -50,8 +51,23 @@ def view_creation_statements(
     destination: str = DESTINATION_CATALOG,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the script `view_statements`, whose files, run in name order, create all views."""
-    listing, folder = Exports(spark, data_dir)["source_tables"], output_folder(spark, output_dir)
-    statements = materialize(rewrite.creation_statements(listing, source, destination))
-    write_script(statements.orderBy("wave", *TABLE_KEY), f"{folder}/view_statements")
-    return statements
+    """Write the script `view_statements`, whose files, run in name order, create all sound views.
+
+    The statements of broken views go into `broken_view_statements`, to be mended by hand.
+    """
+    exports, folder = Exports(spark, data_dir), output_folder(spark, output_dir)
+    rewritten = _rewritten(exports, source, destination)
+    views = materialize(rewrite.creation_order(rewritten, exports["source_tables"]))
+    # The line break keeps a comment at the end of a view from swallowing the semicolon.
+    ended = views.withColumn("statement_text", spliced(views.statement_text, "\n"))
+    for status, script in {"READY": "view_statements", "BROKEN": "broken_view_statements"}.items():
+        own = ended.where((ended.status == status) & ended.statement_text.isNotNull())
+        write_script(own.orderBy("wave", *TABLE_KEY), f"{folder}/{script}")
+    return views
+
+
+def _rewritten(exports: Exports, source: str, destination: str) -> DataFrame:
+    old, new = rewrite.Side(source), rewrite.Side(destination)
+    definitions = exports.read_or_empty("view_definitions")
+    views = rewrite.whole_views(exports["source_tables"], definitions, old)
+    return rewrite.rewritten_views(views, old, new)

@@ -1,97 +1,157 @@
-"""Pointing the SQL of views at the destination catalog.
+"""Pointing the SQL of views at the destination, and putting the views in an order that works.
 
-Two things change, and every other character stays as it is:
-
-- A name of three or more levels that starts with the source catalog gets the destination instead.
-- A short name after FROM or JOIN is completed with the destination and the view's default schema.
-
-Quoted text, comments, names defined by WITH, table functions, paths such as parquet.`/x` and the
-FROM of EXTRACT, TRIM or IS DISTINCT FROM are left alone. So are short names after a comma, which
-is why each statement comes with the namespace that it must be run in.
+Every name of a table is written out in full, and moved if it lies in the source. So is a column
+qualified by such a name. Every other character stays as it is. The same names decide the order.
 """
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.conventions import TABLE_KEY
-from metaferry.functions.information import field
+from metaferry.functions.information import INFORMATION, column_name, field, whole_column_lines
 from metaferry.functions.names import quote_if_needed, quoted, without_backticks
-from metaferry.functions.text import spliced
-from metaferry.operators.keyed import per_table
-from metaferry.views.dependencies import waves
-
-_WORD = r"[\p{L}\p{N}_]++"
-_LEVEL = rf"(?:(?:`[^`]*+`)++|{_WORD})"
-_DOT = r"\s*+\.\s*+"
-_STRING = r"'(?:[^'\\]++|\\.)*+'" + r'|"(?:[^"\\]++|\\.)*+"'
-_COMMENT = r"--[^\r\n]*+|/\*.*?\*/"
-_OTHER_FROM = (
-    r"IS\s++(?:NOT\s++)?DISTINCT\s++FROM\b|(?:EXTRACT|OVERLAY|SUBSTR|SUBSTRING|TRIM)\s*+\("
-    rf"""(?:(?!\bFROM\b)(?:{_STRING}|\([^()]*+\)|[^()'"]))*+FROM\b"""
-)
-_SHORT_READ = (
-    rf"(?:FROM|JOIN)\s++(?!(?:LATERAL|VALUES)\b|{_WORD}\.`[^`]*/)"
-    rf"{_LEVEL}(?:{_DOT}{_LEVEL})?+(?!\s*+[.(])"
+from metaferry.functions.text import first_label, spliced
+from metaferry.operators.graph import dependency_levels
+from metaferry.operators.joins import lookup
+from metaferry.operators.keyed import latest_per_key, per_table
+from metaferry.sources.workspace import materialize
+from metaferry.views.references import DOT, LEVEL, tokens_of
+
+# In a listing, a view's text runs on to the next label that can follow it.
+_LISTED_TEXT = (
+    r"(?ms)^View Text: (.*?)\R(?=(?:View (?:Original Text|Schema Mode|Catalog and Namespace"
+    r"|Query Output Columns)|Table Properties|Serde Library|Schema): |\z)"
 )
-_PIECE = (
-    rf"(?is){_STRING}|{_COMMENT}|{_OTHER_FROM}|{_SHORT_READ}|{_LEVEL}(?:{_DOT}{_LEVEL})*+|\s++|."
-)
-_WITH_NAME = rf"(?i)(?:\bWITH(?:\s++RECURSIVE\b)?|,)\s*+({_LEVEL})\s*+(?:\([^()]*+\)\s*+)?AS\s*+\("
 
 
-def rewritten_views(listing: DataFrame, source: str, destination: str) -> DataFrame:
-    """Each permanent view with its old and new text and the statement that creates it anew.
+class Side(NamedTuple):
+    """The schemas of a catalog that start with a prefix, which listings leave out."""
+
+    catalog: str
+    schema_prefix: str = ""
+
+    def full_name(self, schema: Column | str, *table: str) -> Column:
+        prefixed = F.concat(F.lit(self.schema_prefix), schema)
+        return spliced(f"{quote_if_needed(self.catalog)}.", quoted(prefixed, *table))
 
-    The new text and the statement are null where the listing lacks the view's text.
+    def start_pattern(self) -> str:
+        """Matches a name on this side up to the prefix's end, with what lies between as group."""
+        catalog, prefix = map(re.escape, self)
+        return rf"(?i)\A(?:{catalog}|`{catalog}`)(?=(?:{DOT}{LEVEL}){{2}})({DOT}`?){prefix}"
+
+
+def whole_views(listing: DataFrame, definitions: DataFrame, source: Side) -> DataFrame:
+    """Each permanent view's `view_text`, `column_names` and the `namespace` of its short names.
+
+    They come from the export `view_definitions`, and from the listing for a view that it lacks.
     """
-    default_namespace = spliced(f"{quote_if_needed(source)}.", quoted("database_name"))
-    views = per_table(
+    names = F.transform(whole_column_lines(), lambda line: column_name(line))
+    listed = per_table(
         listing.where(~F.col("is_temporary") & (field("Type") == "VIEW")),
-        view_text=field("View Text"),
-        old_namespace=F.coalesce(field("View Catalog and Namespace"), default_namespace),
-    )
-    old_catalog = rf"(?i)\A(?:{re.escape(source)}|`{re.escape(source)}`)"
-    new_catalog = re.sub(r"[\\$]", r"\\\g<0>", quote_if_needed(destination))
-    defined = F.regexp_extract_all("view_text", F.lit(_WITH_NAME), 1)
-    prepared = views.withColumns(
-        {
-            "namespace": F.regexp_replace("old_namespace", rf"{old_catalog}(?=\.)", new_catalog),
-            "defined_names": F.transform(defined, lambda name: F.lower(without_backticks(name))),
-        }
+        view_text=F.nullif(F.regexp_extract(INFORMATION, _LISTED_TEXT, 1), F.lit("")),
+        column_names=F.when(field("View Query Output Columns").isNotNull(), names),
+        namespace=field("View Catalog and Namespace"),
     )
+    exported = latest_per_key(definitions, TABLE_KEY, "view_id")
+    views = exported.unionByName(listed.join(definitions, TABLE_KEY, "left_anti"), True)
+    own_namespace = source.full_name(F.coalesce("default_schema", "database_name"))
+    namespace = F.coalesce("namespace", own_namespace).alias("namespace")
+    return views.select(*TABLE_KEY, "view_text", "column_names", namespace)
+
 
-    def rewrite(piece: Column) -> Column:
-        moved = F.regexp_replace(piece, rf"{old_catalog}(?=(?:{_DOT}{_LEVEL}){{2}})", new_catalog)
-        return F.when(piece.rlike(r"(?i)\A(?:FROM|JOIN)\s"), _completed(piece)).otherwise(moved)
+def rewritten_views(views: DataFrame, source: Side, destination: Side) -> DataFrame:
+    """The `whole_views` with their new text, their statement and the source tables that they read.
 
-    pieces = F.transform(F.regexp_extract_all("view_text", F.lit(_PIECE), 0), rewrite)
-    rewritten = prepared.withColumn("rewritten_text", F.array_join(pieces, ""))
-    new_name = spliced(f"{quote_if_needed(destination)}.", quoted(*TABLE_KEY))
-    statement = spliced("CREATE OR REPLACE VIEW ", new_name, " AS ", F.col("rewritten_text"))
-    return rewritten.select(
-        *TABLE_KEY, "view_text", "rewritten_text", "namespace", statement.alias("statement_text")
+    A view whose text is missing or cut off has a `reason` instead of a new text and a statement.
+    """
+
+    def in_full(token: Column) -> Column:
+        name, levels = token["text"], F.regexp_count(token["text"], F.lit(LEVEL))
+        catalog = F.regexp_extract("namespace", LEVEL, 0)
+        start = F.when(levels == 1, F.col("namespace")).when(levels == 2, catalog)
+        return F.concat_ws(".", F.when(token["is_table"], start), name)
+
+    def rewritten(token: Column) -> Column:
+        moved = _moved(in_full(token), token["is_table"], source, destination)
+        return F.concat(token["gap"], moved)
+
+    def as_key(name: Column) -> Column:
+        rest = F.regexp_replace(name, source.start_pattern(), "$1")
+        return _read_as(F.array_join(F.regexp_extract_all(rest, F.lit(LEVEL), 0), "."))
+
+    tables = F.transform(F.filter("tokens", lambda token: token["is_table"]), in_full)
+    in_source = F.filter(tables, lambda name: name.rlike(source.start_pattern()))
+    has_text = F.coalesce(F.col("view_text").rlike(r"\S"), F.lit(False))
+    reason = first_label({"NO_TEXT": ~has_text, "CUT_OFF": F.col("is_cut_off")})
+    text = F.when(reason.isNull(), F.array_join(F.transform("tokens", rewritten), ""))
+    resolved = views.join(tokens_of(views), TABLE_KEY).withColumns(
+        {"reason": reason, "rewritten_text": text, "reads": F.transform(in_source, as_key)}
     )
 
+    names = F.array_join(F.transform("column_names", lambda name: quoted(name)), ", ")
+    column_list = F.when(names != "", spliced(" (", names, ")")).otherwise("")
+    heading = spliced("CREATE OR REPLACE VIEW ", destination.full_name(*TABLE_KEY), column_list)
+    statement = spliced(heading, " AS ", F.col("rewritten_text")).alias("statement_text")
+    return resolved.select(*TABLE_KEY, "view_text", "rewritten_text", statement, "reason", "reads")
+
 
-def creation_statements(listing: DataFrame, source: str, destination: str) -> DataFrame:
-    """The statements that create each view anew, with its `wave` and whether it `is_broken`.
+def creation_order(rewritten: DataFrame, listing: DataFrame) -> DataFrame:
+    """Every view with its statement, its `wave`, and a `reason` if its `status` is BROKEN.
 
-    Views without text and those on or above a cycle cannot be created and have no row.
+    A view reads only views of earlier waves. One on or above a cycle has no wave.
     """
-    views = rewritten_views(listing, source, destination).join(waves(listing, source), TABLE_KEY)
-    # The line break keeps a comment at the end of the view from swallowing what follows.
-    text = spliced("USE ", F.col("namespace"), ";\n", F.col("statement_text"), "\n")
-    return views.select("wave", *TABLE_KEY, "is_broken", text.alias("statement_text")).dropna()
-
-
-def _completed(short_read: Column) -> Column:
-    keyword = F.regexp_extract(short_read, r"\A\w+\s+", 0)
-    name = F.substr(short_read, F.length(keyword) + 1)
-    catalog = F.regexp_extract("namespace", rf"\A{_LEVEL}", 0)
-    return (
-        F.when(name.rlike(rf"\A{_LEVEL}{_DOT}"), spliced(keyword, catalog, ".", name))
-        .when(F.array_contains("defined_names", F.lower(without_backticks(name))), short_read)
-        .otherwise(spliced(keyword, F.col("namespace"), ".", name))
+    views = materialize(rewritten.drop("view_text", "rewritten_text"))
+    node, name = F.struct(*TABLE_KEY), _read_as(F.concat_ws(".", *TABLE_KEY)).alias("read")
+    known = (
+        listing.where(~F.col("is_temporary"))
+        .select(name)
+        .unionByName(views.select(name, node.alias("view")), allowMissingColumns=True)
+        .groupBy("read")
+        .agg(F.max("view").alias("view"), F.lit(True).alias("is_known"))
+    )
+    reads = views.select(node.alias("node"), "reason", F.explode_outer("reads").alias("read"))
+    is_missing = F.col("read").isNotNull() & F.col("is_known").isNull()
+    # The set holds no more than the names in the text of one view.
+    nodes = materialize(
+        lookup(reads, known, ["read"], "left")
+        .groupBy("node")
+        .agg(
+            F.collect_set("view").alias("depends_on"),
+            F.bool_or(is_missing).alias("misses_table"),
+            F.bool_or(is_missing | F.col("reason").isNotNull()).alias("is_marked"),
+        )
+    )
+    levels = dependency_levels(nodes).join(nodes.select("node", "misses_table"), "node")
+    inherited = {
+        "CYCLE": F.col("level").isNull(),
+        "MISSING_TABLE": F.col("misses_table"),
+        "READS_BROKEN_VIEW": F.col("is_marked"),
+    }
+    reason = F.coalesce("reason", first_label(inherited))
+    return views.join(levels, node == F.col("node")).select(
+        F.col("level").alias("wave"),
+        *TABLE_KEY,
+        F.when(reason.isNull(), "READY").otherwise("BROKEN").alias("status"),
+        reason.alias("reason"),
+        "statement_text",
     )
+
+
+def _moved(name: Column, is_table: Column, source: Side, destination: Side) -> Column:
+    catalog, prefix = (
+        re.sub(r"[\\$]", r"\\\g<0>", text)
+        for text in (quote_if_needed(destination.catalog), destination.schema_prefix)
+    )
+    moved = F.regexp_replace(name, source.start_pattern(), f"{catalog}$1{prefix}")
+    if not source.schema_prefix:
+        return moved
+    # A column may be qualified by schema and table alone.
+    schema = rf"(?i)\A(?={LEVEL}(?:{DOT}{LEVEL}){{2}})(`?){re.escape(source.schema_prefix)}"
+    return F.when(is_table, moved).otherwise(F.regexp_replace(moved, schema, f"$1{prefix}"))
+
+
+def _read_as(name: Column) -> Column:
+    return F.lower(without_backticks(name))

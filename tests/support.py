@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from metaferry.jobs import AREAS, jobs_of
+from metaferry.jobs import AREAS, jobs_in, jobs_of
 from metaferry.sources.exports import SCHEMAS
 
 JOBS = {name: job for area in AREAS for name, job in jobs_of(area).items()}
+JOBS |= jobs_in("metaferry.presets")
 
 # The SQL that states a job's result is the constant of the same name beside the job.
 JOB_SQL = {

@@ -6,14 +6,23 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
+from metaferry.sources.declared import declared_schema
 from metaferry.sources.exports import Exports
-from metaferry.sources.folders import LOSSLESS_OPTIONS, folder_content, read_folder, write_folder
+from metaferry.sources.file_listing import list_files
+from metaferry.sources.folders import (
+    LOSSLESS_OPTIONS,
+    Folder,
+    folder_content,
+    read_folder,
+    write_folder,
+)
 from metaferry.sources.local import local_rows
 from metaferry.sources.transactional import files
 from metaferry.sources.transactional.iceberg import AVRO
 from tests.odd_estate import OddEstate
-from tests.support import assert_matches_sql, rows
+from tests.support import assert_matches_sql, assert_rows, rows
 
 
 def write_file(path: Path, columns: dict[str, list], field_ids: tuple[int, ...] = ()) -> str:
@@ -26,8 +35,8 @@ def write_file(path: Path, columns: dict[str, list], field_ids: tuple[int, ...]
     return str(path)
 
 
-def rows_in(spark, provider: str, folder: Path) -> list[tuple]:
-    parts = folder_content(spark, provider, str(folder)).parts
+def rows_in(spark, provider: str, folder: Path, **known: str) -> list[tuple]:
+    parts = folder_content(spark, Folder(provider, str(folder), **known)).parts
     return sorted(row for part in parts for row in rows(part).elements())
 
 
@@ -49,6 +58,44 @@ def test_a_folder_has_the_columns_of_all_its_files_and_partitions_as_text(spark,
     assert rows_in(spark, "parquet", tmp_path) == [(1, None, "01", "a/b"), (2, "x", "1", "c")]
 
 
+def test_csv_files_without_a_header_lose_no_row(spark, tmp_path):
+    for start in (0, 5):
+        (tmp_path / f"{start}.csv").write_text("".join(f"{n};x\n" for n in range(start, start + 5)))
+    with pytest.raises(ValueError, match="HEADER_UNKNOWN"):
+        rows_in(spark, "csv", tmp_path)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_folder(spark, "csv", str(tmp_path), "line string").collect()
+
+    declared = {"schema_tree": StructType.fromDDL("id int, note string").treeString()}
+    found = rows_in(spark, "csv", tmp_path, storage_options="[sep=;]", **declared)
+    assert found == [(n, "x") for n in range(10)]
+    assert len(rows_in(spark, "csv", tmp_path, storage_options="[header=false]")) == 10
+
+
+def test_declared_columns_are_read_back_from_a_listing_unless_it_is_cut_off(spark):
+    schema = StructType.fromDDL(
+        """`a: b` bigint, key decimal(9,2), s struct<`x``y`: smallint, e: struct<>>,
+        m map<struct<k: int>, array<map<string, timestamp_ntz>>>, `größe` varchar(3)"""
+    )
+    assert declared_schema(f"Schema: {schema.treeString()}".replace("\n", "\r\n")) == schema
+    assert declared_schema(f"Schema: {schema.treeString()[:-9]}") is None
+
+
+def test_a_file_listing_has_empty_hidden_and_nested_files(spark, tmp_path):
+    sizes = {"t/_SUCCESS": 0, "t/.hidden": 1, "t/p=a%2Fb c/[1]/empty": 0, "t/p=1/data": 3}
+    for name, size in sizes.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * size)
+    # Only the session knows this mount, so the executors cannot list it.
+    mount = "fs.viewfs.mounttable.listed.link./lake"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    tops = [str(tmp_path), "viewfs://listed/lake"]
+    roots = [(f"{top}/t/",) for top in tops] + [(f"{tmp_path}/missing",)]
+    found = list_files(local_rows(spark, roots, "root string"))
+    expected = [(f"{top}/{name}", size) for top in tops for name, size in sizes.items()]
+    assert_rows(found.selectExpr("folder || '/' || file_name", "size_bytes"), expected)
+
+
 def delta_column(name: str, kind: str, **notes: str) -> dict:
     metadata = {f"delta.columnMapping.{key}": value for key, value in notes.items()}
     return {"name": name, "type": kind, "nullable": True, "metadata": metadata}
@@ -84,8 +131,9 @@ def test_a_delta_table_is_the_files_that_its_log_leaves_standing(spark, tmp_path
     commit(tmp_path, 3, add((tmp_path / "null").as_uri(), part=None))
 
     assert rows_in(spark, "DELTA", tmp_path) == [(1, "01"), (2, "x/y"), (3, None)]
-    layout = folder_content(spark, "delta", str(tmp_path)).layout
+    layout = folder_content(spark, Folder("delta", str(tmp_path))).layout
     versions = {"delta.minReaderVersion": "1", "delta.minWriterVersion": "2"}
+    versions[files.SOURCE_VERSION_PROPERTY] = "3"
     assert (layout.partition_columns, layout.properties) == (["part"], {"team": "shop"} | versions)
 
 
@@ -106,7 +154,7 @@ def test_a_delta_log_may_start_at_a_checkpoint_and_rename_columns(spark, tmp_pat
     write_file(tmp_path / "_delta_log" / f"{10:020}.checkpoint.parquet", checkpoint)
     commit(tmp_path, 11, {"remove": {"path": "f0"}}, add("f2"))
     assert rows_in(spark, "delta", tmp_path) == [(1,), (2,)]
-    assert folder_content(spark, "delta", str(tmp_path)).layout.schema.names == ["id"]
+    assert folder_content(spark, Folder("delta", str(tmp_path))).layout.schema.names == ["id"]
 
 
 @pytest.mark.parametrize(
@@ -153,9 +201,10 @@ def write_snapshot(spark, folder: Path, version: int, entries: list[tuple]) -> N
         "snapshots": [{"snapshot-id": version, "manifest-list": manifest_list}],
     }
     (folder / "metadata" / f"v{version}.metadata.json").write_text(json.dumps(metadata))
+    (folder / "metadata" / "version-hint.text").write_text(f"{version}\n")
 
 
-def test_an_iceberg_table_is_its_newest_snapshot_with_columns_matched_by_id(spark, tmp_path):
+def test_an_iceberg_table_is_its_current_snapshot_with_columns_matched_by_id(spark, tmp_path):
     def data(number: int, id_column: str) -> tuple:
         columns = {id_column: [number], "zone": ["01"]}
         return 0, write_file(tmp_path / "data" / f"f{number}", columns, (1, 2)), "PARQUET"
@@ -164,9 +213,17 @@ def test_an_iceberg_table_is_its_newest_snapshot_with_columns_matched_by_id(spar
     write_snapshot(spark, tmp_path, 9, [(1, deleted), (1, kept)])
     write_snapshot(spark, tmp_path, 10, [(2, deleted), (0, kept), (1, added)])
     assert rows_in(spark, "iceberg", tmp_path) == [(1, "01"), (2, "01")]
-    layout = folder_content(spark, "iceberg", str(tmp_path)).layout
+    layout = folder_content(spark, Folder("iceberg", str(tmp_path))).layout
     assert layout.partition_columns == ["zone"]
-    assert layout.properties == {"team": "shop", "format-version": "2"}
+    versions = {"format-version": "2", files.SOURCE_VERSION_PROPERTY: "10"}
+    assert layout.properties == {"team": "shop"} | versions
+    assert spark.conf.get("spark.sql.parquet.fieldId.read.enabled") == "false"
+
+    pointer = "metadata/v9.metadata.json"
+    assert rows_in(spark, "iceberg", tmp_path, metadata_path=pointer) == [(0, "01"), (1, "01")]
+    (tmp_path / "metadata" / "version-hint.text").unlink()
+    with pytest.raises(ValueError, match="NO_METADATA_PATH"):
+        rows_in(spark, "iceberg", tmp_path)
 
 
 def test_an_iceberg_table_with_delete_files_is_refused(spark, tmp_path):

@@ -271,15 +271,15 @@ def test_verification_passes_a_fresh_copy_and_fails_any_other(spark, shop, desti
     assert_rows(steps.run.outcomes().select("table_name", "message"), expected)
 
 
-def test_only_managed_tables_are_cloned_and_only_copies_verified(shop, destination):
+def test_only_managed_tables_are_cloned_and_an_absent_table_fails_verification(shop, destination):
     assert commands.clone_managed(shop, destination).count() == 2
     assert destination.schema_names() == []
 
     commands.clone_managed(shop, destination, FOR_REAL)
     assert destination.table_names("shop") == ["order"]
-    destination.register("shop", "007", shop.layout("shop", "007"))
     verified = commands.verify(shop, destination, FOR_REAL).select("table_name", "message")
-    assert_rows(verified, [("order", "Complete"), ("people", "Complete")])
+    absent = ("007", "[NOT_COPIED] The destination has no such table.")
+    assert_rows(verified, [("order", "Complete"), ("people", "Complete"), absent])
 
 
 def test_resuming_needs_the_folder_of_the_earlier_run():

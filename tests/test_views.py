@@ -13,7 +13,19 @@ REWRITES = {
     "SELECT 1 FROM (SELECT 1 FROM t) x": "SELECT 1 FROM (SELECT 1 FROM main.`s`.t) x",
     "WITH w AS (FROM t) SELECT 1 FROM W": "WITH w AS (FROM main.`s`.t) SELECT 1 FROM W",
     "SELECT extract(year FROM d) FROM t": "SELECT extract(year FROM d) FROM main.`s`.t",
+    "SELECT *\r\nFROM t\nWHERE id > 5": "SELECT *\r\nFROM main.`s`.t\nWHERE id > 5",
 }
+# Here an @ marks each place where a name must be completed.
+MARKED = [
+    "SELECT a, b FROM @t x JOIN @u ON f(a, b) = c, @v, VALUES (1), (2) AS w(n) ORDER BY a, b",
+    "SELECT (SELECT 1 FROM @t), b FROM ((@t JOIN @u)), (SELECT a, b FROM @v) x, @w GROUP BY a, b",
+    "WITH t AS (SELECT 1 FROM @t), u (a, b) AS (TABLE t) SELECT a, b FROM t, u, @v",
+    "SELECT 1 FROM (WITH t AS (SELECT 1) SELECT 1 FROM t) x, @t UNION TABLE @u",
+    "WITH RECURSIVE r(n) AS (SELECT 1 FROM @t UNION ALL SELECT n FROM r) SELECT n FROM r",
+    "SELECT 1 FROM /* a /* FROM t */ it's */ @t JOIN -- FROM x\n@u LATERAL VIEW f(m) e AS k, v",
+    "SELECT substring(a FROM (SELECT 1 FROM @t)), 'C:\\\\', r'\\' FROM @t WINDOW a AS (), b AS ()",
+]
+REWRITES |= {text.replace("@", ""): text.replace("@", "main.`s`.") for text in MARKED}
 LEFT_ALONE = [
     "SELECT 1 FROM other.a.t",
     "SELECT 1 FROM my_hive_metastore.a.t",
@@ -52,6 +64,26 @@ def test_a_very_long_view_is_rewritten_to_its_end(spark, exports):
     assert found.rewritten_text == text.replace("a.t", "main.a.t")
 
 
+def test_every_view_has_a_row_that_says_why_it_is_broken(spark, exports):
+    texts = {
+        "sound": ("SELECT * FROM t, s.other_home", "home", 2, None),
+        "other_home": ("SELECT * FROM t", "home", 1, None),
+        "loop": ("SELECT * FROM loop", None, None, "CYCLE"),
+        "lost": ("SELECT * FROM t", None, 1, "MISSING_TABLE"),
+        "above": ("SELECT * FROM `LOST`", None, 2, "READS_BROKEN_VIEW"),
+        "blank": (None, None, 1, "NO_TEXT"),
+        "in_text": ("SELECT 'cut", None, 1, "CUT_OFF"),
+        "in_comment": ("SELECT 1 /* /* */ cut", None, 1, "CUT_OFF"),
+    }
+    views = [(n, "s", name, texts[name][1], ["c"], texts[name][0]) for n, name in enumerate(texts)]
+    listing = [entry("home.t", Type="MANAGED"), entry("s.sound", Type="VIEW", View_Text="stale")]
+    data_dir = exports(source_tables=listing, view_definitions=views * 2)
+    found = view_creation_statements(spark, data_dir)
+    assert_rows(found.select("table_name", "wave", "reason"), [(n, *texts[n][2:]) for n in texts])
+    statement = "CREATE OR REPLACE VIEW main.`s`.`other_home` (`c`) AS SELECT * FROM main.`home`.t"
+    assert ("READY", statement) in rows(found.select("status", "statement_text"))
+
+
 def test_the_script_creates_views_after_those_that_they_read(
     spark, exports, destination, output_dir
 ):
@@ -59,8 +91,9 @@ def test_the_script_creates_views_after_those_that_they_read(
     spark.range(3).write.saveAsTable(destination.table_id("s", "t"))
     schema = f"{destination.schema_prefix}s"
     texts = {
-        "a": f"SELECT id + 10 AS id FROM hive_metastore.{schema}.b",
-        "b": "SELECT * FROM c WHERE id > 0 -- no zero",
+        "a": f"SELECT b.id + 10 AS id FROM t, hive_metastore.{schema}.b WHERE t.id = 0",
+        "b": "WITH w AS (SELECT * FROM c) SELECT * FROM w\nWHERE id > 0 -- no zero",
+        "broken": "SELECT * FROM gone",
         "c": f"SELECT * FROM {schema}.t",
         "loop": "SELECT * FROM loop",
     }
@@ -68,7 +101,11 @@ def test_the_script_creates_views_after_those_that_they_read(
     data_dir = exports(source_tables=[entry(f"{schema}.t", Type="MANAGED"), *views])
     view_creation_statements(spark, data_dir, destination=destination.name, output_dir=output_dir)
 
-    script = "".join(file.read_text() for file in sorted(Path(output_dir).rglob("part-*")))
+    script, broken = (
+        "".join(file.read_text() for file in sorted(Path(output_dir, name).rglob("part-*")))
+        for name in ("view_statements", "broken_view_statements")
+    )
+    assert broken.count("CREATE") == 2
     with destination.using("s"):
         for statement in script.split(";\n")[:-1]:
             spark.sql(statement)
