@@ -106,14 +106,18 @@ def find_spans(is_inside: np.ndarray, text_offsets: np.ndarray) -> Spans:
     return Spans(starts, edges[1::2] - starts, starts.searchsorted(text_offsets))
 
 
+def eight_bytes_at(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The bytes from each place on, as a little-endian number. Beyond the end they are zero."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))[places]
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all the bytes of each span, taken eight at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     masks = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
     def hash_eight(places: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-        content = eight_from[places] & masks[np.minimum(bytes_left, 8)]
+        content = eight_bytes_at(data, places) & masks[np.minimum(bytes_left, 8)]
         return scramble(content ^ scramble(bytes_left))
 
     hashes = hash_eight(starts, lengths)

@@ -14,20 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metaferry.llm.arrays import list_array, offsets_of, owners_of
+from metaferry.llm.arrays import list_array, offsets_of, owners_of, scramble
 from metaferry.llm.frames import sample_by_id, settle, texts_of_sample
 from metaferry.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
+from metaferry.llm.prefixes import shingle_sets
 from metaferry.llm.texts import (
     DIGIT,
     add_from_text,
     as_lines,
     classify,
+    eight_bytes_at,
     find_spans,
     hash_spans,
     text_blocks,
 )
 
-_STEM_BYTES = 6
+# Stems of several lengths carry what was learned over to forms of a word that no label has shown.
+_STEM_BYTES = (4, 5, 6, 7)
 
 # A term is a hash of this many bits, which leaves room beside it for the number of a text.
 _TERM_BITS = 48
@@ -59,12 +62,12 @@ class ToxicityModel:
 
         Labels that only say yes or no are refined first: the toxic documents are cut into `tiers`
         grades of equal size by how many toxic terms they use. Null labels and labels without a
-        document are ignored, and of several labels the highest counts. With one grade or none,
-        every text gets that grade or 0.
+        document are ignored, of several labels the highest counts, and copies count once. With one
+        grade or none, every text gets that grade or 0.
         """
         graded = labels.select(id_col, F.col(grade_col).cast("int")).toDF("id", "grade").dropna()
         drawn = sample_by_id(graded.groupBy("id").agg(F.max("grade").alias("grade")), sample_size)
-        sample = settle(texts_of_sample(docs, drawn, id_col, text_col))
+        sample = settle(_without_copies(texts_of_sample(docs, drawn, id_col, text_col)))
         terms = _telling_terms(sample, max_terms)
 
         def as_lists(texts: pa.Array) -> tuple:
@@ -116,14 +119,31 @@ class ToxicityModel:
         return chances @ self.grades, medians, (chances @ (self.grades > 0)).clip(0, 1)
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One document per grade and two lowest shingle hashes, which most near copies share.
+
+    Many copies of one toxic text would make all its words look toxic.
+    """
+
+    def family(texts: pa.Array) -> tuple:
+        return (np.array([own[:2].view(np.int64).sum() for own in shingle_sets(texts, 5)]),)
+
+    families = add_from_text(sample, "text", family, "family long").groupBy("family", "grade")
+    firsts = families.agg(F.min("id").alias("id"), F.min_by("text", "id").alias("text"))
+    return firsts.drop("family")
+
+
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and hash of every lower-cased word, and of the stem of every longer one."""
+    """The text number and hash of every lower-cased word, and of each stem shorter than it."""
     data, offsets = as_lines(pc.utf8_lower(texts))
     words = find_spans(classify(data) <= DIGIT, offsets)
-    owners, long = owners_of(words.offsets), np.flatnonzero(words.lengths > _STEM_BYTES)
-    stems = ~hash_spans(data, words.starts[long], np.full(len(long), _STEM_BYTES))
-    hashes = np.append(hash_spans(data, words.starts, words.lengths), stems)
-    return np.append(owners, owners[long]), (hashes >> 64 - _TERM_BITS).view(np.int64)
+    owners, hashes = [owners_of(words.offsets)], [hash_spans(data, words.starts, words.lengths)]
+    first_bytes = eight_bytes_at(data, words.starts)
+    for size in _STEM_BYTES:
+        longer = np.flatnonzero(words.lengths > size)
+        owners.append(owners[0][longer])
+        hashes.append(scramble(first_bytes[longer] & (1 << 8 * size) - 1))
+    return np.concatenate(owners), (np.concatenate(hashes) >> 64 - _TERM_BITS).view(np.int64)
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:

@@ -127,6 +127,14 @@ def test_severity_rises_with_abuse_whether_labels_are_graded_or_not(spark, highe
     assert column(scored, "is_toxic") == [False] * 3 + [True] * 4
 
 
+def test_a_crowd_of_toxic_copies_does_not_push_out_the_real_terms(spark):
+    texts = [insulting(n, 3 * (n % 2)) for n in range(200)] + [insulting(1, 3, 2000)] * 100
+    labels = local_rows(spark, [(n, int(n % 2 or n >= 200)) for n in range(300)], LABELS)
+    model = ToxicityModel.fit(documents(spark, texts), labels, max_terms=30)
+    unseen = documents(spark, [insulting(900, 3), prose(901, 2000)])
+    assert column(model.score(unseen), "is_toxic") == [True, False]
+
+
 @pytest.mark.parametrize(("labels", "verdict"), [([], False), ([(0, 0)], False), ([(0, 1)], True)])
 def test_toxicity_with_one_grade_or_none(spark, labels, verdict):
     docs = documents(spark, [prose(1), None])
