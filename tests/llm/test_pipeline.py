@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from metaferry.llm import stages
+from metaferry.llm.__main__ import main
 from metaferry.sources.local import local_rows
 from tests.llm.corpus import edited, insulting, junk, prose
 from tests.llm.test_bpe import both
@@ -62,3 +63,9 @@ def test_a_stage_takes_an_empty_table(spark, data_dir, name, stage):
     docs = local_rows(spark, [], COLUMNS)
     found = stage(spark, docs, data_dir)
     assert found.isEmpty() and (name == "packing" or found.dtypes == docs.dtypes)
+
+
+def test_a_job_runs_from_the_command_line(spark, data_dir, output_dir):
+    main(["score_toxicity", data_dir, output_dir], spark)
+    flagged = spark.read.parquet(output_dir).where("is_toxic").select("doc_id")
+    assert_rows(flagged, [(doc_id,) for doc_id in TOXIC])
