@@ -6,8 +6,9 @@ billion attempts as for a thousand.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +19,12 @@ from metaferry.operators.joins import lookup
 from metaferry.operators.keyed import per_table
 from metaferry.sources.workspace import materialize
 
-# Every trait is hashed into two of these, so two traits all but never share both their weights.
-_HASH_SLOTS = 512
+# Traits are hashed into this many weights, so none is left out however many there are.
+_HASH_SLOTS = 1 << 13
 _RIDGE = 0.001
 
 # One imagined attempt that half failed. It keeps the fit defined for an empty or one-sided log.
-_PRIOR = "SELECT array('prior') AS traits, 0.5D AS failure_rate, 1L AS attempts"
+_PRIOR = "SELECT array('prior') AS traits, explode(array(0, 1)) AS label, 0.5D AS attempts"
 
 
 def finished_attempts(outcome_log: DataFrame) -> DataFrame:
@@ -36,17 +37,14 @@ def finished_attempts(outcome_log: DataFrame) -> DataFrame:
 
 def fit(attempts: DataFrame, listing: DataFrame) -> PipelineModel:
     """Learn from `finished_attempts` and from what the listing says about their tables."""
-    failure_rate = F.avg(F.col("failed").cast("int"))
     cases = materialize(
         _with_traits(attempts, listing)
-        .groupBy("traits")
-        .agg(failure_rate.alias("failure_rate"), F.count("*").alias("attempts"))
+        .groupBy("traits", F.col("failed").cast("int").alias("label"))
+        .agg(F.count("*").alias("attempts"))
         .unionByName(attempts.sparkSession.sql(_PRIOR))
     )
     encoder = HashingTF(numFeatures=_HASH_SLOTS, inputCol="traits", outputCol="features")
-    regression = GeneralizedLinearRegression(
-        family="binomial", labelCol="failure_rate", weightCol="attempts", regParam=_RIDGE, tol=1e-3
-    )
+    regression = LogisticRegression(weightCol="attempts", regParam=_RIDGE, tol=1e-4)
     return Pipeline(stages=[encoder, regression]).fit(cases)
 
 
@@ -55,7 +53,7 @@ def with_failure_probability(
 ) -> DataFrame:
     """Score rows of `(step_name, database_name, table_name)`, even for tables that are unlisted."""
     # Six digits are plenty, and they hide the order in which the fit added up its floats.
-    probability = F.round("prediction", 6).alias("failure_probability")
+    probability = F.round(vector_to_array(F.col("probability"))[1], 6).alias("failure_probability")
     return model.transform(_with_traits(tasks, listing)).select(*tasks.columns, probability)
 
 
@@ -76,5 +74,4 @@ def _with_traits(tasks: DataFrame, listing: DataFrame) -> DataFrame:
         F.concat_ws("=", F.lit("+".join(names)), F.array_join(F.array(*names), "+", "none"))
         for names in [["step_name"], *facts, *[["method", *fact] for fact in facts]]
     ]
-    twins = [F.concat(trait, F.lit("'")) for trait in traits]
-    return described.select(*tasks.columns, F.array(*traits, *twins).alias("traits"))
+    return described.select(*tasks.columns, F.array(*traits).alias("traits"))
