@@ -1,8 +1,6 @@
 """Building small exports, and comparing DataFrames with plain rows and with SQL."""
 
-import io
 from collections import Counter
-from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
@@ -71,9 +69,9 @@ def executed_plan(result: DataFrame) -> str:
 
 
 def plan_text(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as shown:
-        result.explain("formatted")
-    return shown.getvalue()
+    """What `explain` prints. Catching that output would mix up the plans of several threads."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

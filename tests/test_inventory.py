@@ -34,9 +34,9 @@ def data_dir(exports) -> str:
 )
 def test_a_second_run_replaces_the_saved_inventory(spark, data_dir, caplog, job, table, size):
     save_location = f"saved_{uuid.uuid4().hex}"
-    first = rows(job(spark, data_dir, save_location=save_location))
+    first = rows(job(spark, data_dir, save=True, save_location=save_location))
     with caplog.at_level(logging.INFO, "metaferry"):
-        assert rows(job(spark, data_dir, save_location=save_location)) == first
+        assert rows(job(spark, data_dir, save=True, save_location=save_location)) == first
     assert spark.table(f"{save_location}.{table}").count() == size
     assert f"{table} has {size} rows" in caplog.text
 
@@ -49,6 +49,9 @@ def test_nothing_is_saved_unless_asked_for(spark, data_dir, caplog, monkeypatch)
     assert_rows(kept, [SCHEMA_LISTING[0]])
     assert "3 schemas before the allow-list" in caplog.text
     assert "database_metadata has 1 rows" in caplog.text
+    monkeypatch.delattr(snapshot, "prepare_save_location")
+    for job in (jobs.inventory_schemas, jobs.inventory_tables, jobs.inventory_table_details):
+        assert not job(spark, data_dir).isEmpty()
 
 
 def test_an_empty_allow_list_keeps_every_schema(spark, data_dir):

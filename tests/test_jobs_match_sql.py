@@ -37,6 +37,26 @@ def data_dir(request, spark, tmp_path_factory) -> Iterator[str]:
         yield write_exports(tmp_path_factory.mktemp("empty"), {})
 
 
+def assert_by_key_and_in_the_jvm(rows: DataFrame) -> None:
+    unwanted = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
+    assert not re.search(unwanted, plan_text(rows))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes(spark) -> Iterator[None]:
+    """Most of a job's work may lie behind what it stores, so these plans are checked as well."""
+    frame = type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def checked_writer(rows: DataFrame):
+        assert_by_key_and_in_the_jvm(rows)
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(checked_writer))
+        yield
+
+
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir) -> Iterator[dict[str, Future[Result]]]:
     """The selected jobs, run side by side, since each of them leaves most cores idle."""
@@ -65,5 +85,4 @@ def test_job_without_sql_gives_rows_unless_the_exports_are_empty(request, result
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_pairs_rows_only_by_key_and_stays_in_the_jvm(results, name):
-    plan = plan_text(results[name].result().query)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+    assert_by_key_and_in_the_jvm(results[name].result().query)

@@ -162,3 +162,12 @@ def test_an_allow_list_keeps_a_job_to_its_schemas(spark, exports, name):
     )
     result = JOBS[name](spark, data_dir, allow_list=["a", "B"])
     assert_rows(result.select("database_name").distinct(), [("a",)])
+
+
+def test_scripts_only_rehearse_and_change_no_owner_by_default(spark, exports, output_dir):
+    data_dir = exports(source_tables=[entry("s.t")])
+    jobs.sync_statements(spark, data_dir, output_dir=output_dir)
+    assert jobs.schema_owner_statements(spark, data_dir, output_dir=output_dir).isEmpty()
+    assert [folder.name for folder in Path(output_dir).iterdir()] == ["rehearsal"]
+    script = "".join(file.read_text() for file in Path(output_dir).rglob("part-*"))
+    assert script == "SYNC TABLE main.`s`.`t` FROM hive_metastore.`s`.`t` DRY RUN;\n"
