@@ -6,7 +6,7 @@ the plan out and returns one outcome per object.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.conventions import STORED_TYPES, TABLE_KEY
@@ -42,12 +42,11 @@ def migrate(
     sides = Sides(source, destination, options, options.save_location)
     listing = sides.source_listing()
     sides.take_stock(listing, options.save_inventory)
-    plan = _migration_plan(listing, options)
     if options.dry_run:
-        return plan
+        return _migration_plan(listing, options)
 
     def planned(step_name: str) -> DataFrame:
-        return plan.where(F.col("step_name") == step_name).join(definitions(listing), TABLE_KEY)
+        return definitions(listing.where(_step_name(options) == step_name))
 
     views = sides.view_plan(listing) if options.views else None
     steps = sides.start()
@@ -188,16 +187,19 @@ def drifted_registrations(source: DataFrame, destination: DataFrame) -> DataFram
     return compared.where(F.col("found") != F.col("wanted")).select(*TABLE_KEY)
 
 
-def _migration_plan(listing: DataFrame, options: MigrationOptions) -> DataFrame:
+def _step_name(options: MigrationOptions) -> Column:
     is_managed, is_external = field("Type") == "MANAGED", field("Type") == "EXTERNAL"
-    step_name = first_label(
+    return first_label(
         {
             "clone_managed": is_managed | (is_external & options.copy_external),
             "register_table": is_external,
             "create_view": (field("Type") == "VIEW") & options.views,
         }
     )
-    tables = listing.select(step_name.alias("step_name"), *TABLE_KEY).dropna()
+
+
+def _migration_plan(listing: DataFrame, options: MigrationOptions) -> DataFrame:
+    tables = listing.select(_step_name(options).alias("step_name"), *TABLE_KEY).dropna()
     schemas = listing.select(F.lit("create_schema").alias("step_name"), "database_name").distinct()
     return tables.unionByName(schemas, allowMissingColumns=True)
 

@@ -23,6 +23,7 @@ from metaferry.sources.workspace import materialize
 
 FILES_PER_PAGE = 100_000
 
+_FOLDERS_PER_TASK = 100
 _ENTRY = "root string, folder string, name string, kind string, size_bytes long, millis long"
 
 
@@ -31,18 +32,18 @@ def list_files(roots: DataFrame) -> DataFrame:
 
     Empty and hidden files are listed too, and no file is opened. A missing folder has no files.
     """
-    tasks, levels = shuffle_width(roots.sparkSession), []
-    pending = roots.select("root", without_trailing_slashes("root").alias("folder")).distinct()
-    while True:
-        entries = materialize(_entries_of(pending.repartition(tasks, "folder")))
+    pending = roots.select("root", without_trailing_slashes("root").alias("folder"))
+    count, levels = roots.count(), []
+    while count or not levels:
+        tasks = min(count // _FOLDERS_PER_TASK + 1, shuffle_width(roots.sparkSession))
+        entries = materialize(_entries_of(pending.repartition(tasks, "folder").distinct()))
         levels.append(entries)
-        kinds = {row.kind for row in entries.select("kind").distinct().collect()}
+        kinds = dict(entries.groupBy("kind").count().collect())
         if "Unreachable" in kinds:
             levels.extend(_through_session(entries.where("kind = 'Unreachable'")))
-        if "Directory" not in kinds:
-            break
         subfolder = F.concat_ws("/", "folder", "name").alias("folder")
         pending = entries.where("kind = 'Directory'").select("root", subfolder)
+        count = kinds.get("Directory", 0)
     files = reduce(DataFrame.union, levels).where("kind = 'File'")
     modified_at = F.timestamp_millis("millis").alias("modified_at")
     return files.select("root", "folder", files.name.alias("file_name"), "size_bytes", modified_at)
