@@ -3,11 +3,6 @@
 Two sets with Jaccard similarity `t` or more share one of the first `n - ceil(t n) + 1` shingles of
 each. With the rare shingles in front, most documents have a prefix that no other document touches
 and drop out here, and a passage that many documents share lies behind their prefixes.
-
-Shingles are counted over all documents. Each block of documents sends its distinct shingles, with
-counts, to buckets and gets back one byte for each. So a shingle that is in a third of the corpus
-costs its bucket one entry per block. The counts go by a short key, and shingles with the same key
-count as one. That can only make them look less rare, in all documents alike, and loses no link.
 """
 
 from collections.abc import Iterator
@@ -21,15 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from metaferry.llm.arrays import binary_array, from_binary, list_array, offsets_of, ranges, scramble
+from metaferry.llm.arrays import binary_array, list_array, offsets_of, ranges, scramble
 from metaferry.llm.frames import bucket_of
+from metaferry.llm.rarity import REQUESTS, Network
 from metaferry.llm.texts import as_lines, find_spans, hash_spans, text_blocks
 from metaferry.session import shuffle_width
 
 _BLOCK_BYTES = 4 << 20
 
-_COUNTS = "block long, bucket long, keys binary, counts binary"
-_LEVELS = "block long, bucket long, levels binary"
 _SETS = """
     id long, size long, private long, prefix array<long>, commonness double, shared binary,
     set_key binary, group_key binary"""
@@ -62,54 +56,20 @@ def prefixed_sets(texts: DataFrame, words: int, threshold: Fraction) -> DataFram
     """
     total_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 64)).first()[0] or 0
     count = max(total_bytes // _BLOCK_BYTES + 1, shuffle_width(texts.sparkSession))
-    blocks = texts.withColumn("block", bucket_of(count, "id")).repartition("block")
+    network = Network.of_at_least(count)
+    blocks = texts.withColumn("block", bucket_of(network.nodes, "id")).repartition("block")
 
-    def count_block(block: pa.Table) -> pa.Table:
+    def ask(block: pa.Table) -> pa.Table:
         sets = list(shingle_sets(block["text"].combine_chunks(), words))
-        return _block_counts(block["block"][0], _keys(np.concatenate(sets), count))
+        return network.requests(block["block"][0].as_py(), np.concatenate(sets))
 
-    def order_block(block: pa.Table, answers: pa.Table) -> pa.Table:
+    def order(block: pa.Table, answers: pa.Table) -> pa.Table:
         sets = list(shingle_sets(block["text"].combine_chunks(), words))
-        _, key_numbers = np.unique(_keys(np.concatenate(sets), count), return_inverse=True)
-        levels, _ = from_binary(answers.sort_by("bucket")["levels"])
-        return _with_prefixes(block["id"], sets, levels[key_numbers], threshold)
-
-    counts = blocks.groupBy("block").applyInArrow(count_block, _COUNTS)
-    answers = counts.groupBy("bucket").applyInArrow(_bucket_levels, _LEVELS)
-    answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-    return answered.applyInArrow(order_block, _SETS)
-
-
-def _keys(shingles: np.ndarray, buckets: int) -> np.ndarray:
-    """A bucket and 32 more bits. Buckets grow in number with the corpus, so clashes stay rare."""
-    return shingles % np.uint64(buckets << 32)
-
-
-def _block_counts(block: pa.Scalar, keys: np.ndarray) -> pa.Table:
-    keys, counts = np.unique(keys, return_counts=True)
-    buckets, sizes = np.unique(keys >> 32, return_counts=True)
-    offsets = offsets_of(sizes)
-    # Most counts are 1. Only the others are sent, each as its key and what it exceeds 1 by.
-    repeated = np.flatnonzero(counts > 1)
-    excess = np.stack([keys[repeated].astype("u4"), (counts[repeated] - 1).astype("u4")], axis=1)
-    return pa.table(
-        {
-            "block": pa.repeat(block, len(buckets)),
-            "bucket": buckets.astype(np.int64),
-            "keys": binary_array(keys.astype("u4"), offsets),
-            "counts": binary_array(excess.ravel(), 2 * repeated.searchsorted(offsets)),
-        }
-    )
-
+        levels = network.levels(np.concatenate(sets), answers)
+        return _with_prefixes(block["id"], sets, levels, threshold)
 
-def _bucket_levels(bucket: pa.Table) -> pa.Table:
-    """For each key as it was sent, its count on a logarithmic scale on which only 1 gives 0."""
-    keys, offsets = from_binary(bucket["keys"], "u4")
-    distinct, numbers, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    repeated, excess = from_binary(bucket["counts"], "u4")[0].reshape(-1, 2).T
-    np.add.at(counts, distinct.searchsorted(repeated), excess.astype(np.int64))
-    levels = (4 * np.log2(counts)).astype(np.uint8)[numbers]
-    return bucket.select(["block", "bucket"]).append_column("levels", binary_array(levels, offsets))
+    answers = network.answer(blocks.groupBy("block").applyInArrow(ask, REQUESTS))
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(order, _SETS)
 
 
 def _with_prefixes(

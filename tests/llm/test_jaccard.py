@@ -1,16 +1,20 @@
 """The grouped prefix join against comparing every pair."""
 
 import random
+from collections import Counter
+from fractions import Fraction
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from metaferry.llm import jaccard
+from metaferry.llm import jaccard, rarity
 from metaferry.llm.jobs import near_duplicate_classes
+from metaferry.llm.prefixes import prefixed_sets, shingle_sets
 from metaferry.sources.local import local_rows
 from tests.llm.corpus import documents, edited, jaccard_by_brute_force, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan, rows
 
 
 def hard_corpus() -> list[str | None]:
@@ -37,6 +41,21 @@ def test_classes_equal_those_of_brute_force(spark, as_on_a_cluster, words, perce
     assert_rows(found, jaccard_by_brute_force(texts, words, percent))
 
 
+def test_shingles_are_counted_alike_with_and_without_relays(spark, monkeypatch):
+    texts = hard_corpus()
+    sets = [own.tolist() for own in shingle_sets(pa.array(texts), 3)]
+    counts = Counter(shingle for own in sets for shingle in own)
+    private = [sum(counts[shingle] == 1 for shingle in own) for own in sets]
+
+    docs = documents(spark, texts).toDF("id", "text")
+    direct = prefixed_sets(docs, 3, Fraction(9, 10))
+    assert_rows(direct.select("id", "private"), enumerate(private))
+    monkeypatch.setattr(rarity, "MAX_FAN", 2)
+    relayed = prefixed_sets(docs, 3, Fraction(9, 10))
+    assert_rows(relayed, rows(direct))
+    assert executed_plan(relayed).count(") ReusedExchange") == 3
+
+
 def test_the_job_equals_brute_force_on_the_sample(spark, sample_data):
     docs = pq.read_table(sample_data / "sf0.001/documents.parquet").sort_by("doc_id")
     expected = jaccard_by_brute_force(docs["text"].to_pylist(), 3, 90)
