@@ -43,7 +43,9 @@ def valid_text(column: str) -> Column:
 
 def sample_by_id(rows: DataFrame, size: int) -> DataFrame:
     """At most `size` rows, drawn evenly by `id`, and the same ones however they are partitioned."""
-    return rows.orderBy(F.xxhash64("id"), "id").limit(size)
+    # Every task sends its first rows to one last task, so all but a few must go beforehand.
+    thinned = rows.where(bucket_of(max(rows.count() // (2 * size), 1), "id") == 0)
+    return thinned.orderBy(F.xxhash64("id"), "id").limit(size)
 
 
 def texts_of_sample(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str) -> DataFrame:
