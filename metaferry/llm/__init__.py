@@ -3,9 +3,9 @@
 Nothing else in the library depends on this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import metaferry
+
 # Tasks carry the code that they run, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(metaferry)
