@@ -6,6 +6,7 @@ rejected. Prediction is one pass without a shuffle.
 """
 
 import unicodedata
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaferry.llm.arrays import offsets_of
-from metaferry.llm.frames import valid_text
+from metaferry.llm.frames import bucket_of, valid_text
 from metaferry.llm.texts import add_from_text, as_lines, classify
 
 UNDETERMINED = "und"
@@ -25,6 +26,9 @@ UNDETERMINED = "und"
 # Compressed in one go, a long text would soon refer only to itself, and only its start would count.
 _SEGMENT_BYTES = 2048
 
+# A language's words are ranked in this many equal shares, so that none of them crowds one task.
+_WORD_SHARES = 100
+
 _MAX_LANGUAGES = 256
 _OTHER, _MARK, _LETTER = range(3)
 
@@ -54,9 +58,9 @@ class LanguageModel:
         languages are an error.
         """
         labelled = docs.select(id_col, lang_col, valid_text(text_col)).toDF("id", "lang", "text")
-        drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-        ids = labelled.select("id", "lang").dropna().withColumn("drawn", drawn)
-        sample = ids.where(F.col("drawn") <= docs_per_language).drop("drawn")
+        ids = labelled.select("id", "lang").dropna()
+        draws = ids.groupBy("lang", bucket_of(docs_per_language, "id"))
+        sample = draws.agg(F.min_by("id", F.xxhash64("id")).alias("id")).select("id", "lang")
         sizes = ids.groupBy("lang").count().orderBy(F.desc("count"), "lang")
         languages = [row.lang for row in sizes.take(_MAX_LANGUAGES + 1)]
         if len(languages) > _MAX_LANGUAGES:
@@ -64,20 +68,22 @@ class LanguageModel:
 
         # Scripts that are written without spaces give stretches of 24 letters instead of words.
         words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]{1,24}"), 0)
-        commonest = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"))
-        vocabularies = (
+        tie_breaker = F.xxhash64("word")
+        in_share = Window.partitionBy("lang", bucket_of(_WORD_SHARES, "word"))
+        commonest = (
             labelled.join(F.broadcast(sample), ["id", "lang"], "left_semi")
             .select("lang", F.explode(F.array_distinct(words)).alias("word"))
             .groupBy("lang", "word")
             .count()
-            .withColumn("rank", F.row_number().over(commonest))
-            .where(F.col("rank") <= words_per_language)
-            .groupBy("lang")
-            # The end of a dictionary is the cheapest to refer to, so the commonest words go there.
-            .agg(F.sort_array(F.collect_list(F.struct("rank", "word")), asc=False)["word"])
+            .withColumn("rank", F.row_number().over(in_share.orderBy(F.desc("count"), tie_breaker)))
+            .where(F.col("rank") <= -(-words_per_language // _WORD_SHARES))
+            .select("count", tie_breaker, "lang", "word")
         )
-        found = {lang: f" {' '.join(words)} ".encode() for lang, words in vocabularies.collect()}
-        return cls({lang: found[lang] for lang in languages if lang in found})
+        # The end of a dictionary is the cheapest to refer to, so the commonest words go there.
+        found = defaultdict(list)
+        for *_, lang, word in sorted(commonest.collect()):
+            found[lang].append(f"{word} ")
+        return cls({lang: "".join(found[lang]).encode() for lang in languages if lang in found})
 
     def predict(
         self, docs: DataFrame, *, min_margin: float = 0.02, text_col: str = "text"
