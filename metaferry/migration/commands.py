@@ -5,6 +5,7 @@ the plan out and returns one outcome per object.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from metaferry.migration.steps import Steps
 from metaferry.operators.joins import mark_matches
 from metaferry.operators.keyed import per_table
 from metaferry.plans.sync import WRITING_ACTIONS, sync_plan
+from metaferry.session import side_by_side
 from metaferry.sources.catalog import Catalog
 from metaferry.sources.workspace import materialize, output_folder
 from metaferry.storage.files import table_root
@@ -41,18 +43,24 @@ def migrate(
     """Take stock of the source, create its schemas, register external and copy managed tables."""
     sides = Sides(source, destination, options, options.save_location)
     listing = sides.source_listing()
-    sides.take_stock(listing, options.save_inventory)
+    take_stock = partial(sides.take_stock, listing, options.save_inventory)
     if options.dry_run:
+        take_stock()
         return _migration_plan(listing, options)
 
     def planned(step_name: str) -> DataFrame:
         return definitions(listing.where(_step_name(options) == step_name))
 
+    def move_tables() -> None:
+        steps.create_schemas(sides.schemas_with(listing))
+        steps.register_tables(source, planned("register_table"))
+        steps.clone_tables(source, planned("clone_managed"), options.incremental)
+
     views = sides.view_plan(listing) if options.views else None
     steps = sides.start()
-    steps.create_schemas(sides.schemas_with(listing))
-    steps.register_tables(source, planned("register_table"))
-    steps.clone_tables(source, planned("clone_managed"), options.incremental)
+    # Listing every file for the inventory can take long, and no table has to wait for it.
+    unlisted, _ = side_by_side(source.spark, take_stock, move_tables)
+    steps.run.record_failures("scan_files", unlisted)
     if views:
         steps.create_views(views)
     if options.verify:

@@ -53,15 +53,19 @@ class Sides:
 
         return side_by_side(self._spark, self.source_listing, target_listing)
 
-    def take_stock(self, listing: DataFrame, save: bool) -> None:
-        """Report the source's inventories. To `save` them, its files are listed as well."""
+    def take_stock(self, listing: DataFrame, save: bool) -> DataFrame:
+        """Report the source's inventories. To `save` them, its files are listed as well.
+
+        Returns the tables whose files could not be listed, each with its error.
+        """
+        file_scan = CatalogScan.under(self._source, self._folder, self._options.workers)
         location = self._save_location if save else None
         label, allow_list = self._source.label, self._options.allow_list
         if save:
             snapshot.prepare_save_location(self._spark, location, self._folder)
 
         def save_details() -> None:
-            snapshot.take_detail_inventory(listing, self._source_scan.files(listing), location)
+            snapshot.take_detail_inventory(listing, file_scan.files(listing), location)
 
         side_by_side(
             self._spark,
@@ -69,6 +73,7 @@ class Sides:
             lambda: snapshot.take_table_inventory(listing, location),
             *([save_details] if save else []),
         )
+        return file_scan.failures()
 
     def view_plan(self, listing: DataFrame) -> DataFrame:
         """The listed views, rewritten for the destination, in their order of creation."""

@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -53,9 +54,12 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A session like `spark` but for these settings, which so reach no other thread's queries."""
     twin = spark.newSession()
     inherited = twin.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
+    for key, value in spark.conf.getAll.items() - inherited.items():
+        # A session may list cluster settings that came too late, and that no session can change.
+        with suppress(AnalysisException):
             twin.conf.set(key, value)
+    for key, value in settings.items():
+        twin.conf.set(key, value)
     return twin
 
 
@@ -67,8 +71,11 @@ def shuffle_width(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of independent steps that are run at once, so that none leaves the cluster idle.
 
-    The steps inherit the caller's job group and scheduler pool. The first error is raised.
+    The last step runs in the caller's thread, where an interrupt reaches it. The others inherit its
+    job group and scheduler pool. An error is raised once all steps have ended.
     """
+    *others, last = steps
     with ThreadPoolExecutor(len(steps), thread_name_prefix="metaferry") as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in others]
+        last_result = last()
+    return [*(step.result() for step in running), last_result]
