@@ -1,24 +1,19 @@
-import io
-import pickle
+import pickletools
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.serializers import CloudPickleSerializer
 
 
-class _WithoutTheLibrary(pickle.Unpickler):
-    def find_class(self, module: str, name: str):
-        assert not module.startswith("metaferry"), f"Executors would have to import {module}."
-        return super().find_class(module, name)
-
-
 @pytest.fixture(autouse=True)
 def executors_without_the_library(monkeypatch) -> None:
     """Local workers can import the library from the current folder, and a cluster's may not."""
     dumps = CloudPickleSerializer.dumps
 
     def checked_dumps(serializer: CloudPickleSerializer, task) -> bytes:
-        pickled = dumps(serializer, task)
-        _WithoutTheLibrary(io.BytesIO(pickled)).load()
-        return pickled
+        # This protocol spells out everything that has to be imported.
+        for operation, name, _ in pickletools.genops(cloudpickle.dumps(task, protocol=3)):
+            assert operation.name != "GLOBAL" or not name.startswith("metaferry"), name
+        return dumps(serializer, task)
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", checked_dumps)
