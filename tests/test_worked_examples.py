@@ -177,6 +177,15 @@ given(
     schema_cutover_groups=[("a", "a", 2), ("b", "a", 2), ("c", "c", 1)],
 )
 
+CHANGES = [("CREATE", "Type: MANAGED"), ("ALTER", "Type: MANAGED\nOwner: bo"), ("DROP", None)] * 2
+given(
+    {"table_changes": [(n, day(n), kind, "s", "t", new) for n, (kind, new) in enumerate(CHANGES)]},
+    table_history=[
+        (0, "s", "t", 1, "MANAGED", None, None, day(0), day(2)),
+        (3, "s", "t", 2, "MANAGED", None, None, day(3), day(5)),
+    ],
+)
+
 
 def table_row(catalog: str, table: str, column_a: int | None, tags: list | None) -> tuple:
     return 1, catalog, "s", table, column_a, "", None, None, tags, None, None
