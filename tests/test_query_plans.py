@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metaferry.inventory.jobs import inventory_allow_list
 from metaferry.operators.joins import fan_out_join, lookup
 from metaferry.operators.ordered import with_preceding
+from metaferry.plans.jobs import sync_schemas_dry_run, sync_tables_dry_run
 from metaferry.session import configured
 from tests.support import JOBS, executed_plan
 
@@ -52,11 +54,9 @@ def test_a_running_total_over_a_hot_key_is_spread(spark, moment):
     assert largest_task_share(totals) < 1 / 2
 
 
-@pytest.mark.parametrize(
-    "name", ["sync_tables_dry_run", "sync_schemas_dry_run", "inventory_allow_list"]
-)
-def test_an_allow_list_reaches_every_scan(spark, sample_data, name):
-    result = JOBS[name](spark, str(sample_data / "sf0.001"), allow_list=["default", "core_crm"])
+@pytest.mark.parametrize("job", [sync_tables_dry_run, sync_schemas_dry_run, inventory_allow_list])
+def test_an_allow_list_reaches_every_scan(spark, sample_data, job):
+    result = job(spark, str(sample_data / "sf0.001"), allow_list=["default", "core_crm"])
     pushed = [line for line in executed_plan(result).splitlines() if "PushedFilters" in line]
     assert len(pushed) >= 2 and all("In(database_name" in line for line in pushed)
 
