@@ -20,8 +20,8 @@ from metaferry.llm.pair_index import MergeRules, PairIndex
 from metaferry.llm.pretokens import BYTE_OF_LETTER, WordSplitter, spelled_bytes
 from metaferry.llm.texts import add_from_text
 
-# The text behind one index. Each active rank has a fixed cost per index, so larger is faster.
-INDEX_BYTES = 8 << 20
+# The text behind one index. A larger one is faster, and needs some thirty times its size in memory.
+INDEX_BYTES = 4 << 20
 
 
 class BpeTokenizer:

@@ -21,6 +21,8 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 KEY_SETTING, TRIAL_KEY = "spark.metaferry.pseudonyms.secret", "public trial key"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def load_tokenizer(path: str) -> BpeTokenizer:
     """A relative path starts from the folder that the variable `TOKENIZER_DIR` names, if any."""
@@ -40,17 +42,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
     Null and empty texts stay, and so does everything if no document is labelled toxic.
     """
+    _bound_batches(spark)
     model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels"))
     return model.score(_beside_row(docs)).where("not is_toxic").select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that are more likely good than junk. Null and blank texts go."""
+    _bound_batches(spark)
     return QualityModel.fit(docs).score(_beside_row(docs)).where("is_good").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class that is 80 per cent alike in runs of five words."""
+    _bound_batches(spark)
     return jaccard.drop_near_duplicates(docs, words=5, similarity=0.8)
 
 
@@ -64,6 +69,7 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of all documents, each with its token ids and its place in a sequence."""
+    _bound_batches(spark)
     pieces = packing.cut_pieces(docs, load_tokenizer(PACKING_VOCABULARY))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
@@ -84,6 +90,16 @@ def run_stages(
     return docs
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Hand Python small batches, unless the session has chosen a size of its own.
+
+    Spark's default is held several times over for each core. The setting stays, since a stage's
+    result is computed only after the stage has returned.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "7m")
+
+
 def _beside_row(docs: DataFrame) -> DataFrame:
     """`(text, row)`, so that no column which an operator adds can clash with one of `docs`."""
     return docs.select("text", F.struct("*").alias("row"))

@@ -30,7 +30,9 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sli
     total = max(offsets[-1], 1)
     numbers = offsets[:-1] * -(-total // block_bytes) // total
     cuts = [*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(texts)]
-    return (slice(low, high) for low, high in pairwise(cuts))
+    yield from (slice(low, high) for low, high in pairwise(cuts))
+    # Workers outlive their tasks, and would each hold on to the most that they ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def add_from_text(

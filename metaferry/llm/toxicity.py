@@ -158,7 +158,7 @@ def _features(texts: pa.Array, terms: np.ndarray) -> SparseRows:
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block, in how many toxic and how many clean documents each term occurs."""
     for batch in batches:
-        for block in text_blocks(batch["text"], 4 << 20):
+        for block in text_blocks(batch["text"]):
             owners, hashes = _terms(batch["text"][block])
             uses, _ = np.unique(owners << _TERM_BITS | hashes, return_counts=True)
             owners, hashes = np.divmod(uses, 1 << _TERM_BITS)
