@@ -2,7 +2,8 @@
 
 A turn becomes `<s>ROLE<|content|>PARTS</s>` and a line break. Text parts are escaped, and each
 image, audio or document part becomes a placeholder such as `<|image_1|>`, numbered through the
-conversation. The turns are shuffled once, by conversation.
+conversation. The turns are shuffled once, by conversation and run of turn numbers, so that a very
+long conversation is formatted by many tasks.
 """
 
 import re
@@ -28,6 +29,11 @@ PART_FIELDS = {
     "pages": "long",
 }
 
+SEGMENT_TURNS = 1024
+
+# `is_whole` follows from the key. Naming it too lets a filter on it act before the formatting.
+_SEGMENT = ("key", "is_whole")
+
 _OPENERS = sorted({control[0] for control in CONTROL_STRINGS})
 
 
@@ -112,7 +118,9 @@ def with_text_parts(turns: DataFrame, text_col: str = "text") -> DataFrame:
     return turns.withColumn("parts", F.array(part))
 
 
-def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, visitor: PartVisitor = PartVisitor(), *, segment_turns: int = SEGMENT_TURNS
+) -> DataFrame:
     """One row per conversation from rows `(conv_id, turn, role, parts)`.
 
     `parts` is an array of structs with any of the `PART_FIELDS`. The result has `conv_id`,
@@ -120,65 +128,118 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor())
     `attachments` with `(start, length, turn, kind, uri, n_tokens)` for each placeholder, and their
     total `attachment_tokens`. Spans count UTF-8 bytes from 0.
 
-    Turns go by `turn`, null last, and ties by role and then content. Repeated rows are repeated
-    turns. A null role, text, part or list of parts is empty, and null ids form one conversation.
-    Other columns are ignored, and no rows give no rows. Nothing is cut, so a conversation has to
-    fit into one row; `format_parts` gives the same text in pieces.
+    Turns go by the number `turn`, null last, and ties by role and then content. Repeated rows are
+    repeated turns. A null role, text, part or list of parts is empty, and null ids form one
+    conversation. Other columns are ignored, and no rows give no rows. Nothing is cut, so the
+    finished text has to fit into one row; `format_segments` gives it in rows of bounded size.
     """
+    segments = format_segments(turns, visitor, segment_turns=segment_turns)
+    stitched = _stitched(segments.where(~F.col("is_whole")))
+    return segments.where("is_whole").select(*stitched.columns).union(stitched)
+
+
+def format_segments(
+    turns: DataFrame, visitor: PartVisitor = PartVisitor(), *, segment_turns: int = SEGMENT_TURNS
+) -> DataFrame:
+    """Like `format_conversations`, with one row for each run of `segment_turns` turn numbers.
+
+    No task sees more of a conversation than that, so it may be of any length. In the order of
+    `segment`, null last, the texts add up to the whole one. Placeholders are numbered through the
+    conversation, spans count from the start of their segment, and `is_whole` marks a lone segment.
+    """
+    if segment_turns < 1:
+        raise ValueError("A segment must hold at least one turn.")
 
     def in_order(is_wanted: Column, *fields: str) -> Column:
         return F.sort_array(F.collect_list(F.when(is_wanted, F.struct("start", "length", *fields))))
 
     is_attachment = F.col("kind").isNotNull()
-    return (
-        format_parts(turns, visitor)
-        .groupBy("conv_id")
-        .agg(
-            F.array_join(in_order(F.lit(True), "place", "piece")["piece"], "").alias("formatted"),
-            in_order(~is_attachment & (F.col("role") == "assistant")).alias("loss_spans"),
-            in_order(is_attachment, "turn", "kind", "uri", "n_tokens").alias("attachments"),
-            F.sum("n_tokens").alias("attachment_tokens"),
-        )
+    pieces = _pieces(_in_segments(turns, visitor, segment_turns), visitor)
+    segments = pieces.groupBy(*_SEGMENT).agg(
+        F.array_join(in_order(F.lit(True), "place", "piece")["piece"], "").alias("formatted"),
+        in_order(~is_attachment & (F.col("role") == "assistant")).alias("loss_spans"),
+        in_order(is_attachment, "turn", "kind", "uri", "n_tokens").alias("attachments"),
+        F.sum("n_tokens").alias("attachment_tokens"),
     )
+    return segments.select("key.*", "*").drop("key")
 
 
-def format_parts(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> DataFrame:
-    """One row per part: its `piece` of the text, marks included, and the span of its content."""
+def _in_segments(turns: DataFrame, visitor: PartVisitor, segment_turns: int) -> DataFrame:
+    """The turns with the `key` of their segment, and what that needs to know about the others."""
     given = turns.schema["parts"].dataType.elementType.names
 
     def complete(part: Column) -> Column:
         fields = {name: part[name] if name in given else F.lit(None) for name in PART_FIELDS}
         return F.struct(*[of.cast(PART_FIELDS[name]).alias(name) for name, of in fields.items()])
 
-    conversation = Window.partitionBy("conv_id")
-    by_turn = conversation.orderBy(F.asc_nulls_last("turn"), "role", "parts")
+    # Within a struct, null ids and null turns match their like in the join.
+    key = F.struct("conv_id", F.floor(F.col("turn") / segment_turns).alias("segment")).alias("key")
+    keyed = turns.select(key, "turn", "role", F.transform("parts", complete).alias("parts"))
+
+    attached = F.filter("parts", lambda part: visitor.visit(part)["kind"].isNotNull())
+    totals = keyed.groupBy("key").agg(F.sum(F.array_size(attached)).alias("attached"))
+    conversation = Window.partitionBy("key.conv_id")
+    by_segment = conversation.orderBy(F.asc_nulls_last("key.segment"))
+    earlier = by_segment.rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(
+        "key",
+        F.zeroifnull(F.sum("attached").over(earlier)).alias("attached_before"),
+        (F.count("*").over(conversation) == 1).alias("is_whole"),
+    )
+    return keyed.join(carried, "key")
+
+
+def _pieces(turns: DataFrame, visitor: PartVisitor) -> DataFrame:
+    """One row per part: its `piece` of the text, marks included, and the span of its content."""
+    segment = Window.partitionBy(*_SEGMENT)
+    by_turn = segment.orderBy("turn", "role", "parts")
     parts = (
-        turns.select("conv_id", "turn", "role", F.transform("parts", complete).alias("parts"))
-        .withColumns({"turn_number": F.row_number().over(by_turn), "count": F.size("parts")})
+        turns.withColumns({"turn_number": F.row_number().over(by_turn), "count": F.size("parts")})
         .select("*", F.posexplode_outer("parts").alias("place", "part"))
         .withColumns({"visited": visitor.visit(F.col("part")), "place": F.zeroifnull("place")})
-        .select("conv_id", "turn", "role", "turn_number", "count", "place", "part.uri", "visited.*")
+        .select("*", "part.uri", "visited.*")
     )
 
-    so_far = conversation.orderBy("turn_number", "place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = segment.orderBy("turn_number", "place").rowsBetween(Window.unboundedPreceding, 0)
     header = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(CONTENT_START))
-    placeholder = F.format_string("<|%s_%d|>", "kind", F.count("kind").over(so_far))
+    number = F.col("attached_before") + F.count("kind").over(so_far)
     marked = parts.withColumns(
         {
             "opening": F.when(F.col("place") == 0, header).otherwise(""),
-            "content": F.coalesce("text", placeholder),
+            "content": F.coalesce("text", F.format_string("<|%s_%d|>", "kind", number)),
             "closing": F.when(F.col("place") + 1 < F.col("count"), "").otherwise(TURN_END),
         }
     )
     opening, content, closing = map(F.octet_length, ("opening", "content", "closing"))
     return marked.select(
-        *("conv_id", "turn", "role", "place", "kind", "uri", "n_tokens"),
+        *(*_SEGMENT, "turn", "role", "place", "kind", "uri", "n_tokens"),
         F.concat("opening", "content", "closing").alias("piece"),
         (F.sum(opening + content + closing).over(so_far) - content - closing).alias("start"),
         content.alias("length"),
     )
 
 
+def _stitched(segments: DataFrame) -> DataFrame:
+    """Lay the finished segments of each conversation end to end, and move their spans along."""
+    so_far = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("segment"))
+    size, shift = F.octet_length("formatted"), F.col("shift")
+
+    def in_order(value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(shift, value.alias("value"))))["value"]
+
+    def moved(spans: str) -> Column:
+        shifted = F.transform(spans, lambda span: span.withField("start", span["start"] + shift))
+        return F.flatten(in_order(shifted)).alias(spans)
+
+    placed = segments.withColumn("shift", F.sum(size).over(so_far) - size)
+    return placed.groupBy("conv_id").agg(
+        F.array_join(in_order(F.col("formatted")), "").alias("formatted"),
+        moved("loss_spans"),
+        moved("attachments"),
+        F.sum("attachment_tokens").alias("attachment_tokens"),
+    )
+
+
 def read_turns(formatted: Column) -> Column:
     """The array of `(role, text)` that a formatted conversation spells, placeholders included."""
 

@@ -1,14 +1,16 @@
 """Formatting conversations. All turns and attachments here are made up for the test."""
 
 import re
+from collections import Counter
 from hashlib import sha256
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from metaferry.llm import chat
 from metaferry.sources.local import local_rows
-from tests.support import assert_rows, plan_text
+from tests.support import assert_rows, executed_plan, plan_text, rows
 
 TURNS = "conv_id long, turn long, role string, text string"
 TYPED_TURNS = """
@@ -87,6 +89,34 @@ def test_nulls_ties_repeats_long_conversations_and_clashing_columns(spark):
         for key, own in conversations.items()
     ]
     assert_rows(found.select(found.columns[:5]), expected)
-    plan = plan_text(found)
-    assert len(re.findall(r"\) Exchange", plan)) == 1 and not re.search("Python|Arrow|Pandas", plan)
+    assert not re.search("Python|Arrow|Pandas", plan_text(found))
     assert chat.format_conversations(typed.limit(0)).isEmpty()
+
+
+def test_the_turns_are_shuffled_once(spark, as_on_a_cluster):
+    turns = local_rows(spark, [(n % 2, n * (n % 2), "user", "hi") for n in range(3000)], TURNS)
+    plan = executed_plan(chat.format_conversations(chat.with_text_parts(turns)))
+    shuffles = re.findall(r"\bExchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    inputs = [re.search(rf"\({number}\) Exchange\n(.*)", plan)[1] for number in shuffles]
+    assert sum("role#" in columns for columns in inputs) == 1
+
+
+def test_a_hot_conversation_is_formatted_by_many_tasks(spark, as_on_a_cluster):
+    turns = [(0, n, "user", f"turn {n}") for n in range(4000)] + [(1, 0, "user", "alone")]
+    typed = chat.with_text_parts(local_rows(spark, turns, TURNS))
+    segments = chat.format_segments(typed, segment_turns=50)
+    *hot, lone = sorted(segments.withColumn("task", F.spark_partition_id()).collect())
+    whole = "".join(f"<s>user<|content|>turn {n}</s>\n" for n in range(4000))
+    assert "".join(row.formatted for row in hot) == whole
+    assert lone.is_whole and not any(row.is_whole for row in hot)
+    assert len(hot) == 80 and max(Counter(row.task for row in hot).values()) <= 20
+
+
+@pytest.mark.parametrize("segment_turns", [1, 5])
+def test_stitched_segments_equal_one_that_was_never_cut(spark, segment_turns):
+    parts = [{"text": "né <s>"}, {"type": "image", "uri": "a.png"}, {"text": ""}, {"type": "audio"}]
+    roles = ("user", "assistant")
+    turns = [(key, n, roles[n % 2], parts[: n % 5]) for key in (None, 1) for n in range(24)]
+    typed = local_rows(spark, turns, TYPED_TURNS)
+    stitched = chat.format_conversations(typed, segment_turns=segment_turns)
+    assert_rows(stitched, rows(chat.format_conversations(typed)))
