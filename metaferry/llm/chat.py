@@ -131,7 +131,7 @@ def format_conversations(
     Turns go by the number `turn`, null last, and ties by role and then content. Repeated rows are
     repeated turns. A null role, text, part or list of parts is empty, and null ids form one
     conversation. Other columns are ignored, and no rows give no rows. Nothing is cut, so the
-    finished text has to fit into one row; `format_segments` gives it in rows of bounded size.
+    finished text has to fit into one row; `format_segments` gives it in several.
     """
     segments = format_segments(turns, visitor, segment_turns=segment_turns)
     stitched = _stitched(segments.where(~F.col("is_whole")))
@@ -143,9 +143,10 @@ def format_segments(
 ) -> DataFrame:
     """Like `format_conversations`, with one row for each run of `segment_turns` turn numbers.
 
-    No task sees more of a conversation than that, so it may be of any length. In the order of
-    `segment`, null last, the texts add up to the whole one. Placeholders are numbered through the
-    conversation, spans count from the start of their segment, and `is_whole` marks a lone segment.
+    Segments are formatted apart, so a conversation may be of any length. Turns with the same
+    number, or with none, always share one. In the order of `segment`, null last, the texts add up
+    to the whole. Placeholders are numbered through the conversation, spans count from the start of
+    their segment, and `is_whole` marks a lone segment.
     """
     if segment_turns < 1:
         raise ValueError("A segment must hold at least one turn.")
