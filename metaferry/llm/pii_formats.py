@@ -6,12 +6,17 @@ number gives the same ones however it is written.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unbroken runs of digits or letters, each as its first and its last one, in ascending order.
+_ASCII = ("09", "AZ", "az")
+_ACCENTED_LATIN = ("ÀÖ", "ØÞ", "ßö", "øÿ", "Āſ")
+_GREEK, _CYRILLIC = ("ΑΡ", "ΣΩ", "άώ"), ("ЀЯ", "аџ")
+
 
 class Format(NamedTuple):
     kind: str
@@ -45,27 +50,30 @@ def _by_character(
     parts: str,
     is_valid: Callable[[Column], Column] = _always,
     mend: Callable[[Column], Column] = lambda value: value,
+    alphabets: Sequence[str] = _ASCII,
 ) -> Format:
     """A format in which the second of the three groups of `parts` changes character by character.
 
-    Digits stay digits, and ASCII letters keep their case. `mend` sets the check digits afterwards.
+    Each character stays within its own of the `alphabets`. `mend` sets the check digits afterwards.
     """
-    changing = "[0-9A-Za-z]"
+    changing = f"[{''.join(map('-'.join, alphabets))}]"
 
-    def first_code(old: Column) -> Column:
-        return F.when(old <= "9", ord("0")).when(old <= "Z", ord("A")).otherwise(ord("a"))
+    def code_of_end(old: Column, end: int) -> Column:
+        return F.coalesce(*[F.when(old <= ends[1], ord(ends[end])) for ends in alphabets])
 
     def as_symbol(old: Column) -> Column:
-        return _symbol(F.ascii(old) - first_code(old), F.when(old <= "9", 10).otherwise(26))
+        first, last = code_of_end(old, 0), code_of_end(old, 1)
+        return _symbol(F.ascii(old) - first, last - first + 1)
+
+    def as_character(old: Column, new: Column) -> Column:
+        return F.format_string("%c", (code_of_end(old, 0) + new).cast("int"))
 
     def take_apart(value: Column) -> Column:
         return F.transform(_matches(F.regexp_extract(value, parts, 2), changing), as_symbol)
 
     def put_together(value: Column, symbols: Column) -> Column:
         head, body, tail = (F.regexp_extract(value, parts, group) for group in (1, 2, 3))
-        characters = F.zip_with(
-            _matches(body, changing), symbols, lambda old, new: F.char(first_code(old) + new)
-        )
+        characters = F.zip_with(_matches(body, changing), symbols, as_character)
         return mend(F.concat(head, replace_matches(body, changing, characters), tail))
 
     return Format(kind, pattern, is_valid, take_apart, put_together)
@@ -137,6 +145,7 @@ _MONTHS = "January|February|March|April|May|June|July|August|September|October|N
 _DATE_FIELDS = {
     "yyyy": r"(?:19|20)\d\d",
     "MMMM": f"(?:{_MONTHS})",
+    "MMM": f"(?:{'|'.join(month[:3] for month in _MONTHS.split('|'))})",
     "MM": "(?:0[1-9]|1[0-2])",
     "M": "(?:0?[1-9]|1[0-2])",
     "dd": r"[0-3]\d",
@@ -145,7 +154,7 @@ _DATE_FIELDS = {
 }
 _DATE_LAYOUTS = [
     *("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "d.M.yyyy", "MM/dd/yyyy", "M/d/yyyy", "d/M/yyyy"),
-    *("MMMM d, yyyy", "d MMMM yyyy"),
+    *("MMMM d, yyyy", "d MMMM yyyy", "MMM d, yyyy", "d MMM yyyy"),
 ]
 
 
@@ -168,9 +177,44 @@ def _date(layout: str) -> Format:
     return Format("date", pattern, is_valid, take_apart, put_together)
 
 
-_CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
-_IBAN = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)"
-_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+# The countries of the IBAN registry, by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Only its country's length tells where an IBAN in groups ends and the next word begins."""
+    known = [
+        rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{(length - 5) // 4}}}"
+        rf" [A-Z\d]{{{(length - 1) % 4 + 1}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ]
+    any_other = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join([*known, any_other])})"
+
+
+# A year in front of four groups of digits is not the first group of a card number.
+_CARD_IN_FOURS = r"(?!(?:19|20)\d\d(?:[ -]\d{4}){4})\d{4}(?:[ -]\d{4}){3}"
+_CARD = "|".join([r"\d{13,19}", _CARD_IN_FOURS, r"\d{4}[ -]\d{6}[ -]\d{4,5}"])
+_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]?|\d{3}[.-]\d{3}[.-])\d{4}"
 _INTERNATIONAL_PHONE = r"\+[1-9](?:\)?[ .-]?\(?\d){7,14}"
 _COUNTRY_CODE = r"\+?1(?=(?:\D*\d){10})|\+\d{1,3}(?=\D)|\+\d|"
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
@@ -181,7 +225,7 @@ def number_formats() -> list[Format]:
     phone = f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}"
     return [
         _with_check_digits("card_number", _CARD, "(.)(.*)(.)", _with_luhn_digit),
-        _with_check_digits("iban", _IBAN, "(....)(.*)()", _with_mod_97_digits),
+        _with_check_digits("iban", _iban_pattern(), "(....)(.*)()", _with_mod_97_digits),
         _by_character("phone_number", phone, f"({_COUNTRY_CODE})(.*)()"),
         _social_security_number(),
         _ip_address(),
@@ -192,4 +236,5 @@ def number_formats() -> list[Format]:
 def email_format() -> Format:
     """The name before the @ changes. The pattern never backtracks, however long a word is."""
     pattern = rf"(?<!{_MAILBOX}){_MAILBOX}++@[\p{{L}}\d-]++(?:\.[\p{{L}}\d-]++)++"
-    return _by_character("email_address", pattern, "()(.*)(@.*)")
+    alphabets = _ASCII + _ACCENTED_LATIN + _GREEK + _CYRILLIC
+    return _by_character("email_address", pattern, "()(.*)(@.*)", alphabets=alphabets)

@@ -20,6 +20,9 @@ VALUES = {
     "3782-822463-10005": ("card_number", r"3\d{3}-\d{6}-\d{5}"),
     "GB82 WEST 1234 5698 7654 32": ("iban", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d"),
     "DE89370400440532013000": ("iban", r"DE\d{20}"),
+    "NO93 8601 1117 947": ("iban", r"NO\d\d( \d{4}){2} \d{3}"),
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": ("iban", r"MT\d\d( \w{4}){6} \d\d[A-Z]"),
+    "(212)5550100": ("phone_number", r"\(\d{3}\)\d{7}"),
     "+1 (212) 555-0100": ("phone_number", r"\+1 \(\d{3}\) \d{3}-\d{4}"),
     "212.555.0100": ("phone_number", r"\d{3}\.\d{3}\.\d{4}"),
     "+44 20 7946 0958": ("phone_number", r"\+44 \d\d \d{4} \d{4}"),
@@ -29,6 +32,9 @@ VALUES = {
     "03.10.1990": ("date", r"\d\d\.\d\d\.\d{4}"),
     "12/31/1999": ("date", r"\d\d/\d\d/\d{4}"),
     "March 5, 2021": ("date", r"[A-Z][a-z]+ \d\d?, \d{4}"),
+    "Mar 6, 2021": ("date", r"[A-Z][a-z]{2} \d\d?, \d{4}"),
+    "éèê@example.org": ("email_address", r"[ß-ö]{3}@example\.org"),
+    "Иван@example.org": ("email_address", r"[Ѐ-Я][а-џ]{3}@example\.org"),
     "Jo.Doe+7@example.org": ("email_address", r"[A-Z][a-z]\.[A-Z][a-z]{2}\+\d@example\.org"),
 }
 LEFT_ALONE = [
@@ -62,6 +68,14 @@ def test_values_change_within_their_format_and_stay_linked(spark):
     assert not {row.text for row in rewritten(spark, [*VALUES], "another")} & {*new.values()}
 
 
+def test_a_value_is_told_apart_from_the_numbers_and_words_beside_it(spark):
+    card, iban = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    settings = ["{0}", "{1}", "12/2027 {0}", "{0} 2027", "{0} {0}", "{1} 12 EUR", "{1} BANK"]
+    found = [row.text for row in rewritten(spark, [one.format(card, iban) for one in settings])]
+    assert not {card, iban} & {*found}
+    assert found == [one.format(*found[:2]) for one in settings]
+
+
 def test_invalid_values_odd_texts_and_other_columns_stay(spark):
     docs = documents(spark, LEFT_ALONE * 2).withColumns({"pseudonyms": F.lit(1), "kind": F.lit(2)})
     expected = [(n, text, (), 2) for n, text in enumerate(LEFT_ALONE * 2)]
