@@ -14,6 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from metaferry.llm.pairs import Pairs
+
 _MIN_BITS = 256
 
 
@@ -51,9 +53,7 @@ class Quantizer:
         """Unbiased estimates of the cosines between the two sets of vectors."""
         return self._decode(left, 0) @ self._decode(right, 1).T
 
-    def may_reach(
-        self, left: Codes, right: Codes, cosine: float, deviations: float
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def may_reach(self, left: Codes, right: Codes, cosine: float, deviations: float) -> Pairs:
         """The pairs of rows whose estimate is at most so many `deviations` below `cosine`."""
         bits = 4 * left.signs.shape[1]
         left_noise = (left.factors[:, 0] ** -2 - 1) / (bits - 1)
@@ -63,11 +63,11 @@ class Quantizer:
             variance = (1 - cosine**2) * (one + other) + left.dims * one * other
             return cosine - deviations * np.sqrt(variance)
 
-        estimates = self.estimate(left, right).ravel()
-        near = np.flatnonzero(estimates >= lowest_estimate(left_noise.max(), right_noise.max()))
-        rows, columns = np.divmod(near, len(right_noise))
-        is_in_doubt = estimates[near] >= lowest_estimate(left_noise[rows], right_noise[columns])
-        return rows[is_in_doubt], columns[is_in_doubt]
+        estimates = self.estimate(left, right)
+        is_near = estimates >= lowest_estimate(left_noise.max(), right_noise.max())
+        rows, columns, _ = near = Pairs.among(*map(np.arange, estimates.shape), is_near)
+        lowest = lowest_estimate(left_noise[rows, None], right_noise[columns])
+        return near.where(estimates[rows].take(columns, axis=1) >= lowest)
 
     def cells(self, codes: Codes, bands: int, bits: int) -> np.ndarray:
         """Per vector and band, the number that the band's own choice of `bits` signs spells."""

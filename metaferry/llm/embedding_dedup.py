@@ -5,6 +5,7 @@ cells, such that two near duplicates all but surely share one. Within a cell, es
 confidence bounds pick the pairs that need an exact cosine. Only codes travel for this; a vector is
 fetched only if it is in such a pair. A crowded cell is cut into tiles of bounded size, a pair
 counts only in the first band that it shares, and a tile returns rows per vector, never its pairs.
+The close copies in such a cell form a clique, whose members need no tile with each other.
 """
 
 import math
@@ -14,12 +15,15 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaferry.llm.arrays import binary_rows, from_binary, list_array, spanning_stars
 from metaferry.llm.binary_codes import Codes, Quantizer, rescaled
+from metaferry.llm.cliques import find_cliques
 from metaferry.llm.frames import bucket_of, settle
+from metaferry.llm.pairs import Pairs
 from metaferry.llm.vectors import as_matrix, usable_vectors
 from metaferry.operators.graph import connected_components
 from metaferry.operators.joins import lookup
@@ -61,10 +65,11 @@ def embedding_components(
     with_codes = f"{distinct.schema.toDDL()}, signs binary, factors binary, cells array<long>"
     coded = settle(distinct.mapInArrow(screen.add_codes, with_codes))
 
-    seats = _seats(coded, 2 * cell_rows)
+    coded, seats = _seated(coded, 2 * cell_rows, cosine)
     suspects = _per_tile(seats, screen.suspects, seats.select(*_SEAT).schema.toDDL())
     fetched = lookup(suspects, coded.drop("dims", "cells"), ["id", "key"])
-    tallies = settle(_per_tile(fetched, screen.verify, "id long, root long, links long"))
+    verified = _per_tile(fetched, screen.verify, "id long, root long, links long")
+    tallies = settle(verified.union(_links_in_cliques(coded)))
 
     classes = connected_components(tallies.select("id", "root").toDF("src", "dst"))
     totals = (
@@ -93,17 +98,55 @@ def _per_tile(seats: DataFrame, work: Callable[[pa.Table], pa.Table], columns: s
     return spread.groupBy(*_TILE).applyInArrow(lambda tile: work(tile), columns)
 
 
-def _seats(coded: DataFrame, slice_rows: int) -> DataFrame:
-    """Seat each code in its cells. A crowded cell has slices, and a tile for each two of them."""
-    cells = F.posexplode("cells").alias("band", "cell")
-    entries = coded.select("dims", cells, "id", "key", "signs", "factors")
-    crowded = entries.groupBy(*_CELL).count().where(F.col("count") > slice_rows)
-    slices = F.coalesce(F.ceil(F.col("count") / slice_rows), F.lit(1))
-    paired = lookup(entries, crowded, _CELL, "left").withColumns(
-        {"slice": bucket_of(slices, "key"), "other": F.explode(F.sequence(F.lit(0), slices - 1))}
+def _seated(coded: DataFrame, slice_rows: int, cosine: float) -> tuple[DataFrame, DataFrame]:
+    """The codes with their `clique`, if any, and their seats. Only crowded cells yield cliques."""
+    crowded = settle(_entries(coded).groupBy(*_CELL).count().where(F.col("count") > slice_rows))
+    if crowded.isEmpty():
+        coded = coded.withColumn("clique", F.lit(None).cast("long"))
+        one_tile = dict.fromkeys(["slice", "low", "high"], F.lit(0))
+        seats = _entries(coded).withColumns(one_tile)
+    else:
+        crowds = lookup(_entries(coded).select(*_CELL, "key"), crowded, _CELL, "left_semi")
+        leaders = crowds.groupBy(*_CELL).agg(F.min("key").alias("leader"))
+        offers = lookup(crowds, leaders, _CELL).select("key", "leader")
+        cliques = find_cliques(coded.select("key", "vector"), offers, cosine)
+        coded = lookup(coded, cliques, ["key"], "left")
+        seats = _in_tiles(_entries(coded), slice_rows)
+    return coded, seats.select(*_SEAT, "clique", "signs", "factors")
+
+
+def _entries(coded: DataFrame) -> DataFrame:
+    return coded.select("*", F.posexplode("cells").alias("band", "cell"))
+
+
+def _in_tiles(entries: DataFrame, slice_rows: int) -> DataFrame:
+    """Cut each crowded cell into slices, and give each two of them a tile.
+
+    The cell's largest clique fills the last slices, which meet only those of the other vectors.
+    """
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
+    tallies = entries.groupBy(*_CELL, "clique").count()
+    cells = tallies.groupBy(*_CELL).agg(F.sum("count").alias("count"), largest.alias("largest"))
+    sized = lookup(entries, cells.where(F.col("count") > slice_rows), _CELL, "left")
+
+    members = F.zeroifnull("largest.count")
+    inner = F.ceil(members / slice_rows)
+    outer = F.coalesce(F.ceil((F.col("count") - members) / slice_rows), F.lit(1))
+    is_member = F.col("clique") == F.col("largest.clique")
+    own = F.when(is_member, outer + bucket_of(inner, "key")).otherwise(bucket_of(outer, "key"))
+    met = F.when(is_member, outer).otherwise(outer + inner)
+    paired = sized.where(met > 0).withColumns(
+        {"slice": own, "other": F.explode(F.sequence(F.lit(0), met - 1))}
     )
     tile = {"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}
-    return paired.withColumns(tile).select(*_SEAT, "signs", "factors")
+    return paired.withColumns(tile)
+
+
+def _links_in_cliques(coded: DataFrame) -> DataFrame:
+    """`(id, root, links)`: each member links with the rows of all other members."""
+    members = coded.where(F.col("clique").isNotNull()).select("clique", "id", "copies")
+    sums = members.groupBy("clique").agg(F.min("id").alias("root"), F.sum("copies").alias("rows"))
+    return lookup(members, sums, ["clique"]).select("id", "root", F.col("rows") - F.col("copies"))
 
 
 @dataclass(frozen=True)
@@ -136,45 +179,40 @@ class _Screen:
 
     def suspects(self, tile: pa.Table) -> pa.Table:
         """The seats of the vectors that are in a pair which the bounds cannot rule out."""
-        in_doubt = np.bincount(np.concatenate(self._pairs_in_doubt(tile)), minlength=tile.num_rows)
-        return tile.select(_SEAT).filter(in_doubt > 0)
+        pairs = self._pairs_in_doubt(tile)
+        return tile.select(_SEAT).take(np.union1d(pairs.left, pairs.right))
 
     def verify(self, tile: pa.Table) -> pa.Table:
         """Per vector, how many rows it links with here and the smallest id that it reaches here."""
-        left, right = self._pairs_in_doubt(tile)
-        is_link = _cosines(as_matrix(tile["vector"]), left, right) >= self.cosine
-        left, right = left[is_link], right[is_link]
-        ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-        links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(ids))
+        pairs, vectors = self._pairs_in_doubt(tile), rescaled(as_matrix(tile["vector"]))
+        norms = np.linalg.norm(vectors, axis=1)
+        cosines = pairs.products(vectors)
+        cosines /= np.outer(norms[pairs.left], norms[pairs.right])
+        linked = pairs.where(cosines >= self.cosine)
+
+        ids, (left, right) = tile["id"].to_numpy(), linked.spanning()
         leaves, roots = spanning_stars(ids[left], ids[right])
-        links = np.append(links, np.zeros(len(leaves))).astype(np.int64)
+        links = np.pad(linked.partner_totals(tile["copies"].to_numpy()), (0, len(leaves)))
         return pa.table({"id": np.r_[ids, leaves], "root": np.r_[ids, roots], "links": links})
 
-    def _pairs_in_doubt(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def _pairs_in_doubt(self, tile: pa.Table) -> Pairs:
+        """Those that neither a clique nor an earlier band accounts for."""
         dims, band, _, low, high = (tile[name][0].as_py() for name in _TILE)
         signs = from_binary(tile["signs"])[0].reshape(tile.num_rows, -1)
         codes = Codes(signs, from_binary(tile["factors"], np.float32)[0].reshape(-1, 2), dims)
         left, right = (np.flatnonzero(tile["slice"].to_numpy() == side) for side in (low, high))
         if not len(left) or not len(right):
-            return left[:0], right[:0]
-        rows, columns = self.quantizer.may_reach(
+            return Pairs(left[:0], right[:0], np.zeros((0, 0), bool))
+        rows, columns, mask = self.quantizer.may_reach(
             codes.take(left), codes.take(right), self.cosine, self.deviations
         )
-        left, right = left[rows], right[columns]
+        pairs = Pairs(left[rows], right[columns], mask)
         if low == high:
             ids = tile["id"].to_numpy()
-            left, right = left[in_order := ids[left] < ids[right]], right[in_order]
-        if len(left):
+            pairs = pairs.where(ids[pairs.left, None] < ids[pairs.right])
+        alone = pa.array(np.arange(tile.num_rows))
+        pairs = pairs.differing_in(pc.coalesce(tile["clique"], alone).to_numpy())
+        if pairs.mask.size:
             for cells in self.quantizer.cells(codes, self.bands, self.bits).T[:band]:
-                left, right = left[apart := cells[left] != cells[right]], right[apart]
-        return left, right
-
-
-def _cosines(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    vectors = rescaled(vectors)
-    norms, products = np.linalg.norm(vectors, axis=1), np.empty(len(left))
-    step = (1 << 16) // vectors.shape[1] + 1
-    for start in range(0, len(left), step):
-        some = slice(start, start + step)
-        products[some] = np.einsum("ij,ij->i", vectors[left[some]], vectors[right[some]])
-    return products / (norms[left] * norms[right])
+                pairs = pairs.differing_in(cells)
+        return pairs

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metaferry.llm import jobs
+from metaferry.llm import embedding_dedup, jobs
 from metaferry.llm.binary_codes import Quantizer
 from metaferry.llm.collision_index import CollisionIndex, Hashing
 from metaferry.llm.embedding_dedup import embedding_components
@@ -33,6 +33,13 @@ def turned(chance: np.random.Generator, vectors: np.ndarray, cosines: np.ndarray
     return cosines[:, None] * units + np.sqrt(1 - cosines**2)[:, None] * aside
 
 
+def classes_by_brute_force(vectors: np.ndarray) -> list[tuple]:
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    roots = components(range(len(units)), np.argwhere(np.triu(linked)).tolist())
+    return [(n, linked[n].sum() - 1, root, n == root) for n, root in roots.items()]
+
+
 def test_neighbours_over_several_shards_and_blocks(spark, as_on_a_cluster):
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(1500, 32)) * chance.choice([0.01, 1, 100], (1500, 1))
@@ -80,7 +87,7 @@ def test_estimates_are_unbiased_and_their_bounds_tell_pairs_apart(cosine):
     partners = turned(chance, vectors, np.full(2000, cosine))
     codes = quantizer.encode(vectors), quantizer.encode(partners)
     assert quantizer.estimate(*codes).diagonal().mean() == pytest.approx(cosine, abs=0.005)
-    left, right = quantizer.may_reach(*codes, 0.95, 4.3)
+    left, right = quantizer.may_reach(*codes, 0.95, 4.3).listed()
     assert len(left) == (left == right).sum() == (2000 if cosine else 0)
 
 
@@ -92,11 +99,34 @@ def test_duplicate_classes_equal_those_of_brute_force(spark, as_on_a_cluster):
     vectors = np.vstack([loners, 7 * borderline, crowd, crowd[[0] * 100], loners[200:210]])
     vectors = chance.permutation(vectors)
 
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = units @ units.T >= 0.95
-    roots = components(range(len(units)), np.argwhere(np.triu(linked)).tolist())
-    expected = [(n, linked[n].sum() - 1, root, n == root) for n, root in roots.items()]
-    assert_rows(embedding_components(embeddings(spark, vectors.tolist()), cell_rows=50), expected)
+    found = embedding_components(embeddings(spark, vectors.tolist()), cell_rows=50)
+    assert_rows(found, classes_by_brute_force(vectors))
+
+
+def test_cliques_that_touch_each_other_and_a_fringe_lose_no_link(spark, as_on_a_cluster):
+    chance = np.random.default_rng(2)
+    loners = chance.normal(size=(200, 48))
+    beside = turned(chance, loners[:1], np.array([0.955]))
+    one, other = (turned(chance, at[[0] * 250], np.full(250, 0.997)) for at in (loners, beside))
+    fringe = turned(chance, loners[[0] * 80], chance.uniform(0.93, 0.99, 80))
+    vectors = chance.permutation(np.vstack([loners, one, 9 * other, fringe, one[:30]]))
+
+    found = embedding_components(embeddings(spark, vectors.tolist()), cell_rows=50)
+    assert_rows(found, classes_by_brute_force(vectors))
+
+
+def test_a_crowd_of_close_copies_is_counted_without_any_tile(spark, monkeypatch):
+    per_tile, seat_counts = embedding_dedup._per_tile, []
+
+    def counted(seats, *work):
+        seat_counts.append(seats.count())
+        return per_tile(seats, *work)
+
+    monkeypatch.setattr(embedding_dedup, "_per_tile", counted)
+    crowd = turned(np.random.default_rng(3), np.ones((2000, 16)), np.full(2000, 1 - 1e-12))
+    found = embedding_components(embeddings(spark, (crowd * 1e200).tolist()), cell_rows=50)
+    assert_rows(found, [(n, 1999, 0, n == 0) for n in range(2000)])
+    assert seat_counts == [0, 0]
 
 
 def test_duplicates_among_odd_and_repeated_rows(spark):
