@@ -21,20 +21,20 @@ _MARGIN = 1e-9
 
 
 def find_cliques(vectors: DataFrame, offers: DataFrame, cosine: float) -> DataFrame:
-    """`(key, clique)` for some `(key, vector)`, such that any two in a clique reach `cosine`.
+    """`(key, clique)` for some `(key, name, vector)`. Any two in a clique reach `cosine`.
 
-    `offers` holds `(key, leader)`: for a vector, the keys of a few others that may be near it. It
+    `offers` holds `(key, leader)`: for a vector, the names of a few others that may be near it. It
     follows the smallest that it links with, and the mean of a leader's followers is their centre.
     Poor offers make the cliques smaller, but never wrong.
     """
     tried = F.slice(F.sort_array(F.collect_set("leader")), 1, _LEADERS_TRIED).alias("tried")
     offered = lookup(vectors, offers.groupBy("key").agg(tried), ["key"])
-    units = settle(offered.select("key", "tried", _unit(F.col("vector")).alias("unit")))
+    units = settle(offered.select("key", "name", "tried", _unit(F.col("vector")).alias("unit")))
 
-    leaders = units.select(F.col("key").alias("leader"), F.col("unit").alias("lead"))
+    leaders = units.select(F.col("name").alias("leader"), F.col("unit").alias("lead"))
     trials = lookup(units.withColumn("leader", F.explode("tried")), leaders, ["leader"])
     choices = trials.where(_dot("unit", "lead") >= cosine).groupBy("key")
-    chosen = choices.agg(F.xxhash64(F.min("leader")).alias("clique"))
+    chosen = choices.agg(F.min("leader").alias("clique"))
     followers = lookup(units.select("key", "unit"), settle(chosen), ["key"])
 
     # Stored, since sums in another order would give a task that is run again another centre.

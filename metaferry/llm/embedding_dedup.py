@@ -100,16 +100,16 @@ def _per_tile(seats: DataFrame, work: Callable[[pa.Table], pa.Table], columns: s
 
 def _seated(coded: DataFrame, slice_rows: int, cosine: float) -> tuple[DataFrame, DataFrame]:
     """The codes with their `clique`, if any, and their seats. Only crowded cells yield cliques."""
-    crowded = settle(_entries(coded).groupBy(*_CELL).count().where(F.col("count") > slice_rows))
+    facts = F.count("*").alias("count"), F.min("key.one").alias("leader")
+    crowded = settle(_entries(coded).groupBy(*_CELL).agg(*facts).where(F.col("count") > slice_rows))
     if crowded.isEmpty():
         coded = coded.withColumn("clique", F.lit(None).cast("long"))
         one_tile = dict.fromkeys(["slice", "low", "high"], F.lit(0))
         seats = _entries(coded).withColumns(one_tile)
     else:
-        crowds = lookup(_entries(coded).select(*_CELL, "key"), crowded, _CELL, "left_semi")
-        leaders = crowds.groupBy(*_CELL).agg(F.min("key").alias("leader"))
-        offers = lookup(crowds, leaders, _CELL).select("key", "leader")
-        cliques = find_cliques(coded.select("key", "vector"), offers, cosine)
+        offers = lookup(_entries(coded), crowded, _CELL).select("key", "leader")
+        named = coded.select("key", F.col("key.one").alias("name"), "vector")
+        cliques = find_cliques(named, offers, cosine)
         coded = lookup(coded, cliques, ["key"], "left")
         seats = _in_tiles(_entries(coded), slice_rows)
     return coded, seats.select(*_SEAT, "clique", "signs", "factors")
@@ -127,7 +127,7 @@ def _in_tiles(entries: DataFrame, slice_rows: int) -> DataFrame:
     largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("count", "clique")))
     tallies = entries.groupBy(*_CELL, "clique").count()
     cells = tallies.groupBy(*_CELL).agg(F.sum("count").alias("count"), largest.alias("largest"))
-    sized = lookup(entries, cells.where(F.col("count") > slice_rows), _CELL, "left")
+    sized = lookup(entries, settle(cells.where(F.col("count") > slice_rows)), _CELL, "left")
 
     members = F.zeroifnull("largest.count")
     inner = F.ceil(members / slice_rows)
