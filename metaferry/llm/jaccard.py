@@ -10,9 +10,10 @@ ties a family together in linear work. Then all group pairs follow, but for thos
 known to be connected already. The classes are those that verifying every pair would give.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from metaferry.operators.joins import fan_out_join, lookup
 # A large group is verified in parts of about this many members, or fewer if their sets are large.
 _PART_MEMBERS, _PART_SHINGLES = 64, 1 << 16
 
+_LINK = "src long, dst long"
+
 
 def jaccard_components(
     docs: DataFrame,
@@ -47,13 +50,7 @@ def jaccard_components(
     with the same id stay, and count as one document that has the links of all. Rows with a null id
     are left out, other columns are ignored, and no rows give no rows.
     """
-    threshold = Fraction(similarity).limit_denominator(10_000)
-    if not 0 < threshold <= 1 or words < 1:
-        raise ValueError("The similarity must be above 0 and at most 1, and words at least 1.")
-    texts = docs.select(F.col(id_col).cast("long"), valid_text(text_col)).toDF("id", "text")
-    sets = settle(prefixed_sets(texts.dropna(subset="id"), words, threshold))
-
-    join = _GroupedJoin(sets.where(F.col("set_key").isNotNull()), threshold)
+    sets, join = _prepared(docs, words, similarity, id_col, text_col)
     families = connected_components(join.links_to_leaders())
     links = join.links_between(families).union(families).union(join.links_to_equals())
     classes = connected_components(links).toDF("id", "component")
@@ -71,6 +68,66 @@ def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **settings)
     return docs.join(dropped, docs[id_col] == dropped[id_col], "left_anti")
 
 
+class SimilarPairs(NamedTuple):
+    """All links of a corpus, without expanding copies into pairs.
+
+    `members` has `(doc_id, n_shingles, representative_id)` for every row, where the smallest id
+    represents all documents with the same set. `pairs` has `(left_id, right_id, similarity)` for
+    each two representatives that link, the smaller id first.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """`(doc_id, n_links)`: with how many other rows each row links, its copies included."""
+        with_words = self.members.where("n_shingles > 0")
+        copies = with_words.groupBy(F.col("representative_id").alias("other")).count()
+        ends = self.pairs.select("left_id", "right_id")
+        both_ways = ends.union(ends.select("right_id", "left_id")).toDF("own", "other")
+        partners = lookup(both_ways, copies, ["other"]).select("own", "count")
+        totals = partners.union(copies.select("other", F.col("count") - 1)).groupBy("own")
+        per_set = totals.sum("count").toDF("representative_id", "n_links")
+        counted = lookup(self.members, per_set, ["representative_id"], "left")
+        return counted.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
+
+def jaccard_pairs(
+    docs: DataFrame,
+    *,
+    words: int = 5,
+    similarity: float = 0.8,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> SimilarPairs:
+    """The links behind `jaccard_components`, which takes odd texts and null ids in the same way.
+
+    A family of `n` near copies has up to `n` squared of them, so ask for the classes where those
+    will do. Repeated rows are copies of each other, and different texts under one id share links.
+    """
+    sets, join = _prepared(docs, words, similarity, id_col, text_col)
+    members = lookup(sets, join.representatives(), ["set_key"], "left")
+    members = members.select("id", "size", F.coalesce("dst", "id"))
+    ends = F.least("src", "dst").alias("left_id"), F.greatest("src", "dst").alias("right_id")
+    links = join.all_links().where("src != dst").groupBy(*ends)
+    return SimilarPairs(
+        members.toDF("doc_id", "n_shingles", "representative_id"),
+        settle(links.agg(F.max("similarity").alias("similarity"))),
+    )
+
+
+def _prepared(
+    docs: DataFrame, words: int, similarity: float, id_col: str, text_col: str
+) -> tuple[DataFrame, "_GroupedJoin"]:
+    """The stored sets of all documents, and the join over those that may have a partner."""
+    threshold = Fraction(similarity).limit_denominator(10_000)
+    if not 0 < threshold <= 1 or words < 1:
+        raise ValueError("The similarity must be above 0 and at most 1, and words at least 1.")
+    texts = docs.select(F.col(id_col).cast("long"), valid_text(text_col)).toDF("id", "text")
+    sets = settle(prefixed_sets(texts.dropna(subset="id"), words, threshold))
+    return sets, _GroupedJoin(sets.where(F.col("set_key").isNotNull()), threshold)
+
+
 class _GroupedJoin:
     """The passes over the sets that may have a partner. Each returns links as `(src, dst)`."""
 
@@ -79,10 +136,13 @@ class _GroupedJoin:
         facts = ("set_key", "group_key", "size", "private", "commonness")
         self._distinct = settle(sets.groupBy(*facts, "prefix").agg(F.min("id").alias("id")))
 
+    def representatives(self) -> DataFrame:
+        """`(set_key, dst)`: the smallest id with each set."""
+        return self._distinct.select("set_key", F.col("id").alias("dst"))
+
     def links_to_equals(self) -> DataFrame:
-        firsts = self._distinct.select("set_key", F.col("id").alias("dst"))
         copies = self._sets.select("set_key", F.col("id").alias("src"))
-        return lookup(copies, firsts, ["set_key"]).select("src", "dst")
+        return lookup(copies, self.representatives(), ["set_key"]).select("src", "dst")
 
     def links_to_leaders(self) -> DataFrame:
         """Verify the members of each group against the most typical set that they may match."""
@@ -103,10 +163,18 @@ class _GroupedJoin:
         seats = members.where(F.col("set_key") != F.col("leader.set_key")).select(
             F.col("set_key").alias("meeting"), F.posexplode(both).alias("side", "member")
         )
-        return self._verify(seats.select("meeting", "side", "member.*"))
+        return self._verify(seats.select("meeting", "side", "member.*"), _spanning_links, _LINK)
 
     def links_between(self, families: DataFrame) -> DataFrame:
         """Verify all pairs of parts that pass the filters, unless both lie within one family."""
+        return self._verify(self._seats_between(families), _spanning_links, _LINK)
+
+    def all_links(self) -> DataFrame:
+        """Every link between the representatives, with its `similarity`, in either order."""
+        seats = self._seats_between(self._distinct.select("id", "id").limit(0))
+        return self._verify(seats, _verified_links, f"{_LINK}, similarity double")
+
+    def _seats_between(self, families: DataFrame) -> DataFrame:
         members = settle(self._in_parts(families))
         is_pure = F.min("family") == F.max("family")
         parts = members.groupBy("part", "size", "private", "prefix").agg(
@@ -130,7 +198,7 @@ class _GroupedJoin:
             .distinct()
         )
         sides = meetings.select("meeting", F.posexplode("meeting").alias("side", "part"))
-        return self._verify(lookup(sides, members.select("part", "id", "set_key"), ["part"]))
+        return lookup(sides, members.select("part", "id", "set_key"), ["part"])
 
     def _in_parts(self, families: DataFrame) -> DataFrame:
         """Cut each group into parts of bounded size, by family; sets without one share parts."""
@@ -149,17 +217,17 @@ class _GroupedJoin:
         most = F.least("own.rest", "other.rest")
         return _is_enough(most, F.col("own.size") + F.col("other.size"), self._threshold)
 
-    def _verify(self, seats: DataFrame) -> DataFrame:
+    def _verify(self, seats: DataFrame, links_of: Callable, columns: str) -> DataFrame:
         """Compare the members `(id, set_key)` on side 0 of each `meeting` with those on side 1."""
         threshold = self._threshold
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_spanning_links(batch["members"], threshold) for batch in batches)
+            return (links_of(batch["members"], threshold) for batch in batches)
 
         contents = self._sets.select("id", "set_key", "size", "shared")
         members = F.collect_list(F.struct("side", "id", "size", "shared")).alias("members")
         meetings = lookup(seats, contents, ["id", "set_key"]).groupBy("meeting").agg(members)
-        return meetings.select("members").mapInArrow(verify, "src long, dst long")
+        return meetings.select("members").mapInArrow(verify, columns)
 
 
 def _postings(groups: DataFrame, *names: str) -> DataFrame:
@@ -180,10 +248,16 @@ def _is_enough(overlap, size_sum, threshold: Fraction):
 
 def _spanning_links(meetings: pa.ListArray, threshold: Fraction) -> pa.RecordBatch:
     """At most one link per member, which together connect all that the verified pairs connect."""
+    links = _verified_links(meetings, threshold)
+    stars = spanning_stars(links["src"].to_numpy(), links["dst"].to_numpy())
+    return pa.record_batch(list(stars), ["src", "dst"])
+
+
+def _verified_links(meetings: pa.ListArray, threshold: Fraction) -> pa.RecordBatch:
     members = meetings.values
     sides, ids, sizes = (members.field(name).to_numpy() for name in ("side", "id", "size"))
     shingles, offsets = from_binary(members.field("shared"), np.uint64)
-    sources, targets = [ids[:0]], [ids[:0]]
+    found = [(ids[:0], ids[:0], np.zeros(0))]
     for low, high in pairwise(meetings.offsets.to_pylist()):
         left, right = (low + np.flatnonzero(sides[low:high] == side) for side in (0, 1))
         distinct, columns = np.unique(shingles[offsets[low] : offsets[high]], return_inverse=True)
@@ -192,7 +266,6 @@ def _spanning_links(meetings: pa.ListArray, threshold: Fraction) -> pa.RecordBat
         bits = np.packbits(bits, axis=1)
         overlaps = np.bitwise_count(bits[left - low, None] & bits[right - low]).sum(2, np.int64)
         rows, columns = _is_enough(overlaps, sizes[left, None] + sizes[right], threshold).nonzero()
-        sources.append(ids[left[rows]])
-        targets.append(ids[right[columns]])
-    stars = spanning_stars(np.concatenate(sources), np.concatenate(targets))
-    return pa.record_batch(list(stars), ["src", "dst"])
+        left, right, shared = left[rows], right[columns], overlaps[rows, columns]
+        found.append((ids[left], ids[right], shared / (sizes[left] + sizes[right] - shared)))
+    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["src", "dst", "similarity"])

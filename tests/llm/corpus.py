@@ -68,13 +68,17 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
     return {node: root(node) for node in parent}
 
 
-def jaccard_by_brute_force(texts: list[str | None], words: int, percent: int) -> list[tuple]:
+def plain_shingle_sets(texts: list[str | None], words: int) -> list[set[tuple]]:
     def shingles(text: str | None) -> set[tuple]:
         found = re.findall(rb"[^\x20\x09-\x0d]+", (text or "").encode().lower())
         starts = range(max(len(found) - words + 1, bool(found)))
         return {tuple(found[start : start + words]) for start in starts}
 
-    sets = list(map(shingles, texts))
+    return list(map(shingles, texts))
+
+
+def jaccard_by_brute_force(texts: list[str | None], words: int, percent: int) -> list[tuple]:
+    sets = plain_shingle_sets(texts, words)
     links = [
         (a, b)
         for a, b in combinations(range(len(sets)), 2)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from metaferry.llm import jaccard, rarity
 from metaferry.llm.jobs import near_duplicate_classes
 from metaferry.llm.prefixes import prefixed_sets, shingle_sets
 from metaferry.sources.local import local_rows
-from tests.llm.corpus import documents, edited, jaccard_by_brute_force, prose
+from tests.llm.corpus import documents, edited, jaccard_by_brute_force, plain_shingle_sets, prose
 from tests.support import assert_rows, executed_plan, rows
 
 
@@ -41,6 +42,30 @@ def test_classes_equal_those_of_brute_force(spark, as_on_a_cluster, words, perce
     assert_rows(found, jaccard_by_brute_force(texts, words, percent))
 
 
+def test_pairs_and_link_counts_equal_those_of_brute_force(spark, as_on_a_cluster):
+    texts = hard_corpus()
+    sets = plain_shingle_sets(texts, 5)
+    firsts = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    links = [
+        (a, b, shared / union)
+        for a, b in combinations(range(len(sets)), 2)
+        if (shared := len(sets[a] & sets[b]))
+        and 5 * shared >= 4 * (union := len(sets[a]) + len(sets[b]) - shared)
+    ]
+    counts = Counter(end for *ends, _ in links for end in ends)
+
+    found = jaccard.jaccard_pairs(documents(spark, texts).withColumn("similarity", F.lit("clash")))
+    assert_rows(found.members, [(n, len(own), firsts[n]) for n, own in enumerate(sets)])
+    assert_rows(found.pairs, [(a, b, s) for a, b, s in links if (a, b) == (firsts[a], firsts[b])])
+    assert_rows(found.link_counts(), [(n, counts[n]) for n in range(len(sets))])
+
+
+def test_repeated_rows_link_as_copies_and_no_rows_give_no_pairs(spark):
+    docs = local_rows(spark, [(1, "a"), (None, "a"), (2, None)] * 2, "doc_id long, text string")
+    assert_rows(jaccard.jaccard_pairs(docs).link_counts(), [(1, 1), (2, 0)] * 2)
+    assert all(table.isEmpty() for table in jaccard.jaccard_pairs(docs.limit(0)))
+
+
 def test_shingles_are_counted_alike_with_and_without_relays(spark, monkeypatch):
     texts = hard_corpus()
     sets = [own.tolist() for own in shingle_sets(pa.array(texts), 3)]
