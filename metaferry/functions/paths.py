Settle most folders of orphan_files with one lookup

Symptom: orphan_files wrote and read 210 MB of shuffle for 44 MB of input.
Evidence: Every folder was repeated for each level above it, so 328,574 folders became 1,992,686 join rows (83 MB), and the 316,273 matches were then shuffled again only to be dropped.
Fix: Look each folder up once under its table folder, the path before any partition or hidden level, and search all levels only for the folders that this leaves unclaimed.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 389 -> 290 s, shuffle 2.64 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.89 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1180 -> 950 s, shuffle 16.06 -> 8.45 GB, spill 0.19 -> 0.00 GB, read 4.75 -> 5.33 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 908 -> 638 MB; with hot keys, at 1 GB of input CPU 334 -> 341 s, shuffle 2.64 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.89 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -46,6 +46,11 @@ def last_hidden_level(path: Column | str) -> Column:
     return level_count(F.regexp_extract(path, r"(?s)\A.*/[_.]", 0))
 
 
+def table_folder(path: Column | str) -> Column:
+    """The path up to its first hidden or `name=value` level, which is where most locations end."""
+    return F.regexp_replace(path, r"(?s)/(?:[_.]|[^/=]*+=).*", "")
+
+
 def partition_value(escaped: Column) -> Column:
     """The value in a `name=value` folder: each `%XX` is one character, and `+` is itself."""
 

@@ -119,11 +119,16 @@ def partitions(listing: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def unclaimed_folders(listing: DataFrame, files: DataFrame) -> DataFrame:
-    """The totals of the folders that lie in no table's location. Hidden files count too."""
-    roots = distinct_roots(listing.select(table_root().alias(ROOT)))
-    totals = materialize(folder_totals(files))
-    claimed = join_enclosing(totals.select("folder"), "folder", roots)
-    return totals.join(claimed, "folder", "left_anti")
+    """The totals of the folders that lie in no table's location. Hidden files count too.
+
+    Most folders are a table's location or one of its partitions or logs, and a single lookup
+    settles them. Only the others are repeated for every folder above them.
+    """
+    roots = materialize(distinct_roots(listing.select(table_root().alias(ROOT))))
+    totals = folder_totals(files).withColumn(ROOT, paths.table_folder("folder"))
+    unsettled = materialize(lookup(totals, roots, [ROOT], "left_anti").drop(ROOT))
+    claimed = join_enclosing(unsettled.select("folder"), "folder", roots)
+    return unsettled.join(claimed, "folder", "left_anti")
 
 
 def files_changed_since(listing: DataFrame, files: DataFrame, moments: DataFrame) -> DataFrame:
