Shuffle only folders that can be a location in drop_cascade_impact

Symptom: drop_cascade_impact wrote 190 MB and read 194 MB of shuffle for 44 MB of input.
Evidence: Totals went out for every level above every folder, partition and log folders included: 828,978 rows (32 MB), which were summed and shuffled again for a join that only managed locations can match.
Fix: Before the shuffle, here and in join_enclosing, drop levels whose length, first "=" and "/_" fit no location. Only these distinct shapes are broadcast, and path length bounds their number.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 363 -> 394 s, shuffle 2.35 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.77 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 1175 -> 1197 s, shuffle 14.20 -> 9.54 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 4.59 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 805 -> 605 MB; with hot keys, at 1 GB of input CPU 293 -> 429 s, shuffle 2.35 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.77 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -13,6 +13,7 @@ from metaferry.functions.paths import first_levels, level_count
 from metaferry.operators.joins import lookup
 
 ROOT = "root"
+_SHAPE = "_shape"
 
 
 def with_enclosing_roots(rows: DataFrame, path: str, min_levels: Column | int = 1) -> DataFrame:
@@ -29,12 +30,27 @@ def with_enclosing_roots(rows: DataFrame, path: str, min_levels: Column | int =
     )
 
 
+def keep_possible_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Drop most rows whose `root` is none of `roots`, without shuffling them. All matches stay.
+
+    Equal paths have the same shape: their length, the place of their first `=`, and whether a level
+    starts with `_`. That tells most partition, log and top folders from table locations. Only the
+    distinct shapes are broadcast, and their number is bounded by the length of a path, however
+    many roots there are.
+    """
+    root = F.col(ROOT)
+    shape = F.hash(F.octet_length(root), F.instr(root, "="), root.contains("/_")).alias(_SHAPE)
+    shapes = F.broadcast(roots.select(shape).distinct())
+    return rows.select("*", shape).join(shapes, _SHAPE, "left_semi").drop(_SHAPE)
+
+
 def join_enclosing(
     rows: DataFrame, path: str, roots: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """Pair each row with the rows of `roots` whose `root` is the row's `path` or a folder above.
 
     The `within` columns must be equal too. Pass one row per root: tables that share a folder are
-    joined afterwards to its totals, not to everything in it.
+    joined afterwards to its totals, not to everything in it. The roots are read twice.
     """
-    return lookup(with_enclosing_roots(rows, path), roots, [ROOT, *within])
+    candidates = keep_possible_roots(with_enclosing_roots(rows, path), roots)
+    return lookup(candidates, roots, [ROOT, *within])

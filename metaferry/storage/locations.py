@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from metaferry.conventions import TABLE_KEY
 from metaferry.functions import paths
 from metaferry.functions.information import field
-from metaferry.operators.containment import ROOT, join_enclosing, with_enclosing_roots
+from metaferry.operators.containment import (
+    ROOT,
+    join_enclosing,
+    keep_possible_roots,
+    with_enclosing_roots,
+)
 from metaferry.operators.joins import lookup, mark_matches
 from metaferry.operators.keyed import per_table
 from metaferry.sources.workspace import materialize
@@ -111,7 +116,8 @@ def drop_impact(listing: DataFrame, files: DataFrame) -> DataFrame:
     figures = ["deleted_files", "deleted_bytes", "exposed_tables"]
     totals = [F.sum(name).alias(name) for name in figures]
     contents = stored.unionByName(external, allowMissingColumns=True)
-    per_root = with_enclosing_roots(contents, "folder").groupBy(ROOT).agg(*totals)
+    at_risk = keep_possible_roots(with_enclosing_roots(contents, "folder"), doomed)
+    per_root = at_risk.groupBy(ROOT).agg(*totals)
     losses = lookup(_outermost(doomed), per_root, [ROOT]).groupBy("database_name").agg(*totals)
 
     schemas = permanent.groupBy("database_name").agg(

@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from metaferry.operators.containment import join_enclosing
+from metaferry.operators.containment import join_enclosing, keep_possible_roots
 from metaferry.operators.difference import count_differences
 from metaferry.operators.graph import connected_components, dependency_levels, transitive_closure
 from metaferry.operators.joins import fan_out_join, lookup, mark_matches
@@ -149,6 +149,15 @@ def test_a_path_is_enclosed_only_at_whole_levels(spark):
     assert_rows(joined.select("path", "root"), expected)
 
 
+def test_possible_roots_include_every_match_as_often_as_it_came(spark):
+    matches = ["s3://b/orders", "s3://b/orders", "s3://b/é/p=1/t", "s3://b/_t", ""]
+    others = ["s3://b", "s3://b/t/p=10", "s3://b/t/_log", None]
+    rows = local_rows(spark, [(root,) for root in matches + others], "root string")
+    roots = local_rows(spark, [(root,) for root in matches], "root string")
+    assert_rows(keep_possible_roots(rows, roots), [(root,) for root in matches])
+    assert_rows(keep_possible_roots(rows, roots.limit(0)), [])
+
+
 def test_differences_count_repeats_and_ignore_the_order_of_map_entries(spark):
     schema = "`a.b` int, nested array<struct<m: map<string,int>>>"
     ordered, swapped = [([("x", 1), ("y", None)],)], [([("y", None), ("x", 1)],)]

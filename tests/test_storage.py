@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from metaferry.storage.jobs import orphan_files
+from metaferry.storage.jobs import drop_cascade_impact, orphan_files
 from tests.support import assert_rows, day, entry
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -108,3 +108,18 @@ def test_orphans_are_found_wherever_the_locations_end(spark, exports):
 def test_a_claimed_folder_is_not_shuffled_once_per_level(spark, exports, shuffled):
     orphans = orphan_files(spark, exports(**partitioned_tables()))
     assert FOLDERS < shuffled(orphans)["rows"] < 5 * FOLDERS
+
+
+def test_a_drop_counts_each_file_once_wherever_the_locations_end(spark, exports):
+    expected = [
+        ("a", 3, 0, 4, 15, 1),
+        ("b", 2, 1, 2, 48, 0),
+        ("c", 1, 0, 1, 64, 0),
+        ("d", 0, 0, 0, 0, 0),
+    ]
+    assert_rows(drop_cascade_impact(spark, exports(**ODD_LISTINGS)), expected)
+
+
+def test_a_drop_shuffles_no_totals_for_partition_levels(spark, exports, shuffled):
+    impact = drop_cascade_impact(spark, exports(**partitioned_tables()))
+    assert FOLDERS < shuffled(impact)["rows"] < 4 * FOLDERS
