@@ -10,7 +10,7 @@ totals meet the tables.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaferry.conventions import STORED_TYPES, TABLE_KEY
@@ -21,9 +21,16 @@ from metaferry.operators.joins import fan_out_join, lookup
 from metaferry.operators.keyed import per_table
 from metaferry.operators.ordered import with_preceding
 from metaferry.operators.quantiles import weighted_quantiles
-from metaferry.session import side_by_side
+from metaferry.session import shuffle_width, side_by_side
 from metaferry.sources.workspace import materialize
 
+_SHARD = "_shard"
+
+# Files are counted in hash buckets of folders, and the fullest buckets are broadcast. Both numbers
+# are fixed, so that neither step needs more memory for a larger listing.
+_FOLDER_BUCKETS, _MAX_CROWDED_BUCKETS = 100_000, 10_000
+_FILES_KEPT_TOGETHER = 1_000
+
 
 def table_root() -> Column:
     """An entry's location in the form that is matched against folders."""
@@ -37,22 +44,22 @@ def distinct_roots(tables: DataFrame) -> DataFrame:
 def folder_totals(files: DataFrame) -> DataFrame:
     """The number, bytes and last change of the files directly in each folder.
 
-    Removing repeated rows would scatter a folder's files over all tasks, and summing them up would
-    then shuffle them all again. So the listing is summed up as it lies, and repeats are taken off.
+    Every row must be shuffled once to meet its repeats. The files of a folder travel together, so
+    that the text which they share is compressed away. A crowded folder is spread over all tasks.
     """
-    weight = F.col("weight")
-    repeats = (
-        files.groupBy("folder", "file_name", "size_bytes")
-        .agg((1 - F.count("*")).alias("weight"))
-        .where(weight < 0)
-    )
+    # A task both sorts and sums its rows, so it gets half the usual share. Adaptive execution
+    # would go by their compressed size and give it more.
+    tasks = 2 * shuffle_width(files.sparkSession)
+    copies = Window.partitionBy(_SHARD, "folder", "file_name", "size_bytes").orderBy("size_bytes")
+    is_first = F.col("copy") == 1
     return (
-        files.withColumn("weight", F.lit(1))
-        .unionByName(repeats, allowMissingColumns=True)
+        _with_shards(files)
+        .repartition(tasks, _SHARD, "folder")
+        .withColumn("copy", F.row_number().over(copies))
         .groupBy("folder")
         .agg(
-            F.sum(weight).alias("num_files"),
-            F.sum(weight * F.col("size_bytes")).alias("size_in_bytes"),
+            F.count_if(is_first).alias("num_files"),
+            F.sum(F.when(is_first, F.col("size_bytes"))).alias("size_in_bytes"),
             F.max("modified_at").alias("last_modified"),
         )
     )
@@ -173,6 +180,21 @@ def size_quantiles(listing: DataFrame, files: DataFrame, percents: Sequence[int]
     return quantiles.withColumnRenamed("total_weight", "num_files")
 
 
+def _with_shards(files: DataFrame) -> DataFrame:
+    """Add a shard that follows the file where its folder's bucket is crowded, and is else null."""
+    bucketed = files.withColumn("bucket", F.pmod(F.hash("folder"), F.lit(_FOLDER_BUCKETS)))
+    crowded = (
+        bucketed.groupBy("bucket")
+        .agg(F.count("*").alias("crowd"))
+        .where(F.col("crowd") > _FILES_KEPT_TOGETHER)
+        .orderBy(F.desc("crowd"), "bucket")
+        .limit(_MAX_CROWDED_BUCKETS)
+    )
+    shard = F.when(F.col("crowd").isNotNull(), F.hash("file_name", "size_bytes"))
+    marked = bucketed.join(F.broadcast(crowded), "bucket", "left")
+    return marked.select(*files.columns, shard.alias(_SHARD))
+
+
 def _visible(files: DataFrame) -> DataFrame:
     return files.where(~paths.is_hidden(F.col("file_name")))
 

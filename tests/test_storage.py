@@ -1,9 +1,13 @@
 """Tying files to tables: the results on odd listings, and how much is shuffled to get them."""
 
 from collections import Counter
+from random import Random
 
 import pytest
 
+from metaferry.outcomes.jobs import migration_progress
+from metaferry.sources.exports import Exports
+from metaferry.storage.files import folder_totals
 from metaferry.storage.jobs import drop_cascade_impact, orphan_files
 from tests.support import assert_rows, day, entry
 
@@ -59,12 +63,14 @@ def partitioned_tables(files_per_folder: int = 1) -> dict[str, list[tuple]]:
 
 
 def shuffled_by(plan) -> Counter:
-    """The `rows` and `bytes` that the exchanges of an executed plan have written."""
+    """The `rows`, `bytes` and `fullest_task_bytes` of an executed plan's exchanges, added up."""
     if plan.nodeName() == "AdaptiveSparkPlan":
         return shuffled_by(plan.executedPlan())
-    if plan.nodeName().endswith("QueryStage"):
-        return shuffled_by(plan.plan())
     written = Counter()
+    if plan.nodeName() == "ShuffleQueryStage" and plan.mapStats().isDefined():
+        written["fullest_task_bytes"] = max(plan.mapStats().get().bytesByPartitionId())
+    if plan.nodeName().endswith("QueryStage"):
+        return written + shuffled_by(plan.plan())
     if plan.nodeName() == "Exchange":
         written["rows"] = plan.metrics().apply("shuffleRecordsWritten").value()
         written["bytes"] = plan.metrics().apply("shuffleBytesWritten").value()
@@ -123,3 +129,33 @@ def test_a_drop_counts_each_file_once_wherever_the_locations_end(spark, exports)
 def test_a_drop_shuffles_no_totals_for_partition_levels(spark, exports, shuffled):
     impact = drop_cascade_impact(spark, exports(**partitioned_tables()))
     assert FOLDERS < shuffled(impact)["rows"] < 4 * FOLDERS
+
+
+def test_progress_counts_each_file_once_per_table_wherever_the_locations_end(spark, exports):
+    attempts = [(1, day(1), 1, "clone_managed", "b", name, 5, None) for name in ("hidden", None)]
+    data_dir = exports(
+        **ODD_LISTINGS, target_tables=[entry("a.plain")] * 2, outcome_log=attempts * 2
+    )
+    expected = [
+        ("a", 1, 0, 2, 9, 7, 7 / 9),
+        ("b", 0, 1, 2, 55, 0, 0.0),
+        ("c", 0, 0, 1, 64, 0, 0.0),
+    ]
+    assert_rows(migration_progress(spark, data_dir), expected)
+
+
+def test_the_files_of_a_folder_share_its_name_in_the_shuffle(spark, exports, shuffled):
+    folders = [f"s3://lake/{Random(seed).randbytes(200).hex()}" for seed in range(200)]
+    files = [(folder, f"part-{number}", 1, day(0)) for folder in folders for number in range(16)]
+    totals = folder_totals(Exports(spark, exports(storage_files=files))["storage_files"])
+    assert shuffled(totals)["bytes"] < 4 * sum(map(len, folders))
+    assert_rows(totals, [(folder, 16, 16, day(0)) for folder in folders])
+
+
+def test_a_crowded_folder_is_spread_and_its_repeats_still_meet(spark, exports, shuffled):
+    files = [("s3://lake/t", f"part-{number}", 2, day(number % 3)) for number in range(5000)]
+    exports(storage_files=files)
+    totals = folder_totals(Exports(spark, exports(storage_files=files[::7]))["storage_files"])
+    written = shuffled(totals)
+    assert written["fullest_task_bytes"] < written["bytes"] / 4
+    assert_rows(totals, [("s3://lake/t", 5000, 10_000, day(2))])
