@@ -22,7 +22,9 @@ def progress(
     )
     seen = sightings.groupBy(*TABLE_KEY).agg(F.bool_or(in_target).alias("in_target"))
     stored = per_table(source.where(field("Type").isin(STORED_TYPES)), root=table_root())
-    tables = with_sizes(stored, files).join(seen, TABLE_KEY, "left")
+    # Both sides are still partitioned by table here, so this join needs no shuffle of its own.
+    tracked = stored.join(seen, TABLE_KEY, "left").drop("table_name")
+    tables = with_sizes(tracked, files)
     schemas = tables.groupBy("database_name").agg(
         F.count_if(in_target).alias("migrated"),
         F.count_if(~in_target).alias("attempted"),

@@ -159,3 +159,11 @@ def test_a_crowded_folder_is_spread_and_its_repeats_still_meet(spark, exports, s
     written = shuffled(totals)
     assert written["fullest_task_bytes"] < written["bytes"] / 4
     assert_rows(totals, [("s3://lake/t", 5000, 10_000, day(2))])
+
+
+def test_progress_shuffles_a_table_once_by_name_and_once_by_location(spark, exports, shuffled):
+    tables = [entry(f"s.t{n}", Type="MANAGED", Location=f"{LAKE}/t{n}") for n in range(1000)]
+    files = [(f"{LAKE}/t0", "part-0", 1, day(0))]
+    data_dir = exports(source_tables=tables, target_tables=tables[:1], storage_files=files)
+    progress = migration_progress(spark, data_dir)
+    assert len(tables) < shuffled(progress)["rows"] < 2.5 * len(tables)
