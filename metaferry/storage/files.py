@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from metaferry.conventions import STORED_TYPES, TABLE_KEY
 from metaferry.functions import paths
 from metaferry.functions.information import field, partition_column_names, partitioning
-from metaferry.operators.containment import ROOT, join_enclosing, with_enclosing_roots
+from metaferry.operators.containment import (
+    ROOT,
+    join_enclosing,
+    keep_possible_roots,
+    with_enclosing_roots,
+)
 from metaferry.operators.joins import fan_out_join, lookup
 from metaferry.operators.keyed import per_table
 from metaferry.operators.ordered import with_preceding
@@ -67,8 +72,9 @@ def folder_totals(files: DataFrame) -> DataFrame:
 
 def with_sizes(tables: DataFrame, files: DataFrame) -> DataFrame:
     """Add the number, bytes and last change of the data files under each row's `root`."""
+    tables = materialize(tables)
     sizes = (
-        _with_data_roots(folder_totals(_visible(files)))
+        keep_possible_roots(_with_data_roots(folder_totals(_visible(files))), tables)
         .groupBy(ROOT)
         .agg(
             F.sum("num_files").alias("num_files"),

@@ -47,17 +47,16 @@ ODD_LISTINGS = {
 }
 
 
-def partitioned_tables(files_per_folder: int = 1) -> dict[str, list[tuple]]:
+def partitioned_tables() -> dict[str, list[tuple]]:
     return {
         "source_tables": [
             entry(f"s.t{table}", Type="MANAGED", Location=f"{LAKE}/t{table}")
             for table in range(TABLES)
         ],
         "storage_files": [
-            (f"{LAKE}/t{table}/day={partition}/zone=eu", f"part-{number}", 1, day(0))
+            (f"{LAKE}/t{table}/day={partition}/zone=eu", "part-0", 1, day(0))
             for table in range(TABLES)
             for partition in range(PARTITIONS)
-            for number in range(files_per_folder)
         ],
     }
 
@@ -126,9 +125,10 @@ def test_a_drop_counts_each_file_once_wherever_the_locations_end(spark, exports)
     assert_rows(drop_cascade_impact(spark, exports(**ODD_LISTINGS)), expected)
 
 
-def test_a_drop_shuffles_no_totals_for_partition_levels(spark, exports, shuffled):
-    impact = drop_cascade_impact(spark, exports(**partitioned_tables()))
-    assert FOLDERS < shuffled(impact)["rows"] < 4 * FOLDERS
+@pytest.mark.parametrize("job", [drop_cascade_impact, migration_progress])
+def test_no_totals_are_shuffled_for_partition_levels(spark, exports, shuffled, job):
+    per_schema = job(spark, exports(**partitioned_tables()))
+    assert FOLDERS < shuffled(per_schema)["rows"] < 4 * FOLDERS
 
 
 def test_progress_counts_each_file_once_per_table_wherever_the_locations_end(spark, exports):
