@@ -29,8 +29,6 @@ from metaferry.operators.quantiles import weighted_quantiles
 from metaferry.session import shuffle_width, side_by_side
 from metaferry.sources.workspace import materialize
 
-_SHARD = "_shard"
-
 # Files are counted in hash buckets of folders, and the fullest buckets are broadcast. Both numbers
 # are fixed, so that neither step needs more memory for a larger listing.
 _FOLDER_BUCKETS, _MAX_CROWDED_BUCKETS = 100_000, 10_000
@@ -49,18 +47,29 @@ def distinct_roots(tables: DataFrame) -> DataFrame:
 def folder_totals(files: DataFrame) -> DataFrame:
     """The number, bytes and last change of the files directly in each folder.
 
-    Every row must be shuffled once to meet its repeats. The files of a folder travel together, so
-    that the text which they share is compressed away. A crowded folder is spread over all tasks.
+    Every file must be shuffled once to meet its repeats. The files of a folder travel together, so
+    that the text which they share is compressed away. Crowded folders are read apart from the rest:
+    they are spread over all tasks, and their repeats shrink before the shuffle.
     """
+    bucketed = files.withColumn("bucket", F.pmod(F.hash("folder"), F.lit(_FOLDER_BUCKETS)))
+    crowded = F.broadcast(_crowded_buckets(bucketed))
+    same_file = ["folder", "bucket", "file_name", "size_bytes"]
+
     # A task both sorts and sums its rows, so it gets half the usual share. Adaptive execution
     # would go by their compressed size and give it more.
-    tasks = 2 * shuffle_width(files.sparkSession)
-    copies = Window.partitionBy(_SHARD, "folder", "file_name", "size_bytes").orderBy("size_bytes")
+    together = (
+        bucketed.join(crowded, "bucket", "left_anti")
+        .repartition(2 * shuffle_width(files.sparkSession), "bucket")
+        .withColumn("copy", F.row_number().over(Window.partitionBy(same_file).orderBy("bucket")))
+    )
+    spread = (
+        bucketed.join(crowded, "bucket", "left_semi")
+        .groupBy(same_file)
+        .agg(F.max("modified_at").alias("modified_at"), F.lit(1).alias("copy"))
+    )
     is_first = F.col("copy") == 1
     return (
-        _with_shards(files)
-        .repartition(tasks, _SHARD, "folder")
-        .withColumn("copy", F.row_number().over(copies))
+        together.unionByName(spread, allowMissingColumns=True)
         .groupBy("folder")
         .agg(
             F.count_if(is_first).alias("num_files"),
@@ -186,19 +195,10 @@ def size_quantiles(listing: DataFrame, files: DataFrame, percents: Sequence[int]
     return quantiles.withColumnRenamed("total_weight", "num_files")
 
 
-def _with_shards(files: DataFrame) -> DataFrame:
-    """Add a shard that follows the file where its folder's bucket is crowded, and is else null."""
-    bucketed = files.withColumn("bucket", F.pmod(F.hash("folder"), F.lit(_FOLDER_BUCKETS)))
-    crowded = (
-        bucketed.groupBy("bucket")
-        .agg(F.count("*").alias("crowd"))
-        .where(F.col("crowd") > _FILES_KEPT_TOGETHER)
-        .orderBy(F.desc("crowd"), "bucket")
-        .limit(_MAX_CROWDED_BUCKETS)
-    )
-    shard = F.when(F.col("crowd").isNotNull(), F.hash("file_name", "size_bytes"))
-    marked = bucketed.join(F.broadcast(crowded), "bucket", "left")
-    return marked.select(*files.columns, shard.alias(_SHARD))
+def _crowded_buckets(files: DataFrame) -> DataFrame:
+    """The fullest buckets. Ties go by number, so every reading gives the same ones."""
+    crowded = files.groupBy("bucket").count().where(F.col("count") > _FILES_KEPT_TOGETHER)
+    return crowded.orderBy(F.desc("count"), "bucket").limit(_MAX_CROWDED_BUCKETS).select("bucket")
 
 
 def _visible(files: DataFrame) -> DataFrame:

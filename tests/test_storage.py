@@ -161,6 +161,13 @@ def test_a_crowded_folder_is_spread_and_its_repeats_still_meet(spark, exports, s
     assert_rows(totals, [("s3://lake/t", 5000, 10_000, day(2))])
 
 
+def test_a_file_that_is_listed_very_often_shrinks_before_the_shuffle(spark, exports, shuffled):
+    files = [("s3://lake/t", "part-0", 2, day(0))] * 5000 + [(None, None, 3, day(1))] * 5000
+    totals = folder_totals(Exports(spark, exports(storage_files=files))["storage_files"])
+    assert 0 < shuffled(totals)["rows"] < 100
+    assert_rows(totals, [("s3://lake/t", 1, 2, day(0)), (None, 1, 3, day(1))])
+
+
 def test_progress_shuffles_a_table_once_by_name_and_once_by_location(spark, exports, shuffled):
     tables = [entry(f"s.t{n}", Type="MANAGED", Location=f"{LAKE}/t{n}") for n in range(1000)]
     files = [(f"{LAKE}/t0", "part-0", 1, day(0))]
